@@ -1,0 +1,27 @@
+"""The last step of a connected-components search, for use with ``mapInArrow`` on a counted remainder of edges."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+
+from rowtide.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def label_components(edges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn edges from ``node`` to ``other`` into each ``node`` with its component's ``leader``."""
+    parents: dict[int, int] = {}
+
+    def leader(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = node = parents[parent]
+        return node
+
+    for batch in edges:
+        for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
+            parents[leader(node)] = leader(other)
+    nodes = list(parents)
+    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "leader": pa.array(map(leader, nodes), pa.int64())})

@@ -1,0 +1,196 @@
+"""Parquet tables that change in whole steps, on any file system and without a table format's jars.
+
+Each write is an ordinary Spark write into a new folder ``commit=<first>-<last>-<attempt>``, and counts once
+Spark has left its ``_SUCCESS`` marker there. A commit stands in for all commits numbered ``first`` to
+``last``: an append has one number, and a replacement spans everything before it. Nothing is overwritten or
+removed, so a failed write is never seen and a reader is never disturbed. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rowtide.operators.shapes import as_struct_type, best_per_key, empty_table, in_layout
+from rowtide.operators.skew import lookup
+from rowtide.sources import folders
+
+_MARKER = "_SUCCESS"
+_COMMIT_NAME = re.compile(r"/commit=(\d+)-(\d+)-\w+$")
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One complete write."""
+
+    first: int
+    last: int
+    folder: str
+
+
+class CommitTable:
+    """A table that is appended to or replaced. Without ``schema``, reading takes it from the files."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType | None = None):
+        self.spark = spark
+        self.path = path
+        self.schema = None if schema is None else as_struct_type(schema)
+
+    def commits(self, before: int | None = None) -> list[Commit]:
+        """List the commits that make up the table, or made it up before a commit, oldest first."""
+        chosen: list[Commit] = []
+        for commit in sorted(self._find("*"), key=lambda commit: (-commit.last, commit.first, commit.folder)):
+            if before is None or commit.last < before:
+                chosen.append(commit)
+                before = commit.first
+        return chosen[::-1]
+
+    def superseded(self) -> list[str]:
+        """List the folders that only readers of earlier versions need, for the owner's retention job."""
+        return sorted({commit.folder for commit in self._find("*")} - {commit.folder for commit in self.commits()})
+
+    def appended(self, number: int) -> Commit | None:
+        """Find the append with this number, if it is complete."""
+        return min(self._find(f"{number}-{number}-*"), key=lambda commit: commit.folder, default=None)
+
+    def next_number(self) -> int:
+        """Give the number after the last commit's."""
+        return max((commit.last + 1 for commit in self._find("*")), default=0)
+
+    def append(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Add rows. A number that is committed already is passed over, so a repeated batch lands once."""
+        number = self.next_number() if number is None else number
+        if not self.appended(number):
+            self.write(rows, number, number, partition_by)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` as the new version of the whole table, and return it as read back."""
+        folder = self.write(rows, 0, self.next_number())
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Read the table as it is, or as it was before a commit."""
+        return self.read_commits(self.commits(before))
+
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """Read the rows written by some commits."""
+        paths = [commit.folder for commit in commits]
+        if self.schema is not None:
+            return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+        if not paths:
+            raise FileNotFoundError(f"{self.path} has no complete commit")
+        return self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
+
+    def write(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()) -> str:
+        """Write the commit that stands in for the numbers ``first`` to ``last``, and give its folder."""
+        folder = f"{self.path}/commit={first}-{last}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        return folder
+
+    def _find(self, name_pattern: str) -> list[Commit]:
+        markers = folders.find(self.spark, self.path, f"commit={name_pattern}/{_MARKER}")
+        names = [_COMMIT_NAME.search(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
+        return [Commit(int(name[1]), int(name[2]), name.string) for name in names if name]
+
+
+def publish_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Publish a new version of each table as ``folder/<name>``, in the given order, and return them as read back."""
+    return {name: CommitTable(rows.sparkSession, f"{folder}/{name}").replace(rows) for name, rows in tables.items()}
+
+
+class KeyedTable:
+    """A table with one row per key, changed by merging batches into it.
+
+    A merge writes only the batch, one entry per key, and reading lets each key's greatest ``precedence``
+    decide; without a precedence the latest merge decides. A deciding entry that isn't ``live`` hides its key
+    and goes on guarding it against stale changes. Small commits are folded together as they pile up, so a
+    read opens few folders and large, old commits are seldom rewritten.
+    """
+
+    FOLD_AT = 12
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | T.StructType,
+        keys: Sequence[str],
+        precedence: Column | None = None,
+        live: Column | None = None,
+    ):
+        self.schema = as_struct_type(schema)
+        self.keys = list(keys)
+        self.precedence = precedence
+        self.live = F.lit(True) if live is None else live
+        self.log = CommitTable(spark, path, T.StructType([*self.schema, T.StructField("_commit", T.LongType())]))
+
+    def merge(self, changes: DataFrame, number: int | None = None) -> None:
+        """Merge a batch, whole or not at all. Merging again under the same ``number`` changes nothing.
+
+        In a table without a precedence, ``changes`` must hold each key at most once.
+        """
+        commits = self.log.commits()
+        expected = commits[-1].last + 1 if commits else 0
+        number = expected if number is None else number
+        if number < expected - 1:
+            raise ValueError(
+                f"{self.log.path} is at batch {expected - 1} and can't take batch {number}; "
+                "a stream with a new checkpoint needs a new table"
+            )
+        if number < expected:
+            return
+        if len(commits) >= self.FOLD_AT:
+            self._fold(self._worth_folding(commits))
+        entries = in_layout(changes, self.schema)
+        if self.precedence is not None:
+            entries = best_per_key(entries, self.keys, self.precedence)
+        self.log.append(entries.withColumn("_commit", F.lit(number).cast("bigint")).sortWithinPartitions(*self.keys), number)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Read the live rows as they are, or as they were before a merge."""
+        return self.entries(before=before).where(self.live)
+
+    def entries(self, wanted: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """Read the deciding entries, live or not: all, or those matching ``wanted``, a table of key columns.
+
+        Files are sorted by key, so the scan skips what lies outside the range of a wanted integer key.
+        """
+        commits = self.log.commits(before)
+        stored = self.log.read_commits(commits)
+        if wanted is not None and commits:
+            leading = self.keys[0]
+            if leading in wanted.columns and isinstance(self.schema[leading].dataType, T.IntegralType):
+                stored = stored.where(F.col(leading).between(*wanted.agg(F.min(leading), F.max(leading)).first()))
+            stored = lookup(stored, wanted.distinct(), wanted.columns, "semi")
+        return (self.decide(stored) if len(commits) > 1 else stored).select(*self.schema.names)
+
+    def all_entries(self, before: int | None = None) -> DataFrame:
+        """Read the entries without a shuffle, outdated ones included."""
+        return self.log.read(before)
+
+    def decide(self, entries: DataFrame) -> DataFrame:
+        """Reduce :meth:`all_entries`, thinned out by key columns only, to the deciding ones."""
+        return best_per_key(entries, self.keys, F.col("_commit") if self.precedence is None else self.precedence)
+
+    def compact(self) -> None:
+        """Fold the whole table into one commit, after which reading it needs no shuffle."""
+        self._fold(self.log.commits())
+
+    def _worth_folding(self, commits: Sequence[Commit]) -> Sequence[Commit]:
+        """Take the commits from the oldest one that is no larger than all later ones together."""
+        sizes = [folders.size_in_bytes(self.log.spark, commit.folder) for commit in commits]
+        outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+        return commits[min([*outgrown, len(commits) - 2]) :]
+
+    def _fold(self, commits: Sequence[Commit]) -> None:
+        if len(commits) > 1:
+            in_ranges = self.log.read_commits(commits).repartitionByRange(*self.keys)
+            folded = self.decide(in_ranges).sortWithinPartitions(*self.keys)
+            self.log.write(folded, commits[0].first, commits[-1].last)
