@@ -110,7 +110,8 @@ class _BatchReader:
             return branch_values(branches[0], target)
         wanted = {field.name: field.type for field in target or ()}
         members = zip(avro.spark_type.names, branches)
-        return _struct({name: branch_values(place, wanted.get(name)) for name, place in members}, target, len(rows))
+        found = _struct({name: branch_values(place, wanted.get(name)) for name, place in members}, target, len(rows))
+        return None if found is None else pc.if_else(np.isin(chosen, branches), found, None)
 
     def _collection(self, avro: AvroType, target: pa.DataType | None, rows: np.ndarray) -> pa.Array | None:
         """Read the first item of every record, then the second, and so on; then regroup them by record."""

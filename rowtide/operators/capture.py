@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ _ROW_BITS = 33
 _FRAMED = "topic string, msg_key binary, msg_value binary, msg_ts timestamp, ts_type int"
 
 
+class _Origin(NamedTuple):
+    database: str
+    db_schema: str
+    table: str
+    topic: str
+
+
 def snapshot_table(rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Turn each existing row into a snapshot event."""
     return rows.select(*keys, F.struct(*rows.columns).alias("after"), F.lit(SNAPSHOT).alias("op"))
@@ -69,6 +77,7 @@ def snapshot_messages(
     taken_at: datetime,
     lsn: int | None = None,
     database: str = DATABASE,
+    db_schema: str = DB_SCHEMA,
 ) -> DataFrame:
     """Publish every row of ``tables`` as a snapshot message, with the row's ``id`` beside it.
 
@@ -76,10 +85,10 @@ def snapshot_messages(
     topic, and nothing is shuffled.
     """
     topics = []
-    for table in _publishable(tables, registry, database):
+    for origin in _publishable(registry, database, db_schema, tables):
         moment = F.lit(taken_at)
-        source = _source(database, table, moment, F.lit(True), F.lit(None), F.lit(lsn))
-        events = snapshot_table(tables[table]).select(
+        source = _source(origin, moment, F.lit(True), F.lit(None), F.lit(lsn))
+        events = snapshot_table(tables[origin.table]).select(
             "id",
             F.struct("id").alias("key"),
             F.struct("after", source.alias("source"), "op", F.unix_millis(moment).alias("ts_ms")).alias("envelope"),
@@ -89,13 +98,17 @@ def snapshot_messages(
             "partition_no": F.spark_partition_id(),
             "msg_offset": F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1),
         }
-        topics.append(encode_changes(events, registry, topic_name(table, database)).withColumns(position))
+        topics.append(encode_changes(events, registry, origin.topic).withColumns(position))
     layout = f"id bigint, {_FRAMED}, partition_no int, msg_offset bigint"
     return union_in_layout(next(iter(tables.values())).sparkSession, topics, layout)
 
 
 def change_messages(
-    logs: Mapping[str, DataFrame], registry: Registry, partitions: int, database: str = DATABASE
+    logs: Mapping[str, DataFrame],
+    registry: Registry,
+    partitions: int,
+    database: str = DATABASE,
+    db_schema: str = DB_SCHEMA,
 ) -> DataFrame:
     """Publish every row of the change ``logs`` as a message, and a tombstone after each delete.
 
@@ -104,18 +117,20 @@ def change_messages(
     """
     partition_no = F.pmod(F.hash("id"), F.lit(partitions)).alias("partition_no")
     topics = []
-    for table in _publishable(logs, registry, database):
-        events = logs[table].select(
+    for origin in _publishable(registry, database, db_schema, logs):
+        log = logs[origin.table]
+        events = log.select(
             "seq",
             partition_no,
             (F.col("op") == DELETE).alias("deletes"),
             F.struct("id").alias("key"),
-            _change_envelope(logs[table], database, table).alias("envelope"),
+            _change_envelope(log, origin).alias("envelope"),
             F.col("captured_ts").alias("msg_ts"),
         )
-        topics.append(encode_changes(events, registry, topic_name(table, database)))
+        topics.append(encode_changes(events, registry, origin.topic))
 
-    routes = stack({topic_name(table, database): log.select("seq", partition_no) for table, log in logs.items()}, "topic")
+    by_topic = {topic_name(table, database, db_schema): log for table, log in logs.items()}
+    routes = stack(by_topic, "topic").select("topic", partition_no, "seq")
     framed = union_in_layout(routes.sparkSession, topics, f"seq bigint, deletes boolean, {_FRAMED}, partition_no int")
     kinds = F.when(F.col("deletes"), F.lit([False, True])).otherwise(F.lit([False]))
     messages = (
@@ -127,41 +142,41 @@ def change_messages(
     return order.number(messages, "msg_offset", first=0).sortWithinPartitions("topic", "partition_no", "msg_offset")
 
 
-def _change_envelope(log: DataFrame, database: str, table: str) -> Column:
+def _change_envelope(log: DataFrame, origin: _Origin) -> Column:
     op = F.col("op")
     return F.struct(
         F.when(op == DELETE, F.struct("id")).alias("before"),
         F.when(op != DELETE, F.struct("id", *row_fields(log))).alias("after"),
-        _source(database, table, F.col("commit_ts"), op == SNAPSHOT, F.col("tx_id"), F.col("lsn")).alias("source"),
+        _source(origin, F.col("commit_ts"), op == SNAPSHOT, F.col("tx_id"), F.col("lsn")).alias("source"),
         op,
         F.unix_millis("captured_ts").alias("ts_ms"),
     )
 
 
-def _source(database: str, table: str, commit_ts: Column, in_snapshot: Column, tx_id: Column, lsn: Column) -> Column:
+def _source(origin: _Origin, commit_ts: Column, in_snapshot: Column, tx_id: Column, lsn: Column) -> Column:
     """The part of an envelope that tells where and when the change was made."""
     fields = {
         "version": F.lit(CONNECTOR_VERSION),
         "connector": F.lit(CONNECTOR),
-        "name": F.lit(database),
+        "name": F.lit(origin.database),
         "ts_ms": F.unix_millis(commit_ts),
         "snapshot": in_snapshot.cast("string"),
-        "db": F.lit(database),
-        "schema": F.lit(DB_SCHEMA),
-        "table": F.lit(table),
+        "db": F.lit(origin.database),
+        "schema": F.lit(origin.db_schema),
+        "table": F.lit(origin.table),
         "txId": tx_id,
         "lsn": lsn,
     }
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
-def _publishable(tables: Mapping[str, DataFrame], registry: Registry, database: str) -> list[str]:
+def _publishable(registry: Registry, database: str, db_schema: str, tables: Iterable[str]) -> list[_Origin]:
     """Keep the tables whose topic has both a key and a value schema, and warn about the others."""
     kept = []
     for table in tables:
-        topic = topic_name(table, database)
+        topic = topic_name(table, database, db_schema)
         if registry.latest(key_subject(topic)) and registry.latest(value_subject(topic)):
-            kept.append(table)
+            kept.append(_Origin(database, db_schema, table, topic))
         else:
             logger.warning("Not publishing to %s: the registry lacks its key or value schema", topic)
     return kept

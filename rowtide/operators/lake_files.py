@@ -86,6 +86,7 @@ def report_passed_over(passed_over: DataFrame, path: str) -> None:
 class Choice:
     """The data files that were chosen, and the health of the newer ones that were of no use."""
 
+    object_keys: list[str]
     files: DataFrame
     passed_over: DataFrame
 
@@ -108,7 +109,8 @@ def latest_nonempty_files(files: DataFrame) -> Choice:
     for topic, file in best.items():
         if file is not None:
             newer &= (F.col("topic") != topic) | (F.struct(*_newest_first()) < F.struct(*map(F.lit, file)))
-    return Choice(_only(files, [file.object_key for file in best.values() if file]), health.where(newer))
+    chosen = [file.object_key for file in best.values() if file]
+    return Choice(chosen, _only(files, chosen), health.where(newer))
 
 
 def _only(files: DataFrame, keys: Sequence[str]) -> DataFrame:

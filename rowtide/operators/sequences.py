@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from rowtide.operators.skew import HOT_SAMPLES, SAMPLES_PER_SLICE, balance_sample
 
+# The cuts enter a plan as one JSON text, which Spark folds into a constant array.
+_EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 @dataclass(frozen=True)
 class Look:
@@ -105,7 +108,7 @@ class Sequences:
             sample.groupBy(F.col("point.part0").alias("fingerprint"))
             .agg(F.sort_array(F.collect_list("point")).alias("points"))
             .where(F.size("points") >= HOT_SAMPLES)
-            .select("fingerprint", F.size(cuts).alias("cut_count"), F.to_json(cuts).alias("cuts"))
+            .select("fingerprint", F.size(cuts).alias("cut_count"), F.to_json(cuts, _EXACT_JSON).alias("cuts"))
             .collect()
         )
 
@@ -142,7 +145,8 @@ class Sequences:
         if not self._hot:
             return F.lit(0)
         listed = "[" + ",".join(key.cuts for key in self._hot) + "]"
-        cuts = F.sort_array(F.flatten(F.from_json(F.lit(listed), T.ArrayType(T.ArrayType(self._point_type)))))
+        by_key = F.from_json(F.lit(listed), T.ArrayType(T.ArrayType(self._point_type)), _EXACT_JSON)
+        cuts = F.sort_array(F.flatten(by_key))
         bits = sum(key.cut_count for key in self._hot).bit_length()
 
         def advance(passed: Column, step: Column) -> Column:

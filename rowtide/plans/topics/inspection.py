@@ -33,9 +33,9 @@ def bind_latest_schema(
 def decode_with_latest_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the products topic with its latest schema alone, without looking at any header."""
     topic = topic_name("products")
-    schema = read_registry(spark, data_dir).latest_schema(value_subject(topic))
-    messages = dataset_archive(data_dir).read(spark, [topic] if schema else [])
-    changes = decode_permissive(drop_tombstones(messages), schema, ["op", "after"])
+    registry, subject = read_registry(spark, data_dir), value_subject(topic)
+    messages = dataset_archive(data_dir).read(spark, [topic] if registry.latest(subject) else [])
+    changes = decode_permissive(drop_tombstones(messages), registry.latest_schema(subject), ["op", "after"])
     images = after_image(changes, [*POSITION, "malformed", "envelope.op"])
     return in_layout(images, f"partition_no int, msg_offset bigint, malformed boolean, op string, {ROW_SCHEMAS['products']}")
 

@@ -27,6 +27,9 @@ _STATE_SETTINGS = {
 }
 _POLL_SECONDS = 0.02
 
+# Takes a batch's rows and the batch's number.
+ApplyBatch = Callable[[DataFrame, int], None]
+
 
 def append_to_files(
     rows: DataFrame, path: str, checkpoint: str, interval: str | None = None, file_format: str = "parquet"
@@ -36,16 +39,25 @@ def append_to_files(
         return _writer(rows, checkpoint, interval).format(file_format).option("mergeSchema", True).start(path)
 
 
-def for_each_batch(
-    rows: DataFrame,
-    apply: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    interval: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Hand each batch of a stream to ``apply`` with its number. After a failure the last batch comes again."""
+def for_each_batch(rows: DataFrame, apply: ApplyBatch, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Hand each batch of a stateless stream to ``apply``. After a failure the last batch comes again."""
+    return _writer(rows, checkpoint, interval).foreachBatch(apply).start()
+
+
+def for_each_update(rows: DataFrame, apply: ApplyBatch, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Hand the rows that each batch of a stateful stream adds or changes to ``apply``.
+
+    State only advances when a batch is computed, so it is computed in full, and once, even if ``apply``
+    reads it several times or passes over it as a repeat.
+    """
+
+    def compute_then_apply(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            batch.count()
+            apply(batch, number)
+
     with default_settings(rows.sparkSession, _STATE_SETTINGS):
-        return _writer(rows, checkpoint, interval).outputMode(output_mode).foreachBatch(apply).start()
+        return _writer(rows, checkpoint, interval).outputMode("update").foreachBatch(compute_then_apply).start()
 
 
 def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:

@@ -19,7 +19,7 @@ from rowtide.operators.shapes import union_all
 from rowtide.operators.skew import lookup
 from rowtide.sources.commits import KeyedTable
 from rowtide.streaming.events import first_seen
-from rowtide.streaming.runner import Maintained, cached, for_each_batch
+from rowtide.streaming.runner import Maintained, cached, for_each_update
 
 _ORDER = ["id", "customer_id"]
 _SESSION = ["customer_id", "session_start"]
@@ -39,14 +39,13 @@ def maintain_sessions(order_log: DataFrame, gap: timedelta, folder: str, interva
     sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, _SESSION, live=F.col("placements") > 0)
 
     def apply(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            repeats = _record_placements(placements, batch, number)
-            reopened = _reopened(sessions, batch, gap, number)
-            with cached(_merge_spans(_spans(batch, gap), reopened, gap)) as merged:
-                sessions.merge(_with_order_counts(merged, repeats, gap), number)
+        repeats = _record_placements(placements, batch, number)
+        reopened = _reopened(sessions, batch, gap, number)
+        with cached(_merge_spans(_spans(batch, gap), reopened, gap)) as merged:
+            sessions.merge(_with_order_counts(merged, repeats, gap), number)
 
     placed = first_seen(order_log.where(is_insert() & F.isnotnull("customer_id")).select(*_ORDER, "commit_ts"))
-    query = for_each_batch(placed, apply, f"{folder}/checkpoint", interval)
+    query = for_each_update(placed, apply, f"{folder}/checkpoint", interval)
     return Maintained(query, lambda: sessions.read().drop("placements"))
 
 

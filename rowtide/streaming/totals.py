@@ -11,7 +11,7 @@ from rowtide.operators.shapes import best_per_key, union_all
 from rowtide.sources.commits import KeyedTable
 from rowtide.streaming.events import first_seen
 from rowtide.streaming.replica import state_table
-from rowtide.streaming.runner import Maintained, cached, for_each_batch
+from rowtide.streaming.runner import Maintained, cached, for_each_batch, for_each_update
 
 
 def maintain_change_counts(logs: DataFrame, folder: str, interval: str | None = None) -> Maintained:
@@ -43,7 +43,7 @@ def maintain_topic_throughput(
 def _store_aggregate(groups: DataFrame, keys: list[str], folder: str, interval: str | None) -> Maintained:
     """Merge the groups that each batch updates into a table. Late rows count, so no group is ever closed."""
     table = KeyedTable(groups.sparkSession, f"{folder}/totals", groups.schema, keys)
-    return Maintained(for_each_batch(groups, table.merge, f"{folder}/checkpoint", interval, "update"), table.read)
+    return Maintained(for_each_update(groups, table.merge, f"{folder}/checkpoint", interval), table.read)
 
 
 def maintain_product_totals(order_log: DataFrame, folder: str, interval: str | None = None) -> Maintained:
