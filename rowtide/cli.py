@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.functions.times import instant
 from rowtide.model import DATABASE, DB_SCHEMA, TABLES, topic_name
 from rowtide.operators import lake_files
-from rowtide.operators.capture import snapshot_messages
+from rowtide.operators.capture import Publisher
 from rowtide.operators.decoding import change_feed
 from rowtide.operators.samples import generate_tables
 from rowtide.operators.topics import inspect_changes
@@ -96,8 +96,8 @@ def snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     registry, taken_at = open_registry(spark, options.registry, _topics(options)), datetime.now(UTC)
     database = Database(options.url, {**login, "currentSchema": options.db_schema}, connections=options.connections)
     taken = take_snapshot(spark, database, options.tables, f"{options.out}/tables")
-    messages = snapshot_messages(taken.tables, registry, taken_at, taken.lsn, options.database, options.db_schema)
-    Archive(f"{options.out}/archive").create(messages)
+    publisher = Publisher(registry, options.database, options.db_schema)
+    Archive(f"{options.out}/archive").create(publisher.snapshot_messages(taken.tables, taken_at, taken.lsn))
     print(f"Snapshot taken. Capture the changes after log position {taken.lsn}.")
 
 

@@ -1,113 +1,182 @@
-"""Encode a struct column as Avro with Spark's built-in functions, so that publishing never leaves the JVM."""
+"""Encode columns as Avro with Spark's built-in functions, so that publishing never leaves the JVM."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from rowtide.functions.avro_schema import AvroType, SchemaError
 
+# A record's fields by name. A nested record is a struct column, or again such a mapping; the constants in
+# a mapping are encoded once, when the query is planned.
+Fields = Mapping[str, "Column | Fields"]
+
 _MAX_LONG_DIGITS = 18
+_MORE_FOLLOWS = 0x8080808080808080 - 2**64
 
 
-def encode_avro(column: T.StructField, schema: AvroType) -> Column:
-    """Encode the struct ``column`` under ``schema``, in the shortest form.
+def with_avro(rows: DataFrame, name: str, fields: Fields, schema: AvroType, prefix: bytes = b"") -> DataFrame:
+    """Add the column ``name``: ``prefix``, then the shortest encoding of ``fields`` under ``schema``.
 
-    Fields are matched by name, and those the struct lacks are written as null. A null where the schema
-    allows none fails the job, because a null message would be taken for a tombstone.
+    Fields that aren't given are written as null. A null where the schema allows none fails the job, because
+    a null message would be taken for a tombstone.
     """
-    return F.expr(_encode(schema, _quoted(column.name), column.dataType, column.name))
-
-
-def _encode(avro: AvroType, value: str, held_as: T.DataType, label: str) -> str:
-    """Write the SQL that encodes ``value``, a SQL expression of type ``held_as`` that may be null."""
-    branches = avro.children if avro.kind == "union" else (avro,)
-    tags = [_varint(str(place)) if avro.kind == "union" else "X''" for place in range(len(branches))]
-    nulls = [tag for tag, branch in zip(tags, branches) if branch.kind == "null"]
-    values = [(tag, branch) for tag, branch in zip(tags, branches) if branch.kind != "null"]
-    if held_as == T.NullType() or not values:
-        if not nulls:
-            raise SchemaError(f"{label} is required by the schema but has no value")
-        return nulls[0]
-    if len(values) > 1:
+    inputs: dict[str, Column] = {}
+
+    def bind(value: Column | Fields) -> str | dict:
+        if isinstance(value, Mapping):
+            return {field: bind(inner) for field, inner in value.items()}
+        inputs[column := f"_field{len(inputs)}"] = value
+        return column
+
+    columns = bind(fields)
+    given = rows.withColumns(inputs)
+    writer = _SqlWriter(given.schema)
+    body = writer.record(schema, columns, name)
+    prepared = given.selectExpr("*", *[f"{number} AS {column}" for column, number in writer.numbers.items()])
+    return prepared.selectExpr(*map(_quoted, rows.columns), f"concat(X'{prefix.hex()}', {body}) AS {_quoted(name)}")
+
+
+class _SqlWriter:
+    """Writes the SQL expression for a record's bytes. The ``numbers`` it uses often must be computed first."""
+
+    def __init__(self, inputs: T.StructType):
+        self.inputs = inputs
+        self.numbers: dict[str, str] = {}
+
+    def record(self, avro: AvroType, columns: dict, label: str) -> str:
+        """Encode a record whose fields are input columns."""
+        tag, record = _value_branch(avro, label)
+        parts = [tag]
+        for name, field in zip(record.names, record.children):
+            column = columns.get(name)
+            if isinstance(column, dict):
+                parts.append(self.record(field, column, f"{label}.{name}"))
+            else:
+                held_as = self.inputs[column].dataType if column else T.NullType()
+                parts.append(self._nullable(field, column, held_as, f"{label}.{name}"))
+        return f"concat({', '.join(parts)})"
+
+    def _nullable(self, avro: AvroType, value: str, held_as: T.DataType, label: str) -> str:
+        null_tag = next((tag for tag, branch in _branches(avro) if branch.kind == "null"), None)
+        if T.NullType() in (held_as, avro.spark_type):
+            if null_tag is None:
+                raise SchemaError(f"{label} is required by the schema but has no value")
+            return null_tag
+        tag, branch = _value_branch(avro, label)
+        if_null = null_tag or _failure(f"{label} must not be null")
+        return f"if({value} IS NULL, {if_null}, concat({', '.join([tag, *self._parts(branch, value, held_as, label)])}))"
+
+    def _parts(self, avro: AvroType, value: str, held_as: T.DataType, label: str) -> list[str]:
+        if avro.kind == "record":
+            types = {field.name: field.dataType for field in held_as}
+            return [
+                self._nullable(field, f"{value}.{_quoted(name)}", types.get(name, T.NullType()), f"{label}.{name}")
+                for name, field in zip(avro.names, avro.children)
+            ]
+        if avro.kind == "map":
+            entry = T.StructType().add("key", held_as.keyType).add("value", held_as.valueType)
+            value, held_as = f"map_entries({value})", T.ArrayType(entry)
+        if avro.kind in ("array", "map"):
+            item = _ItemWriter(self.inputs)._nullable(avro.children[0], "item", held_as.elementType, f"{label}[]")
+            count = self._varint(f"size({value})", 32)
+            return [f"if(size({value}) = 0, X'', aggregate({value}, {count}, (done, item) -> concat(done, {item})))", "X'00'"]
+        return self._scalar(avro, f"CAST({value} AS {avro.spark_type.simpleString()})", label)
+
+    def _scalar(self, avro: AvroType, value: str, label: str) -> list[str]:
+        unfit = _failure(f"{label} does not fit its schema")
+        match avro.kind:
+            case _ if isinstance(avro.spark_type, T.DecimalType):
+                return _decimal(avro, value, label)
+            case "int" | "long":
+                return [self._varint(_as_number(avro, value), 32 if avro.kind == "int" else 64)]
+            case "boolean":
+                return [f"if({value}, X'01', X'00')"]
+            case "float":
+                return [_little_endian(f"java_method('java.lang.Float', 'floatToIntBits', {value})", 4)]
+            case "double":
+                return [_little_endian(f"java_method('java.lang.Double', 'doubleToLongBits', {value})", 8)]
+            case "enum":
+                places = " ".join(f"WHEN {_text(name)} THEN {place}" for place, name in enumerate(avro.names))
+                return [self._varint(f"CASE WHEN {value} IS NOT NULL THEN CASE {value} {places} ELSE {unfit} END END", 32)]
+            case "fixed":
+                return [f"if(length({value}) = {avro.size}, {value}, {unfit})"]
+        return [self._varint(f"octet_length({value})", 32), f"CAST({value} AS BINARY)"]
+
+    def _varint(self, number: str, bits: int) -> str:
+        """Zigzag, then seven bits per byte, lowest first, with the top bit set on all bytes but the last.
+
+        Up to eight bytes are laid out in one 64-bit word; the rare longer number takes a loop.
+        """
+        zigzag = self._shared(f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))")
+        top_bit = f"(length(bin({zigzag})) - 1)"
+        groups = [f"shiftleft(shiftright({zigzag}, {7 * place}) & 127, {56 - 8 * place})" for place in range(min(bits // 7 + 1, 8))]
+        word = f"shiftrightunsigned({' | '.join(groups)} | {_MORE_FOLLOWS}, int(56 - 8 * ({top_bit} div 7)))"
+        short = f"unhex(hex({word} ^ 128))"
+        if bits <= 56:
+            return short
+        byte = f"unhex(hex((shiftrightunsigned({zigzag}, shift) & 127) | if(shift + 7 > {top_bit}, 0, 128)))"
+        long = f"aggregate(sequence(0, {top_bit}, 7), X'', (bytes, shift) -> concat(bytes, {byte}))"
+        return f"if(shiftrightunsigned({zigzag}, 56) = 0, {short}, {long})"
+
+    def _shared(self, number: str) -> str:
+        self.numbers[column := f"_number{len(self.numbers)}"] = number
+        return column
+
+
+class _ItemWriter(_SqlWriter):
+    """Writes the SQL for a collection's items, which exist only inside a loop and so can't become columns."""
+
+    def _shared(self, number: str) -> str:
+        return number
+
+
+def _branches(avro: AvroType) -> list[tuple[str, AvroType]]:
+    """Pair the types that a value may take with the bytes that announce them."""
+    if avro.kind != "union":
+        return [("X''", avro)]
+    return [(f"X'{2 * place:02x}'", branch) for place, branch in enumerate(avro.children)]
+
+
+def _value_branch(avro: AvroType, label: str) -> tuple[str, AvroType]:
+    branches = [(tag, branch) for tag, branch in _branches(avro) if branch.kind != "null"]
+    if len(branches) != 1:
         raise SchemaError(f"{label} is a union of several types, which can be read but not written")
-    tag, branch = values[0]
-    if_null = nulls[0] if nulls else f"raise_error({_text(f'{label} must not be null')})"
-    return f"if({value} IS NULL, {if_null}, concat({tag}, {_encode_present(branch, value, held_as, label)}))"
-
-
-def _encode_present(avro: AvroType, value: str, held_as: T.DataType, label: str) -> str:
-    if avro.kind == "record":
-        types = {field.name: field.dataType for field in held_as}
-        fields = [
-            _encode(field, f"{value}.{_quoted(name)}", types.get(name, T.NullType()), f"{label}.{name}")
-            for name, field in zip(avro.names, avro.children)
-        ]
-        return f"concat({', '.join(fields)})" if fields else "X''"
-    if avro.kind == "map":
-        entry = T.StructType().add("key", held_as.keyType).add("value", held_as.valueType)
-        value, held_as = f"map_entries({value})", T.ArrayType(entry)
-    if avro.kind in ("array", "map"):
-        item = _encode(avro.children[0], "item", held_as.elementType, f"{label}[]")
-        block = f"aggregate({value}, {_varint(f'size({value})')}, (block, item) -> concat(block, {item}))"
-        return f"if(size({value}) = 0, X'00', concat({block}, X'00'))"
-    return _encode_scalar(avro, f"CAST({value} AS {avro.spark_type.simpleString()})", label)
-
-
-def _encode_scalar(avro: AvroType, value: str, label: str) -> str:
-    unfit = f"raise_error({_text(f'{label} does not fit its schema')})"
-    match avro.kind, avro.spark_type:
-        case _, T.DecimalType():
-            return _decimal(avro, value, label)
-        case _, T.DateType():
-            return _varint(f"unix_date({value})")
-        case _, T.TimestampType() | T.TimestampNTZType():
-            micros = f"unix_micros({value})"
-            if avro.spark_type == T.TimestampNTZType():
-                micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {value})"
-            return _varint(f"(({micros} - pmod({micros}, 1000)) div 1000)" if avro.in_millis else micros)
-        case "int" | "long", _:
-            return _varint(value)
-        case "boolean", _:
-            return f"if({value}, X'01', X'00')"
-        case "float", _:
-            return _little_endian(f"java_method('java.lang.Float', 'floatToIntBits', {value})", 4)
-        case "double", _:
-            return _little_endian(f"java_method('java.lang.Double', 'doubleToLongBits', {value})", 8)
-        case "enum", _:
-            places = " ".join(f"WHEN {_text(name)} THEN {place}" for place, name in enumerate(avro.names))
-            return _varint(f"CASE {value} {places} ELSE {unfit} END")
-        case "fixed", _:
-            return f"if(length({value}) = {avro.size}, {value}, {unfit})"
-    return f"concat({_varint(f'octet_length({value})')}, CAST({value} AS BINARY))"
-
-
-def _decimal(avro: AvroType, value: str, label: str) -> str:
+    return branches[0]
+
+
+def _as_number(avro: AvroType, value: str) -> str:
+    if avro.spark_type == T.DateType():
+        return f"unix_date({value})"
+    if avro.spark_type == T.TimestampType():
+        value = f"unix_micros({value})"
+    if avro.spark_type == T.TimestampNTZType():
+        value = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {value})"
+    return f"(({value} - pmod({value}, 1000)) div 1000)" if avro.in_millis else value
+
+
+def _decimal(avro: AvroType, value: str, label: str) -> list[str]:
     """The unscaled number in big-endian two's complement."""
     if avro.spark_type.precision > _MAX_LONG_DIGITS:
         raise SchemaError(f"{label} has more than {_MAX_LONG_DIGITS} digits, which can be read but not written")
-    unscaled = f"CAST({value} * {10**avro.spark_type.scale} AS BIGINT)"
-    size = avro.size or f"CAST(length(bin(if({unscaled} < 0, ~{unscaled}, {unscaled}))) div 8 + 1 AS INT)"
+    unscaled = f"bigint({value} * {10**avro.spark_type.scale})"
+    size = avro.size or f"int(length(bin(if({unscaled} < 0, ~{unscaled}, {unscaled}))) div 8 + 1)"
     padded = f"unhex(lpad(hex({unscaled}), {2 * max(avro.size, 8)}, if({unscaled} < 0, 'F', '0')))"
     digits = f"substring({padded}, -{size})"
-    return digits if avro.kind == "fixed" else f"concat(unhex(hex(2 * {size})), {digits})"
-
-
-def _varint(number: str) -> str:
-    """Zigzag, then seven bits per byte. The one-byte case is apart so that Spark folds it for constants."""
-    zigzag = f"(shiftleft(CAST({number} AS BIGINT), 1) ^ shiftright(CAST({number} AS BIGINT), 63))"
-    rest = f"shiftrightunsigned({zigzag}, shift)"
-    byte = f"unhex(hex(if({rest} & -128 = 0, {rest}, ({rest} & 127) | 128)))"
-    several = f"aggregate(sequence(0, length(bin({zigzag})) - 1, 7), X'', (done, shift) -> concat(done, {byte}))"
-    return f"if({zigzag} & -128 = 0, unhex(hex({zigzag})), {several})"
+    return [digits] if avro.kind == "fixed" else [f"unhex(hex(2 * {size}))", digits]
 
 
 def _little_endian(bits: str, width: int) -> str:
-    digits = f"right(lpad(hex(CAST({bits} AS BIGINT)), 16, '0'), {2 * width})"
+    digits = f"right(lpad(hex(bigint({bits})), 16, '0'), {2 * width})"
     return f"unhex(regexp_replace(reverse({digits}), '(.)(.)', '$2$1'))"
 
 
+def _failure(message: str) -> str:
+    return f"raise_error({_text(message)})"
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

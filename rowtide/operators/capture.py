@@ -1,23 +1,23 @@
-"""From tables to change envelopes of ``before``, ``after`` and ``op``, and from those to framed messages."""
+"""From tables to change events of ``before``, ``after`` and ``op``, and from those to framed messages."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import frames
-from rowtide.functions.avro_encode import encode_avro
+from rowtide.functions.avro_encode import Fields, with_avro
 from rowtide.functions.avro_schema import parse_schema
-from rowtide.model import DATABASE, DB_SCHEMA, DELETE, INSERT, SNAPSHOT, UPDATE, topic_name
-from rowtide.operators.changelog import row_fields
+from rowtide.model import DATABASE, DB_SCHEMA, DELETE, INSERT, MESSAGE_SCHEMA, SNAPSHOT, UPDATE, topic_name
+from rowtide.operators.changelog import is_delete, row_fields
 from rowtide.operators.sequences import Sequences
 from rowtide.operators.shapes import stack, union_in_layout
-from rowtide.sources.registry import Registry, SchemaVersion, key_subject, value_subject
+from rowtide.sources.registry import Registry, key_subject, value_subject
 
 logger = logging.getLogger(__name__)
 
@@ -30,19 +30,11 @@ _PRODUCER_TIME = 0
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
-_FRAMED = "topic string, msg_key binary, msg_value binary, msg_ts timestamp, ts_type int"
-
-
-class _Origin(NamedTuple):
-    database: str
-    db_schema: str
-    table: str
-    topic: str
-
 
 def snapshot_table(rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Turn each existing row into a snapshot event."""
-    return rows.select(*keys, F.struct(*rows.columns).alias("after"), F.lit(SNAPSHOT).alias("op"))
+    image = F.struct(*rows.columns)
+    return rows.select(*keys, F.lit(None).alias("before"), image.alias("after"), F.lit(SNAPSHOT).alias("op"))
 
 
 def capture_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
@@ -54,129 +46,94 @@ def capture_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",
     return changed.withColumn("op", op)
 
 
-def encode_changes(events: DataFrame, registry: Registry, topic: str) -> DataFrame:
-    """Frame the structs ``key`` and ``envelope`` under a topic's latest schemas, as ``msg_key`` and ``msg_value``."""
+def logged_events(log: DataFrame) -> DataFrame:
+    """Turn the rows of a change log into events. The source sends no old values, only a deleted row's id."""
+    fields = row_fields(log)
+    images = {"before": F.when(is_delete(), F.struct("id")), "after": F.when(~is_delete(), F.struct("id", *fields))}
+    return log.withColumns(images).drop(*fields)
 
-    def framed(column: str, version: SchemaVersion) -> Column:
-        body = encode_avro(events.schema[column], parse_schema(version.schema_json))
-        return F.concat(F.lit(frames.header(version.schema_id)), body)
 
-    return events.withColumns(
-        {
-            "topic": F.lit(topic),
-            "msg_key": framed("key", registry.latest(key_subject(topic))),
-            "msg_value": framed("envelope", registry.latest(value_subject(topic))),
-            "ts_type": F.lit(_PRODUCER_TIME),
-        }
-    ).drop("key", "envelope")
+@dataclass(frozen=True)
+class Publisher:
+    """Makes the messages of a database's topics, framed under the latest schemas in the registry.
+
+    A table whose topic lacks a key or a value schema is left out with a warning.
+    """
 
+    registry: Registry
+    database: str = DATABASE
+    db_schema: str = DB_SCHEMA
 
-def snapshot_messages(
-    tables: Mapping[str, DataFrame],
-    registry: Registry,
-    taken_at: datetime,
-    lsn: int | None = None,
-    database: str = DATABASE,
-    db_schema: str = DB_SCHEMA,
-) -> DataFrame:
-    """Publish every row of ``tables`` as a snapshot message, with the row's ``id`` beside it.
+    def snapshot_messages(
+        self, tables: Mapping[str, DataFrame], taken_at: datetime, lsn: int | None = None
+    ) -> DataFrame:
+        """Make a snapshot message for every row of ``tables``, with the row's ``id`` beside it.
 
-    A snapshot has one message per key and so no order to keep: each task's rows form a partition of the
-    topic, and nothing is shuffled.
-    """
-    topics = []
-    for origin in _publishable(registry, database, db_schema, tables):
-        moment = F.lit(taken_at)
-        source = _source(origin, moment, F.lit(True), F.lit(None), F.lit(lsn))
-        events = snapshot_table(tables[origin.table]).select(
-            "id",
-            F.struct("id").alias("key"),
-            F.struct("after", source.alias("source"), "op", F.unix_millis(moment).alias("ts_ms")).alias("envelope"),
-            moment.alias("msg_ts"),
-        )
+        A snapshot has one message per key and so no order to keep: each task's rows form a partition of the
+        topic, and nothing is shuffled.
+        """
+        moment = {"commit_ts": F.lit(taken_at), "captured_ts": F.lit(taken_at), "tx_id": F.lit(None), "lsn": F.lit(lsn)}
         position = {
             "partition_no": F.spark_partition_id(),
             "msg_offset": F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1),
         }
-        topics.append(encode_changes(events, registry, origin.topic).withColumns(position))
-    layout = f"id bigint, {_FRAMED}, partition_no int, msg_offset bigint"
-    return union_in_layout(next(iter(tables.values())).sparkSession, topics, layout)
-
-
-def change_messages(
-    logs: Mapping[str, DataFrame],
-    registry: Registry,
-    partitions: int,
-    database: str = DATABASE,
-    db_schema: str = DB_SCHEMA,
-) -> DataFrame:
-    """Publish every row of the change ``logs`` as a message, and a tombstone after each delete.
-
-    A key always goes to the same one of its topic's ``partitions``, where offsets follow ``seq`` without gaps.
-    The columns ``seq`` and ``tombstone`` tell which change a message came from.
-    """
-    partition_no = F.pmod(F.hash("id"), F.lit(partitions)).alias("partition_no")
-    topics = []
-    for origin in _publishable(registry, database, db_schema, logs):
-        log = logs[origin.table]
-        events = log.select(
-            "seq",
-            partition_no,
-            (F.col("op") == DELETE).alias("deletes"),
-            F.struct("id").alias("key"),
-            _change_envelope(log, origin).alias("envelope"),
-            F.col("captured_ts").alias("msg_ts"),
+        events = {table: snapshot_table(rows).withColumns(moment) for table, rows in tables.items()}
+        return self._messages(events, position, "id bigint")
+
+    def change_messages(self, logs: Mapping[str, DataFrame], partitions: int) -> DataFrame:
+        """Make a message for every row of the change ``logs``, and a tombstone after each delete.
+
+        A key always goes to the same one of its topic's ``partitions``, where offsets follow ``seq`` without
+        gaps. The columns ``seq`` and ``tombstone`` tell which change a message came from.
+        """
+        position = {"partition_no": F.pmod(F.hash("id"), F.lit(partitions))}
+        events = {table: logged_events(log) for table, log in logs.items()}
+        kinds = F.when(is_delete(), F.lit([False, True])).otherwise(F.lit([False]))
+        messages = (
+            self._messages(events, position, "seq bigint, op string")
+            .withColumn("tombstone", F.explode(kinds))
+            .withColumn("msg_value", F.when(~F.col("tombstone"), F.col("msg_value")))
+            .drop("op")
         )
-        topics.append(encode_changes(events, registry, origin.topic))
-
-    by_topic = {topic_name(table, database, db_schema): log for table, log in logs.items()}
-    routes = stack(by_topic, "topic").select("topic", partition_no, "seq")
-    framed = union_in_layout(routes.sparkSession, topics, f"seq bigint, deletes boolean, {_FRAMED}, partition_no int")
-    kinds = F.when(F.col("deletes"), F.lit([False, True])).otherwise(F.lit([False]))
-    messages = (
-        framed.withColumn("tombstone", F.explode(kinds))
-        .withColumn("msg_value", F.when(~F.col("tombstone"), F.col("msg_value")))
-        .drop("deletes")
-    )
-    order = Sequences(routes.withColumn("tombstone", F.lit(False)), ["topic", "partition_no"], ["seq", "tombstone"])
-    return order.number(messages, "msg_offset", first=0).sortWithinPartitions("topic", "partition_no", "msg_offset")
-
-
-def _change_envelope(log: DataFrame, origin: _Origin) -> Column:
-    op = F.col("op")
-    return F.struct(
-        F.when(op == DELETE, F.struct("id")).alias("before"),
-        F.when(op != DELETE, F.struct("id", *row_fields(log))).alias("after"),
-        _source(origin, F.col("commit_ts"), op == SNAPSHOT, F.col("tx_id"), F.col("lsn")).alias("source"),
-        op,
-        F.unix_millis("captured_ts").alias("ts_ms"),
-    )
-
-
-def _source(origin: _Origin, commit_ts: Column, in_snapshot: Column, tx_id: Column, lsn: Column) -> Column:
-    """The part of an envelope that tells where and when the change was made."""
-    fields = {
-        "version": F.lit(CONNECTOR_VERSION),
-        "connector": F.lit(CONNECTOR),
-        "name": F.lit(origin.database),
-        "ts_ms": F.unix_millis(commit_ts),
-        "snapshot": in_snapshot.cast("string"),
-        "db": F.lit(origin.database),
-        "schema": F.lit(origin.db_schema),
-        "table": F.lit(origin.table),
-        "txId": tx_id,
-        "lsn": lsn,
-    }
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-
-def _publishable(registry: Registry, database: str, db_schema: str, tables: Iterable[str]) -> list[_Origin]:
-    """Keep the tables whose topic has both a key and a value schema, and warn about the others."""
-    kept = []
-    for table in tables:
-        topic = topic_name(table, database, db_schema)
-        if registry.latest(key_subject(topic)) and registry.latest(value_subject(topic)):
-            kept.append(_Origin(database, db_schema, table, topic))
-        else:
-            logger.warning("Not publishing to %s: the registry lacks its key or value schema", topic)
-    return kept
+        unframed = stack({self._topic(table): log.select("id", "seq") for table, log in logs.items()}, "topic")
+        measured = unframed.withColumns({**position, "tombstone": F.lit(False)})
+        return Sequences(measured, ["topic", "partition_no"], ["seq", "tombstone"]).number(messages, "msg_offset", 0)
+
+    def encode_changes(self, events: DataFrame, table: str) -> DataFrame:
+        """Add ``msg_key`` and ``msg_value`` to a table's events, which also have a change log's header columns."""
+        envelope = {
+            **{name: F.col(name) for name in ("before", "after", "op")},
+            "ts_ms": F.unix_millis("captured_ts"),
+            "source": {
+                "version": F.lit(CONNECTOR_VERSION),
+                "connector": F.lit(CONNECTOR),
+                "name": F.lit(self.database),
+                "ts_ms": F.unix_millis("commit_ts"),
+                "snapshot": (F.col("op") == SNAPSHOT).cast("string"),
+                "db": F.lit(self.database),
+                "schema": F.lit(self.db_schema),
+                "table": F.lit(table),
+                "txId": F.col("tx_id"),
+                "lsn": F.col("lsn"),
+            },
+        }
+        keyed = self._framed(events, "msg_key", {"id": F.col("id")}, key_subject(self._topic(table)))
+        return self._framed(keyed, "msg_value", envelope, value_subject(self._topic(table)))
+
+    def _topic(self, table: str) -> str:
+        return topic_name(table, self.database, self.db_schema)
+
+    def _framed(self, events: DataFrame, name: str, fields: Fields, subject: str) -> DataFrame:
+        version = self.registry.latest(subject)
+        return with_avro(events, name, fields, parse_schema(version.schema_json), frames.header(version.schema_id))
+
+    def _messages(self, events: Mapping[str, DataFrame], position: dict[str, Column], labels: str) -> DataFrame:
+        topics = []
+        for table, rows in events.items():
+            topic = self._topic(table)
+            if self.registry.latest(key_subject(topic)) and self.registry.latest(value_subject(topic)):
+                address = {"topic": F.lit(topic), "msg_ts": F.col("captured_ts"), "ts_type": F.lit(_PRODUCER_TIME)}
+                topics.append(self.encode_changes(rows.withColumns({**address, **position}), table))
+            else:
+                logger.warning("Not publishing to %s: the registry lacks its key or value schema", topic)
+        return union_in_layout(next(iter(events.values())).sparkSession, topics, f"{labels}, {MESSAGE_SCHEMA}")

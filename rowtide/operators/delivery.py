@@ -12,7 +12,7 @@ from rowtide.functions.times import elapsed, micros, utc_date
 from rowtide.model import DELETE, INSERT, SNAPSHOT, UPDATE
 from rowtide.operators.changelog import first_copies, is_delete, row_key
 from rowtide.operators.constraints import references
-from rowtide.operators.history import change_order
+from rowtide.operators.history import along_history
 from rowtide.operators.sequences import Sequences, max_before, previous
 from rowtide.operators.shapes import stack
 from rowtide.operators.skew import lookup
@@ -23,8 +23,6 @@ _LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 def sequence_anomalies(logs: DataFrame) -> DataFrame:
     """List the changes that can't follow the one before them, which shows that a change was lost."""
-    keys = row_key(logs)
-    changes = first_copies(logs.select(*keys, "lsn", "op", "seq"))
     op, was_live = F.col("op"), F.coalesce(F.col("previous_op") != DELETE, F.lit(False))
     anomaly = (
         F.when((op == UPDATE) & ~was_live, "update_of_absent")
@@ -32,7 +30,7 @@ def sequence_anomalies(logs: DataFrame) -> DataFrame:
         .when((op == INSERT) & was_live, "insert_of_live")
         .when(~op.isin(SNAPSHOT, INSERT, UPDATE, DELETE), "unknown_op")
     )
-    linked = change_order(logs).annotate(changes.drop("seq"), previous_op=previous("op"))
+    linked = along_history(logs.select(*row_key(logs), "lsn", "op", "seq"), previous_op=previous("op")).drop("seq")
     return linked.withColumn("anomaly", anomaly).where(F.isnotnull("anomaly"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.model import UPDATE
 from rowtide.operators.changelog import first_copies, is_delete, row_fields, row_key
-from rowtide.operators.sequences import Sequences, count_before, following, previous
+from rowtide.operators.sequences import SLICE, Look, Sequences, count_before, following, previous
 from rowtide.operators.shapes import union_all
 from rowtide.operators.skew import lookup
 
@@ -19,14 +19,23 @@ def change_order(log: DataFrame) -> Sequences:
     return Sequences(log, row_key(log), ["lsn"])
 
 
-def with_before_images(log: DataFrame, order: Sequences | None = None) -> DataFrame:
+def along_history(log: DataFrame, **looks: Look) -> DataFrame:
+    """Drop redeliveries, and annotate each change with ``looks`` along its row's changes, in one shuffle."""
+    order = change_order(log)
+    return order.annotate(order.without_copies(log, "seq"), **looks).drop(SLICE)
+
+
+def _with_after_image(log: DataFrame) -> DataFrame:
+    fields = row_fields(log)
+    return log.withColumn("after", F.when(~is_delete(), F.struct(*fields))).drop(*fields)
+
+
+def with_before_images(log: DataFrame) -> DataFrame:
     """Give each distinct change ``previous_lsn`` and the row's fields as structs ``before`` and ``after``.
 
     A struct is null while the row is absent: before its first known change and after a delete.
     """
-    fields = row_fields(log)
-    changes = first_copies(log).withColumn("after", F.when(~is_delete(), F.struct(*fields))).drop(*fields)
-    linked = (order or change_order(log)).annotate(changes, predecessor=previous(F.struct("lsn", "after")))
+    linked = along_history(_with_after_image(log), predecessor=previous(F.struct("lsn", "after")))
     images = {"previous_lsn": F.col("predecessor.lsn"), "before": F.col("predecessor.after")}
     return linked.withColumns(images).drop("predecessor")
 
@@ -37,8 +46,9 @@ def row_versions(log: DataFrame) -> DataFrame:
     A change that leaves the row as it was opens no version, and a delete only closes one.
     """
     order = change_order(log)
-    changes = with_before_images(log.drop("tx_id", "captured_ts"), order)
-    turns = changes.where(~F.col("after").eqNullSafe(F.col("before")))
+    changes = order.without_copies(_with_after_image(log).drop("tx_id", "captured_ts"), "seq")
+    linked = order.annotate(changes, predecessor=previous(F.struct("after")))
+    turns = linked.where(~F.col("after").eqNullSafe(F.col("predecessor.after")))
     periods = order.annotate(turns, earlier_versions=count_before(~is_delete()), valid_to=following("commit_ts"))
     return periods.where(~is_delete()).select(
         *row_key(log),

@@ -7,6 +7,7 @@ cuts what the window could not see. Other keys have a single slice and cost what
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,9 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.operators.shapes import best_per_key, lowest_first
 from rowtide.operators.skew import HOT_SAMPLES, SAMPLES_PER_SLICE, balance_sample
 
-# The cuts enter a plan as one JSON text, which Spark folds into a constant array.
+SLICE = "_slice"
+
+# The cuts enter a plan as JSON text, which Spark folds into constant arrays.
 _EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -90,83 +94,79 @@ class Sequences:
     """The rows of each key in ascending ``order``, which must tell a key's rows apart.
 
     ``measure_on`` is sampled to find the hot keys and where to cut them. It may be any cheap table that is
-    spread like the rows to annotate, such as a log before its copies are dropped. Without keys, all rows
-    form one sequence.
+    spread like the rows to annotate. Without keys, all rows form one sequence.
     """
 
     def __init__(self, measure_on: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self.keys = list(keys)
         self.order = [_column(part) for part in order]
-        self._fingerprint = F.xxhash64(F.lit(0), *keys)
-        parts = [self._fingerprint, *self.order]
-        self._point = F.struct(*[part.alias(f"part{place}") for place, part in enumerate(parts)])
+        fingerprint = F.xxhash64(F.lit(0), *keys)
+        self._point = F.struct(*[part.alias(f"part{place}") for place, part in enumerate([fingerprint, *self.order])])
 
         sample = balance_sample(measure_on).select(self._point.alias("point"))
         cuts = F.filter("points", lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
-        self._point_type = sample.schema["point"].dataType
-        self._hot = (
-            sample.groupBy(F.col("point.part0").alias("fingerprint"))
+        hot = dict(
+            sample.groupBy("point.part0")
             .agg(F.sort_array(F.collect_list("point")).alias("points"))
             .where(F.size("points") >= HOT_SAMPLES)
-            .select("fingerprint", F.size(cuts).alias("cut_count"), F.to_json(cuts, _EXACT_JSON).alias("cuts"))
+            .select("part0", F.to_json(cuts, _EXACT_JSON))
             .collect()
         )
+        self._is_hot = fingerprint.isin(*hot)
+        self._cuts = [cut for key in sorted(hot) for cut in json.loads(hot[key])]
+        self._cuts_type = T.ArrayType(sample.schema["point"].dataType)
 
     def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look. Hot keys' rows are read twice, so ``rows`` must be deterministic."""
-        if not self._hot:
-            return rows.withColumns(
-                {
-                    name: look.combine(look.over(look.value, self.keys, self.order), F.lit(None))
-                    for name, look in looks.items()
-                }
-            )
-        sliced = rows.withColumn("_slice", self.slice_no())
-        slice_keys = [*self.keys, "_slice"]
-        near = sliced.withColumns(
-            {f"_near_{name}": look.over(look.value, slice_keys, self.order) for name, look in looks.items()}
-        )
-        # There is one summary per slice of a hot key, so their number is bounded by the sample's size.
-        far = F.broadcast(self._across_slices(sliced.where(self._is_hot()), looks))
-        return near.join(far, F.struct(*slice_keys) == F.col("_far_slice"), "left").select(
-            *[name for name in rows.columns if name not in looks],
-            *[
-                look.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
-                for name, look in looks.items()
-            ],
-        )
+        sliced = rows if SLICE in rows.columns else self.with_slices(rows)
+        group = [*self.keys, SLICE]
+        seen = sliced.withColumns({f"_near_{name}": look.over(look.value, group, self.order) for name, look in looks.items()})
+        if self._cuts:
+            # There is one summary per slice of a hot key, so their number is bounded by the sample's size.
+            summaries = F.broadcast(self._across_slices(sliced.where(self._is_hot), looks))
+            seen = seen.join(summaries, F.struct(*group) == F.col("_far_slice"), "left")
+        combined = [
+            look.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}") if self._cuts else F.lit(None)).alias(name)
+            for name, look in looks.items()
+        ]
+        return seen.select(*[name for name in rows.columns if name not in looks], *combined)
 
     def number(self, rows: DataFrame, name: str, first: Column | int = 1) -> DataFrame:
         """Number each key's rows in order and without gaps, from ``first``."""
         return self.annotate(rows, **{name: count_before()}).withColumn(name, F.col(name) + first)
 
-    def slice_no(self) -> Column:
-        """Give a row's slice, which never falls along a key's order: a binary search among the cuts."""
-        if not self._hot:
-            return F.lit(0)
-        listed = "[" + ",".join(key.cuts for key in self._hot) + "]"
-        by_key = F.from_json(F.lit(listed), T.ArrayType(T.ArrayType(self._point_type)), _EXACT_JSON)
-        cuts = F.sort_array(F.flatten(by_key))
-        bits = sum(key.cut_count for key in self._hot).bit_length()
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= self._point, passed + step).otherwise(passed)
-
-        steps = F.lit([2**bit for bit in reversed(range(bits))])
-        return F.when(self._is_hot(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
-
-    def _is_hot(self) -> Column:
-        return self._fingerprint.isin(*[key.fingerprint for key in self._hot])
+    def without_copies(self, rows: DataFrame, arrival: str) -> DataFrame:
+        """Of the rows that are equal in key and order, keep the one with the lowest ``arrival``.
+
+        The result keeps its ``SLICE`` column, so annotating it needs no further shuffle. Only hot keys, which
+        any flood of copies must belong to, are thinned out beforehand.
+        """
+        sliced = self.with_slices(rows)
+        place = F.struct(*self.order)
+        if self._cuts:
+            hot_rows = rows.where(self._is_hot).withColumn("_place", place)
+            thinned = best_per_key(hot_rows, [*self.keys, "_place"], lowest_first(arrival)).drop("_place")
+            sliced = self.with_slices(thinned).unionByName(rows.where(~self._is_hot).withColumn(SLICE, F.lit(0)))
+        in_order = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order, arrival)
+        marked = sliced.withColumn("_is_copy", F.lag(place).over(in_order).eqNullSafe(place))
+        return marked.where(~F.col("_is_copy")).drop("_is_copy")
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SLICE``, a number that never falls along a key's order.
+
+        It is found by a binary search among the cuts, written as one projection per halving so that Spark
+        compiles it. Other keys than hot ones have no point to search for and stay in slice 0.
+        """
+        searched = rows.withColumns({"_point": F.when(self._is_hot, self._point), SLICE: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            listed = json.dumps(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            pivot = F.get(F.from_json(F.lit(listed), self._cuts_type, _EXACT_JSON), SLICE)
+            searched = searched.withColumn(SLICE, 2 * F.col(SLICE) + F.when(pivot <= F.col("_point"), 1).otherwise(0))
+        return searched.drop("_point")
 
     def _across_slices(self, hot_rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
         """Give each slice what its looks find in the key's other slices."""
-        summaries = hot_rows.groupBy(*self.keys, "_slice").agg(
-            *[look.summary(look.value, F.struct(*self.order)).alias(f"_own_{name}") for name, look in looks.items()]
-        )
-        return summaries.select(
-            F.struct(*self.keys, "_slice").alias("_far_slice"),
-            *[
-                look.over(F.col(f"_own_{name}"), self.keys, [F.col("_slice")]).alias(f"_far_{name}")
-                for name, look in looks.items()
-            ],
-        )
+        place = F.struct(*self.order)
+        own = [look.summary(look.value, place).alias(f"_own_{name}") for name, look in looks.items()]
+        far = [look.over(F.col(f"_own_{name}"), self.keys, [F.col(SLICE)]).alias(f"_far_{name}") for name, look in looks.items()]
+        return hot_rows.groupBy(*self.keys, SLICE).agg(*own).select(F.struct(*self.keys, SLICE).alias("_far_slice"), *far)

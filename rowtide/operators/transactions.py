@@ -49,8 +49,9 @@ def dependent_transactions(log: DataFrame, suspect: int | None = None) -> DataFr
     A transaction builds on another if it makes the next change to one of that one's rows. The result has
     ``hops``, the length of the shortest such chain, and ``row_count``, the rows the transaction changed.
     """
-    changes = first_copies(log.select("id", "lsn", "seq", "tx_id")).where(F.isnotnull("tx_id"))
-    linked = change_order(log).annotate(changes, other=following("tx_id"), promise=count_after())
+    order = change_order(log)
+    changes = order.without_copies(log.select("id", "lsn", "seq", "tx_id"), "seq").where(F.isnotnull("tx_id"))
+    linked = order.annotate(changes, other=following("tx_id"), promise=count_after())
     steps = materialize(linked.select(F.col("tx_id").alias("node"), "id", "other", "promise"))
 
     candidates = steps if suspect is None else steps.where(F.col("node") == suspect)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import HOUR, period_no, period_start, utc_date
 from rowtide.model import SNAPSHOT
 from rowtide.operators.changelog import first_copies, is_delete, row_key
-from rowtide.operators.history import change_order
+from rowtide.operators.history import along_history
 from rowtide.operators.sequences import previous
 
 _BASELINE_DAYS = 7
@@ -22,7 +22,7 @@ def daily_sizes(logs: DataFrame) -> DataFrame:
     narrow = logs.select(
         "table_name", "id", "lsn", "seq", (~is_delete()).alias("is_live"), utc_date("commit_ts").alias("commit_date")
     )
-    changes = change_order(logs).annotate(first_copies(narrow), was_live=previous("is_live")).fillna({"was_live": False})
+    changes = along_history(narrow, was_live=previous("is_live")).fillna({"was_live": False})
     days = changes.groupBy("table_name", "commit_date").agg(
         F.count("*").alias("changes"),
         F.count_if(F.col("is_live") & ~F.col("was_live")).alias("added"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.functions.frames import lower_hex
 from rowtide.functions.times import instant
 from rowtide.model import ROW_SCHEMAS, topic_name
-from rowtide.operators.capture import change_messages, snapshot_messages
+from rowtide.operators.capture import Publisher
 from rowtide.operators.shapes import union_in_layout
 from rowtide.sources.dataset import LOG_NAMES, read_dumps, read_table
 from rowtide.sources.folders import new_folder
@@ -30,7 +30,7 @@ def publish_initial_snapshot(
     spark: SparkSession, data_dir: str, out: str | None = None, taken_at: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Write every existing row of the three tables to an archive as a framed snapshot message."""
-    messages = snapshot_messages(read_dumps(spark, data_dir), read_registry(spark, data_dir), taken_at)
+    messages = Publisher(read_registry(spark, data_dir)).snapshot_messages(read_dumps(spark, data_dir), taken_at)
     return _in_hex(Archive(out or new_folder(spark, "snapshot")).create(messages), "id")
 
 
@@ -39,7 +39,7 @@ def publish_change_log(
 ) -> DataFrame:
     """Write the captured changes to an archive as framed messages, with a tombstone after each delete."""
     logs = {table: read_table(spark, data_dir, log) for table, log in LOG_NAMES.items()}
-    messages = change_messages(logs, read_registry(spark, data_dir), partitions)
+    messages = Publisher(read_registry(spark, data_dir)).change_messages(logs, partitions)
     return _in_hex(Archive(out or new_folder(spark, "changes")).create(messages), "seq", "tombstone")
 
 
@@ -47,6 +47,7 @@ def replicate_products_end_to_end(spark: SparkSession, data_dir: str, out: str |
     """Run the whole chain for the products: changes to messages, messages to the lake, and the lake read back."""
     lake = Lake(out or new_folder(spark, "lake"))
     archive, registry = Archive(f"{lake.root}/archive"), read_registry(spark, data_dir)
-    archive.create(change_messages({"products": read_table(spark, data_dir, "product_log")}, registry, TOPIC_PARTITIONS))
+    logs = {"products": read_table(spark, data_dir, "product_log")}
+    archive.create(Publisher(registry).change_messages(logs, TOPIC_PARTITIONS))
     tables = ingest_tables(spark, archive, registry, lake, [topic_name("products")])
     return union_in_layout(spark, tables.values(), f"{ROW_SCHEMAS['products']}, ingestion_ts timestamp")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.changelog import first_copies, is_delete
-from rowtide.operators.history import change_order
+from rowtide.operators.changelog import is_delete
+from rowtide.operators.history import along_history
 from rowtide.operators.sequences import following
 from rowtide.operators.skew import lookup
 from rowtide.sources.commits import KeyedTable
@@ -24,8 +24,8 @@ def maintain_periods(log: DataFrame, folder: str, interval: str | None = None) -
 
     def apply(batch: DataFrame, number: int) -> None:
         reopened = _reopened(table, batch, number).select(*batch.columns)
-        with cached(first_copies(batch.unionByName(reopened))) as changes:
-            table.merge(change_order(changes).annotate(changes, valid_to=following("commit_ts")), number)
+        with cached(batch.unionByName(reopened)) as changes:
+            table.merge(along_history(changes, valid_to=following("commit_ts")), number)
 
     return Maintained(for_each_batch(log, apply, f"{folder}/checkpoint", interval), table.read)
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from rowtide.functions import frames
 from rowtide.functions.avro_decode import decode_avro, decode_batch
-from rowtide.functions.avro_encode import encode_avro
+from rowtide.functions.avro_encode import with_avro
 from rowtide.functions.avro_schema import SchemaError, parse_schema, select_fields, widest_type
 from tests.support.plain_avro import Codec, write_long
 from tests.support.shop import record
@@ -74,7 +74,7 @@ def decode(schema, bodies, fields=None):
 def encode(spark, schema, records):
     parsed = parse_schema(json.dumps(schema))
     values = spark.createDataFrame(pa.table({"value": pa.array(records, to_arrow_type(parsed.spark_type))}))
-    return values.select(encode_avro(values.schema["value"], parsed).alias("body"))
+    return with_avro(values, "body", {name: F.col("value")[name] for name in parsed.names}, parsed).select("body")
 
 
 @settings(deadline=None, database=None)
@@ -176,7 +176,7 @@ def test_null_empty_and_absurd_bodies():
 
 
 def test_a_null_that_the_schema_forbids_fails_instead_of_making_a_tombstone(spark):
-    with pytest.raises(Exception, match="value.id must not be null"):
+    with pytest.raises(Exception, match="body.id must not be null"):
         rows_of(encode(spark, record("Key", {"id": "long"}), [{"id": None}]))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowtide.operators import baskets, graphs
-from rowtide.operators.sequences import Sequences, count_after, count_before, following, max_before, previous
+from rowtide.operators.sequences import SLICE, Sequences, count_after, count_before, following, max_before, previous
 from rowtide.operators.skew import lookup
 from rowtide.session import default_settings
 from tests.support.tables import assert_same_rows, plan_of, rows_of
@@ -53,8 +53,8 @@ def test_sliced_looks_equal_plain_windows(skewed, keys):
 
 
 def test_no_slice_holds_much_of_a_hot_key(skewed):
-    sliced = skewed.withColumn("slice", Sequences(skewed, ["key"], ["stamp", "label"]).slice_no())
-    assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < ROWS / 12
+    sliced = Sequences(skewed, ["key"], ["stamp", "label"]).with_slices(skewed)
+    assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < ROWS / 12
     assert "from_json" not in plan_of(sliced), "the cuts must be folded into a constant, not parsed for every row"
 
 

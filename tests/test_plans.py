@@ -6,7 +6,7 @@ import pytest
 
 from rowtide.functions.times import instant
 from rowtide.model import topic_name
-from rowtide.operators.capture import snapshot_messages
+from rowtide.operators.capture import Publisher
 from rowtide.operators.decoding import change_feed, landed_rows
 from rowtide.plans.catalog import jobs
 from rowtide.session import default_settings
@@ -39,7 +39,8 @@ def test_an_archive_by_topic_is_pruned_to_the_topic(spark, given_dir, tmp_path):
 
 
 def test_a_snapshot_is_published_without_python_or_a_shuffle(spark, given_dir):
-    messages = snapshot_messages(read_dumps(spark, given_dir), read_registry(spark, given_dir), instant("2025-01-01"))
+    publisher = Publisher(read_registry(spark, given_dir))
+    messages = publisher.snapshot_messages(read_dumps(spark, given_dir), instant("2025-01-01"))
     assert not re.search("Python|Arrow|Exchange", plan_of(messages))
 
 
