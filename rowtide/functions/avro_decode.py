@@ -32,34 +32,31 @@ _UTF8 = (
 )
 
 
-def decode_avro(
-    body: Column, schema_id: Column, schemas: Mapping[int, AvroType], result_type: T.StructType
-) -> Column:
-    """Decode each ``body`` with the schema that ``schema_id`` names, into a struct of ``result_type``.
+def decode_avro(data: Column, schemas: Mapping[bytes, AvroType], result_type: T.StructType) -> Column:
+    """Decode bytes that hold a prefix and then a record of that prefix's schema, into a struct of ``result_type``.
 
     Fields are matched by name: those a schema lacks are null, and those ``result_type`` lacks are checked
-    but not returned. The struct is null if the id is unknown or the body holds no complete valid record.
+    but not returned. The struct is null if the prefix is unknown or no complete valid record follows it.
     """
 
     @F.arrow_udf(result_type)
-    def decode_records(bodies: pa.Array, ids: pa.Array) -> pa.Array:
-        return decode_batch(bodies, ids, schemas, to_arrow_type(result_type))
+    def decode_records(batch: pa.Array) -> pa.Array:
+        return decode_batch(batch, schemas, to_arrow_type(result_type))
 
     # Without this mark Spark copies the call into every filter on its result and decodes twice.
-    return decode_records.asNondeterministic()(body, schema_id)
+    return decode_records.asNondeterministic()(data)
 
 
-def decode_batch(
-    bodies: pa.Array, ids: pa.Array, schemas: Mapping[int, AvroType], target: pa.StructType
-) -> pa.Array:
+def decode_batch(batch: pa.Array, schemas: Mapping[bytes, AvroType], target: pa.StructType) -> pa.Array:
     """Decode one batch of a task, as described for :func:`decode_avro`."""
-    reader = _BatchReader(bodies)
+    reader = _BatchReader(batch)
     parts = [pa.nulls(1, target)]
-    places = np.zeros(len(bodies), np.int64)
-    for schema_id in schemas.keys() & set(ids.unique().to_pylist()):
-        rows = np.flatnonzero(pc.equal(ids, schema_id).fill_null(False))
+    places = np.zeros(len(batch), np.int64)
+    for prefix, schema in schemas.items():
+        rows = np.flatnonzero(pc.starts_with(batch, prefix).fill_null(False))
         places[rows] = sum(map(len, parts)) + np.arange(len(rows))
-        parts.append(reader.read(schemas[schema_id], target, rows))
+        reader.at[rows] += len(prefix)
+        parts.append(reader.read(schema, target, rows))
     return pa.concat_arrays(parts).take(np.where(reader.sound, places, 0))
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,15 +14,26 @@ MAGIC = b"\x00"
 # Why a frame can't be decoded, in the order in which the reasons are checked.
 SHORT, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY = "short", "magic", "schema", "body"
 
+Schema = TypeVar("Schema")
+
 
 def header(schema_id: int) -> bytes:
     """Build the header that names a schema."""
     return MAGIC + (schema_id & 0xFFFFFFFF).to_bytes(4, "big")
 
 
+def by_header(schemas: Mapping[int, Schema]) -> dict[bytes, Schema]:
+    """List schemas by the header that names their id. No header names an id that needs more than four bytes."""
+    return {header(number): schema for number, schema in schemas.items() if -(2**31) <= number < 2**31}
+
+
+def header_of(frame: Column) -> Column:
+    """Take a frame's header; null if it is incomplete."""
+    return F.when(F.length(frame) >= HEADER_BYTES, F.substring(frame, 1, HEADER_BYTES))
+
+
 def _header_number(frame: Column, start: int, size: int) -> Column:
-    digits = F.hex(F.substring(frame, start, size))
-    return F.when(F.length(frame) >= HEADER_BYTES, F.conv(digits, 16, 10).cast("bigint"))
+    return F.conv(F.hex(F.substring(header_of(frame), start, size)), 16, 10).cast("bigint")
 
 
 def magic(frame: Column) -> Column:
@@ -29,11 +41,6 @@ def magic(frame: Column) -> Column:
     return _header_number(frame, 1, 1).cast("int")
 
 
-def has_magic(frame: Column) -> Column:
-    """Tell whether a frame starts with the zero byte."""
-    return F.substring(frame, 1, 1) == F.lit(MAGIC)
-
-
 def schema_id(frame: Column) -> Column:
     """Read the signed schema id; null if the header is incomplete."""
     return F.shiftright(F.shiftleft(_header_number(frame, 2, 4), 32), 32)
@@ -51,12 +58,12 @@ def split_frame(frame: Column) -> Column:
     )
 
 
-def header_fault(frame: Column, schema_ids: Iterable[int]) -> Column:
+def header_fault(frame: Column, known_headers: Iterable[bytes]) -> Column:
     """Name the first thing wrong with a frame's header; null for a good header or a null frame."""
     return (
         F.when(F.length(frame) < HEADER_BYTES, SHORT)
-        .when(~has_magic(frame), BAD_MAGIC)
-        .when(frame.isNotNull() & ~schema_id(frame).isin(*schema_ids), UNKNOWN_SCHEMA)
+        .when(F.substring(frame, 1, 1) != F.lit(MAGIC), BAD_MAGIC)
+        .when(frame.isNotNull() & ~header_of(frame).isin(*known_headers), UNKNOWN_SCHEMA)
     )
 
 

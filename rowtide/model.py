@@ -30,6 +30,7 @@ MESSAGE_SCHEMA = (
     "msg_key binary, msg_value binary, partition_no int, msg_offset bigint, "
     "msg_ts timestamp, ts_type int, topic string"
 )
+PARTITION = ("topic", "partition_no")
 POSITION = ("partition_no", "msg_offset")
 
 

@@ -28,7 +28,7 @@ def labelled_orders(order_log: DataFrame, within: timedelta) -> DataFrame:
     changes = materialize(first_copies(log))
     orders = best_per_key(changes.where(is_insert()).drop("seq", "op"), ["id"], lowest_first("lsn"))
 
-    deletes = changes.where(is_delete()).select("id", F.col("lsn").alias("delete_lsn"), F.col("commit_ts").alias("delete_ts"))
+    deletes = changes.where(is_delete()).select("id", "lsn", "commit_ts").toDF("id", "delete_lsn", "delete_ts")
     in_time = (F.col("delete_lsn") > F.col("lsn")) & (elapsed("commit_ts", "delete_ts") <= micros(within))
     cancelled = lookup(deletes, orders, ["id"], "inner").where(in_time).select("id", F.lit(True).alias("cancelled"))
 
@@ -57,7 +57,8 @@ def train(orders: DataFrame, path: str) -> None:
     One featureless order of each kind is added as a prior, so the model exists for any history, even none.
     """
     prior = orders.sparkSession.range(2).select((F.col("id") == 1).alias("cancelled"))
-    examples = union_all([orders, prior]).select(_features().alias("features"), F.col("cancelled").cast("double").alias("label"))
+    label = F.col("cancelled").cast("double").alias("label")
+    examples = union_all([orders, prior]).select(_features().alias("features"), label)
     # Equal examples become one weighted row, so the optimizer's passes don't grow with the history.
     weighted = materialize(examples.groupBy("features", "label").agg(F.count("*").cast("double").alias("weight")))
     LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(weighted).save(path)

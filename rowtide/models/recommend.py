@@ -7,11 +7,11 @@ customer is ever scored against every product, and no product against every othe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.sequences import Sequences
-from rowtide.operators.skew import lookup
+from rowtide.operators.skew import SkewedKeys, lookup
 from rowtide.sources.folders import materialize
 
 _RANKS_PER_BLOCK = 1024
@@ -24,11 +24,15 @@ def recommend(purchases: DataFrame, places: int, groups: int = 16, passes: int =
     number of buyers in the group, with overall popularity as a fraction to break ties.
     """
     bought = materialize(purchases.select("customer_id", "product_id").distinct())
+    customers, products = SkewedKeys(bought, ["customer_id"]), SkewedKeys(bought, ["product_id"])
     members = _seed_groups(bought, groups)
     for _ in range(passes):
-        members = _regroup(bought, members, groups)
+        grouped = materialize(customers.join(bought, members))
+        buyers = _buyers_by_group(grouped, groups)
+        members = _regroup(products.join(grouped, buyers), buyers, groups)
     members = materialize(members)
-    return _best_unbought(bought, members, _rankings(_buyers_by_group(bought, members, groups)), places)
+    rankings = _rankings(_buyers_by_group(customers.join(bought, members), groups))
+    return _best_unbought(bought, members, rankings, places)
 
 
 def _seed_groups(bought: DataFrame, groups: int) -> DataFrame:
@@ -39,39 +43,34 @@ def _seed_groups(bought: DataFrame, groups: int) -> DataFrame:
     return bought.groupBy("customer_id").agg(rarest.cast("int").alias("group"))
 
 
-def _buyers_by_group(bought: DataFrame, members: DataFrame, groups: int) -> DataFrame:
-    """Count each product's buyers in every group, as the array ``buyers``."""
+def _buyers_by_group(grouped: DataFrame, groups: int) -> DataFrame:
+    """Count each product's buyers in every group, as the array ``buyers``, and ``overall``."""
     counts = F.array(*[F.count_if(F.col("group") == group) for group in range(groups)])
-    return materialize(lookup(bought, members, ["customer_id"]).groupBy("product_id").agg(counts.alias("buyers")))
+    return materialize(grouped.groupBy("product_id").agg(counts.alias("buyers"), F.count("*").alias("overall")))
 
 
-def _regroup(bought: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+def _regroup(purchases: DataFrame, buyers: DataFrame, groups: int) -> DataFrame:
     """Move each customer to the group that their products are most typical of.
 
     Each purchase has one vote, shared out by how much the product weighs in each group's purchases. The
     customer's own purchase isn't counted, or they would always find their present group the best.
     """
-    members = materialize(members)
-    buyers = _buyers_by_group(bought, members, groups)
-    sizes = buyers.agg(F.array(*[F.greatest(F.sum(F.col("buyers")[group]), F.lit(1)) for group in range(groups)]))
-    others = F.transform("buyers", lambda count, group: count - (group == F.col("group")).cast("int"))
-    purchases = lookup(lookup(bought, members, ["customer_id"]), buyers, ["product_id"], measure_on=bought)
-    weighed = purchases.withColumn("sizes", sizes.scalar()).withColumn("weights", F.zip_with(others, "sizes", F.try_divide))
-    weighed = weighed.withColumn("whole", _array_sum(F.col("weights")))
-    votes = F.array(*[F.sum(F.try_divide(F.col("weights")[group], "whole")) for group in range(groups)])
+    in_group = [F.col("buyers")[group] for group in range(groups)]
+    sizes = buyers.agg(*[F.greatest(F.sum(count), F.lit(1)) for count in in_group]).first()
+    weights = {
+        f"weight{group}": (count - (F.col("group") == group).cast("int")) / sizes[group]
+        for group, count in enumerate(in_group)
+    }
+    weighed = purchases.withColumns(weights).withColumn("whole", sum(map(F.col, weights)))
+    votes = F.array(*[F.sum(F.try_divide(weight, "whole")) for weight in weights])
     tallies = weighed.groupBy("customer_id").agg(votes.alias("votes"), F.count("*").alias("owned"))
     winner = F.coalesce(F.array_position("votes", F.array_max("votes")) - 1, F.lit(0))
     return tallies.select("customer_id", winner.cast("int").alias("group"), "owned")
 
 
-def _array_sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
-
-
 def _rankings(buyers: DataFrame) -> DataFrame:
     """Give every product its ``score`` and ``rank`` in every group."""
-    overall = _array_sum(F.col("buyers"))
-    listed = buyers.select("product_id", overall.alias("overall"), F.posexplode("buyers").alias("group", "buyers"))
+    listed = buyers.select("product_id", "overall", F.posexplode("buyers").alias("group", "buyers"))
     scored = listed.select("group", "product_id", (F.col("buyers") + 1 - 1 / F.col("overall")).alias("score"))
     return Sequences(scored, ["group"], [-F.col("score"), "product_id"]).number(scored, "rank")
 

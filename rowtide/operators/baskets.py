@@ -23,12 +23,12 @@ def recurring_pairs(rows: DataFrame, basket: Sequence[str], item: str, tile_item
     missed one. A huge basket costs only as much as it overlaps with a larger one, and each pair in such an
     overlap belongs to the result.
     """
-    held = rows.select(F.struct(*basket).alias("label"), F.col(item).alias("item"))
-    distinct = held.distinct()
-    sizes = distinct.groupBy("label").agg(F.count("*").alias("size"))
-    sized = lookup(distinct, sizes, ["label"], "inner", measure_on=held)
-    members = materialize(sized.select(F.struct("size", "label").alias("basket"), "item"))
-    items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets"), F.max("basket").alias("largest")))
+    held = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
+    sizes = materialize(held.groupBy(*basket).agg(F.count("*").alias("size")))
+    shared = lookup(held, sizes.where(F.col("size") > 1), basket, "inner")
+    members = materialize(shared.select(F.struct("size", *basket).alias("basket"), "item"))
+    counts = held.groupBy("item").agg(F.count("*").alias("baskets"))
+    items = materialize(counts.join(members.groupBy("item").agg(F.max("basket").alias("largest")), "item"))
 
     pairing = lookup(members, items, ["item"], "inner").where(F.col("basket") < F.col("largest"))
     pairs = _count_pairs(pairing.select("basket", "item"), tile_items)
@@ -42,7 +42,7 @@ def recurring_pairs(rows: DataFrame, basket: Sequence[str], item: str, tile_item
     settled = lookup(probes, members.withColumn("missed", F.lit(1)), ["basket", "item"], measure_on=members)
     counted = settled.withColumn("together", F.col("paired") + F.coalesce("missed", F.lit(0)))
 
-    all_baskets = members.agg(F.count_distinct("basket").cast("double")).scalar()
+    all_baskets = sizes.agg(F.count("*").cast("double")).scalar()
     lift = F.col("together") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     recurring = counted.where(F.col("together") >= 2)
     return recurring.select("item_a", "item_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))
@@ -53,7 +53,8 @@ def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
     tiles = F.ceil(F.col("basket.size") / tile_items)
     tiled = members.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    firsts = tiled.select("basket", F.col("item").alias("item_a"), F.col("tile").alias("tile_a"), every_tile.alias("tile_b"))
-    seconds = tiled.select("basket", F.col("item").alias("item_b"), F.col("tile").alias("tile_b"), every_tile.alias("tile_a"))
+    copies = tiled.select("basket", "item", "tile", every_tile)
+    firsts = copies.toDF("basket", "item_a", "tile_a", "tile_b")
+    seconds = copies.toDF("basket", "item_b", "tile_b", "tile_a")
     paired = firsts.join(seconds, ["basket", "tile_a", "tile_b"]).where(F.col("item_a") < F.col("item_b"))
     return paired.groupBy("item_a", "item_b").agg(F.count("*").alias("paired"))

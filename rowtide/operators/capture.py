@@ -7,15 +7,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import frames
-from rowtide.functions.avro_encode import Fields, with_avro
+from rowtide.functions.avro_encode import encode_avro
 from rowtide.functions.avro_schema import parse_schema
-from rowtide.model import DATABASE, DB_SCHEMA, DELETE, INSERT, MESSAGE_SCHEMA, SNAPSHOT, UPDATE, topic_name
-from rowtide.operators.changelog import is_delete, row_fields
-from rowtide.operators.sequences import Sequences
+from rowtide.model import DATABASE, DB_SCHEMA, MESSAGE_SCHEMA, SNAPSHOT, topic_name
+from rowtide.operators.changelog import is_delete, op_between, row_fields
+from rowtide.operators.sequences import Sequences, count_before
 from rowtide.operators.shapes import stack, union_in_layout
 from rowtide.sources.registry import Registry, key_subject, value_subject
 
@@ -41,9 +41,8 @@ def capture_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",
     """Derive the inserts, updates and deletes that turn ``old`` into ``new``. Keys are unique in each."""
     before = old.select(*keys, F.struct(*old.columns).alias("before"))
     after = new.select(*keys, F.struct(*old.columns).alias("after"))
-    op = F.when(F.isnull("before"), INSERT).when(F.isnull("after"), DELETE).otherwise(UPDATE)
     changed = before.join(after, list(keys), "full").where(~F.col("before").eqNullSafe(F.col("after")))
-    return changed.withColumn("op", op)
+    return changed.withColumn("op", op_between("before", "after"))
 
 
 def logged_events(log: DataFrame) -> DataFrame:
@@ -72,68 +71,87 @@ class Publisher:
         A snapshot has one message per key and so no order to keep: each task's rows form a partition of the
         topic, and nothing is shuffled.
         """
-        moment = {"commit_ts": F.lit(taken_at), "captured_ts": F.lit(taken_at), "tx_id": F.lit(None), "lsn": F.lit(lsn)}
+        moment = dict.fromkeys(["commit_ts", "captured_ts"], F.lit(taken_at))
+        header = {**moment, "tx_id": F.lit(None).cast("bigint"), "lsn": F.lit(lsn).cast("bigint")}
         position = {
             "partition_no": F.spark_partition_id(),
             "msg_offset": F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1),
         }
-        events = {table: snapshot_table(rows).withColumns(moment) for table, rows in tables.items()}
-        return self._messages(events, position, "id bigint")
+        topics = [
+            self.encode_changes(snapshot_table(rows).withColumns(header), table).withColumns(position)
+            for table, rows in self._publishable(tables).items()
+        ]
+        return union_in_layout(_session_of(tables), topics, f"id bigint, {MESSAGE_SCHEMA}")
 
     def change_messages(self, logs: Mapping[str, DataFrame], partitions: int) -> DataFrame:
         """Make a message for every row of the change ``logs``, and a tombstone after each delete.
 
         A key always goes to the same one of its topic's ``partitions``, where offsets follow ``seq`` without
-        gaps. The columns ``seq`` and ``tombstone`` tell which change a message came from.
+        gaps. The columns ``seq`` and ``tombstone`` tell which change a message came from. Changes get their
+        offsets before they are encoded, so the one shuffle moves rows and not their much larger envelopes.
         """
-        position = {"partition_no": F.pmod(F.hash("id"), F.lit(partitions))}
-        events = {table: logged_events(log) for table, log in logs.items()}
+        partition_no = F.pmod(F.hash("id"), F.lit(partitions))
+        placed = {table: log.withColumn("partition_no", partition_no) for table, log in logs.items()}
+        arrival = Sequences(stack(placed, "table_name"), ["partition_no", "table_name"], ["seq"])
         kinds = F.when(is_delete(), F.lit([False, True])).otherwise(F.lit([False]))
-        messages = (
-            self._messages(events, position, "seq bigint, op string")
-            .withColumn("tombstone", F.explode(kinds))
-            .withColumn("msg_value", F.when(~F.col("tombstone"), F.col("msg_value")))
-            .drop("op")
-        )
-        unframed = stack({self._topic(table): log.select("id", "seq") for table, log in logs.items()}, "topic")
-        measured = unframed.withColumns({**position, "tombstone": F.lit(False)})
-        return Sequences(measured, ["topic", "partition_no"], ["seq", "tombstone"]).number(messages, "msg_offset", 0)
+
+        topics = []
+        for table, log in self._publishable(logs).items():
+            events = logged_events(log).withColumns({"partition_no": partition_no, "table_name": F.lit(table)})
+            counted = arrival.annotate(events, changes=count_before(), tombstones=count_before(is_delete()))
+            messages = self.encode_changes(counted, table).withColumn("tombstone", F.explode(kinds))
+            offset = F.col("changes") + F.col("tombstones") + F.col("tombstone").cast("int")
+            value = F.when(~F.col("tombstone"), F.col("msg_value"))
+            topics.append(messages.withColumns({"msg_offset": offset, "msg_value": value}))
+        return union_in_layout(_session_of(logs), topics, f"seq bigint, tombstone boolean, {MESSAGE_SCHEMA}")
 
     def encode_changes(self, events: DataFrame, table: str) -> DataFrame:
-        """Add ``msg_key`` and ``msg_value`` to a table's events, which also have a change log's header columns."""
-        envelope = {
-            **{name: F.col(name) for name in ("before", "after", "op")},
-            "ts_ms": F.unix_millis("captured_ts"),
-            "source": {
-                "version": F.lit(CONNECTOR_VERSION),
-                "connector": F.lit(CONNECTOR),
-                "name": F.lit(self.database),
-                "ts_ms": F.unix_millis("commit_ts"),
-                "snapshot": (F.col("op") == SNAPSHOT).cast("string"),
-                "db": F.lit(self.database),
-                "schema": F.lit(self.db_schema),
-                "table": F.lit(table),
-                "txId": F.col("tx_id"),
-                "lsn": F.col("lsn"),
-            },
-        }
-        keyed = self._framed(events, "msg_key", {"id": F.col("id")}, key_subject(self._topic(table)))
-        return self._framed(keyed, "msg_value", envelope, value_subject(self._topic(table)))
+        """Add a message, all but its position, to a table's events, which also have a change log's header columns."""
+        topic = self._topic(table)
+        source = _struct(
+            version=F.lit(CONNECTOR_VERSION),
+            connector=F.lit(CONNECTOR),
+            name=F.lit(self.database),
+            ts_ms=F.unix_millis("commit_ts"),
+            snapshot=(F.col("op") == SNAPSHOT).cast("string"),
+            db=F.lit(self.database),
+            schema=F.lit(self.db_schema),
+            table=F.lit(table),
+            txId=F.col("tx_id"),
+            lsn=F.col("lsn"),
+        )
+        envelope = _struct("before", "after", "op", source=source, ts_ms=F.unix_millis("captured_ts"))
+        return events.withColumns(
+            {
+                "topic": F.lit(topic),
+                "msg_key": self._framed(F.struct("id"), key_subject(topic)),
+                "msg_value": self._framed(envelope, value_subject(topic)),
+                "msg_ts": F.col("captured_ts"),
+                "ts_type": F.lit(_PRODUCER_TIME),
+            }
+        )
 
     def _topic(self, table: str) -> str:
         return topic_name(table, self.database, self.db_schema)
 
-    def _framed(self, events: DataFrame, name: str, fields: Fields, subject: str) -> DataFrame:
+    def _framed(self, record: Column, subject: str) -> Column:
         version = self.registry.latest(subject)
-        return with_avro(events, name, fields, parse_schema(version.schema_json), frames.header(version.schema_id))
+        return encode_avro(record, parse_schema(version.schema_json), frames.header(version.schema_id))
 
-    def _messages(self, events: Mapping[str, DataFrame], position: dict[str, Column], labels: str) -> DataFrame:
-        topics = []
-        for table, rows in events.items():
+    def _publishable(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        ready = {}
+        for table, rows in tables.items():
             topic = self._topic(table)
             if self.registry.latest(key_subject(topic)) and self.registry.latest(value_subject(topic)):
-                address = {"topic": F.lit(topic), "msg_ts": F.col("captured_ts"), "ts_type": F.lit(_PRODUCER_TIME)}
-                topics.append(self.encode_changes(rows.withColumns({**address, **position}), table))
+                ready[table] = rows
             else:
                 logger.warning("Not publishing to %s: the registry lacks its key or value schema", topic)
-        return union_in_layout(next(iter(events.values())).sparkSession, topics, f"{labels}, {MESSAGE_SCHEMA}")
+        return ready
+
+
+def _struct(*names: str, **fields: Column) -> Column:
+    return F.struct(*names, *[value.alias(name) for name, value in fields.items()])
+
+
+def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(tables.values())).sparkSession

@@ -7,7 +7,6 @@ Several logs may be stacked, with a ``table_name`` column to tell them apart.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +24,8 @@ def row_fields(log: DataFrame) -> list[str]:
 
 
 def row_key(log: DataFrame) -> list[str]:
-    """Name the columns that identify the changed row."""
-    return ["table_name", "id"] if "table_name" in log.columns else ["id"]
+    """Name the columns that identify the changed row. The id leads, because sorts mostly compare the first key."""
+    return ["id", "table_name"] if "table_name" in log.columns else ["id"]
 
 
 def is_delete() -> Column:
@@ -39,6 +38,16 @@ def is_insert() -> Column:
     return F.col("op") == INSERT
 
 
+def row_image(log: DataFrame) -> Column:
+    """The row's fields after a change, as a struct; null after a delete."""
+    return F.when(~is_delete(), F.struct(*row_fields(log)))
+
+
+def op_between(old: str, new: str) -> Column:
+    """The kind of change that leads from one image of a row to a different one. Null stands for an absent row."""
+    return F.when(F.isnull(old), INSERT).when(F.isnull(new), DELETE).otherwise(UPDATE)
+
+
 def recency() -> Column:
     """Rank a row's changes: the greatest ``lsn`` is the most recent, and of its copies the first to arrive."""
     return F.struct("lsn", lowest_first("seq").alias("arrival"))
@@ -64,14 +73,13 @@ def net_changes(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
 
     The result has ``net_op`` and the row's fields in the structs ``old`` and ``new``, null while absent.
     """
-    image = F.when(~is_delete(), F.struct(*row_fields(log)))
 
     def state_before(moment: datetime) -> Column:
-        return F.max_by(image, F.when(F.col("commit_ts") < moment, F.col("lsn")))
+        return F.max_by(row_image(log), F.when(F.col("commit_ts") < moment, F.col("lsn")))
 
-    states = first_copies(log).groupBy(*row_key(log)).agg(state_before(start).alias("old"), state_before(end).alias("new"))
-    net_op = F.when(F.isnull("old"), INSERT).when(F.isnull("new"), DELETE).otherwise(UPDATE)
-    return states.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("net_op", net_op)
+    rows = first_copies(log).groupBy(*row_key(log))
+    states = rows.agg(state_before(start).alias("old"), state_before(end).alias("new"))
+    return states.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("net_op", op_between("old", "new"))
 
 
 def soft_deleted_state(log: DataFrame) -> DataFrame:
@@ -88,30 +96,7 @@ def soft_deleted_state(log: DataFrame) -> DataFrame:
 
 
 def with_merge_action(merged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Tell for each row of a state whether it was ``inserted``, ``updated`` or ``kept`` since the state ``stored``."""
+    """Tell whether each row of a state was ``inserted``, ``updated`` or ``kept`` since the state ``stored``."""
     action = F.when(F.isnull("stored_seq"), "inserted").when(F.col("stored_seq") == F.col("seq"), "kept")
     compared = merged.join(stored.select("id", F.col("seq").alias("stored_seq")), "id", "left")
     return compared.withColumn("merge_action", action.otherwise("updated")).drop("stored_seq")
-
-
-def reconcile(replica: DataFrame, source: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """List the ids on which a replica and a dump of its source disagree, with the source's values.
-
-    ``finding`` says whether the replica's row is ``missing``, ``extra`` or ``different``; for the last,
-    ``differing`` names the fields.
-    """
-    copied = replica.select("id", F.col("lsn").alias("replica_lsn"), F.struct(*fields).alias("copied"))
-    original = source.select("id", F.struct(*fields).alias("original"))
-    finding = F.when(F.isnull("copied"), "missing").when(F.isnull("original"), "extra").otherwise("different")
-    names = [F.when(~F.col("copied")[name].eqNullSafe(F.col("original")[name]), name) for name in fields]
-    return (
-        copied.join(original, "id", "full")
-        .where(~F.col("copied").eqNullSafe(F.col("original")))
-        .select(
-            "id",
-            finding.alias("finding"),
-            F.when(finding == "different", F.concat_ws(",", *names)).alias("differing"),
-            "replica_lsn",
-            "original.*",
-        )
-    )

@@ -54,7 +54,8 @@ def check_foreign_keys(child: DataFrame, parents: Mapping[str, DataFrame], key:
 
     ``parents`` gives the parent table for each referring column. A null refers to nothing and is in order.
     """
-    known = stack({column: rows.select(F.col("id").alias("parent_id")) for column, rows in parents.items()}, "column_name")
+    ids = {column: rows.select(F.col("id").alias("parent_id")) for column, rows in parents.items()}
+    known = stack(ids, "column_name")
     orphans = lookup(references(child, list(parents), [key]), known, ["column_name", "parent_id"], "anti")
     return orphans.select(key, "column_name", "parent_id")
 

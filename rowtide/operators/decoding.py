@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,25 +41,29 @@ def decode_by_schema_id(
     ``fields``. It is null for a tombstone and for a faulty value, whose fault ``value_error`` names.
     """
     schemas = registry.schemas(value_subject(topic))
-    result_type = _result_type(schemas, _ENVELOPE, fields)
+    result_type = _result_type(schemas.values(), _ENVELOPE, fields)
     return _decode_frames(messages, F.col("msg_value"), schemas, result_type, "envelope", "value_error")
 
 
 def decode_key(messages: DataFrame, registry: Registry, topic: str) -> DataFrame:
     """Decode each key of one topic with the schema its header names; add ``key`` and ``key_error``."""
     schemas = registry.schemas(key_subject(topic))
-    return _decode_frames(messages, F.col("msg_key"), schemas, _result_type(schemas, _ROW), "key", "key_error")
+    result_type = _result_type(schemas.values(), _ROW)
+    return _decode_frames(messages, F.col("msg_key"), schemas, result_type, "key", "key_error")
 
 
-def decode_permissive(messages: DataFrame, schema: AvroType | None, fields: Sequence[str] | None = None) -> DataFrame:
-    """Decode every value with one schema, whatever its header says; add ``envelope`` and ``malformed``.
+def decode_permissive(
+    messages: DataFrame, registry: Registry, topic: str, fields: Sequence[str] | None = None
+) -> DataFrame:
+    """Decode every value with its topic's latest schema, whatever its header says; add ``envelope`` and ``malformed``.
 
     This rescues messages with a damaged header, but can misread those written under another version.
     Without a usable schema, every value is malformed.
     """
-    schemas = {0: schema} if schema else {}
+    latest = registry.latest_schema(value_subject(topic))
+    result_type = _result_type(registry.schemas(value_subject(topic)).values(), _ENVELOPE, fields)
     value = F.col("msg_value")
-    envelope = decode_avro(frames.payload(value), F.lit(0), schemas, _result_type(schemas, _ENVELOPE, fields))
+    envelope = decode_avro(frames.payload(value), {b"": latest} if latest else {}, result_type)
     return messages.withColumn("envelope", envelope).withColumn("malformed", value.isNotNull() & F.isnull("envelope"))
 
 
@@ -122,9 +126,9 @@ def _from_epoch_millis(millis: Column) -> Column:
 
 
 def _result_type(
-    schemas: Mapping[int, AvroType], promised: T.StructType, fields: Sequence[str] | None = None
+    schemas: Iterable[AvroType], promised: T.StructType, fields: Sequence[str] | None = None
 ) -> T.StructType:
-    widest = reduce(widest_type, [schema.spark_type for schema in schemas.values()], T.StructType())
+    widest = reduce(widest_type, [schema.spark_type for schema in schemas], T.StructType())
     complete = T.StructType([*widest, *[field for field in promised if field.name not in widest.names]])
     return complete if fields is None else select_fields(complete, fields)
 
@@ -137,7 +141,7 @@ def _decode_frames(
     record_name: str,
     error_name: str,
 ) -> DataFrame:
-    named_schema = F.when(frames.has_magic(frame), frames.schema_id(frame))
-    decoded = messages.withColumn(record_name, decode_avro(frames.payload(frame), named_schema, schemas, result_type))
-    fault = F.coalesce(frames.header_fault(frame, schemas), F.lit(frames.BAD_BODY))
+    known = frames.by_header(schemas)
+    decoded = messages.withColumn(record_name, decode_avro(frame, known, result_type))
+    fault = F.coalesce(frames.header_fault(frame, known), F.lit(frames.BAD_BODY))
     return decoded.withColumn(error_name, F.when(frame.isNotNull() & F.isnull(record_name), fault))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import elapsed, micros, utc_date
 from rowtide.model import DELETE, INSERT, SNAPSHOT, UPDATE
-from rowtide.operators.changelog import first_copies, is_delete, row_key
+from rowtide.operators.changelog import first_copies, is_delete
 from rowtide.operators.constraints import references
 from rowtide.operators.history import along_history
-from rowtide.operators.sequences import Sequences, max_before, previous
+from rowtide.operators.sequences import Sequences, max_before, min_after, previous
 from rowtide.operators.shapes import stack
 from rowtide.operators.skew import lookup
+from rowtide.sources.folders import materialize
 
 _MILLISECOND = timedelta(milliseconds=1)
 _LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -30,8 +31,8 @@ def sequence_anomalies(logs: DataFrame) -> DataFrame:
         .when((op == INSERT) & was_live, "insert_of_live")
         .when(~op.isin(SNAPSHOT, INSERT, UPDATE, DELETE), "unknown_op")
     )
-    linked = along_history(logs.select(*row_key(logs), "lsn", "op", "seq"), previous_op=previous("op")).drop("seq")
-    return linked.withColumn("anomaly", anomaly).where(F.isnotnull("anomaly"))
+    linked = along_history(logs.select("table_name", "id", "lsn", "op", "seq"), previous_op=previous("op"))
+    return linked.drop("seq").withColumn("anomaly", anomaly).where(F.isnotnull("anomaly"))
 
 
 def arrival_report(logs: DataFrame, tolerance: timedelta) -> DataFrame:
@@ -43,14 +44,14 @@ def arrival_report(logs: DataFrame, tolerance: timedelta) -> DataFrame:
     capture_date = utc_date("captured_ts").alias("capture_date")
     deliveries = logs.select("table_name", "id", "lsn", "seq", "commit_ts", capture_date)
     timed = Sequences(logs, ["table_name"], ["seq"]).annotate(deliveries, watermark=max_before("commit_ts"))
-    late = elapsed("commit_ts", "watermark") > micros(tolerance)
-    arrivals = first_copies(timed.withColumn("is_late", late).drop("commit_ts", "watermark"))
-    ranked = Sequences(logs, ["table_name", "id"], ["seq"]).annotate(arrivals, newest_lsn=max_before("lsn"))
+    is_late = elapsed("commit_ts", "watermark") > micros(tolerance)
+    judged = materialize(timed.withColumn("is_late", is_late).drop("commit_ts", "watermark"))
+    arrivals = along_history(judged, newer_change_seq=min_after("seq"))
 
     day = ["table_name", "capture_date"]
-    firsts = ranked.groupBy(*day).agg(
+    firsts = arrivals.groupBy(*day).agg(
         F.count("*").alias("first_arrivals"),
-        F.count_if(F.col("newest_lsn") > F.col("lsn")).alias("overtaken"),
+        F.count_if(F.col("newer_change_seq") < F.col("seq")).alias("overtaken"),
         F.count_if("is_late").alias("late"),
     )
     totals = deliveries.groupBy(*day).agg(F.count("*").alias("deliveries"))

@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.components import label_components
 from rowtide.operators.shapes import best_per_key, union_all
-from rowtide.operators.skew import lookup
+from rowtide.operators.skew import SkewedKeys, lookup
 from rowtide.sources.folders import materialize
 
 # So few edges take one task a fraction of a second, which is less than another pass would cost.
 TASK_EDGES = 200_000
 
-# Shortcuts cost a shuffle of the whole graph per pass, so they are only built for searches deeper than this.
-PLAIN_PASSES = 8
-_STEPS_PER_PASS = 2
+# Shortcuts cost a shuffle of the graph per pass, so they are only built for searches deeper than this.
+PLAIN_PASSES = 2
+
+# The tables of this many passes are folded into one, which keeps the plans of a deep search short.
+_PASSES_PER_FOLD = 8
+
+# No path without a cycle is this long, so a shortcut that outgrows it circles and is of no use.
+_LONGEST_PATH = 2**48
 
 
 def linked_groups(memberships: DataFrame, node: str, link: str, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -31,7 +36,7 @@ def linked_groups(memberships: DataFrame, node: str, link: str, task_edges: int
     Returns each ``node`` with ``group_id``, its group's lowest node, and ``group_size``. The holders of a
     link are each tied to the lowest of them, so a common link gives as many edges as holders and no more.
     """
-    held = memberships.select(F.col(node).alias("node"), F.col(link).alias("link"))
+    held = materialize(memberships.select(F.col(node).alias("node"), F.col(link).alias("link")).distinct())
     linking = held.where(F.isnotnull("link"))
     ends = linking.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("highest"))
     shared = ends.where(F.col("other") < F.col("highest")).select("link", "other")
@@ -92,36 +97,38 @@ def hops_from(starts: DataFrame, edges: DataFrame, plain_passes: int = PLAIN_PAS
     also gets shortcuts along the most promising edges, twice as long in every pass, so a long chain takes
     logarithmically many passes. A shortcut counts as the hops it stands for, so distances stay exact.
     """
-    edges = materialize(edges.groupBy("node", "other").agg(F.max("promise").alias("promise")))
-    ways = edges.select("node", "other", F.lit(1).cast("bigint").alias("length"))
-    shortcuts = best_per_key(edges, ["node"], F.struct("promise", "other"))
-    shortcuts = shortcuts.select("node", "other", F.lit(1).cast("bigint").alias("length"))
-    reached = materialize(starts.select("node", F.lit(0).cast("bigint").alias("hops"), F.lit(True).alias("is_open")))
+    one_hop = F.lit(1).cast("bigint").alias("length")
+    edges = materialize(edges.groupBy("node", "other").agg(one_hop, F.max("promise").alias("promise")))
+    origins, ways = SkewedKeys(edges, ["node"]), edges.drop("promise")
+    shortcuts = best_per_key(edges, ["node"], F.struct("promise", "other")).drop("promise")
+
+    frontier = materialize(starts.select("node", F.lit(0).cast("bigint").alias("hops")))
+    found = frontier
     for pass_no in count():
-        frontier = reached.where("is_open")
+        if pass_no >= plain_passes and shortcuts is not None:
+            shortcuts = _doubled(shortcuts)
+            ways = ways if shortcuts is None else ways.unionByName(shortcuts)
+        taken = origins.join(ways, frontier, "inner")
+        offers = taken.select(F.col("other").alias("node"), (F.col("hops") + F.col("length")).alias("offer"))
+        nodes = union_all([found, offers]).groupBy("node")
+        best = nodes.agg(F.min("hops").alias("hops"), F.min("offer").alias("offer"))
+        closer = best.where(F.isnull("hops") | (F.col("offer") < F.col("hops")))
+        frontier = materialize(closer.select("node", F.col("offer").alias("hops")))
         if frontier.isEmpty():
-            return reached.select("node", "hops")
-        if pass_no >= plain_passes:
-            shortcuts = materialize(_doubled(shortcuts))
-            ways = ways.unionByName(shortcuts)
-        known = [reached.withColumn("is_open", F.lit(False))]
-        for step in range(1, _STEPS_PER_PASS + 1):
-            frontier = _step(frontier, ways)
-            known.append(frontier.withColumn("is_open", F.lit(step == _STEPS_PER_PASS)))
-        # False sorts first, so a node stays open only if the last step found a strictly shorter way to it.
-        shortest = union_all(known).groupBy("node").agg(F.min(F.struct("hops", "is_open")).alias("shortest"))
-        reached = materialize(shortest.select("node", "shortest.*"))
-
-
-def _step(frontier: DataFrame, ways: DataFrame) -> DataFrame:
-    taken = lookup(ways, frontier.select("node", "hops"), ["node"], "inner")
-    return taken.groupBy(F.col("other").alias("node")).agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
-
-
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Join each shortcut to the one that starts where it ends. Those that come full circle are dropped."""
+            return _shortest(found)
+        found = found.unionByName(frontier)
+        if pass_no % _PASSES_PER_FOLD == _PASSES_PER_FOLD - 1:
+            found = materialize(_shortest(found))
+
+
+def _shortest(found: DataFrame) -> DataFrame:
+    return found.groupBy("node").agg(F.min("hops").alias("hops"))
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame | None:
+    """Join each shortcut to the one that starts where it ends; None once no path is long enough for that."""
     onward = shortcuts.toDF("other", "beyond", "rest")
     joined = lookup(shortcuts, onward, ["other"], "inner").where(F.col("node") != F.col("beyond"))
     longer = joined.select("node", F.col("beyond").alias("other"), (F.col("length") + F.col("rest")).alias("length"))
-    # Only a shortcut that circles can outgrow any graph, and no shortest path uses one.
-    return longer.where(F.col("length") < 2**48)
+    written = materialize(longer.where(F.col("length") < _LONGEST_PATH))
+    return None if written.isEmpty() else written

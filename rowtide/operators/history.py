@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import UPDATE
-from rowtide.operators.changelog import first_copies, is_delete, row_fields, row_key
+from rowtide.operators.changelog import first_copies, is_delete, row_fields, row_image, row_key
+from rowtide.operators.graphs import linked_groups
 from rowtide.operators.sequences import SLICE, Look, Sequences, count_before, following, previous
 from rowtide.operators.shapes import union_all
 from rowtide.operators.skew import lookup
@@ -26,8 +28,7 @@ def along_history(log: DataFrame, **looks: Look) -> DataFrame:
 
 
 def _with_after_image(log: DataFrame) -> DataFrame:
-    fields = row_fields(log)
-    return log.withColumn("after", F.when(~is_delete(), F.struct(*fields))).drop(*fields)
+    return log.withColumn("after", row_image(log)).drop(*row_fields(log))
 
 
 def with_before_images(log: DataFrame) -> DataFrame:
@@ -88,6 +89,13 @@ def erase_deleted(log: DataFrame, personal_fields: Sequence[str]) -> DataFrame:
     return lookup(log, last_deletes, keys).select(*columns, erased.alias("erased"))
 
 
+def linked_accounts(customer_log: DataFrame) -> DataFrame:
+    """Group the accounts that ever held the same email, apart from outer spaces and the case of A to Z."""
+    email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
+    held = customer_log.select(F.col("id").alias("customer_id"), F.nullif(email, F.lit("")).alias("email"))
+    return linked_groups(held, "customer_id", "email")
+
+
 def with_version_in_force(
     events: DataFrame, parent_log: DataFrame, parent_id: str, measure_on: DataFrame | None = None
 ) -> DataFrame:
@@ -97,7 +105,7 @@ def with_version_in_force(
     ``after``. Both sides are laid on one timeline per parent and the parent's changes are carried forward,
     so no event is ever paired with more than one. ``measure_on`` is a cheap stand-in for ``events``.
     """
-    version = F.struct("lsn", F.when(~is_delete(), F.struct(*row_fields(parent_log))).alias("after"))
+    version = F.struct("lsn", row_image(parent_log).alias("after"))
 
     def timeline(parents: DataFrame, children: DataFrame) -> DataFrame:
         versions = parents.select(F.col("id").alias(parent_id), "commit_ts", "lsn", version.alias("parent"))

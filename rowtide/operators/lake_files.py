@@ -97,33 +97,39 @@ def latest_nonempty_files(files: DataFrame) -> Choice:
     Only a topic's few newest files are opened, unless none of them will do.
     """
     place = F.row_number().over(Window.partitionBy("topic").orderBy(*_newest_first()))
-    newest = files.select("object_key", place.alias("place")).where(F.col("place") <= _NEWEST_TRIED_FIRST)
-    health = _settled(file_health(_only(files, [row.object_key for row in newest.collect()])))
+    listed = files.select("object_key", "last_modified", place.alias("place"))
+    newest = listed.where(F.col("place") <= _NEWEST_TRIED_FIRST).select(_address())
+    health = materialize(file_health(_only(files, [row.address for row in newest.collect()])))
     best = _best_files(health)
     if unlucky := [topic for topic, file in best.items() if file is None]:
         retried = F.col("topic").isin(*unlucky)
         health = health.where(~retried).unionByName(materialize(file_health(files.where(retried))))
         best = _best_files(health)
 
+    chosen = {topic: file for topic, file in best.items() if file}
     newer = F.lit(True)
-    for topic, file in best.items():
-        if file is not None:
-            newer &= (F.col("topic") != topic) | (F.struct(*_newest_first()) < F.struct(*map(F.lit, file)))
-    chosen = [file.object_key for file in best.values() if file]
-    return Choice(chosen, _only(files, chosen), health.where(newer))
+    for topic, file in chosen.items():
+        newer &= (F.col("topic") != topic) | (_address() < F.struct(*map(F.lit, file)))
+    addresses = list(chosen.values())
+    return Choice([file.object_key for file in addresses], _only(files, addresses), health.where(newer))
 
 
-def _only(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return files.where(F.col("object_key").isin(*keys))
+def _address() -> Column:
+    """Identify a file in a way that sorts the newest first."""
+    age, key = _newest_first()
+    return F.struct(age.alias("age"), key).alias("address")
 
 
-def _settled(few_rows: DataFrame) -> DataFrame:
-    return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)
+def _only(files: DataFrame, addresses: Sequence[T.Row]) -> DataFrame:
+    """Keep a few files. The bound on their time is what lets a listing of real files leave the others unopened."""
+    oldest = F.timestamp_micros(lowest_first(F.lit(max((file.age for file in addresses), default=0))))
+    keys = [file.object_key for file in addresses]
+    return files.where(F.col("object_key").isin(*keys) & (F.col("last_modified") >= oldest))
 
 
 def _best_files(health: DataFrame) -> dict[str, T.Row | None]:
-    usable = F.when(F.col("status") == OK, F.struct(*_newest_first()))
-    return dict(health.groupBy("topic").agg(F.min(usable)).collect())
+    """Give the address of each topic's newest usable file, if it has one."""
+    return dict(health.groupBy("topic").agg(F.min(F.when(F.col("status") == OK, _address()))).collect())
 
 
 @dataclass(frozen=True)

@@ -89,33 +89,36 @@ class Load:
 def load_pending(pending: DataFrame, stored: Mapping[str, DataFrame]) -> Load:
     """Insert pending rows as the database would, one by one in ``seq`` order, parents first.
 
-    A table missing from ``stored`` starts empty. Each table's new rows are written down once, so that their
-    ids are settled before any child refers to them.
+    A table missing from ``stored`` starts empty.
     """
     tables: dict[str, DataFrame] = {}
     outcomes = [pending.where(~F.col("table_name").isin(*SHOP_RULES)).withColumn("outcome", F.lit("unknown_table"))]
     for table, rules in SHOP_RULES.items():
         target = stored[table] if table in stored else empty_table(pending.sparkSession, ROW_SCHEMAS[table])
-        submitted = pending.where(F.col("table_name") == table)
-        checked = _with_refusal(conform_types(submitted, rules.types), rules, tables)
-        accepted = checked.where(F.isnull("refusal")).select("seq", *target.columns[1:])
-        if rules.unique:
-            accepted = absent_rows(target, accepted, [rules.unique], "seq")
-        inserted = materialize(assign_serial(target, accepted, "seq", measure_on=submitted))
+        submitted = conform_types(pending.where(F.col("table_name") == table), rules.types)
+        checked = _with_refusal(submitted, {column: tables[parent] for column, parent in rules.parents.items()})
+        inserted = _insert(target, checked, rules.unique)
         tables[table] = target.unionByName(in_layout(inserted, target.schema))
 
-        outcome = F.when(F.isnotnull("new_id"), INSERTED).otherwise(F.coalesce("refusal", F.lit(f"duplicate_{rules.unique}")))
+        refusal = F.coalesce("refusal", F.lit(f"duplicate_{rules.unique}"))
         numbered = checked.join(inserted.select("seq", F.col("id").alias("new_id")), "seq", "left")
-        outcomes.append(numbered.withColumn("outcome", outcome).drop("refusal"))
-    return Load(tables, union_all(outcomes))
+        outcomes.append(numbered.withColumn("outcome", F.when(F.isnull("new_id"), refusal).otherwise(INSERTED)))
+    return Load(tables, union_all(outcomes).drop("refusal"))
 
 
-def _with_refusal(rows: DataFrame, rules: TableRules, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _with_refusal(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Name what refuses a row whatever else is submitted: an unfit value or a missing parent."""
     refusal = F.when(~fits(), "bad_value")
-    if not rules.parents:
+    if not parents:
         return rows.withColumn("refusal", refusal)
-    parents = {column: tables[parent] for column, parent in rules.parents.items()}
     orphans = check_foreign_keys(rows, parents, key="seq").select("seq", F.lit(True).alias("is_orphan")).distinct()
-    marked = rows.join(orphans, "seq", "left")
-    return marked.withColumn("refusal", refusal.when(F.col("is_orphan"), "orphan")).drop("is_orphan")
+    marked = rows.join(orphans, "seq", "left").withColumn("refusal", refusal.when(F.col("is_orphan"), "orphan"))
+    return materialize(marked.drop("is_orphan"))
+
+
+def _insert(target: DataFrame, checked: DataFrame, unique: str | None) -> DataFrame:
+    """Give the rows that get in their ids. They are written down, so the ids are settled before a child uses them."""
+    accepted = checked.where(F.isnull("refusal")).select("seq", *target.columns[1:])
+    if unique:
+        accepted = absent_rows(target, accepted, [unique], "seq")
+    return materialize(assign_serial(target, accepted, "seq", measure_on=checked))

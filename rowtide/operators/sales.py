@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.sums import money_total, total
 from rowtide.functions.times import local_date, utc_date, utc_week
 from rowtide.operators.changelog import first_copies, is_delete, is_insert, recency
-from rowtide.operators.graphs import linked_groups
 from rowtide.operators.history import with_version_in_force
 from rowtide.operators.shapes import union_all
 from rowtide.operators.skew import lookup
@@ -26,24 +24,19 @@ def amount() -> Column:
     return (F.col("quantity") * F.col("price")).cast("decimal(21,2)")
 
 
-def total(values: Column | str) -> Column:
-    """Sum whole numbers, giving 0 if there are none."""
-    return F.coalesce(F.sum(values), F.lit(0))
-
-
-def money_total(values: Column | str) -> Column:
-    """Sum amounts of money, giving 0 if there are none."""
-    return total(values).cast("decimal(38,2)")
-
-
 def _prices(products: DataFrame) -> DataFrame:
     return products.select(F.col("id").alias("product_id"), "price")
 
 
+def _sales_by(orders: DataFrame, *keys: str) -> DataFrame:
+    return orders.groupBy(*keys).agg(F.count("*").alias("order_count"), F.sum("quantity").alias("units"))
+
+
 def _grains(**starts: Column) -> Column:
     """Repeat a row once per ``grain``, with the start of its period in ``period_start``."""
     periods = [
-        F.struct(F.lit(grain).alias("grain"), start.cast("date").alias("period_start")) for grain, start in starts.items()
+        F.struct(F.lit(grain).alias("grain"), start.cast("date").alias("period_start"))
+        for grain, start in starts.items()
     ]
     return F.inline(F.array(*periods))
 
@@ -75,8 +68,9 @@ def orders_at_their_price(order_log: DataFrame, product_log: DataFrame) -> DataF
 def revenue_by_period(order_log: DataFrame, products: DataFrame, zone: str) -> DataFrame:
     """Total the standing orders by the local day and month of their first change, and overall."""
     latest = F.max_by(F.struct(is_delete().alias("deleted"), "product_id", "quantity"), recency())
-    orders = order_log.groupBy("id").agg(latest.alias("latest"), F.min_by("commit_ts", F.struct("lsn", "seq")).alias("ts"))
-    standing = orders.select(local_date("ts", zone).alias("day"), "latest.*").where(~F.col("deleted"))
+    first_ts = F.min_by("commit_ts", F.struct("lsn", "seq"))
+    orders = order_log.groupBy("id").agg(latest.alias("latest"), first_ts.alias("first_ts"))
+    standing = orders.select(local_date("first_ts", zone).alias("day"), "latest.*").where(~F.col("deleted"))
     # A product has at most one row per day here, so the join for its price has no hot key.
     sold = standing.groupBy("day", "product_id").agg(
         F.count("*").alias("order_count"), F.count("quantity").alias("quantified"), F.sum("quantity").alias("units")
@@ -103,7 +97,7 @@ def weekly_best_sellers(order_log: DataFrame, products: DataFrame, places: int)
     week_start = utc_week("commit_ts").alias("week_start")
     changes = order_log.select("id", "lsn", "seq", is_insert().alias("is_new"), week_start, "product_id", "quantity")
     placed = first_copies(changes).where("is_new").dropna(subset=["product_id", "quantity"])
-    sold = placed.groupBy("week_start", "product_id").agg(F.sum("quantity").alias("units"), F.count("*").alias("order_count"))
+    sold = _sales_by(placed, "product_id", "week_start")
     # Spark applies a limit on row_number in every task before the shuffle, so no task ranks a whole week.
     place = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("units"), "product_id"))
     best = sold.withColumn("place", place).where(F.col("place") <= places)
@@ -114,10 +108,10 @@ def weekly_best_sellers(order_log: DataFrame, products: DataFrame, places: int)
 def customer_summary(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Give every customer's orders, units, different products, spending and most ordered product."""
     owned = orders.where(F.isnotnull("customer_id"))
-    bought = owned.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"))
-    liking = F.when(F.isnotnull("product_id"), F.struct(-F.col("orders"), "product_id"))
+    bought = _sales_by(owned, "customer_id", "product_id")
+    liking = F.when(F.isnotnull("product_id"), F.struct(-F.col("order_count"), "product_id"))
     figures = lookup(bought, _prices(products), ["product_id"], measure_on=owned).groupBy("customer_id").agg(
-        F.sum("orders").alias("order_count"),
+        F.sum("order_count").alias("order_count"),
         F.sum("units").alias("units"),
         F.count("product_id").alias("distinct_products"),
         money_total(F.col("units") * F.col("price")).alias("spend"),
@@ -129,11 +123,10 @@ def customer_summary(customers: DataFrame, products: DataFrame, orders: DataFram
 
 def sales_by_product(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Give every product's orders, known buyers, units and revenue."""
-    sold = orders.where(F.isnotnull("product_id")).groupBy("product_id", "customer_id")
-    sold = materialize(sold.agg(F.count("*").alias("orders"), F.sum("quantity").alias("units")))
+    sold = materialize(_sales_by(orders.where(F.isnotnull("product_id")), "product_id", "customer_id"))
     known = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("is_known"))
     figures = lookup(sold, known, ["customer_id"]).groupBy("product_id").agg(
-        F.sum("orders").alias("order_count"), F.count("is_known").alias("buyers"), F.sum("units").alias("units")
+        F.sum("order_count").alias("order_count"), F.count("is_known").alias("buyers"), F.sum("units").alias("units")
     )
     report = products.select(F.col("id").alias("product_id"), "name", "price").join(figures, "product_id", "left")
     counted = report.fillna(0, ["order_count", "buyers", "units"])
@@ -163,11 +156,5 @@ def daily_buyer_summaries(order_log: DataFrame) -> DataFrame:
 def buyers_by_period(summaries: DataFrame) -> DataFrame:
     """Estimate the different buyers per day, per week and overall from the daily summaries alone."""
     periods = summaries.select(_grains(day=F.col("day"), week=F.trunc("day", "week"), total=F.lit(None)), "sketch")
-    return periods.groupBy("grain", "period_start").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
-
-
-def linked_accounts(customer_log: DataFrame) -> DataFrame:
-    """Group the accounts that ever held the same email, apart from outer spaces and the case of A to Z."""
-    email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
-    held = customer_log.select(F.col("id").alias("customer_id"), F.nullif(email, F.lit("")).alias("email"))
-    return linked_groups(held, "customer_id", "email")
+    customers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return periods.groupBy("grain", "period_start").agg(customers.alias("customers"))

@@ -90,37 +90,39 @@ def max_before(value: Column | str) -> Look:
     return Look(_column(value), True, F.max, lambda values, _: F.max(values), F.greatest)
 
 
+def min_after(value: Column | str) -> Look:
+    """The least value among the later rows; null if there is none."""
+    return Look(_column(value), False, F.min, lambda values, _: F.min(values), F.least)
+
+
 class Sequences:
     """The rows of each key in ascending ``order``, which must tell a key's rows apart.
 
     ``measure_on`` is sampled to find the hot keys and where to cut them. It may be any cheap table that is
-    spread like the rows to annotate. Without keys, all rows form one sequence.
+    spread like the rows to annotate. Without keys, all rows form one sequence. For example, this is ``lag``::
+
+        Sequences(log, ["id"], ["lsn"]).annotate(log, previous_op=previous("op"))
     """
 
     def __init__(self, measure_on: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self.keys = list(keys)
         self.order = [_column(part) for part in order]
         fingerprint = F.xxhash64(F.lit(0), *keys)
-        self._point = F.struct(*[part.alias(f"part{place}") for place, part in enumerate([fingerprint, *self.order])])
-
-        sample = balance_sample(measure_on).select(self._point.alias("point"))
-        cuts = F.filter("points", lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
-        hot = dict(
-            sample.groupBy("point.part0")
-            .agg(F.sort_array(F.collect_list("point")).alias("points"))
-            .where(F.size("points") >= HOT_SAMPLES)
-            .select("part0", F.to_json(cuts, _EXACT_JSON))
-            .collect()
-        )
-        self._is_hot = fingerprint.isin(*hot)
-        self._cuts = [cut for key in sorted(hot) for cut in json.loads(hot[key])]
-        self._cuts_type = T.ArrayType(sample.schema["point"].dataType)
+        point = F.struct(*[part.alias(f"part{place}") for place, part in enumerate([fingerprint, *self.order])])
+        sample = balance_sample(measure_on).select(point.alias("point"))
+        cuts = _cuts_by_hot_key(sample)
+
+        self._point_type = sample.schema["point"].dataType.toNullable()
+        self._point = point.cast(self._point_type)
+        self._is_hot = fingerprint.isin(*cuts)
+        self._cuts = [cut for key in sorted(cuts) for cut in cuts[key]]
 
     def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look. Hot keys' rows are read twice, so ``rows`` must be deterministic."""
         sliced = rows if SLICE in rows.columns else self.with_slices(rows)
         group = [*self.keys, SLICE]
-        seen = sliced.withColumns({f"_near_{name}": look.over(look.value, group, self.order) for name, look in looks.items()})
+        near = {f"_near_{name}": look.over(look.value, group, self.order) for name, look in looks.items()}
+        seen = sliced.withColumns(near)
         if self._cuts:
             # There is one summary per slice of a hot key, so their number is bounded by the sample's size.
             summaries = F.broadcast(self._across_slices(sliced.where(self._is_hot), looks))
@@ -141,12 +143,12 @@ class Sequences:
         The result keeps its ``SLICE`` column, so annotating it needs no further shuffle. Only hot keys, which
         any flood of copies must belong to, are thinned out beforehand.
         """
-        sliced = self.with_slices(rows)
         place = F.struct(*self.order)
+        sliced = rows.where(~self._is_hot).withColumn(SLICE, F.lit(0))
         if self._cuts:
             hot_rows = rows.where(self._is_hot).withColumn("_place", place)
             thinned = best_per_key(hot_rows, [*self.keys, "_place"], lowest_first(arrival)).drop("_place")
-            sliced = self.with_slices(thinned).unionByName(rows.where(~self._is_hot).withColumn(SLICE, F.lit(0)))
+            sliced = self.with_slices(thinned).unionByName(sliced)
         in_order = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order, arrival)
         marked = sliced.withColumn("_is_copy", F.lag(place).over(in_order).eqNullSafe(place))
         return marked.where(~F.col("_is_copy")).drop("_is_copy")
@@ -160,13 +162,24 @@ class Sequences:
         searched = rows.withColumns({"_point": F.when(self._is_hot, self._point), SLICE: F.lit(0)})
         for bit in reversed(range(len(self._cuts).bit_length())):
             listed = json.dumps(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            pivot = F.get(F.from_json(F.lit(listed), self._cuts_type, _EXACT_JSON), SLICE)
+            pivot = F.get(F.from_json(F.lit(listed), T.ArrayType(self._point_type), _EXACT_JSON), SLICE)
             searched = searched.withColumn(SLICE, 2 * F.col(SLICE) + F.when(pivot <= F.col("_point"), 1).otherwise(0))
         return searched.drop("_point")
 
     def _across_slices(self, hot_rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
         """Give each slice what its looks find in the key's other slices."""
-        place = F.struct(*self.order)
+        place, group = F.struct(*self.order), [*self.keys, SLICE]
         own = [look.summary(look.value, place).alias(f"_own_{name}") for name, look in looks.items()]
-        far = [look.over(F.col(f"_own_{name}"), self.keys, [F.col(SLICE)]).alias(f"_far_{name}") for name, look in looks.items()]
-        return hot_rows.groupBy(*self.keys, SLICE).agg(*own).select(F.struct(*self.keys, SLICE).alias("_far_slice"), *far)
+        far = [
+            look.over(F.col(f"_own_{name}"), self.keys, [F.col(SLICE)]).alias(f"_far_{name}")
+            for name, look in looks.items()
+        ]
+        return hot_rows.groupBy(*group).agg(*own).select(F.struct(*group).alias("_far_slice"), *far)
+
+
+def _cuts_by_hot_key(sample: DataFrame) -> dict[int, list[dict]]:
+    """Give each hot key's fingerprint every so-manieth of its sampled points, in order."""
+    keys = sample.groupBy("point.part0").agg(F.sort_array(F.collect_list("point")).alias("points"))
+    cuts = F.filter("points", lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
+    hot = keys.where(F.size("points") >= HOT_SAMPLES).select("part0", F.to_json(cuts, _EXACT_JSON))
+    return {fingerprint: json.loads(listed) for fingerprint, listed in hot.collect()}

@@ -61,3 +61,8 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFram
 def lowest_first(number: Column | str) -> Column:
     """Reverse the order of integers, for use in a rank. Unlike negation, this can't overflow."""
     return F.bitwise_not(number)
+
+
+def prefixed_fields(structs: Sequence[str], fields: Sequence[str]) -> list[Column]:
+    """Lay the ``fields`` of several structs side by side, as columns named ``<struct>_<field>``."""
+    return [F.col(struct)[field].alias(f"{struct}_{field}") for struct in structs for field in fields]

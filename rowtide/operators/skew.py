@@ -7,8 +7,9 @@ only decides how work is spread; results are the same whatever it holds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A slice is the share of all rows that one task can take without holding up the others.
@@ -40,6 +41,40 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+class SkewedKeys:
+    """Join keys of which some may be hot.
+
+    ``measure_on`` is sampled at most once, and only when a join can't be broadcast. It may be any cheap table
+    whose keys are spread like those of the facts to join.
+    """
+
+    def __init__(self, measure_on: DataFrame, keys: Sequence[str]):
+        self.measure_on = measure_on
+        self.keys = list(keys)
+
+    def join(self, facts: DataFrame, details: DataFrame, how: str = "left") -> DataFrame:
+        """Join ``facts`` to ``details``, which has few rows per key; ``how`` is left, inner, semi or anti.
+
+        If ``details`` is small enough, Spark broadcasts it. Otherwise the facts of each hot key, null included,
+        are salted over several tasks, and only that key's details are copied to them. The salt is a hash of
+        the whole fact, so a task that is run again sends every row to the same place.
+        """
+        if fits_broadcast(details) or self._salts is None:
+            return facts.join(details, self.keys, how)
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), self._salts))
+        copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _salts(self) -> Column | None:
+        """Over how many tasks a row's key is spread; None if no key is hot."""
+        types = self.measure_on.schema
+        fingerprint = F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in self.keys])
+        counts = balance_sample(self.measure_on).groupBy(fingerprint).count()
+        hot = dict(counts.where(F.col("count") >= HOT_SAMPLES).collect())
+        return F.when(fingerprint.isin(*hot), max(hot.values()) // SAMPLES_PER_SLICE).otherwise(1) if hot else None
+
+
 def lookup(
     facts: DataFrame,
     details: DataFrame,
@@ -47,22 +82,5 @@ def lookup(
     how: str = "left",
     measure_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts``, whose keys may be hot, to ``details``, which has few rows per key.
-
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. If ``details`` is small enough, Spark broadcasts it.
-    Otherwise the facts of each hot key, null included, are salted over several tasks and only that key's
-    details are copied to them. Where ``facts`` is costly to compute, ``measure_on`` names a cheaper table
-    with a like spread of keys.
-    """
-    keys = list(keys)
-    if fits_broadcast(details):
-        return facts.join(details, keys, how)
-    fingerprint = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    sample = balance_sample(facts if measure_on is None else measure_on)
-    hot = dict(sample.groupBy(fingerprint).count().where(F.col("count") >= HOT_SAMPLES).collect())
-    if not hot:
-        return facts.join(details, keys, how)
-    salts = F.when(fingerprint.isin(*hot), max(hot.values()) // SAMPLES_PER_SLICE).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    """Join once on :class:`SkewedKeys`. Where ``facts`` is costly to compute, ``measure_on`` stands in for it."""
+    return SkewedKeys(facts if measure_on is None else measure_on, keys).join(facts, details, how)

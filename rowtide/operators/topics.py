@@ -1,36 +1,27 @@
-"""Looking into the broker's topics: what their messages hold, what is missing, and what can be dropped."""
+"""What the broker's topics hold: their schemas, their decoded messages and their tombstones."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import frames
-from rowtide.model import DELETE, POSITION
-from rowtide.operators.decoding import decode_by_schema_id, decode_key, drop_tombstones
+from rowtide.model import DELETE, PARTITION, POSITION
+from rowtide.operators.decoding import decode_by_schema_id, decode_key, decode_permissive, drop_tombstones
 from rowtide.operators.sequences import Sequences, previous
-from rowtide.operators.shapes import union_all
-from rowtide.operators.skew import lookup
+from rowtide.operators.shapes import best_per_key, union_all, union_in_layout
 from rowtide.sources.folders import materialize
 from rowtide.sources.messages import route_topics
 from rowtide.sources.registry import Registry, value_subject
 
-_PARTITION = ["topic", "partition_no"]
-
-# A frequent-items sketch that tracks m items miscounts by at most this share of all items, divided by m.
-_SKETCH_ERROR = 3.5
-_SKETCH_MERGE_GROUPS = 256
-
 
 def _value_versions(schema_versions: DataFrame) -> DataFrame:
     """Turn the registry's table into ``topic``, ``version_no`` and ``schema_id`` of the value schemas."""
     suffix = value_subject("")
-    topic = F.left("subject", F.char_length("subject") - len(suffix))
-    return schema_versions.where(F.col("subject").endswith(suffix)).select(topic.alias("topic"), "version_no", "schema_id")
+    topic = F.left("subject", F.char_length("subject") - len(suffix)).alias("topic")
+    return schema_versions.where(F.col("subject").endswith(suffix)).select(topic, "version_no", "schema_id")
 
 
 def bind_latest_schema(messages: DataFrame, schema_versions: DataFrame, topics: Sequence[str]) -> DataFrame:
@@ -41,27 +32,27 @@ def bind_latest_schema(messages: DataFrame, schema_versions: DataFrame, topics:
     listed = messages.sparkSession.range(1).select(F.explode(F.lit(list(topics))).alias("topic"))
     seen = union_all([listed, messages.select("topic", F.lit(True).alias("is_message"))])
     counts = seen.groupBy("topic").agg(F.count("is_message").alias("messages"))
-    latest = _value_versions(schema_versions).groupBy("topic").agg(
-        F.max("version_no").alias("version_no"), F.max_by("schema_id", "version_no").alias("schema_id")
-    )
+    latest = best_per_key(_value_versions(schema_versions), ["topic"], F.struct("version_no", "schema_id"))
     status = F.when(~F.col("topic").isin(*topics), "ignored").when(F.isnull("version_no"), "skipped").otherwise("bound")
-    return counts.join(latest, "topic", "left").select("topic", status.alias("status"), "version_no", "schema_id", "messages")
+    paired = counts.join(latest, "topic", "left")
+    return paired.select("topic", status.alias("status"), "version_no", "schema_id", "messages")
 
 
 def frame_census(messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
     """Count values by topic and header, without decoding them, and name the version each header points to."""
     value = F.col("msg_value")
-    header = F.when(F.length(value) >= frames.HEADER_BYTES, F.substring(value, 1, frames.HEADER_BYTES))
-    groups = drop_tombstones(messages).groupBy("topic", header.alias("header")).agg(
-        F.count("*").alias("messages"),
-        F.sum(F.greatest(F.length(value) - frames.HEADER_BYTES, F.lit(0))).alias("payload_bytes"),
-        F.min("msg_ts").alias("first_ts"),
-        F.max("msg_ts").alias("last_ts"),
-    )
+    figures = {
+        "messages": F.count("*"),
+        "payload_bytes": F.sum(F.greatest(F.length(value) - frames.HEADER_BYTES, F.lit(0))),
+        "first_ts": F.min("msg_ts"),
+        "last_ts": F.max("msg_ts"),
+    }
+    headers = drop_tombstones(messages).groupBy("topic", frames.header_of(value).alias("header"))
+    counted = headers.agg(*[figure.alias(name) for name, figure in figures.items()])
     parts = frames.split_frame(F.col("header"))
-    split = groups.withColumns({"magic": parts["magic"], "schema_id": parts["schema_id"]})
+    split = counted.withColumns({"magic": parts["magic"], "schema_id": parts["schema_id"]})
     named = split.join(_value_versions(schema_versions), ["topic", "schema_id"], "left")
-    return named.select("topic", "magic", "schema_id", "version_no", "messages", "payload_bytes", "first_ts", "last_ts")
+    return named.select("topic", "magic", "schema_id", "version_no", *figures)
 
 
 def inspect_changes(messages: DataFrame, registry: Registry, topics: Sequence[str]) -> DataFrame:
@@ -82,91 +73,57 @@ def inspect_changes(messages: DataFrame, registry: Registry, topics: Sequence[st
             F.to_json("envelope", {"timeZone": "UTC"}).alias("envelope_json"),
         )
 
-    return union_all(inspect(topic) for topic in topics)
+    return union_all(map(inspect, topics))
 
 
-def from_timestamp(messages: DataFrame, start: datetime) -> DataFrame:
-    """Seek as a broker does: keep each partition from its first message at or after ``start`` on.
+def latest_schema_misreads(messages: DataFrame, registry: Registry) -> DataFrame:
+    """Count what a reader that only knows a topic's latest schema makes of the sound values of each older version.
 
-    Later messages stay even if their own clock is behind. ``start_offset`` tells where the partition starts.
+    A value is ``read_right``, ``rejected`` as malformed, or ``misread``: taken for a different, valid record.
     """
-    starts = messages.where(F.col("msg_ts") >= start).groupBy(*_PARTITION).agg(F.min("msg_offset").alias("start_offset"))
-    # One row per partition of a topic: the broker's layout bounds it, not the number of messages.
-    return messages.join(F.broadcast(starts), _PARTITION).where(F.col("msg_offset") >= F.col("start_offset"))
-
-
-def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Find the stretches of offsets that are missing between two messages of a partition."""
-    positions = messages.select(*_PARTITION, "msg_offset", "msg_ts")
-    order = Sequences(positions, _PARTITION, ["msg_offset"])
-    linked = order.annotate(positions, before=previous(F.struct("msg_offset", "msg_ts")))
-    first_missing, last_missing = F.col("before.msg_offset") + 1, F.col("msg_offset") - 1
-    return linked.where(first_missing <= last_missing).select(
-        *_PARTITION,
-        first_missing.alias("first_missing"),
-        last_missing.alias("last_missing"),
-        (last_missing - first_missing + 1).alias("missing"),
-        F.col("before.msg_ts").alias("before_ts"),
-        F.col("msg_ts").alias("after_ts"),
-    )
-
-
-def compact_messages(messages: DataFrame) -> DataFrame:
-    """Keep each key's last message in each partition, unless it is a tombstone; count those it ``superseded``.
 
-    A message without a key supersedes nothing and is never superseded.
-    """
-    group = [*_PARTITION, "msg_key"]
-    others = [name for name in messages.columns if name not in group]
-    keyless = F.when(F.isnull("msg_key"), F.col("msg_offset"))
-    lasts = messages.groupBy(*group, keyless).agg(
-        F.max_by(F.struct(*others), "msg_offset").alias("last"), (F.count("*") - 1).alias("superseded")
+    def judged(topic: str) -> DataFrame:
+        older = frames.by_header({old.schema_id: old.version_no for old in registry.history(value_subject(topic))[:-1]})
+        versions = F.create_map(*[F.lit(part) for entry in older.items() for part in entry])
+        version_no = F.try_element_at(versions, frames.header_of(F.col("msg_value")))
+        outdated = route_topics(messages, [topic]).withColumn("version_no", version_no).where(F.isnotnull("version_no"))
+        sound = decode_by_schema_id(outdated, registry, topic).where(F.isnotnull("envelope"))
+        both = decode_permissive(sound.withColumnRenamed("envelope", "written"), registry, topic)
+        return both.withColumn("is_right", F.to_json("envelope") == F.to_json("written"))
+
+    evolved = [topic for topic in registry.topics() if len(registry.history(value_subject(topic))) > 1]
+    columns = "topic string, version_no int, is_right boolean"
+    return union_in_layout(messages.sparkSession, map(judged, evolved), columns).groupBy("topic", "version_no").agg(
+        F.count("*").alias("messages"),
+        F.count_if("is_right").alias("read_right"),
+        F.count_if(F.isnull("is_right")).alias("rejected"),
+        F.count_if(~F.col("is_right")).alias("misread"),
     )
-    return drop_tombstones(lasts.select(*group, "last.*", "superseded")).select(*messages.columns, "superseded")
 
 
 def audit_tombstones(messages: DataFrame, registry: Registry, topics: Sequence[str]) -> DataFrame:
     """Give each tombstone's decoded key, and tell whether the key's previous message is a readable delete.
 
-    Only positions and keys are put in order, and only tombstones and their predecessors are decoded.
+    Values are decoded where they are read and reduced to that one flag, so only keys and positions are shuffled.
     """
-    messages = route_topics(messages, topics)
-    positions = messages.select(*_PARTITION, "msg_key", "msg_offset", F.isnull("msg_value").alias("is_tombstone"))
-    order = Sequences(positions, [*_PARTITION, "msg_key"], ["msg_offset"])
-    linked = order.annotate(positions, previous_offset=previous(F.when(F.isnotnull("msg_key"), F.col("msg_offset"))))
-    # A tombstone without a predecessor is paired with its own null value, which keeps the join's keys unique.
-    tombstones = linked.where("is_tombstone").withColumn("paired", F.coalesce("previous_offset", "msg_offset"))
-    values = messages.select(*_PARTITION, F.col("msg_offset").alias("paired"), "msg_value")
-    pairs = materialize(tombstones.join(values, [*_PARTITION, "paired"]))
-
-    def audit(topic: str) -> DataFrame:
-        keyed = decode_key(route_topics(pairs, [topic]), registry, topic)
-        return decode_by_schema_id(keyed, registry, topic, ["op"]).select(
-            "topic",
-            *POSITION,
-            F.col("key.id").cast("bigint").alias("key_id"),
-            "previous_offset",
-            F.col("envelope.op").eqNullSafe(DELETE).alias("follows_delete"),
-        )
-
-    return union_all(audit(topic) for topic in topics)
 
+    def flagged(topic: str) -> DataFrame:
+        decoded = decode_by_schema_id(route_topics(messages, [topic]), registry, topic, ["op"])
+        is_delete = F.col("envelope.op").eqNullSafe(DELETE).alias("is_delete")
+        return decoded.select("topic", *POSITION, "msg_key", is_delete, F.isnull("msg_value").alias("is_tombstone"))
+
+    flags = materialize(union_all(map(flagged, topics)))
+    has_key = F.isnotnull("msg_key")
+    linked = Sequences(flags, ["msg_key", *PARTITION], ["msg_offset"]).annotate(
+        flags,
+        previous_offset=previous(F.when(has_key, F.col("msg_offset"))),
+        follows_delete=previous(has_key & F.col("is_delete")),
+    )
+    tombstones = materialize(linked.where("is_tombstone").fillna({"follows_delete": False}))
 
-def frequent_keys(messages: DataFrame, share: float, error: float) -> DataFrame:
-    """Estimate the messages of each key that has at least ``share`` of its topic's keyed messages.
+    def identified(topic: str) -> DataFrame:
+        keyed = decode_key(route_topics(tombstones, [topic]), registry, topic)
+        key_id = F.col("key.id").cast("bigint").alias("key_id")
+        return keyed.select("topic", *POSITION, key_id, "previous_offset", "follows_delete")
 
-    Estimates are off by at most ``error`` of them, and no key below ``share - error`` is reported. Only
-    sketches of a fixed size are shuffled, and they are merged in two steps so that no task merges them all.
-    """
-    tracked = math.ceil(2 * _SKETCH_ERROR / error)
-    reported = math.ceil(1 / (share - error))
-    keyed = messages.where(F.isnotnull("msg_key")).select(
-        "topic", frames.lower_hex("msg_key").alias("key_hex"), (F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("part")
-    )
-    parts = keyed.groupBy("topic", "part").agg(
-        F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(key_hex, {tracked})").alias("sketch")
-    )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
-    keys = parts.groupBy("topic").agg(F.sum("total").alias("total"), top.alias("top")).select("*", F.inline("top"))
-    frequent = keys.where(F.col("count") >= (share - error / 2) * F.col("total"))
-    return frequent.select("topic", F.col("item").alias("key_hex"), F.col("count").alias("messages"))
+    return union_all(map(identified, topics))

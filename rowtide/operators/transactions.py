@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.changelog import first_copies, is_delete
+from rowtide.operators.changelog import first_copies, is_delete, op_between, row_image
 from rowtide.operators.graphs import hops_from, linked_groups
 from rowtide.operators.history import change_order
 from rowtide.operators.sequences import Sequences, count_after, following
+from rowtide.operators.skew import lookup
 from rowtide.sources.folders import materialize
 
 
@@ -19,7 +20,8 @@ def summarize_transactions(logs: DataFrame, count_names: Mapping[str, str]) -> D
 
     ``count_names`` names, for each table, the column that counts the transaction's changes in it.
     """
-    header = logs.select("table_name", "id", "lsn", "seq", "tx_id", is_delete().alias("deletes"), "commit_ts", "captured_ts")
+    deletes = is_delete().alias("deletes")
+    header = logs.select("table_name", "id", "lsn", "seq", "tx_id", deletes, "commit_ts", "captured_ts")
     return (
         first_copies(header)
         .where(F.isnotnull("tx_id"))
@@ -57,5 +59,33 @@ def dependent_transactions(log: DataFrame, suspect: int | None = None) -> DataFr
     candidates = steps if suspect is None else steps.where(F.col("node") == suspect)
     start = candidates.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
     reached = hops_from(start, steps.where(F.col("node") != F.col("other")))
-    touched = steps.groupBy("node").agg(F.count_distinct("id").alias("row_count"))
-    return reached.join(touched, "node").select(F.col("node").alias("tx_id"), "hops", "row_count")
+    touched = lookup(steps, reached, ["node"], "inner")
+    return touched.groupBy(F.col("node").alias("tx_id"), "hops").agg(F.count_distinct("id").alias("row_count"))
+
+
+def largest_transaction(log: DataFrame) -> int | None:
+    """Name the transaction with the most changes, the lowest if there is a tie."""
+    changes = first_copies(log.select("id", "lsn", "seq", "tx_id")).where(F.isnotnull("tx_id"))
+    largest = changes.groupBy("tx_id").count().orderBy(F.desc("count"), "tx_id").first()
+    return largest.tx_id if largest else None
+
+
+def undoing_changes(log: DataFrame, tx_id: int | None) -> DataFrame:
+    """List the changes that set the rows of a transaction back to what they were just before it.
+
+    The result has ``undo_op``, the fields to restore, and the ``later_changes`` of other transactions that
+    would be lost with it. A row that is as it was needs no change.
+    """
+    is_own = F.col("tx_id") == tx_id
+    touched = materialize(log.where(is_own).select("id").distinct())
+    changes = materialize(first_copies(lookup(log, touched, ["id"], "semi")))
+    starts = changes.where(is_own).groupBy("id").agg(F.min("lsn").alias("start_lsn"))
+
+    is_earlier = F.col("lsn") < F.col("start_lsn")
+    rows = lookup(changes, starts, ["id"], "inner").groupBy("id").agg(
+        F.max_by(row_image(log), "lsn").alias("present"),
+        F.max_by(row_image(log), F.when(is_earlier, F.col("lsn"))).alias("restored"),
+        (F.count_if(~is_earlier) - F.count_if(is_own)).alias("later_changes"),
+    )
+    altered = rows.where(~F.col("present").eqNullSafe(F.col("restored")))
+    return altered.select("id", op_between("present", "restored").alias("undo_op"), "restored.*", "later_changes")

@@ -37,7 +37,7 @@ def hourly_changes(logs: DataFrame) -> DataFrame:
     keys = row_key(logs)
     counted_hour = F.when(F.col("op") != SNAPSHOT, period_no("commit_ts", HOUR)).alias("hour_no")
     changes = first_copies(logs.select(*keys, "lsn", "seq", counted_hour)).where(F.isnotnull("hour_no"))
-    return changes.groupBy(*keys[:-1], "hour_no").agg(F.count("*").alias("changes"))
+    return changes.groupBy(*keys[1:], "hour_no").agg(F.count("*").alias("changes"))
 
 
 def volume_spikes(logs: DataFrame, factor: float, min_changes: int) -> DataFrame:

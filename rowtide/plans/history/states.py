@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import instant
 from rowtide.model import ORDER_FIELDS
 from rowtide.operators.changelog import net_changes, soft_deleted_state, state_as_of, with_merge_action
+from rowtide.operators.shapes import prefixed_fields
 from rowtide.sources.dataset import read_table
 from rowtide.sources.folders import new_folder
 from rowtide.streaming.replica import state_table
@@ -21,7 +22,12 @@ WEEK_START, WEEK_END = instant("2025-10-13"), instant("2025-10-20")
 def merge_order_changes(
     spark: SparkSession, data_dir: str, out: str | None = None, merge_from: datetime = MERGE_FROM
 ) -> DataFrame:
-    """Store the orders as captured before ``merge_from``, merge the later changes as one batch, and say what it did."""
+    """Bring a stored orders table up to date with one batch of changes, as a nightly load does.
+
+    The changes captured before ``merge_from`` make the stored table and the rest make the batch. An older
+    change never overwrites a newer one or revives a deleted order. The result is the merged table, whose
+    ``merge_action`` tells whether the batch ``inserted``, ``updated`` or ``kept`` each row.
+    """
     log = read_table(spark, data_dir, "order_log")
     schema = log.select("id", *ORDER_FIELDS, "lsn", "seq", "op").schema
     table = state_table(spark, out or new_folder(spark, "orders"), schema)
@@ -33,18 +39,30 @@ def merge_order_changes(
 
 
 def orders_as_of(spark: SparkSession, data_dir: str, moment: datetime = WEEK_END) -> DataFrame:
-    """Restore the orders table as it stood at a past instant, however late its changes were captured."""
+    """Travel back in time: give the orders as they were committed at ``moment``.
+
+    A change counts by its commit time, however late it was captured. Each row has the ``lsn`` and ``commit_ts``
+    of the change that it comes from.
+    """
     log = read_table(spark, data_dir, "order_log").drop("tx_id", "captured_ts")
     return state_as_of(log, moment).select("id", *ORDER_FIELDS, "lsn", "commit_ts")
 
 
-def net_order_changes(spark: SparkSession, data_dir: str, start: datetime = WEEK_START, end: datetime = WEEK_END) -> DataFrame:
-    """Collapse a period's changes to one net change per order, for consumers that sync now and then."""
+def net_order_changes(
+    spark: SparkSession, data_dir: str, start: datetime = WEEK_START, end: datetime = WEEK_END
+) -> DataFrame:
+    """Give a consumer that last synced at ``start`` the fewest changes that bring it to ``end``.
+
+    Each order that differs between the two instants has a row, with ``net_op`` and its old and new values.
+    Changes that cancel out leave none.
+    """
     changes = net_changes(read_table(spark, data_dir, "order_log").drop("tx_id", "captured_ts"), start, end)
-    images = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("old", "new") for name in ORDER_FIELDS]
-    return changes.select("id", "net_op", *images)
+    return changes.select("id", "net_op", *prefixed_fields(["old", "new"], ORDER_FIELDS))
 
 
 def soft_delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every order ever seen with its last known values, marking deleted ones instead of removing them."""
+    """Build an orders table that forgets nothing: deleted orders stay, flagged and with their last values.
+
+    Each row also has the times of the order's first and last change, and its number of distinct changes.
+    """
     return soft_deleted_state(read_table(spark, data_dir, "order_log"))

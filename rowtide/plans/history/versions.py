@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.history import column_changes, erase_deleted, row_versions, with_before_images
-from rowtide.operators.sales import linked_accounts
+from rowtide.operators.history import column_changes, erase_deleted, linked_accounts, row_versions, with_before_images
+from rowtide.operators.shapes import prefixed_fields
 from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import read_table
 from rowtide.sources.folders import new_folder
@@ -15,25 +15,41 @@ PERSONAL_FIELDS = ("name", "email")
 
 
 def restore_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the before image, which the source doesn't send, to every product change."""
+    """Show each product change with the old values beside the new, as the source sends only the new.
+
+    The old values are those of the change at ``previous_lsn``. They are null for a product's first change and
+    after a delete.
+    """
     log = read_table(spark, data_dir, "product_log").drop("tx_id", "commit_ts", "captured_ts")
-    images = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("before", "after") for name in ("name", "price")]
+    images = prefixed_fields(["before", "after"], ["name", "price"])
     return with_before_images(log).select("id", "lsn", "op", "previous_lsn", *images)
 
 
 def customer_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the customer history table: one row per version with its period of validity."""
+    """Write the customers as a slowly changing dimension, with a row for each version of each customer.
+
+    A version holds from ``valid_from`` until ``valid_to``, which is null while it is current. An update that
+    changes nothing opens no version, and numbering goes on after a delete.
+    """
     versions = row_versions(read_table(spark, data_dir, "customer_log"))
     return CommitTable(spark, out or new_folder(spark, "history")).replace(versions)
 
 
 def customer_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which customer field changed, from what to what, and in which transaction."""
+    """Answer which transaction changed a customer's name or email: a row per update and field that differs.
+
+    An update is compared with the customer's previous change, and is left out if there is none or that was a
+    delete.
+    """
     return column_changes(read_table(spark, data_dir, "customer_log"))
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write a new version of the customer log without the personal data of deleted customers, and check it."""
+    """Honour deletions in the history too: rewrite the customer log without deleted customers' personal data.
+
+    Name and email are blanked in every row up to an id's last delete, redeliveries included; no row is removed.
+    The written version is checked before it is returned. Retiring the old log is left to its owner.
+    """
     cleaned = erase_deleted(read_table(spark, data_dir, "customer_log"), PERSONAL_FIELDS)
     written = CommitTable(spark, out or new_folder(spark, "erased")).replace(cleaned)
     if not written.where(F.col("erased") & F.coalesce(*PERSONAL_FIELDS).isNotNull()).isEmpty():
@@ -42,5 +58,9 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, out: str | None
 
 
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts that belong together because they used the same email, directly or through others."""
+    """Recognise people with several accounts, by the emails that the accounts have held at any time.
+
+    Links are followed through any number of accounts. Every id in the log gets a row, with its group's lowest
+    id and size.
+    """
     return linked_accounts(read_table(spark, data_dir, "customer_log"))

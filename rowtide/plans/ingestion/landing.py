@@ -12,8 +12,8 @@ from rowtide.functions.frames import lower_hex
 from rowtide.functions.times import instant
 from rowtide.model import ANY_ROW_SCHEMA, POSITION, ROW_SCHEMAS, TOPICS, topic_name
 from rowtide.operators.decoding import after_image, change_feed, decode_by_schema_id, drop_tombstones, landed_rows
+from rowtide.operators.partitions import from_timestamp
 from rowtide.operators.shapes import in_layout, union_in_layout
-from rowtide.operators.topics import from_timestamp
 from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import table_path
 from rowtide.sources.folders import exists, new_folder
@@ -38,9 +38,11 @@ def _by_topic(spark: SparkSession, tables: Mapping[str, DataFrame], columns: str
 
 
 def ingest_all_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stream the messages of the three tables into one append-only lake table each, and list what landed.
+    """Land the change messages of customers, products and orders in the lake, one stream and table per topic.
 
-    Every message with a value lands as its after image; a delete or a faulty value lands as a row of nulls.
+    Every message with a value lands once, as its after image plus the processing time ``ingestion_ts``. A
+    delete or a faulty value has no image and lands as a row of nulls; a tombstone doesn't land. The result is
+    the three tables below each other, with each row's ``topic``.
     """
     lake = Lake(out or new_folder(spark, "lake"))
     tables = ingest_tables(spark, dataset_archive(data_dir), read_registry(spark, data_dir), lake, TOPICS)
@@ -48,7 +50,11 @@ def ingest_all_tables(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def ingest_added_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Ingest a further table, the reviews, by naming it: its lake table's columns come from the registry alone."""
+    """Land the reviews, which shows that a newly captured table needs no code of its own.
+
+    The lake table gets every field of every registered version, in its widest type. A field that a message's
+    version lacks is null.
+    """
     lake = Lake(out or new_folder(spark, "lake"))
     topics = [topic_name("reviews")]
     tables = ingest_tables(spark, dataset_archive(data_dir), read_registry(spark, data_dir), lake, topics)
@@ -57,7 +63,11 @@ def ingest_added_table(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def ingest_change_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Land order changes with their kind, log position and times, so that deletes and order survive."""
+    """Land the orders as a change table, from which their history and current state can be rebuilt.
+
+    Each sound message gives a row with its broker position, ``op``, ``lsn``, transaction and times. Unlike in
+    the plain lake table, a delete keeps its id.
+    """
     lake = Lake(out or new_folder(spark, "lake"))
     registry = read_registry(spark, data_dir)
     tables = ingest_tables(spark, dataset_archive(data_dir), registry, lake, [_ORDERS], shape=change_feed)
@@ -66,7 +76,11 @@ def ingest_change_feed(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Land only real row images, set faulty messages aside, and list where each message went."""
+    """Keep the lake free of empty rows: land real images only, and store faulty messages for inspection.
+
+    The result tells each message's ``destination``: ``lake`` with the row's id, or ``quarantine`` with the
+    ``reason`` and the value in hex. Deletes and tombstones go to neither.
+    """
     lake = Lake(out or new_folder(spark, "lake"))
     registry = read_registry(spark, data_dir)
     tables = quarantine.ingest_with_quarantine(spark, dataset_archive(data_dir), registry, lake, TOPICS)
@@ -110,7 +124,11 @@ def ingest_live_broker(
 
 
 def ingest_progress_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Ingest the three tables, and record each batch's rows, duration, rate and backlog per topic."""
+    """Ingest the three tables while logging every batch, so that throughput and backlog can be charted.
+
+    There is one row per topic and batch. ``backlog_rows`` counts the messages that were still unread when it
+    ended.
+    """
     lake = Lake(out or new_folder(spark, "lake"))
     archive, progress = dataset_archive(data_dir), ProgressLog(spark, lake.progress())
     ingest_tables(spark, archive, read_registry(spark, data_dir), lake, TOPICS, progress=progress)
@@ -118,7 +136,11 @@ def ingest_progress_metrics(spark: SparkSession, data_dir: str, out: str | None
 
 
 def replica_from_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep current-state copies of the three tables from their raw messages, with updates and deletes applied."""
+    """Mirror the three source tables from their raw messages, so that the lake also shows the present state.
+
+    A row's change with the greatest ``lsn`` wins, whenever it arrives; among equals, the one at the lowest
+    partition and offset. If that change has no after image, the row is gone. Faulty messages are quarantined.
+    """
     lake = Lake(out or new_folder(spark, "lake"))
     tables = replicate_topics(spark, dataset_archive(data_dir), read_registry(spark, data_dir), lake, TOPICS)
     return _by_topic(spark, tables, f"{ANY_ROW_SCHEMA}, lsn bigint")
@@ -127,18 +149,24 @@ def replica_from_messages(spark: SparkSession, data_dir: str, out: str | None =
 def backfill_orders_lake(
     spark: SparkSession, data_dir: str, out: str | None = None, clock: Column | None = None
 ) -> DataFrame:
-    """Rebuild the orders lake table from the archive in one batch. A rerun replaces the result, whole or not at all.
+    """Build the orders lake table anew from the message archive, in one batch that can safely be repeated.
 
-    ``clock`` gives ``ingestion_ts``. By default it is the message's own time, so every run gives the same rows.
+    The rows are those that streaming would land. A rerun replaces the table, whole or not at all. ``clock``
+    gives ``ingestion_ts``; by default it is the message's own time, so every run gives the same rows.
     """
     lake = Lake(out or new_folder(spark, "lake"))
     messages = dataset_archive(data_dir).read(spark, [_ORDERS])
     rows = landed_rows(messages, read_registry(spark, data_dir), _ORDERS, F.col("msg_ts") if clock is None else clock)
-    return in_layout(CommitTable(spark, lake.table(_ORDERS)).replace(rows), f"{ROW_SCHEMAS['orders']}, ingestion_ts timestamp")
+    written = CommitTable(spark, lake.table(_ORDERS)).replace(rows)
+    return in_layout(written, f"{ROW_SCHEMAS['orders']}, ingestion_ts timestamp")
 
 
 def replay_from_timestamp(spark: SparkSession, data_dir: str, start: datetime = REPLAY_START) -> DataFrame:
-    """Reprocess the orders topic from a point in time instead of from its earliest message."""
+    """Decode the orders topic again from ``start`` on, as after a fault in a consumer.
+
+    Each partition is entered at ``start_offset``, its first message sent at or after ``start``. Every later
+    message with a value gives a row, which is empty for a delete or a faulty value.
+    """
     replayed = from_timestamp(dataset_archive(data_dir).read(spark, [_ORDERS]), start)
     changes = decode_by_schema_id(drop_tombstones(replayed), read_registry(spark, data_dir), _ORDERS, ["after"])
     images = after_image(changes, [*POSITION, "start_offset"])

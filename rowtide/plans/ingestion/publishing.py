@@ -23,13 +23,18 @@ TOPIC_PARTITIONS = 6
 
 
 def _in_hex(messages: DataFrame, *labels: str) -> DataFrame:
-    return messages.select("topic", *labels, lower_hex("msg_key").alias("key_hex"), lower_hex("msg_value").alias("value_hex"))
+    key, value = lower_hex("msg_key").alias("key_hex"), lower_hex("msg_value").alias("value_hex")
+    return messages.select("topic", *labels, key, value)
 
 
 def publish_initial_snapshot(
     spark: SparkSession, data_dir: str, out: str | None = None, taken_at: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Write every existing row of the three tables to an archive as a framed snapshot message."""
+    """Start the three topics from the table dumps, so that consumers also learn of rows that never change.
+
+    Every row is written to a message archive as a snapshot envelope dated ``taken_at``, under the latest
+    schemas. The result shows each message's key and value in hex.
+    """
     messages = Publisher(read_registry(spark, data_dir)).snapshot_messages(read_dumps(spark, data_dir), taken_at)
     return _in_hex(Archive(out or new_folder(spark, "snapshot")).create(messages), "id")
 
@@ -37,14 +42,21 @@ def publish_initial_snapshot(
 def publish_change_log(
     spark: SparkSession, data_dir: str, out: str | None = None, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
-    """Write the captured changes to an archive as framed messages, with a tombstone after each delete."""
+    """Turn the three change logs into a message archive that reads like the connector's own topics.
+
+    Every log row gives a message, and a delete also gives a tombstone at the next offset. The result shows each
+    message's key and value in hex, with the ``seq`` it came from.
+    """
     logs = {table: read_table(spark, data_dir, log) for table, log in LOG_NAMES.items()}
     messages = Publisher(read_registry(spark, data_dir)).change_messages(logs, partitions)
     return _in_hex(Archive(out or new_folder(spark, "changes")).create(messages), "seq", "tombstone")
 
 
 def replicate_products_end_to_end(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run the whole chain for the products: changes to messages, messages to the lake, and the lake read back."""
+    """Send the product changes through publishing and ingestion, as a check of the whole chain.
+
+    The result is the lake table: one row per log row, with the logged values, or with nulls for a delete.
+    """
     lake = Lake(out or new_folder(spark, "lake"))
     archive, registry = Archive(f"{lake.root}/archive"), read_registry(spark, data_dir)
     logs = {"products": read_table(spark, data_dir, "product_log")}

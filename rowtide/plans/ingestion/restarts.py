@@ -22,10 +22,10 @@ UPGRADE_AT = instant("2025-10-20")
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT) -> DataFrame:
-    """Show that ingestion resumes from its checkpoints without losing or repeating a row.
+    """Rehearse a stop and two restarts of ingestion, to show that no row is lost or landed twice.
 
-    Run 1 sees the messages sent before ``stop_at``, run 2 nothing new, and run 3 the rest. The result
-    measures each whole lake table after each run.
+    Run 1 sees the messages sent before ``stop_at``, run 2 nothing new, and run 3 the rest. The result has a row
+    per run and topic that counts the whole lake table at that point.
     """
     lake = Lake(new_folder(spark, "lake"))
     inbox, registry = Archive(f"{lake.root}/inbox"), read_registry(spark, data_dir)
@@ -53,10 +53,11 @@ def _measure(landed: DataFrame, run_no: int, topic: str) -> DataFrame:
 
 
 def ingest_schema_upgrade(spark: SparkSession, data_dir: str, upgrade_at: datetime = UPGRADE_AT) -> DataFrame:
-    """Carry the customers lake table across a schema change, and tell which run landed each row.
+    """Rehearse a schema change of the customers that reaches the topic before it reaches the consumer.
 
-    Run 1 knows only the first schema version and holds back the other messages sent before ``upgrade_at``.
-    Run 2 knows all versions: it replays what was held back, reads the rest and adds the new column.
+    Run 1 knows only the first version and holds back the other messages sent before ``upgrade_at``. Run 2 knows
+    all versions: it replays what was held back, reads the rest and adds the new column. The result is the lake
+    table, with the ``run_no`` that landed each row.
     """
     topic = topic_name("customers")
     lake = Lake(new_folder(spark, "lake"))

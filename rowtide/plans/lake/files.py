@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.parquet_files import OK
 from rowtide.model import ANY_ROW_SCHEMA, ROW_SCHEMAS, TABLES, topic_name
 from rowtide.operators import lake_files, landed
+from rowtide.operators.checkpoints import batch_offsets
 from rowtide.operators.sales import sales_by_product
 from rowtide.sources.dataset import read_table
 from rowtide.sources.folders import new_folder
@@ -26,12 +27,20 @@ def _files(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 
 
 def list_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the data files of every lake table with their size and age, numbered from the newest."""
+    """Make an inventory of the lake's data files, without table metadata and checkpoints.
+
+    ``recency`` numbers each topic's files from 1, newest first and by path among equals. No file is opened, so
+    damaged ones are listed too.
+    """
     return lake_files.list_data_files(read_table(spark, data_dir, "lake_objects"))
 
 
 def lake_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every data file whether it is usable, empty or unreadable, and what it holds."""
+    """Open every data file in the lake, to find damage before a reader trips over it.
+
+    A file's ``status`` is ``ok``, ``empty`` or ``unreadable``. For a readable file the result also has its rows
+    and the range of its ids.
+    """
     files = lake_files.data_files(read_table(spark, data_dir, "lake_objects"))
     return lake_files.file_health(files).drop("last_modified", "size_bytes")
 
@@ -39,21 +48,34 @@ def lake_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_latest_lake_file(
     spark: SparkSession, data_dir: str, out: str | None = None, table: str = "orders", rows: int = 5
 ) -> DataFrame:
-    """Show the first rows of a lake table's newest file that is readable and not empty."""
+    """Take a quick look at what landed last: the first ``rows`` rows of a table's newest usable file.
+
+    Newer files that are empty or unreadable are written to the table ``passed_over``. Without a usable file the
+    result is empty.
+    """
     choice = lake_files.latest_nonempty_files(_files(spark, data_dir, table))
     lake_files.report_passed_over(choice.passed_over, f"{out or new_folder(spark, 'preview')}/passed_over")
     return lake_files.preview(choice.files, LAKE_SCHEMAS[table], rows)
 
 
 def latest_nonempty_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the whole newest readable, non-empty file of each of the three lake tables."""
+    """Read the last delivery to each of the three lake tables: all rows of its newest usable file.
+
+    ``row_no`` is a row's place in its file. Columns that a file lacks are null.
+    """
     choice = lake_files.latest_nonempty_files(_files(spark, data_dir, *TABLES))
     schema = f"{ANY_ROW_SCHEMA}, ingestion_ts timestamp"
     return lake_files.scan_readable_files(choice.files, schema, ["topic", "object_key"])
 
 
-def scan_readable_files(spark: SparkSession, data_dir: str, out: str | None = None, table: str = "customers") -> DataFrame:
-    """Read a whole lake table whose files differ in schema, and report the empty and damaged files."""
+def scan_readable_files(
+    spark: SparkSession, data_dir: str, out: str | None = None, table: str = "customers"
+) -> DataFrame:
+    """Read all that can be read of a lake table, whatever has happened to its files and its schema.
+
+    Each row comes with its file and its place there; columns that a file lacks are null. Empty and damaged
+    files are written to the table ``passed_over``.
+    """
     files = _files(spark, data_dir, table)
     passed_over = lake_files.file_health(files).where(F.col("status") != OK)
     lake_files.report_passed_over(passed_over, f"{out or new_folder(spark, 'scan')}/passed_over")
@@ -61,16 +83,37 @@ def scan_readable_files(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def ingestion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what was ingested when, per lake table and batch."""
+    """Account for every batch that landed in the three lake tables.
+
+    A batch is a topic's rows with one ``ingestion_ts``. The result counts its rows, those without an id, its
+    different ids and its files.
+    """
     files = _files(spark, data_dir, *TABLES)
     rows = lake_files.scan_readable_files(files, "id bigint, ingestion_ts timestamp", ["topic", "object_key"])
     return landed.ingestion_audit(rows)
 
 
+def checkpoint_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrace each stream's way through its topic from its checkpoint, to spot idle spells and resets.
+
+    There is one row per topic, partition and recorded batch, with the offset at which the batch ends and its
+    ``advance`` since the previous recorded batch.
+    """
+    return batch_offsets(read_table(spark, data_dir, "lake_objects"))
+
+
 def compact_lake_files(
-    spark: SparkSession, data_dir: str, out: str | None = None, table: str = "orders", target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    table: str = "orders",
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite the many small files of a lake table as few large ones in a new folder, keeping every row."""
+    """Merge a lake table's small files into files of about ``target_bytes``, which are far quicker to scan.
+
+    The new table goes to a new folder and is returned; the old files stay. The job fails unless the row counts
+    agree, and lists the unreadable files in the table ``passed_over``.
+    """
     out = out or new_folder(spark, "compaction")
     path = f"{out}/output/{topic_name(table)}"
     compaction = lake_files.compact_files(_files(spark, data_dir, table), LAKE_SCHEMAS[table], path, target_bytes)
@@ -85,6 +128,10 @@ def register_lake_tables(spark: SparkSession, data_dir: str, prefix: str = "land
 
 
 def lake_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report orders, buyers and revenue per product from the newest images in the three lake tables."""
+    """Total the sales of each product straight from the lake, using the image of each id that was written last.
+
+    The lake doesn't show deletes, so deleted orders still count. The tables stay available to SQL as the views
+    ``landed_customers``, ``landed_products`` and ``landed_orders``.
+    """
     register_lake_tables(spark, data_dir)
     return sales_by_product(**{table: landed.last_written_images(spark.table(f"landed_{table}")) for table in TABLES})

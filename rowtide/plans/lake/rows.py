@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.sums import total
 from rowtide.functions.times import HOUR, instant, to_local_time
 from rowtide.model import LOCAL_ZONE, ORDER_FIELDS
 from rowtide.operators import landed
 from rowtide.operators.constraints import check_unique
-from rowtide.operators.sales import total
 from rowtide.sources.dataset import read_table
 from rowtide.sources.folders import new_folder
 from rowtide.sources.lake import DailyTable
@@ -20,15 +20,27 @@ PERIOD_START, PERIOD_END = instant("2024-10-21", LOCAL_ZONE), instant("2024-11-0
 
 
 def ingested_between(
-    spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = PERIOD_START,
+    end: datetime = PERIOD_END,
+    zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """Select the rows ingested in a period, with their ingestion time as local wall time."""
+    """Cut out the landed orders from ``start`` inclusive to ``end`` exclusive.
+
+    ``local_ts`` shows each ingestion time as wall time in ``zone``, whatever the session's zone is.
+    """
     rows = landed.ingested_between(read_table(spark, data_dir, "lake_orders"), start, end)
     return rows.withColumn("local_ts", to_local_time("ingestion_ts", zone))
 
 
-def partition_lake_by_day(spark: SparkSession, data_dir: str, out: str | None = None, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Lay the table out by local ingestion date, so that a read opens only its days, and describe each day."""
+def partition_lake_by_day(
+    spark: SparkSession, data_dir: str, out: str | None = None, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Store the landed orders in one folder per local day, so that a period can be read or replaced alone.
+
+    The result describes each stored day: its rows, those without an id, its units and its first and last batch.
+    """
     rows = read_table(spark, data_dir, "lake_orders")
     table = DailyTable(spark, out or new_folder(spark, "daily"), rows.schema, zone)
     table.write(rows)
@@ -42,20 +54,33 @@ def partition_lake_by_day(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def ingestion_by_local_hour(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Present ingestion volume by local wall-clock hour, correctly across clock changes."""
+    """Count landed rows and batches per hour of the local clock, for reports that people read.
+
+    The hour that repeats in autumn gives two rows, told apart by ``utc_offset_minutes``.
+    """
     return landed.volume_by_local_hour(read_table(spark, data_dir, "lake_orders"), zone)
 
 
 def ingestion_stalls(spark: SparkSession, data_dir: str, longer_than: timedelta = 2 * HOUR) -> DataFrame:
-    """Find the periods in which nothing reached the lake, and the backlog that followed each."""
+    """Detect outages of ingestion: consecutive batches that lie more than ``longer_than`` apart.
+
+    ``backlog_rows`` is the size of the batch with which ingestion resumed.
+    """
     return landed.stalls(read_table(spark, data_dir, "lake_orders"), longer_than)
 
 
 def lake_latest_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Get each order's newest known image, showing where the lake can't tell which of several is last."""
+    """Come as close to the current orders as an append-only lake allows: each id's images in its last batch.
+
+    A batch keeps no order, so an id with several different images there is marked ``ambiguous``. Deleted orders
+    remain. ``landed_rows`` counts all rows that the id ever had.
+    """
     return landed.latest_images(read_table(spark, data_dir, "lake_orders"))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report where the landed table breaks its primary key, telling plain repeats from conflicting rows."""
+    """Show why the landed orders can't be treated as a keyed table: ids held by several rows, and null ids.
+
+    ``variants`` counts an id's different images, so 1 means that the rows are mere repeats.
+    """
     return check_unique(read_table(spark, data_dir, "lake_orders"), ["id"], primary=True, compare=ORDER_FIELDS)

@@ -14,21 +14,37 @@ LATE_AFTER = timedelta(minutes=10)
 
 
 def change_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the changes that can't follow the one before, which shows that changes were lost."""
+    """Detect lost changes by the impossible steps they leave in a row's history.
+
+    The ``anomaly`` is ``update_of_absent``, ``delete_of_absent``, ``insert_of_live`` or ``unknown_op``. Changes
+    are judged in ``lsn`` order, so mere lateness is not reported.
+    """
     return sequence_anomalies(read_logs(spark, data_dir))
 
 
 def late_changes(spark: SparkSession, data_dir: str, tolerance: timedelta = LATE_AFTER) -> DataFrame:
-    """Measure per day how many changes arrive twice, out of order or late, to choose consumers' waiting times."""
+    """Count how many deliveries were ``resent``, ``overtaken`` or ``late``, as a guide for setting watermarks.
+
+    There is one row per table and UTC day of capture. A first delivery is overtaken if a newer change of its
+    row came before it, and late if a watermark of ``tolerance`` on commit time had passed it.
+    """
     return arrival_report(read_logs(spark, data_dir), tolerance)
 
 
 def orders_before_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the order changes that arrived before their customer or product, and how long a consumer would wait."""
+    """List the order changes that a consumer with foreign keys would have had to hold back.
+
+    There is a row for each reference whose parent was first captured later, with the wait in ``wait_ms``, or
+    never, with null there.
+    """
     parents = {column: read_table(spark, data_dir, LOG_NAMES[table]) for column, table in ORDER_REFERENCES.items()}
     return early_children(read_table(spark, data_dir, "order_log"), parents).withColumnRenamed("id", "order_id")
 
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track percentiles of the delay from commit to capture, per table and day."""
+    """Tell how far capture runs behind the database: median, 95th and 99th percentile and maximum of the lag.
+
+    There is one row per table and UTC day of commit. Redeliveries and snapshot rows are left out. The
+    percentiles are estimates; the count and the maximum are exact.
+    """
     return capture_lag(read_logs(spark, data_dir))

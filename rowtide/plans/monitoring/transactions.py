@@ -5,22 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.transactions import dependent_transactions, replay_groups, summarize_transactions
+from rowtide.operators.transactions import (
+    dependent_transactions,
+    largest_transaction,
+    replay_groups,
+    summarize_transactions,
+    undoing_changes,
+)
 from rowtide.sources.dataset import read_logs, read_table
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put transactions back together across the three tables, and tell when each had fully arrived."""
+    """Describe each source transaction as a whole, across the logs of all three tables.
+
+    A row counts the transaction's changes per table and spans their log positions. From ``complete_ts`` on, a
+    consumer could have applied it atomically.
+    """
     count_names = {"customers": "customer_changes", "products": "product_changes", "orders": "order_changes"}
     return summarize_transactions(read_logs(spark, data_dir), count_names)
 
 
 def transaction_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split order transactions into independent groups that can be replayed into a target side by side."""
+    """Plan a parallel replay of the order transactions that keeps every order's changes in sequence.
+
+    Transactions that share an order, directly or through others, form a group named after its lowest ``tx_id``.
+    Groups can run side by side, each in the order of ``replay_no``.
+    """
     return replay_groups(read_table(spark, data_dir, "order_log"))
 
 
 def bad_transaction_impact(spark: SparkSession, data_dir: str, suspect: int | None = None) -> DataFrame:
-    """Trace which later transactions built on a faulty one, by default the largest, before undoing it."""
+    """Size up the damage of a faulty transaction: list all transactions that went on from what it wrote.
+
+    ``suspect`` defaults to the transaction with the most changes. ``hops`` is the length of the shortest chain
+    from it, in which each transaction makes the next change to an order of the one before.
+    """
     dependants = dependent_transactions(read_table(spark, data_dir, "order_log"), suspect)
     return dependants.select("tx_id", F.col("hops").cast("int"), F.col("row_count").alias("order_count"))
+
+
+def undo_transaction(spark: SparkSession, data_dir: str, suspect: int | None = None) -> DataFrame:
+    """Work out the changes that would reverse a faulty transaction on the orders, by default the largest one.
+
+    There is a row for each order that is no longer as it was before the transaction. Where ``later_changes`` is
+    not 0, applying it would also wipe out the work of other transactions.
+    """
+    log = read_table(spark, data_dir, "order_log").drop("commit_ts", "captured_ts")
+    return undoing_changes(log, largest_transaction(log) if suspect is None else suspect)

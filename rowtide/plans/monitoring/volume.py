@@ -15,17 +15,33 @@ LEARN_FROM, FORECAST_FROM = instant("2025-09-01"), instant("2025-11-17")
 
 
 def daily_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each source table's size from day to day, using only its changes."""
+    """Chart the growth of the three tables without counting rows in the database.
+
+    There is one row per table and UTC day with changes. ``live_rows`` is the running sum of rows ``added`` less
+    rows ``removed``, judged by whether each id was present before its change.
+    """
     return daily_sizes(read_logs(spark, data_dir))
 
 
 def change_volume_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0, min_changes: int = 5) -> DataFrame:
-    """Flag the hours in which a table changed far more than usual, as in a rush or a mass update."""
+    """Raise an alert for each hour in which a table had over ``factor`` times its usual number of changes.
+
+    The ``baseline`` is the median of the same hour on the seven days before. Hours with fewer than
+    ``min_changes`` changes, and a table's first week, are not judged.
+    """
     return volume_spikes(read_logs(spark, data_dir), factor, min_changes)
 
 
 def forecast_change_volume(
-    spark: SparkSession, data_dir: str, learn_from: datetime = LEARN_FROM, start: datetime = FORECAST_FROM, hours: int = 168
+    spark: SparkSession,
+    data_dir: str,
+    learn_from: datetime = LEARN_FROM,
+    start: datetime = FORECAST_FROM,
+    hours: int = 168,
 ) -> DataFrame:
-    """Learn the rhythm of order changes and forecast a week's hourly load, to size the ingestion cluster."""
+    """Predict the order changes of each of the ``hours`` from ``start``, for planning ingestion capacity.
+
+    Only the time from ``learn_from`` until ``start`` is learned from. The ``actual`` count is given beside each
+    forecast.
+    """
     return forecast_hourly_changes(read_table(spark, data_dir, "order_log"), learn_from, start, hours)

@@ -28,7 +28,11 @@ def predict_order_cancellation(
     score_from: datetime = SCORE_FROM,
     score_until: datetime = SCORE_UNTIL,
 ) -> DataFrame:
-    """Learn which new orders get deleted within a week, save the model, and score later orders with it."""
+    """Score new orders by their risk of being deleted within a week.
+
+    A model is trained on the orders placed before ``train_until`` and saved. The saved model scores those from
+    ``score_from`` until ``score_until``; ``cancelled`` tells what really became of each.
+    """
     model_path = f"{out or new_folder(spark, 'cancellation')}/model"
     orders = materialize(cancellation.labelled_orders(read_table(spark, data_dir, "order_log"), within=7 * DAY))
     placed = F.col("commit_ts")
@@ -38,14 +42,22 @@ def predict_order_cancellation(
 
 
 def segment_customers(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Group the ordering customers into segments by their orders, different products and spending."""
+    """Sort the customers who have ordered into ``segments`` groups, for addressing them differently.
+
+    Customers are compared by their number of orders, their different products and their spending.
+    """
     buyers = customer_summary(**read_dumps(spark, data_dir)).where(F.col("order_count") > 0)
     spend = F.greatest("spend", F.lit(0)).alias("spend")
     measured = buyers.select("customer_id", "order_count", "distinct_products", spend)
     return assign_segments(measured, ["order_count", "distinct_products", "spend"], segments)
 
 
-def recommend_products(spark: SparkSession, data_dir: str, learn_until: datetime = SCORE_FROM, places: int = 10) -> DataFrame:
-    """Learn customers' tastes from their orders, and suggest to each some products they haven't bought."""
+def recommend_products(
+    spark: SparkSession, data_dir: str, learn_until: datetime = SCORE_FROM, places: int = 10
+) -> DataFrame:
+    """Suggest to every buyer ``places`` products that they haven't bought and that similar buyers have.
+
+    Only orders placed before ``learn_until`` are learned from. Place 1 is the strongest suggestion.
+    """
     placed = read_table(spark, data_dir, "order_log").where(is_insert() & (F.col("commit_ts") < learn_until))
     return recommend(placed.dropna(subset=["customer_id", "product_id"]), places)

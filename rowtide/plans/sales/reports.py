@@ -14,42 +14,68 @@ from rowtide.sources.folders import new_folder
 
 
 def order_value_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each new order at the price that held when it was placed."""
+    """Price each new order as the customer saw it, and not at today's price.
+
+    The price comes from the product's last change committed at or before the order, named by ``price_lsn``. It
+    is null if the product was unknown, deleted or without a price then.
+    """
     orders, products = (read_table(spark, data_dir, name) for name in ("order_log", "product_log"))
     return sales.orders_at_their_price(orders, products)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Report standing orders, units and revenue by local day and month, with a grand total."""
+    """Total the orders that still stand, at current prices, by ``day``, by ``month`` and in ``total``.
+
+    An order belongs to the day in ``zone`` of its first change and counts with its latest values. ``unpriced``
+    counts the orders that lack a quantity or a price.
+    """
     orders, products = (read_table(spark, data_dir, name) for name in ("order_log", "db_products"))
     return sales.revenue_by_period(orders, products, zone)
 
 
 def top_products_per_week(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """List each week's most ordered products."""
+    """Rank the best sellers of each UTC week by the units newly ordered, down to place ``places``.
+
+    Ties go to the lower product id. Later updates and deletes of the orders don't count.
+    """
     orders, products = (read_table(spark, data_dir, name) for name in ("order_log", "db_products"))
     return sales.weekly_best_sellers(orders, products, places)
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each customer's orders, spending and favourite product."""
+    """Give every customer a profile: orders, units, different products, spending and most ordered product.
+
+    Spending uses current prices and leaves out orders without a quantity or a price. A customer without orders
+    has zeros.
+    """
     return sales.customer_summary(**read_dumps(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products that are ordered together, taking a customer's orders in one transaction as a basket."""
+    """Find candidates for bundles: pairs of products that share at least two baskets.
+
+    A basket is what one customer newly ordered in one transaction. A ``lift`` above 1 means that the pair is
+    commoner than chance would make it.
+    """
     basket = ["tx_id", "customer_id"]
     placed = read_table(spark, data_dir, "order_log").where(is_insert()).dropna(subset=[*basket, "product_id"])
-    return recurring_pairs(placed, basket, "product_id").withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
+    pairs = recurring_pairs(placed, basket, "product_id")
+    return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
 
 
 def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many customers of each signup week go on ordering in later weeks."""
+    """Measure retention: what share of each UTC week's new customers ordered ``week_no`` weeks later.
+
+    Only customers whose signup is in the log belong to a cohort. Weeks without an active customer have no row.
+    """
     customers, orders = (read_table(spark, data_dir, name) for name in ("customer_log", "order_log"))
     return sales.cohort_retention(customers, orders)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store a small summary of each day's buyers, and estimate from those the buyers per day, week and overall."""
+    """Count different buyers by ``day``, by ``week`` and in ``total``, to within a few percent.
+
+    One small sketch per UTC day is stored, and the longer periods are merged from the sketches alone.
+    """
     summaries = sales.daily_buyer_summaries(read_table(spark, data_dir, "order_log"))
     return sales.buyers_by_period(CommitTable(spark, out or new_folder(spark, "buyers")).replace(summaries))

@@ -8,40 +8,73 @@ from pyspark.sql import functions as F
 from rowtide.model import ORDER_FIELDS, ORDER_REFERENCES
 from rowtide.operators import constraints
 from rowtide.operators.capture import capture_changes
-from rowtide.operators.changelog import current_state, reconcile
+from rowtide.operators.changelog import current_state
 from rowtide.operators.profiling import profile_columns
+from rowtide.operators.reconciliation import compare_checksums, range_checksums, reconcile
+from rowtide.operators.shapes import prefixed_fields
 from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import read_dumps, read_pending, read_table
 from rowtide.sources.folders import new_folder
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the orders that refer to a customer or product that doesn't exist."""
+    """List the orphans among the dumped orders, with a row for each reference that leads nowhere.
+
+    A null reference is allowed and is not listed.
+    """
     tables = read_dumps(spark, data_dir)
     parents = {column: tables[parent] for column, parent in ORDER_REFERENCES.items()}
     return constraints.check_foreign_keys(tables["orders"], parents).toDF("order_id", "column_name", "missing_id")
 
 
 def check_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before a load, report every email that stored and pending customers together hold more than once."""
+    """Predict which emails will conflict when the pending customers are loaded.
+
+    There is one row per non-null email that occurs twice or more, compared exactly, with its number of rows and
+    its first row among the stored and among the pending customers.
+    """
     stored, pending = read_table(spark, data_dir, "db_customers"), read_pending(spark, data_dir, "customers")
     return constraints.unique_conflicts(stored, pending, ["email"])
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every source column before a snapshot: nulls, distinct values, skew and length."""
+    """Describe each column of the three dumps, to foresee the size and skew of a snapshot.
+
+    All figures are exact. ``top_count`` tells how often the commonest value occurs, and ``max_length`` is given
+    for text columns.
+    """
     return profile_columns(read_dumps(spark, data_dir))
 
 
 def capture_customer_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Compare two dumps of the customers, write the differences as change envelopes, and list them."""
-    events = capture_changes(read_table(spark, data_dir, "db_customers_old"), read_table(spark, data_dir, "db_customers"))
-    written = CommitTable(spark, out or new_folder(spark, "captured")).replace(events)
-    images = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("before", "after") for name in ("name", "email")]
-    return written.select("id", "op", *images)
+    """Capture changes without access to the database's log, from two dumps of the customers.
+
+    Each id that differs gives an envelope with ``op`` and both images, which is written to a table. Applied to
+    the older dump, the changes give the newer one.
+    """
+    old, new = (read_table(spark, data_dir, name) for name in ("db_customers_old", "db_customers"))
+    written = CommitTable(spark, out or new_folder(spark, "captured")).replace(capture_changes(old, new))
+    return written.select("id", "op", *prefixed_fields(["before", "after"], ["name", "email"]))
+
+
+def _order_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_state(read_table(spark, data_dir, "order_log").drop("tx_id", "commit_ts", "captured_ts"))
 
 
 def reconcile_order_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the orders that the change log leads to with a dump of the source, and list the rows to repair."""
-    replica = current_state(read_table(spark, data_dir, "order_log").drop("tx_id", "commit_ts", "captured_ts"))
-    return reconcile(replica, read_table(spark, data_dir, "db_orders"), ORDER_FIELDS)
+    """List the orders on which the change log and a dump of the source disagree, as a repair list.
+
+    The ``finding`` is ``missing``, ``extra`` or ``different``, as seen from the replica. The values shown are
+    the source's.
+    """
+    return reconcile(_order_replica(spark, data_dir), read_table(spark, data_dir, "db_orders"), ORDER_FIELDS)
+
+
+def checksum_order_replica(spark: SparkSession, data_dir: str, width: int = 100) -> DataFrame:
+    """Find the id ranges in which the replica has drifted from the source, without joining their rows.
+
+    Each side is reduced to a count and a checksum per ``width`` ids. Only ranges that don't ``agree`` need to
+    be compared row by row, or snapshotted again.
+    """
+    copies = _order_replica(spark, data_dir), read_table(spark, data_dir, "db_orders")
+    return compare_checksums(*[range_checksums(rows, ORDER_FIELDS, width) for rows in copies])

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from rowtide.model import TABLES
 from rowtide.operators import loading
 from rowtide.operators.constraints import assign_serial, insert_if_absent
+from rowtide.operators.shapes import union_all
 from rowtide.sources.commits import CommitTable, publish_tables
 from rowtide.sources.dataset import read_pending, read_table, table_path
 from rowtide.sources.folders import exists, new_folder
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load pending rows under their tables' type, uniqueness and foreign-key rules, and tell each row's outcome.
+    """Insert the pending rows into the three tables in bulk, with the outcome that the database would give.
 
-    New versions of the three tables are written, a missing one from scratch. The table ``outcomes`` keeps
-    every submitted row as it was typed, with its new id or the reason it was refused.
+    A row's ``outcome`` is the first that applies of ``unknown_table``, ``bad_value``, ``duplicate_email``,
+    ``orphan`` and ``inserted``. Inserted rows get serial ids in ``seq`` order, and an order may refer to a
+    parent inserted in the same load.
+
+    New versions of the three tables are written, a missing one from scratch. The table ``outcomes`` keeps every
+    submitted row as it was typed.
     """
     present = [table for table in TABLES if exists(spark, table_path(data_dir, f"db_{table}"))]
     stored = {table: read_table(spark, data_dir, f"db_{table}") for table in present}
@@ -28,26 +33,36 @@ def load_source_tables(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def conform_types(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Hold submitted values to the source's column types, and name every value that doesn't fit.
+    """Convert the text of pending rows to the column types, and name in ``violations`` what doesn't fit.
 
-    The table ``fitting`` gets the rows that fit, typed, and ``unfit`` the others with their original text.
+    Names and emails may have 100 characters, quantities 32 bits, and prices eight digits before the point after
+    rounding to cents. The table ``fitting`` gets the rows that fit, typed, and ``unfit`` the others with their
+    original text.
     """
     types = [loading.NAME, loading.EMAIL, loading.PRICE, loading.QUANTITY]
     rows = loading.conform_types(read_table(spark, data_dir, "pending_inserts"), types)
     fitting = rows.where(loading.fits()).drop("price_text", "quantity_text", "violations")
-    written = publish_tables({"fitting": fitting, "unfit": rows.where(~loading.fits())}, out or new_folder(spark, "typed"))
-    both = written["unfit"].unionByName(written["fitting"].withColumn("violations", F.lit("")), allowMissingColumns=True)
-    return both.select("seq", "price", "quantity", "violations")
+    unfit = rows.where(~loading.fits())
+    written = publish_tables({"fitting": fitting, "unfit": unfit}, out or new_folder(spark, "typed"))
+    return union_all(written.values()).select("seq", "price", "quantity", "violations").fillna({"violations": ""})
 
 
 def insert_customers_if_absent(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge pending customers into a new version of the table, doing nothing where the email is taken."""
+    """Add the pending customers to a new version of the table, as ``ON CONFLICT DO NOTHING`` would.
+
+    A stored row wins its email, and after that the lowest ``seq``; null emails never conflict. In the result,
+    stored rows have an ``id`` and added rows a ``seq``.
+    """
     incoming = read_pending(spark, data_dir, "customers").select("seq", "name", "email")
     merged = insert_if_absent(read_table(spark, data_dir, "db_customers"), incoming, ["email"], "seq")
-    return CommitTable(spark, out or new_folder(spark, "customers")).replace(merged.select("id", "seq", "name", "email"))
+    table = CommitTable(spark, out or new_folder(spark, "customers"))
+    return table.replace(merged.select("id", "seq", "name", "email"))
 
 
 def assign_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give pending orders increasing ids that continue after the last stored one."""
+    """Number the pending orders as a serial column would, without a single task doing the counting.
+
+    Ids follow ``seq`` without gaps and start after the greatest stored id, so every run gives the same ones.
+    """
     numbered = assign_serial(read_table(spark, data_dir, "db_orders"), read_pending(spark, data_dir, "orders"), "seq")
     return numbered.select("seq", "id", "customer_id", "product_id", "quantity_text")

@@ -12,7 +12,11 @@ from rowtide.sources.folders import new_folder
 
 
 def generate_sample_tables(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 42) -> DataFrame:
-    """Write an invented shop with as many customers and products as there are customers, and twice the orders."""
+    """Invent a shop database for trials, as large as the real one and with all its rules kept.
+
+    For n dumped customers it gets n customers, n products and 2n orders, written as three tables. The same n
+    and ``seed`` always give the same rows.
+    """
     size = read_table(spark, data_dir, "db_customers").count()
     tables = generate_tables(spark, customers=size, products=size, orders=2 * size, seed=seed)
     return stack(publish_tables(tables, out or new_folder(spark, "generated")), "table_name")
@@ -21,6 +25,10 @@ def generate_sample_tables(spark: SparkSession, data_dir: str, out: str | None =
 def sample_customers_with_orders(
     spark: SparkSession, data_dir: str, out: str | None = None, probability: float = 0.1, seed: int = 42
 ) -> DataFrame:
-    """Write a share of the customers with exactly their orders and products, and list the chosen ids."""
+    """Copy a part of the database for a test system: some customers, all their orders, and the products ordered.
+
+    Each customer is chosen with the given ``probability``, the same way for the same ``seed``. The three tables
+    are written whole, and the result lists their ids.
+    """
     tables = sample_tables(read_dumps(spark, data_dir), probability, seed)
     return stack(publish_tables(tables, out or new_folder(spark, "sample")), "table_name").select("table_name", "id")

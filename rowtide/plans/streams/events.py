@@ -13,21 +13,35 @@ from rowtide.sources.folders import new_folder
 from rowtide.streaming.events import maintain_distinct_changes, maintain_enriched_orders, maintain_signup_orders
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Turn the at-least-once stream of order changes into a table that holds each change once."""
+def stream_drop_redeliveries(
+    spark: SparkSession, data_dir: str, out: str | None = None, remember: str | None = None
+) -> DataFrame:
+    """Give consumers an exactly-once order log: append each change to a table the first time it is seen.
+
+    Rows are copies if they differ only in ``seq`` and ``captured_ts``. Changes are remembered for ever, unless
+    ``remember`` names a horizon such as ``14 days``.
+    """
     log = stream_table(spark, data_dir, "order_log")
-    changes = maintain_distinct_changes(log, out or new_folder(spark, "changes")).result()
+    changes = maintain_distinct_changes(log, out or new_folder(spark, "changes"), remember=remember).result()
     return changes.select("id", "lsn", "tx_id", "op", "commit_ts", *ORDER_FIELDS)
 
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Add customer and product details to order changes as they stream in."""
+    """Append each order change, other than a delete, to a table that also names its customer and product.
+
+    The details and the ``amount`` come from the dumps, and are null where a reference leads nowhere.
+    """
     customers, products = (read_table(spark, data_dir, name) for name in ("db_customers", "db_products"))
     log = stream_table(spark, data_dir, "order_log")
     return maintain_enriched_orders(log, customers, products, out or new_folder(spark, "enriched")).result()
 
 
-def stream_signup_orders(spark: SparkSession, data_dir: str, out: str | None = None, within: timedelta = HOUR) -> DataFrame:
-    """Match the customer and order streams to find the orders placed soon after signing up."""
+def stream_signup_orders(
+    spark: SparkSession, data_dir: str, out: str | None = None, within: timedelta = HOUR
+) -> DataFrame:
+    """Spot quick conversions: orders placed at most ``within`` after their customer signed up.
+
+    Each match is appended to a table once, whichever of the two streams brings its side first.
+    """
     customers, orders = (stream_table(spark, data_dir, name) for name in ("customer_log", "order_log"))
     return maintain_signup_orders(customers, orders, within, out or new_folder(spark, "signups")).result()

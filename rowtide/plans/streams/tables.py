@@ -19,42 +19,69 @@ SESSION_GAP = timedelta(minutes=30)
 
 
 def stream_upsert_customers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep a table of the current customers up to date from their change stream."""
+    """Mirror the customers table from its streamed change log.
+
+    A customer's change with the greatest ``lsn`` wins, so late and repeated changes do no harm and can't revive
+    a deleted customer.
+    """
     log = stream_table(spark, data_dir, "customer_log").drop("tx_id", "captured_ts")
     customers = maintain_state(log, out or new_folder(spark, "customers")).result()
     return customers.select("id", "name", "email", "lsn", "commit_ts")
 
 
 def stream_price_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Maintain the products' price periods, repairing them when a change comes late."""
+    """Keep a table of the periods in which each price held, from the streamed product log.
+
+    Every distinct change but a delete opens a period, which the product's next change by ``lsn`` ends. A late
+    change is slotted in and splits the period it falls in.
+    """
     log = stream_table(spark, data_dir, "product_log").select("id", "lsn", "seq", "op", "commit_ts", "price")
     periods = maintain_periods(log, out or new_folder(spark, "prices")).result()
-    return periods.select(F.col("id").alias("product_id"), "lsn", "price", F.col("commit_ts").alias("valid_from"), "valid_to")
+    renamed = periods.withColumnsRenamed({"id": "product_id", "commit_ts": "valid_from"})
+    return renamed.select("product_id", "lsn", "price", "valid_from", "valid_to")
 
 
 def stream_order_details(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep a joined view of orders, customers and products current while all three tables change."""
+    """Keep a materialised view of the current orders with their current customers and products.
+
+    A change of a customer or product reaches all its orders. An order whose parent is unknown or deleted stays,
+    with null details.
+    """
     return maintain_order_view(stream_logs(spark, data_dir), out or new_folder(spark, "order-view")).result()
 
 
 def stream_order_sessions(
     spark: SparkSession, data_dir: str, out: str | None = None, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
-    """Group each customer's new orders into buying sessions as they stream in."""
-    return maintain_sessions(stream_table(spark, data_dir, "order_log"), gap, out or new_folder(spark, "sessions")).result()
+    """Keep a table of buying sessions: runs of a customer's new orders with no pause longer than ``gap``.
+
+    Orders count by commit time however late they come, so a late one can join two sessions.
+    """
+    log = stream_table(spark, data_dir, "order_log")
+    return maintain_sessions(log, gap, out or new_folder(spark, "sessions")).result()
 
 
 def stream_product_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the order totals per product right as orders are inserted, changed, moved and deleted."""
-    return maintain_product_totals(stream_table(spark, data_dir, "order_log"), out or new_folder(spark, "totals")).result()
+    """Keep each product's number of standing orders and units, by applying only the difference each batch makes.
+
+    An update or delete first takes back what the order had added. A product without orders has no row.
+    """
+    log = stream_table(spark, data_dir, "order_log")
+    return maintain_product_totals(log, out or new_folder(spark, "totals")).result()
 
 
 def stream_change_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Count inserts, updates and deletes per table and hour while the changes stream in."""
+    """Keep live counters of the three logs, per table, UTC hour of commit and ``op``.
+
+    ``deliveries`` counts all rows and ``changes`` the distinct ones. A late row still counts in its own hour.
+    """
     return maintain_change_counts(stream_logs(spark, data_dir), out or new_folder(spark, "counts")).result()
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Watch each topic's message and byte volume over an hour that slides by the quarter."""
+    """Keep live counters of each topic's messages and bytes, in one-hour windows that start every quarter hour.
+
+    A message counts by the producer's clock, however late it comes.
+    """
     messages = stream_table(spark, data_dir, "topic_messages")
     return maintain_topic_throughput(messages, "1 hour", "15 minutes", out or new_folder(spark, "throughput")).result()

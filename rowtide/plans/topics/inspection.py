@@ -16,14 +16,22 @@ from rowtide.sources.registry import read_registry, value_subject
 
 
 def inspect_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show topic, decoded key and whole envelope of every message of the three tables, or what is wrong with it."""
+    """Make the three topics searchable: a row per message with its decoded key and its envelope as JSON.
+
+    Key and value are decoded independently. For either, ``key_error`` or ``value_error`` names the first fault
+    found: ``short``, ``magic``, ``schema`` or ``body``. Tombstones are listed too.
+    """
     return topics.inspect_changes(read_table(spark, data_dir, "topic_messages"), read_registry(spark, data_dir), TOPICS)
 
 
 def bind_latest_schema(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = (*TABLES, "orders_archive")
 ) -> DataFrame:
-    """Pair every topic with its newest value schema, and show which would be ingested, skipped or ignored."""
+    """Show before a deployment what ingestion of ``tables`` would do with each topic.
+
+    A listed topic is ``bound`` to its highest schema version, or ``skipped`` with a warning if it has none. Any
+    other topic in the archive is ``ignored``. ``messages`` counts everything in the topic.
+    """
     listed = [topic_name(table) for table in tables]
     read_registry(spark, data_dir).bound_topics(listed)
     messages, versions = (read_table(spark, data_dir, name) for name in ("topic_messages", "schema_versions"))
@@ -31,21 +39,44 @@ def bind_latest_schema(
 
 
 def decode_with_latest_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the products topic with its latest schema alone, without looking at any header."""
+    """Read the products topic as a consumer does that knows one schema and skips the header unread.
+
+    Each message with a value gives a row. It is ``malformed``, and otherwise empty, if no valid record follows
+    the five header bytes.
+    """
     topic = topic_name("products")
-    registry, subject = read_registry(spark, data_dir), value_subject(topic)
-    messages = dataset_archive(data_dir).read(spark, [topic] if registry.latest(subject) else [])
-    changes = decode_permissive(drop_tombstones(messages), registry.latest_schema(subject), ["op", "after"])
+    registry = read_registry(spark, data_dir)
+    messages = dataset_archive(data_dir).read(spark, [topic] if registry.latest(value_subject(topic)) else [])
+    changes = decode_permissive(drop_tombstones(messages), registry, topic, ["op", "after"])
     images = after_image(changes, [*POSITION, "malformed", "envelope.op"])
-    return in_layout(images, f"partition_no int, msg_offset bigint, malformed boolean, op string, {ROW_SCHEMAS['products']}")
+    verdict = "partition_no int, msg_offset bigint, malformed boolean, op string"
+    return in_layout(images, f"{verdict}, {ROW_SCHEMAS['products']}")
+
+
+def latest_schema_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the harm done by consumers that decode everything with the latest schema.
+
+    There is one row per topic and older version in use. Its sound messages are counted as ``read_right``,
+    ``rejected`` or, worst of all, silently ``misread``.
+    """
+    return topics.latest_schema_misreads(read_table(spark, data_dir, "topic_messages"), read_registry(spark, data_dir))
 
 
 def frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count messages by topic and header, to see which schema versions are in use and who writes junk."""
+    """Take stock of the value headers in each topic, which shows a version's rollout and any junk.
+
+    There is one row per topic, first byte and schema id, with counts and the first and last time seen. Values
+    too short for a header share a row of nulls; ``version_no`` is null for an id not registered for the topic.
+    """
     messages, versions = (read_table(spark, data_dir, name) for name in ("topic_messages", "schema_versions"))
     return topics.frame_census(messages, versions)
 
 
 def tombstone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identify each tombstone by its decoded key, and check that a readable delete went before it."""
-    return topics.audit_tombstones(read_table(spark, data_dir, "topic_messages"), read_registry(spark, data_dir), TOPICS)
+    """Check that each tombstone follows a readable delete; otherwise consumers missed that delete.
+
+    There is one row per tombstone of the three topics, with the id in its key and the offset of the previous
+    message with the same key bytes in its partition.
+    """
+    messages = read_table(spark, data_dir, "topic_messages")
+    return topics.audit_tombstones(messages, read_registry(spark, data_dir), TOPICS)

@@ -7,20 +7,27 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.frames import lower_hex
 from rowtide.model import POSITION
-from rowtide.operators import topics
+from rowtide.operators import partitions
 from rowtide.sources.dataset import read_table
 from rowtide.sources.folders import new_folder
 from rowtide.sources.messages import Archive
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the missing stretches of messages in each partition of each topic."""
-    return topics.offset_gaps(read_table(spark, data_dir, "topic_messages"))
+    """List the holes in each partition's offsets, where messages were lost or never archived.
+
+    A row gives a hole's first and last offset, its size, and the times of the messages on either side.
+    """
+    return partitions.offset_gaps(read_table(spark, data_dir, "topic_messages"))
 
 
 def compact_message_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write a new archive with only the last message of each key, so that new consumers start quickly."""
-    kept = topics.compact_messages(read_table(spark, data_dir, "topic_messages"))
+    """Write a compacted archive, from which a new consumer gets the present state with the least reading.
+
+    Each partition keeps the last message of each key, and nothing of a key that ends in a tombstone. Messages
+    without a key all stay. The result lists what was kept and how many messages each ``superseded``.
+    """
+    kept = partitions.compact_messages(read_table(spark, data_dir, "topic_messages"))
     archived = Archive(out or new_folder(spark, "compacted")).create(kept.sortWithinPartitions("topic", *POSITION))
     return archived.select(
         "topic",
@@ -32,5 +39,25 @@ def compact_message_archive(spark: SparkSession, data_dir: str, out: str | None
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.001, error: float = 0.0002) -> DataFrame:
-    """Find the keys that hold at least ``share`` of their topic and so overload its partitions and merges."""
-    return topics.frequent_keys(read_table(spark, data_dir, "topic_messages"), share, error)
+    """Name the keys that take at least ``share`` of their topic, as these cause skew in every consumer.
+
+    Counts come from sketches, and are off by at most ``error`` times the topic's keyed messages.
+    """
+    return partitions.frequent_keys(read_table(spark, data_dir, "topic_messages"), share, error)
+
+
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys that were sent to several partitions, whose changes can reach consumers out of order.
+
+    Such keys also survive compaction more than once. A row names the partition with most of the key's messages,
+    and counts the ``strays`` elsewhere.
+    """
+    return partitions.scattered_keys(read_table(spark, data_dir, "topic_messages"))
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how evenly each topic's partitions are loaded, and whether a single key is to blame.
+
+    There is one row per partition with messages. A ``load`` of 1 is the mean of its topic.
+    """
+    return partitions.partition_loads(read_table(spark, data_dir, "topic_messages"))

@@ -7,10 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they make written timestamps prunable and let skewed joins always be split.
+# No result depends on these. They make written timestamps prunable, let skewed joins always be split, keep the
+# compiled code of all of a stream's plans from one batch to the next, and make plans quicker to build.
 RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -81,11 +81,11 @@ class CommitTable:
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """Read the rows written by some commits."""
         paths = [commit.folder for commit in commits]
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
-        if not paths:
+        if not paths and self.schema is None:
             raise FileNotFoundError(f"{self.path} has no complete commit")
-        return self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.load(paths, "parquet", self.schema, mergeSchema=len(paths) > 1)
 
     def write(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()) -> str:
         """Write the commit that stands in for the numbers ``first`` to ``last``, and give its folder."""
@@ -151,7 +151,8 @@ class KeyedTable:
         entries = in_layout(changes, self.schema)
         if self.precedence is not None:
             entries = best_per_key(entries, self.keys, self.precedence)
-        self.log.append(entries.withColumn("_commit", F.lit(number).cast("bigint")).sortWithinPartitions(*self.keys), number)
+        numbered = entries.withColumn("_commit", F.lit(number).cast("bigint"))
+        self.log.append(numbered.sortWithinPartitions(*self.keys), number)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the live rows as they are, or as they were before a merge."""

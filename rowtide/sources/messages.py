@@ -52,7 +52,8 @@ class Archive:
     def create(self, messages: DataFrame) -> DataFrame:
         """Write a new archive and return it as read back, with any further columns of ``messages``."""
         messages.write.partitionBy("topic").parquet(self.path)
-        return messages.sparkSession.read.schema(messages.schema).parquet(self.path)
+        # Spark gives empty text the folder of null, but no topic is null.
+        return messages.sparkSession.read.schema(messages.schema).parquet(self.path).fillna({"topic": ""})
 
     def append(self, messages: DataFrame) -> None:
         """Add messages to the archive, where its streams will find them."""

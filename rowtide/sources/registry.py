@@ -74,6 +74,11 @@ class Registry:
                     versions.append(SchemaVersion(subject, version_no, found["id"], found["schema"]))
         return cls.of(versions)
 
+    def topics(self) -> list[str]:
+        """List the topics that have a schema for their values."""
+        suffix, subjects = value_subject(""), {version.subject for version in self.versions}
+        return sorted(subject.removesuffix(suffix) for subject in subjects if subject.endswith(suffix))
+
     def history(self, subject: str) -> list[SchemaVersion]:
         """List a subject's versions, oldest first."""
         return sorted(version for version in self.versions if version.subject == subject)

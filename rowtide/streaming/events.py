@@ -1,12 +1,12 @@
 """Streams that turn changes into further events: each change once, enriched orders, orders right after signup.
 
-No change is ever too late for these streams, so none has a watermark and their state grows with the changes
-seen. It is spread over the cluster by the whole change, not by a key that could be hot.
+No change is ever too late for these streams, so by default none has a watermark and their state grows with the
+changes seen. It lies on disk and is spread over the cluster by the whole change, not by a key that could be hot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
@@ -21,24 +21,42 @@ from rowtide.sources.commits import CommitTable
 from rowtide.streaming.runner import Maintained, append_to_files, for_each_batch
 
 
-def first_seen(rows: DataFrame) -> DataFrame:
-    """Let each distinct row of a stream through once, also across restarts.
+def _thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Within each task, merge rows that are equal in ``keys``, keeping the least value of any other column.
 
-    Spark's streaming de-duplication shuffles every copy to its row's task. Each task therefore first drops
-    the copies among its own rows, so that a flood of copies of one row doesn't all meet in one place.
+    Spark's streaming de-duplication has no such step and shuffles every copy to its row's task, where a flood
+    of copies of one row would all meet.
     """
+    others = [name for name in rows.columns if name not in keys]
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            merged = groups.aggregate([(name, "min") for name in others])
+            yield from merged.rename_columns([*keys, *others]).select(batch.column_names).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema.toNullable())
+
 
-    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates()
+def first_seen(rows: DataFrame) -> DataFrame:
+    """Let each distinct row of a stream through once, also across restarts."""
+    return _thinned(rows, rows.columns).dropDuplicates()
 
 
-def maintain_distinct_changes(log: DataFrame, folder: str, interval: str | None = None) -> Maintained:
-    """Append each change of an at-least-once log to a table when it is first seen."""
-    return _append(first_seen(log.drop("seq", "captured_ts")), folder, interval)
+def maintain_distinct_changes(
+    log: DataFrame, folder: str, interval: str | None = None, remember: str | None = None
+) -> Maintained:
+    """Append each change of an at-least-once log to a table when it is first seen.
+
+    Where redeliveries have a known horizon, ``remember``, such as ``"14 days"``, bounds the state to that much
+    capture time. A copy that comes later is then appended again, and a row that reaches the stream that long
+    after rows captured with it is dropped.
+    """
+    change = [name for name in log.columns if name not in ("seq", "captured_ts")]
+    if remember is None:
+        return _append(first_seen(log.select(*change)), folder, interval)
+    recent = _thinned(log.drop("seq"), change).withWatermark("captured_ts", remember)
+    return _append(recent.dropDuplicatesWithinWatermark(change).select(*change), folder, interval)
 
 
 def maintain_enriched_orders(
@@ -68,19 +86,23 @@ def maintain_signup_orders(
     periods it reaches and to all ``salts``. A busy customer's orders are so spread over many tasks, and
     are only compared with signups close in time. ``within`` and ``salts`` must not change between restarts.
     """
-    signups = first_seen(
-        customer_log.where(is_insert()).select(F.col("id").alias("customer_id"), F.col("commit_ts").alias("signup_ts"))
-    )
-    placed = order_log.where(is_insert() & F.isnotnull("customer_id"))
-    orders = first_seen(placed.select("customer_id", F.col("id").alias("order_id"), F.col("commit_ts").alias("ordered_ts")))
-
+    signed_up = customer_log.where(is_insert()).select("id", "commit_ts").toDF("customer_id", "signup_ts")
     first_period = period_no("signup_ts", within)
-    signups = signups.withColumn("period", F.explode(F.sequence(first_period, first_period + 1)))
-    signups = signups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    orders = orders.withColumns({"period": period_no("ordered_ts", within), "salt": F.pmod(F.hash("order_id"), F.lit(salts))})
-    near = signups.join(orders, ["customer_id", "period", "salt"])
+    signups = (
+        first_seen(signed_up)
+        .withColumn("period", F.explode(F.sequence(first_period, first_period + 1)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+    orders = order_log.where(is_insert() & F.isnotnull("customer_id")).select(
+        "customer_id",
+        F.col("id").alias("order_id"),
+        F.col("commit_ts").alias("ordered_ts"),
+        period_no("commit_ts", within).alias("period"),
+        F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
+    )
+    near = signups.join(orders, ["customer_id", "period", "salt"]).drop("period", "salt")
     matches = near.where(elapsed("signup_ts", "ordered_ts").between(0, micros(within)))
-    return _append(matches.drop("period", "salt"), folder, interval)
+    return _append(first_seen(matches), folder, interval)
 
 
 def _append(rows: DataFrame, folder: str, interval: str | None) -> Maintained:

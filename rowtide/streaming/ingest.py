@@ -112,7 +112,7 @@ def _append_batch(rows: DataFrame, lake: Lake, topic: str, number: int) -> None:
     if lake.format == "parquet":
         CommitTable(rows.sparkSession, lake.table(topic)).append(rows, number)
     elif lake.format == "delta":
-        writer = rows.write.format("delta").options(mergeSchema=True, txnAppId=lake.checkpoint(topic), txnVersion=number)
-        writer.mode("append").save(lake.table(topic))
+        once = {"txnAppId": lake.checkpoint(topic), "txnVersion": number}
+        rows.write.save(lake.table(topic), "delta", "append", mergeSchema=True, **once)
     else:
         raise ValueError(f"continuous ingestion writes parquet or delta, not {lake.format}")

@@ -50,8 +50,8 @@ def maintain_order_view(logs: DataFrame, folder: str, interval: str | None = Non
 
 def _touched_orders(stored_orders: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
     """List the ids of the changed orders, and of stored ones that refer or once referred to a changed parent."""
-    referring = [
-        lookup(stored_orders.select("id", column), changed[table].select(F.col("id").alias(column)).distinct(), [column], "semi")
-        for column, table in ORDER_REFERENCES.items()
-    ]
-    return union_all(orders.select("id") for orders in [changed["orders"], *referring])
+    touched = [changed["orders"]]
+    for column, table in ORDER_REFERENCES.items():
+        parents = changed[table].select(F.col("id").alias(column)).distinct()
+        touched.append(lookup(stored_orders.select("id", column), parents, [column], "semi"))
+    return union_all(orders.select("id") for orders in touched)

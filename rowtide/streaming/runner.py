@@ -24,8 +24,9 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.25
 
 # Takes a batch's rows and the batch's number.
 ApplyBatch = Callable[[DataFrame, int], None]

@@ -4,6 +4,8 @@ Spark's ``session_window`` needs a watermark, which drops late orders, and sorts
 in one task. Here a batch is first reduced to one span per customer and period of one gap's length: orders
 in the same period always share a session. Spans are then merged with the stored sessions they reach, so
 the rows per customer are bounded by the calendar and no stored order is counted again.
+
+A placement is one insert of an order. An id that is deleted and inserted again has several.
 """
 
 from __future__ import annotations
@@ -18,12 +20,12 @@ from rowtide.operators.changelog import is_insert
 from rowtide.operators.shapes import union_all
 from rowtide.operators.skew import lookup
 from rowtide.sources.commits import KeyedTable
-from rowtide.streaming.events import first_seen
-from rowtide.streaming.runner import Maintained, cached, for_each_update
+from rowtide.streaming.runner import Maintained, cached, for_each_batch
 
 _ORDER = ["id", "customer_id"]
+_PLACEMENT = [*_ORDER, "commit_ts"]
 _SESSION = ["customer_id", "session_start"]
-_PLACEMENT_SCHEMA = "id bigint, customer_id bigint, commit_ts timestamp, is_repeat boolean"
+_PLACEMENT_SCHEMA = "id bigint, customer_id bigint, commit_ts timestamp, first_batch bigint, is_repeat boolean"
 _SESSION_SCHEMA = (
     "customer_id bigint, session_start timestamp, session_end timestamp, order_count bigint, placements bigint"
 )
@@ -35,39 +37,44 @@ def maintain_sessions(order_log: DataFrame, gap: timedelta, folder: str, interva
     A late order can join two sessions into one. An id that is inserted twice in a session is one order.
     """
     spark = order_log.sparkSession
-    placements = KeyedTable(spark, f"{folder}/placements", _PLACEMENT_SCHEMA, [*_ORDER, "commit_ts"])
+    placements = KeyedTable(spark, f"{folder}/placements", _PLACEMENT_SCHEMA, _PLACEMENT)
     sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, _SESSION, live=F.col("placements") > 0)
 
     def apply(batch: DataFrame, number: int) -> None:
-        repeats = _record_placements(placements, batch, number)
-        reopened = _reopened(sessions, batch, gap, number)
-        with cached(_merge_spans(_spans(batch, gap), reopened, gap)) as merged:
+        _record_placements(placements, batch, number)
+        recorded = placements.all_entries()
+        unseen = recorded.where(F.col("first_batch") == number)
+        repeats = recorded.where("is_repeat").select(*_PLACEMENT).distinct()
+        reopened = _reopened(sessions, unseen, gap, number)
+        with cached(_merge_spans(_spans(unseen, gap), reopened, gap)) as merged:
             sessions.merge(_with_order_counts(merged, repeats, gap), number)
 
-    placed = first_seen(order_log.where(is_insert() & F.isnotnull("customer_id")).select(*_ORDER, "commit_ts"))
-    query = for_each_update(placed, apply, f"{folder}/checkpoint", interval)
+    placed = order_log.where(is_insert() & F.isnotnull("customer_id")).select(*_PLACEMENT)
+    query = for_each_batch(placed, apply, f"{folder}/checkpoint", interval)
     return Maintained(query, lambda: sessions.read().drop("placements"))
 
 
-def _record_placements(placements: KeyedTable, batch: DataFrame, number: int) -> DataFrame:
-    """Store the batch, and give all placements so far of the few orders that were placed more than once."""
+def _record_placements(placements: KeyedTable, batch: DataFrame, number: int) -> None:
+    """Store which batch first brought each placement, and whether its order was placed more than once."""
     known = placements.entries(batch.select(*_ORDER), before=number).drop("is_repeat")
-    together = batch.unionByName(known)
-    repeated = together.groupBy(*_ORDER).agg((F.count("*") > 1).alias("is_repeat")).where("is_repeat")
-    placements.merge(lookup(together, repeated, _ORDER, measure_on=batch), number)
-    return placements.all_entries(before=number + 1).where("is_repeat").select(*batch.columns).distinct()
+    together = known.unionByName(batch.withColumn("first_batch", F.lit(number)))
+    distinct = together.groupBy(*_PLACEMENT).agg(F.min("first_batch").alias("first_batch"))
+    orders = together.groupBy(*_ORDER).agg((F.min("commit_ts") < F.max("commit_ts")).alias("is_repeat"))
+    placements.merge(lookup(distinct, orders.where("is_repeat"), _ORDER, measure_on=batch), number)
 
 
-def _spans(batch: DataFrame, gap: timedelta) -> DataFrame:
-    periods = batch.groupBy("customer_id", period_no("commit_ts", gap).alias("period"))
-    return periods.agg(
-        F.min("commit_ts").alias("session_start"), F.max("commit_ts").alias("session_end"), F.count("*").alias("placements")
-    ).drop("period")
+def _spans(placements: DataFrame, gap: timedelta) -> DataFrame:
+    periods = placements.groupBy("customer_id", period_no("commit_ts", gap).alias("period")).agg(
+        F.min("commit_ts").alias("session_start"),
+        F.max("commit_ts").alias("session_end"),
+        F.count("*").alias("placements"),
+    )
+    return periods.drop("period")
 
 
-def _reopened(sessions: KeyedTable, batch: DataFrame, gap: timedelta, number: int) -> DataFrame:
-    """Read the stored sessions that don't end well before their customer's first order in the batch."""
-    firsts = batch.groupBy("customer_id").agg(F.min("commit_ts").alias("first_ts"))
+def _reopened(sessions: KeyedTable, placements: DataFrame, gap: timedelta, number: int) -> DataFrame:
+    """Read the stored sessions that don't end well before their customer's first new placement."""
+    firsts = placements.groupBy("customer_id").agg(F.min("commit_ts").alias("first_ts"))
     stored = sessions.entries(firsts.select("customer_id"), before=number).where(sessions.live)
     near = stored.join(firsts, "customer_id").where(elapsed("session_end", "first_ts") <= micros(gap))
     return near.drop("first_ts", "order_count")
@@ -87,9 +94,12 @@ def _merge_spans(spans: DataFrame, reopened: DataFrame, gap: timedelta) -> DataF
 
 def _with_order_counts(sessions: DataFrame, repeats: DataFrame, gap: timedelta) -> DataFrame:
     """A session's orders are its placements, less those that repeat an id within it."""
+    if repeats.isEmpty():
+        return sessions.withColumn("order_count", F.col("placements"))
     covered = F.explode(F.sequence(period_no("session_start", gap), period_no("session_end", gap)))
     periods = sessions.select(*_SESSION, covered.alias("period"))
-    inside = lookup(repeats.withColumn("period", period_no("commit_ts", gap)), periods, ["customer_id", "period"], "inner")
+    timed = repeats.withColumn("period", period_no("commit_ts", gap))
+    inside = lookup(timed, periods, ["customer_id", "period"], "inner")
     surplus = inside.groupBy(*_SESSION).agg((F.count("*") - F.count_distinct("id")).alias("surplus"))
     order_count = F.col("placements") - F.coalesce("surplus", F.lit(0))
     return sessions.join(surplus, _SESSION, "left").withColumn("order_count", order_count)

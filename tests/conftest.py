@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.ui.retainedExecutions": "20",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.memory": "3g",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")

@@ -67,7 +67,8 @@ class Codec:
             case "array":
                 return self._block([self.write(item, node["items"]) for item in value])
             case "map":
-                return self._block([self.write(key, "string") + self.write(item, node["values"]) for key, item in value])
+                entries = [self.write(key, "string") + self.write(item, node["values"]) for key, item in value]
+                return self._block(entries)
         return b"".join(self.write(value.get(field["name"]), field["type"]) for field in node["fields"])
 
     @staticmethod

@@ -58,7 +58,7 @@ _NUMBER_TEXTS = [
 ]
 
 # Instants on which some job draws a line, and steps that land on, just before and just after other lines.
-_CHANGE_DAYS = ["09-29", "10-06", "10-09T12", "10-12", "10-13", "10-19T22", "10-20", "10-31T23", "11-01", "11-03", "11-17"]
+_CHANGE_DAYS = "09-29 10-06 10-09T12 10-12 10-13 10-19T22 10-20 10-31T23 11-01 11-03 11-17".split()
 _LANDING_DAYS = ["2024-10-20T22", "2024-10-27T00", "2024-10-27T01", "2024-11-03T23", "2025-03-30T01"]
 _STEPS = [timedelta(minutes=minutes, microseconds=off) for minutes in (0, 0, 10, 30, 60, 180) for off in (-1, 0, 0, 1)]
 
@@ -90,7 +90,8 @@ def record(name: str, fields: Mapping[str, object]) -> dict:
 
 
 def envelope_schema(row_fields: Mapping[str, object]) -> dict:
-    row = {"id": "long", **{name: kind if isinstance(kind, list) else ["null", kind] for name, kind in row_fields.items()}}
+    row = {"id": "long"}
+    row |= {name: kind if isinstance(kind, list) else ["null", kind] for name, kind in row_fields.items()}
     source = {
         **dict.fromkeys(["version", "connector", "name"], "string"),
         **{"ts_ms": "long", "snapshot": ["string", "null"], "db": "string", "sequence": ["null", "string"]},
@@ -109,8 +110,8 @@ def envelope_schema(row_fields: Mapping[str, object]) -> dict:
 
 
 def envelope(op: str, before: Row | None = None, after: Row | None = None, ts_ms: int | None = None, **source) -> dict:
-    names = {"version": "2.4.2", "connector": "postgresql", "name": "mydatabase", "db": "mydatabase", "schema": "public"}
-    source = {**names, "table": "any", "ts_ms": source.pop("commit_ms", 0), **source}
+    names = {"version": "2.4.2", "connector": "postgresql", "name": "mydatabase", "db": "mydatabase"}
+    source = {**names, "schema": "public", "table": "any", "ts_ms": source.pop("commit_ms", 0), **source}
     return {"op": op, "before": before, "after": after, "ts_ms": ts_ms, "source": source}
 
 
@@ -240,12 +241,13 @@ class _Dice(Random):
             for msg_value in [self.damaged(value), None][: 2 if op == "d" else 1]:
                 offsets[place] = offsets.get(place, 10) + self.choice([1] * 9 + [2, 1000])
                 position = {"topic": place[0], "partition_no": place[1], "msg_offset": offsets[place]}
-                rows.append({**position, "msg_key": msg_key, "msg_value": msg_value, "msg_ts": self.moment(), "ts_type": 0})
+                content = {"msg_key": msg_key, "msg_value": msg_value, "msg_ts": self.moment(), "ts_type": 0}
+                rows.append(position | content)
         return rows
 
     def objects(self, size: int) -> list[Row]:
-        strays = ["output/{}/_log/{}.parquet", "output/{}/_{}.parquet", "output/{}/{}.PARQUET", "output/{}_old/{}.parquet"]
-        strays += ["output/{}{}.parquet", "checkpoints/{}/{}.parquet"]
+        strays = ["output/{}/_log/{}.parquet", "output/{}/_{}.parquet", "output/{}/{}.PARQUET"]
+        strays += ["output/{}_old/{}.parquet", "output/{}{}.parquet", "checkpoints/{}/{}.parquet"]
         keys = ["output/{}/part-{}.parquet", "output/{}/day=1/～{}.parquet", "output/{}/day=1/\U0001f600{}.parquet"]
         rows = []
         for number in range(size):

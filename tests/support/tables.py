@@ -36,20 +36,21 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def _comparable(value: Any) -> Any:
+def comparable(value: Any) -> Any:
+    """Make a value hashable, without its null fields."""
     if isinstance(value, float):
         return f"{value:.9g}"
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC)
     if isinstance(value, Mapping):
-        return tuple(sorted((name, _comparable(inner)) for name, inner in value.items() if inner is not None))
-    return tuple(map(_comparable, value)) if isinstance(value, list | tuple) else value
+        return tuple(sorted((name, comparable(inner)) for name, inner in value.items() if inner is not None))
+    return tuple(map(comparable, value)) if isinstance(value, list | tuple) else value
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Row], expected: Iterable[Row]) -> None:
     """Compare rows in any order, counting repeats. A missing field stands for null."""
-    found = Counter(map(_comparable, rows_of(actual) if isinstance(actual, DataFrame) else actual))
-    wanted = Counter(map(_comparable, expected))
+    found = Counter(map(comparable, rows_of(actual) if isinstance(actual, DataFrame) else actual))
+    wanted = Counter(map(comparable, expected))
     extra, missing = list((found - wanted).elements()), list((wanted - found).elements())
     assert not extra and not missing, f"{len(extra)} extra, as {extra[:2]}; {len(missing)} missing, as {missing[:2]}"
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from rowtide.functions import frames
 from rowtide.functions.avro_decode import decode_avro, decode_batch
-from rowtide.functions.avro_encode import with_avro
+from rowtide.functions.avro_encode import encode_avro
 from rowtide.functions.avro_schema import SchemaError, parse_schema, select_fields, widest_type
 from tests.support.plain_avro import Codec, write_long
 from tests.support.shop import record
@@ -65,16 +65,16 @@ everything = st.fixed_dictionaries(
 def decode(schema, bodies, fields=None):
     parsed = parse_schema(json.dumps(schema))
     target = parsed.spark_type if fields is None else select_fields(parsed.spark_type, fields)
-    ids = pa.array([1] * len(bodies), pa.int64())
-    decoded = decode_batch(pa.array(bodies, pa.binary()), ids, {1: parsed}, to_arrow_type(target))
+    decoded = decode_batch(pa.array(bodies, pa.binary()), {b"": parsed}, to_arrow_type(target))
     decoded.validate(full=True)
     return decoded.to_pylist()
 
 
 def encode(spark, schema, records):
     parsed = parse_schema(json.dumps(schema))
-    values = spark.createDataFrame(pa.table({"value": pa.array(records, to_arrow_type(parsed.spark_type))}))
-    return with_avro(values, "body", {name: F.col("value")[name] for name in parsed.names}, parsed).select("body")
+    table = pa.table({"value": pa.array(records, to_arrow_type(parsed.spark_type))})
+    values = spark.createDataFrame(table, T.StructType().add("value", parsed.spark_type))
+    return values.select(encode_avro(F.col("value"), parsed).alias("body"))
 
 
 @settings(deadline=None, database=None)
@@ -105,7 +105,7 @@ def test_encodes_every_type_in_the_shortest_form_and_decodes_it_again(spark):
     bodies = encode(spark, EVERYTHING, records)
     assert [row["body"] for row in rows_of(bodies)] == [Codec(EVERYTHING).write(value) for value in records]
     parsed = parse_schema(json.dumps(EVERYTHING))
-    decoded = bodies.select(decode_avro(F.col("body"), F.lit(1), {1: parsed}, parsed.spark_type).alias("value"))
+    decoded = bodies.select(decode_avro(F.col("body"), {b"": parsed}, parsed.spark_type).alias("value"))
     assert [row["value"] for row in rows_of(decoded)] == records
 
 
@@ -176,7 +176,7 @@ def test_null_empty_and_absurd_bodies():
 
 
 def test_a_null_that_the_schema_forbids_fails_instead_of_making_a_tombstone(spark):
-    with pytest.raises(Exception, match="body.id must not be null"):
+    with pytest.raises(Exception, match="record.id must not be null"):
         rows_of(encode(spark, record("Key", {"id": "long"}), [{"id": None}]))
 
 
@@ -205,7 +205,8 @@ def test_widest_type(spark):
 def test_split_frame_and_header_faults(spark):
     values = [None, b"", b"\x00\x00", b"\x00\x00\x00\x01\x02", b"\xff\xff\xff\xff\xfe!", frames.header(-2) + b"ab"]
     rows = spark.createDataFrame(pa.table({"frame": pa.array(values, pa.binary())}))
-    found = rows.select(frames.split_frame(F.col("frame")), frames.header_fault(F.col("frame"), [258])).collect()
+    known = frames.by_header({258: "in use", 2**32 - 2: "too large to be named"})
+    found = rows.select(frames.split_frame(F.col("frame")), frames.header_fault(F.col("frame"), known)).collect()
     assert [(*parts, fault) for parts, fault in found] == [
         (None, None, None, None),
         (None, None, b"", "short"),

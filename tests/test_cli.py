@@ -77,5 +77,6 @@ def test_tasks_need_no_installed_package(given_dir, tmp_path):
         " '--conf', 'spark.sql.shuffle.partitions=2'])"
     )
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
+    command = [sys.executable, "-c", script]
+    done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
     assert done.stdout.count("only showing top 1 row") == len(jobs), done.stderr

@@ -38,7 +38,8 @@ def table_of(spark, pairs, *names):
 def test_sliced_looks_equal_plain_windows(skewed, keys):
     in_order = Window.partitionBy(*keys).orderBy("stamp", "label")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*keys).orderBy(F.desc("stamp"), F.desc("label")).rowsBetween(Window.unboundedPreceding, -1)
+    reversed_order = Window.partitionBy(*keys).orderBy(F.desc("stamp"), F.desc("label"))
+    later = reversed_order.rowsBetween(Window.unboundedPreceding, -1)
     looks = {
         "last_label": (previous("label"), F.lag("label").over(in_order)),
         "next_label": (following("label"), F.lead("label").over(in_order)),
@@ -48,8 +49,9 @@ def test_sliced_looks_equal_plain_windows(skewed, keys):
         "rows_after": (count_after(), F.count("*").over(later)),
         "highest": (max_before("rare"), F.max("rare").over(earlier)),
     }
-    sliced = Sequences(skewed, keys, ["stamp", "label"]).annotate(skewed, **{name: two[0] for name, two in looks.items()})
-    assert_same_rows(sliced, rows_of(skewed.withColumns({name: two[1] for name, two in looks.items()})))
+    order = Sequences(skewed, keys, ["stamp", "label"])
+    sliced = order.annotate(skewed, **{name: look for name, (look, _) in looks.items()})
+    assert_same_rows(sliced, rows_of(skewed.withColumns({name: plain for name, (_, plain) in looks.items()})))
 
 
 def test_no_slice_holds_much_of_a_hot_key(skewed):

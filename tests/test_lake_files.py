@@ -1,8 +1,10 @@
 """The jobs on lake files, against opening the files one by one. Damaged files are made up for the tests."""
 
 import io
+import os
 from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +15,7 @@ from rowtide.functions.times import instant
 from rowtide.model import LOCAL_ZONE, TOPICS
 from rowtide.operators import lake_files, landed
 from rowtide.plans.lake import files
+from rowtide.session import default_settings
 from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import read_table
 from rowtide.sources.lake import DailyTable, Lake, list_objects
@@ -57,7 +60,8 @@ def test_lake_file_health(spark, data_dir):
     for file in opened(data_dir):
         rows = file["rows"]
         ids = [row["id"] for row in rows or [] if row["id"] is not None]
-        finding = {"status": "unreadable"} if rows is None else {"status": "ok" if rows else "empty", "row_count": len(rows)}
+        readable = {"status": "ok" if rows else "empty", "row_count": len(rows or [])}
+        finding = {"status": "unreadable"} if rows is None else readable
         id_range = {"min_id": min(ids, default=None), "max_id": max(ids, default=None)}
         expected.append({"object_key": file["object_key"], "topic": file["topic"], **finding, **id_range})
     assert_same_rows(files.lake_file_health(spark, data_dir), expected)
@@ -132,9 +136,56 @@ def test_ingestion_audit(spark, data_dir):
     assert_same_rows(files.ingestion_audit(spark, data_dir), expected)
 
 
+def test_checkpoint_offsets_follow_each_partition_and_pass_over_other_files(spark, tmp_path):
+    contents = {
+        "t/offsets/2": b'v1\n{"batchWatermarkMs": 0}\n{"t": {"0": 10, "1": 4}}',
+        "t/offsets/9": b'v1\n{"t": {"0": 25}}\n',
+        "t/offsets/10": b'v1\n{"t": {"0": 5, "1": 4, "junk": 1, "2": null}}',
+        "t/offsets/11": b'v1\n{"t": {"0": 9',
+        "t/offsets/12": b'v1\n{"logOffset": 3}',
+        "t/offsets/13": b"\xff",
+        "t/offsets/.13.crc": b'{"t": {"0": 1}}',
+        "t/commits/2": b'{"t": {"0": 1}}',
+        "u/offsets/0": b'v1\n{"t": {"0": 1}, "u": {"0": 7}}',
+    }
+    written = datetime(2025, 6, 1, tzinfo=UTC)
+    objects = [
+        {"object_key": f"checkpoints/{key}", "last_modified": written, "file_bytes": content}
+        for key, content in contents.items()
+    ]
+    found = files.checkpoint_offsets(spark, shop.write_folder(tmp_path, {"lake_objects": objects}))
+    assert sorted(found.drop("planned_ts").collect()) == [
+        ("t", 0, 2, 10, None, None),
+        ("t", 0, 9, 25, 2, 15),
+        ("t", 0, 10, 5, 9, -20),
+        ("t", 1, 2, 4, None, None),
+        ("t", 1, 10, 4, 2, 0),
+        ("u", 0, 0, 7, None, None),
+    ]
+
+
+def test_every_recorded_batch_is_listed(spark, data_dir):
+    recorded = [file for file in stored_rows(data_dir, "lake_objects") if "/offsets/" in file["object_key"]]
+    assert files.checkpoint_offsets(spark, data_dir).select("topic", "batch_id").distinct().count() == len(recorded)
+
+
+def test_choosing_among_real_files_leaves_the_older_ones_unopened(spark, tmp_path):
+    """Spark is told to refuse any file over a size that only the oldest one exceeds."""
+    folder = tmp_path / "output" / ORDERS
+    folder.mkdir(parents=True)
+    for second in range(20):
+        file = folder / f"{second:02}.parquet"
+        file.write_bytes(shop.parquet_bytes([{"id": second}], "id bigint") if second else bytes(100_000))
+        os.utime(file, (second, second))
+    with default_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "50000"}):
+        listing = lake_files.data_files(list_objects(spark, Lake(str(tmp_path)), ORDERS))
+        chosen = lake_files.latest_nonempty_files(listing).files
+        assert [row.id for row in lake_files.preview(chosen, "id bigint").collect()] == [19]
+
+
 def test_lake_sales_report(spark, data_dir):
     def kept(topic):
-        rows = sorted(all_rows(data_dir, topic), key=lambda row: (row["ingestion_ts"], row["object_key"], row["row_no"]))
+        rows = sorted(all_rows(data_dir, topic), key=itemgetter("ingestion_ts", "object_key", "row_no"))
         return {row["id"]: row for row in rows if row["id"] is not None}
 
     customers, products, orders = map(kept, TOPICS)

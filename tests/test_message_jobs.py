@@ -1,6 +1,7 @@
 """The jobs that decode or encode messages, against working through the messages one by one."""
 
 import json
+from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from rowtide.sources.dataset import LOG_NAMES
 from rowtide.sources.lake import Lake, scan_lake
 from tests.support.messages import decoded, frames_of, position, replica_rows
 from tests.support.shop import envelope
-from tests.support.tables import assert_same_rows, rows_of, stored_rows
+from tests.support.tables import assert_same_rows, comparable, rows_of, stored_rows
 
 CUSTOMERS, PRODUCTS, ORDERS = TOPICS
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -155,6 +156,20 @@ def test_decode_with_latest_schema(spark, data_dir):
     assert_same_rows(inspection.decode_with_latest_schema(spark, data_dir), expected)
 
 
+def test_latest_schema_misreads(spark, data_dir):
+    frames, versions = frames_of(data_dir), defaultdict(lambda: Counter(read_right=0, rejected=0, misread=0))
+    for message in decoded(data_dir, [*TOPICS, topic_name("reviews")]):
+        subject, written_with = f"{message['topic']}-value", int.from_bytes(message["msg_value"][1:5], signed=True)
+        *older, latest = frames.ids(subject)
+        if message["value"] and written_with in older:
+            seen = frames.codecs[subject, latest].read(message["msg_value"][5:])
+            verdict = "read_right" if comparable(seen) == comparable(message["value"]) else "misread"
+            counts = versions[message["topic"], older.index(written_with) + 1]
+            counts.update(["messages", "rejected" if seen is None else verdict])
+    expected = [{"topic": topic, "version_no": number, **counts} for (topic, number), counts in versions.items()]
+    assert_same_rows(inspection.latest_schema_misreads(spark, data_dir), expected)
+
+
 def test_tombstone_audit(spark, data_dir):
     last_of_key, expected = {}, []
     for message in sorted(decoded(data_dir, tombstones=True), key=lambda message: message["msg_offset"]):

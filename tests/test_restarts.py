@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rowtide.functions.times import DAY, instant
 from rowtide.model import TOPICS
 from rowtide.operators.decoding import landed_rows
 from rowtide.plans.catalog import jobs, result_sql
@@ -80,6 +81,16 @@ def test_stream_job_across_batches_crashes_and_repeats(spark, odd_dir, tmp_path,
         assert_same_rows(jobs()[name](spark, data_dir, str(out)), run_sql(data_dir, result_sql()[name]).to_pylist())
 
 
+def test_a_horizon_lets_the_stream_forget_old_changes(spark, tmp_path):
+    start, deliveries_by_day = instant("2025-09-01"), {0: [1, 1, 2], 1: [1], 30: [3], 31: [2, 3]}
+    for day, ids in deliveries_by_day.items():
+        change = {"lsn": 5, "op": "c", "commit_ts": start, "captured_ts": start + day * DAY}
+        rows = [{**change, "id": key, "seq": 10 * day + place} for place, key in enumerate(ids)]
+        shop.write_table(tmp_path / "order_log.parquet" / f"{day}.parquet", "order_log", rows)
+        changes = jobs()["stream_drop_redeliveries"](spark, str(tmp_path), str(tmp_path / "out"), remember="7 days")
+    assert sorted(row.id for row in changes.collect()) == [1, 2, 2, 3]
+
+
 def test_ingestion_lands_a_repeated_batch_once_and_leaves_earlier_files_alone(spark, odd_dir, tmp_path):
     data_dir, out, earlier = tmp_path / "data", tmp_path / "lake", set()
     for _ in deliveries(odd_dir, data_dir, 2):
@@ -104,7 +115,7 @@ def test_a_schema_that_arrives_while_a_batch_is_half_written_lands_each_message_
     first_versions = Registry.of(version for version in registry.versions if version.version_no == 1)
     with dying_after_first_write():
         ingest_with_quarantine(spark, source, first_versions, lake, [CUSTOMERS])
-    images = [{**position(message), **message["after"]} for message in decoded(odd_dir, [CUSTOMERS]) if message["after"]]
+    images = [position(message) | message["after"] for message in decoded(odd_dir, [CUSTOMERS]) if message["after"]]
     for _ in range(2):
         tables = ingest_with_quarantine(spark, source, registry, lake, [CUSTOMERS])
         assert_same_rows(tables[CUSTOMERS].drop("ingestion_ts"), images)
@@ -127,7 +138,8 @@ def test_continuous_ingestion_takes_up_new_topics_and_schema_versions_while_runn
     messages = decoded(odd_dir, [CUSTOMERS, PRODUCTS])
     old = [message for message in messages if message["msg_value"][1:5] == first.schema_id.to_bytes(4, "big")]
     shop.write_table(tmp_path / "inbox" / "old.parquet", "topic_messages", old)
-    shop.write_table(tmp_path / "new.parquet", "topic_messages", [message for message in messages if message not in old])
+    new = [message for message in messages if message not in old]
+    shop.write_table(tmp_path / "new.parquet", "topic_messages", new)
     calls = count()
 
     def until(streams):
@@ -141,7 +153,8 @@ def test_continuous_ingestion_takes_up_new_topics_and_schema_versions_while_runn
         return call == 2
 
     inbox = Archive(str(tmp_path / "inbox"))
-    ingest_continuously(spark, inbox, lambda _: registry, lake, [CUSTOMERS, PRODUCTS], "0 seconds", until, watch_seconds=0.1)
+    topics = [CUSTOMERS, PRODUCTS]
+    ingest_continuously(spark, inbox, lambda _: registry, lake, topics, "0 seconds", until, watch_seconds=0.1)
     for topic in (CUSTOMERS, PRODUCTS):
         expected = [message["after"] for message in decoded(odd_dir, [topic])]
         assert_same_rows(scan_lake(spark, lake, topic).drop("ingestion_ts"), expected)

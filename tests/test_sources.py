@@ -80,7 +80,8 @@ def test_broker_settings_and_layout(spark):
         "maxOffsetsPerTrigger": "1000",
     }
     assert open_source("s3a://bucket/archive") == Archive("s3a://bucket/archive")
-    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    columns += ", timestampType int"
     assert from_broker_layout(empty_table(spark, columns)).dtypes == empty_table(spark, MESSAGE_SCHEMA).dtypes
 
 
@@ -91,7 +92,8 @@ def test_loading_creates_missing_tables_and_keeps_stored_rows(spark, odd_dir, tm
     submitted = {row["seq"]: row for row in stored_rows(odd_dir, "pending_inserts")}
     for table, stored in {"customers": [], "products": stored_rows(odd_dir, "db_products"), "orders": []}.items():
         written = CommitTable(spark, str(tmp_path / "out" / table)).read()
-        inserted = [{**submitted[row["seq"]], **row, "id": row["new_id"]} for row in outcomes if row["table_name"] == table]
+        accepted = [row for row in outcomes if row["table_name"] == table]
+        inserted = [{**submitted[row["seq"]], **row, "id": row["new_id"]} for row in accepted]
         assert min(row["id"] for row in inserted) == max((row["id"] for row in stored), default=0) + 1
         assert_same_rows(written, [{name: row[name] for name in written.columns} for row in stored + inserted])
 

@@ -89,6 +89,7 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert folders.shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/x/"}, sparkContext=context)) == "hdfs:/x"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/x/"}, sparkContext=context)
+    assert folders.shared_root(configured) == "hdfs:/x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_root(SimpleNamespace(conf={}, sparkContext=context))
