@@ -1,144 +1,199 @@
-"""Encode a struct column as Avro records.
+"""Encode columns as Avro with Spark's built-in functions, so that publishing never leaves the JVM.
 
-Spark's own ``to_avro`` needs an extra jar. Like the decoder, this function works on an Arrow batch one field
-at a time, for all records at once.
+Spark's own ``to_avro`` needs an extra jar. Here a record is one ``concat`` of its fields' bytes.
 """
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections.abc import Iterable, Mapping
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from rowtide.functions.avro_schema import AvroType
-from rowtide.functions.shipping import ship_with_tasks
+from rowtide.functions.avro_schema import AvroType, SchemaError
 
-ship_with_tasks(__name__, AvroType.__module__)
+# A record's fields by name. A nested record is a struct column, or again such a mapping; the constants in
+# a mapping are encoded once, when the query is planned.
+Fields = Mapping[str, "Column | Fields"]
 
-# The pieces of some encoded values, in order: an array has one piece for each value, and bytes are shared by all.
-Pieces = list[pa.Array | bytes]
+_MAX_LONG_DIGITS = 18
+_MORE_FOLLOWS = 0x8080808080808080 - 2**64
 
 
-def encode_avro(record: Column, schema: AvroType, prefix: bytes = b"") -> Column:
-    """Give ``prefix``, then the shortest encoding of the struct ``record`` under ``schema``.
+def with_avro(rows: DataFrame, name: str, fields: Fields, schema: AvroType, prefix: bytes = b"") -> DataFrame:
+    """Add the column ``name``: ``prefix``, then the shortest encoding of ``fields`` under ``schema``.
 
-    Fields are matched by name, and those the struct lacks are written as null. A null where the schema allows
-    none fails the job, because a null message would be taken for a tombstone.
+    Fields that aren't given are written as null. A null where the schema allows none fails the job, because
+    a null message would be taken for a tombstone.
     """
-
-    @F.arrow_udf(T.BinaryType())
-    def encode_records(records: pa.Array) -> pa.Array:
-        return _joined([prefix, *_encode(records, schema, "record")], len(records))
-
-    return encode_records(record)
-
-
-def _encode(values: pa.Array, avro: AvroType, label: str) -> Pieces:
-    """Encode values that may be null. In a union, each is announced by the number of its branch."""
-    branches = {b"": avro}
-    if avro.kind == "union":
-        branches = {bytes([2 * place]): branch for place, branch in enumerate(avro.children)}
-    null_tags = [tag for tag, branch in branches.items() if branch.kind == "null"]
-    value_tags = [tag for tag in branches if tag not in null_tags]
-    if values.null_count and not null_tags:
-        raise ValueError(f"{label} must not be null")
-    if values.null_count == len(values):
-        return null_tags
-    if len(value_tags) != 1:
-        raise ValueError(f"{label} needs exactly one type other than null to be written")
-
-    present = values.drop_null()
-    pieces = [*value_tags, *_encode_present(present, branches[value_tags[0]], label)]
-    if not values.null_count:
+    inputs: dict[str, Column] = {}
+
+    def bind(value: Column | Fields) -> str | dict:
+        if isinstance(value, Mapping):
+            return {field: bind(inner) for field, inner in value.items()}
+        column = f"_field{len(inputs)}"
+        inputs[column] = value
+        return column
+
+    columns = bind(fields)
+    given = rows.withColumns(inputs)
+    sql = _RecordSql(given.schema)
+    message = _concat([f"X'{prefix.hex()}'", *sql.record(schema, columns, "record")])
+    prepared = given.selectExpr("*", *[f"{number} AS {column}" for column, number in sql.numbers.items()])
+    return prepared.selectExpr(*map(_quoted, rows.columns), f"{message} AS {_quoted(name)}")
+
+
+class _RecordSql:
+    """Gives SQL for the pieces of a record's bytes. The ``numbers`` that these use often are computed first."""
+
+    def __init__(self, inputs: T.StructType):
+        self.inputs = inputs
+        self.numbers: dict[str, str] = {}
+
+    def record(self, avro: AvroType, columns: dict, label: str) -> list[str]:
+        """Encode a record whose fields are input columns."""
+        tag, record = _value_branch(avro, label)
+        pieces = [tag]
+        for name, field in zip(record.names, record.children):
+            column = columns.get(name)
+            if isinstance(column, dict):
+                pieces += self.record(field, column, f"{label}.{name}")
+            else:
+                held_as = self.inputs[column].dataType if column else T.NullType()
+                pieces.append(self._nullable(field, column, held_as, f"{label}.{name}"))
         return pieces
-    return [pc.replace_with_mask(_joined(null_tags, len(values)), values.is_valid(), _joined(pieces, len(present)))]
-
-
-def _encode_present(values: pa.Array, avro: AvroType, label: str) -> Pieces:
-    if avro.kind == "record":
-        given, missing = dict(zip(values.type.names, values.flatten())), pa.nulls(len(values))
-        return [
-            piece
-            for name, field in zip(avro.names, avro.children)
-            for piece in _encode(given.get(name, missing), field, f"{label}.{name}")
-        ]
-    if avro.kind in ("array", "map"):
-        return _collections(values, avro, label)
-
-    values = values.cast(to_arrow_type(avro.spark_type))
-    match avro.kind:
-        case _ if isinstance(avro.spark_type, T.DecimalType):
-            return _decimals(values, avro.size)
-        case "int":
-            return [_varints(values.view(pa.int32()))]
-        case "long":
-            return [_varints(np.asarray(values.view(pa.int64())) // (1000 if avro.in_millis else 1))]
-        case "enum":
-            places = pc.index_in(values, pa.array(avro.names))
-            if places.null_count:
-                raise ValueError(f"{label} must be one of {avro.names}")
-            return [_varints(places)]
-        case "boolean":
-            return [pc.if_else(values, b"\x01", b"\x00")]
-        case "float" | "double":
-            return [values.view(pa.binary(values.type.byte_width)).cast(pa.binary())]
-        case "fixed":
-            return [values.cast(pa.binary(avro.size)).cast(pa.binary())]
-    return _with_length(values.cast(pa.binary()))
-
-
-def _collections(values: pa.Array, avro: AvroType, label: str) -> Pieces:
-    """One block of all items after their count, then the count 0 that ends every collection."""
-    bounds = np.asarray(values.offsets)
-    items, counts = values.values[bounds[0] : bounds[-1]], np.diff(bounds)
-    encoded = _joined(_encode(items, avro.children[0], f"{label}[]"), len(items))
-    blocks = pc.binary_join(pa.ListArray.from_arrays(bounds - bounds[0], encoded), b"")
-    return [_varints(counts), blocks, pc.if_else(counts > 0, b"\x00", b"")]
-
-
-def _decimals(values: pa.Array, fixed_size: int) -> Pieces:
-    """The unscaled number in big-endian two's complement: in ``fixed_size`` bytes, or else in as few as hold it."""
-    stored = np.frombuffer(values.buffers()[1], np.int8, 16 * len(values), 16 * values.offset)
-    digits = stored.reshape(-1, 16)[:, ::-1]
-    if fixed_size:
-        digits = np.hstack([np.repeat(digits[:, :1] >> 7, fixed_size, axis=1), digits])[:, -fixed_size:]
-        return [_from_matrix(digits, np.ones(digits.shape, bool))]
-    more_than_sign = np.column_stack([digits[:, :-1] != digits[:, 1:] >> 7, np.ones(len(digits), bool)])
-    return _with_length(_from_matrix(digits, np.logical_or.accumulate(more_than_sign, axis=1)))
-
-
-def _with_length(values: pa.Array) -> Pieces:
-    """Most text in an envelope is the same in every record, and is then encoded once."""
-    if values[1:].equals(values[:-1]):
-        return [_varints(pc.binary_length(values[:1]))[0].as_py(), values[0].as_py()]
-    return [_varints(pc.binary_length(values)), values]
-
-
-def _varints(numbers: pa.Array | np.ndarray) -> pa.Array:
-    """Zigzag, then seven bits per byte, lowest first, with the top bit set while more follow."""
-    signed = np.asarray(numbers).astype(np.int64)
-    zigzag = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
-    shifts = np.arange(0, int(zigzag.max()).bit_length() or 1, 7, dtype=np.uint64)
-    rests = zigzag[:, None] >> shifts
-    groups = rests.astype(np.uint8) | ((rests > 0x7F).view(np.uint8) << 7)
-    return _from_matrix(groups, (rests > 0) | (shifts == 0))
-
-
-def _from_matrix(matrix: np.ndarray, used: np.ndarray) -> pa.Array:
-    """Make one value from the ``used`` bytes of each row."""
-    offsets = np.concatenate([[0], used.sum(axis=1).cumsum()]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix[used])])
-
-
-def _joined(pieces: Pieces, length: int) -> pa.Array:
-    """Put the pieces together into ``length`` values."""
-    merged = [pa.repeat(b"", length)]
-    for shared, neighbours in groupby(pieces, lambda piece: isinstance(piece, bytes)):
-        merged += [b"".join(neighbours)] if shared else neighbours
-    return pc.binary_join_element_wise(*merged, b"")
+
+    def _nullable(self, avro: AvroType, value: str, held_as: T.DataType, label: str) -> str:
+        null_tag = next((tag for tag, branch in _branches(avro) if branch.kind == "null"), None)
+        if T.NullType() in (held_as, avro.spark_type):
+            if null_tag is None:
+                raise SchemaError(f"{label} is required by the schema but has no value")
+            return null_tag
+        tag, branch = _value_branch(avro, label)
+        present = _concat([tag, *self._present(branch, value, held_as, label)])
+        return f"if({value} IS NULL, {null_tag or _failure(f'{label} must not be null')}, {present})"
+
+    def _present(self, avro: AvroType, value: str, held_as: T.DataType, label: str) -> list[str]:
+        if avro.kind == "record":
+            types = {field.name: field.dataType for field in held_as}
+            return [
+                self._nullable(field, f"{value}.{_quoted(name)}", types.get(name, T.NullType()), f"{label}.{name}")
+                for name, field in zip(avro.names, avro.children)
+            ]
+        if avro.kind == "map":
+            entry = T.StructType().add("key", held_as.keyType).add("value", held_as.valueType)
+            return self._items(avro, f"map_entries({value})", entry, label)
+        if avro.kind == "array":
+            return self._items(avro, value, held_as.elementType, label)
+        return self._scalar(avro, f"CAST({value} AS {avro.spark_type.simpleString()})", label)
+
+    def _items(self, avro: AvroType, items: str, held_as: T.DataType, label: str) -> list[str]:
+        """One block of all items after their count, then the count 0 that ends every collection."""
+        item = _ItemSql(self.inputs)._nullable(avro.children[0], "item", held_as, f"{label}[]")
+        block = f"aggregate({items}, {self._varint(f'size({items})', 32)}, (done, item) -> concat(done, {item}))"
+        return [f"if(size({items}) = 0, X'', {block})", "X'00'"]
+
+    def _scalar(self, avro: AvroType, value: str, label: str) -> list[str]:
+        unfit = _failure(f"{label} does not fit its schema")
+        match avro.kind:
+            case _ if isinstance(avro.spark_type, T.DecimalType):
+                return self._decimal(avro, value, label)
+            case "int" | "long":
+                return [self._varint(_as_number(avro, value), 32 if avro.kind == "int" else 64)]
+            case "boolean":
+                return [f"if({value}, X'01', X'00')"]
+            case "float":
+                return [_little_endian(f"java_method('java.lang.Float', 'floatToIntBits', {value})", 4)]
+            case "double":
+                return [_little_endian(f"java_method('java.lang.Double', 'doubleToLongBits', {value})", 8)]
+            case "enum":
+                place = f"array_position(array({', '.join(map(_text, avro.names))}), {value}) - 1"
+                return [f"if({place} < 0, {unfit}, {self._varint(place, 32)})"]
+            case "fixed":
+                return [f"if(length({value}) = {avro.size}, {value}, {unfit})"]
+        return [self._varint(f"octet_length({value})", 32), f"CAST({value} AS BINARY)"]
+
+    def _varint(self, number: str, bits: int) -> str:
+        """Zigzag, then seven bits per byte, lowest first, with the top bit set on all bytes but the last.
+
+        Up to eight bytes are laid out in one 64-bit word; the rare longer number takes a loop.
+        """
+        zigzag = self._shared(f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))")
+        places = range(min(bits // 7 + 1, 8))
+        word = " | ".join(f"shiftleft(shiftright({zigzag}, {7 * place}) & 127L, {56 - 8 * place})" for place in places)
+        unused = " ".join(f"WHEN {zigzag} < {128 ** (place + 1)}L THEN {56 - 8 * place}" for place in places)
+        short = f"unhex(hex(shiftrightunsigned({word} | {_MORE_FOLLOWS}L, CASE {unused} END) ^ 128L))"
+        if bits <= 56:
+            return short
+        rest = f"shiftrightunsigned({zigzag}, shift)"
+        byte = f"unhex(hex(if({rest} BETWEEN 0 AND 127, {rest}, {rest} & 127 | 128)))"
+        long = f"aggregate(sequence(0, length(bin({zigzag})) - 1, 7), X'', (bytes, shift) -> concat(bytes, {byte}))"
+        return f"if(shiftrightunsigned({zigzag}, 56) = 0L, {short}, {long})"
+
+    def _decimal(self, avro: AvroType, value: str, label: str) -> list[str]:
+        """The unscaled number in big-endian two's complement: in a fixed size, or in as few bytes as hold it."""
+        if avro.spark_type.precision > _MAX_LONG_DIGITS:
+            raise SchemaError(f"{label} has more than {_MAX_LONG_DIGITS} digits, which can be read but not written")
+        unscaled = self._shared(f"bigint({value} * {10**avro.spark_type.scale})")
+        size = avro.size or self._shared(f"int(length(bin(greatest({unscaled}, ~{unscaled}))) div 8 + 1)")
+        padded = f"unhex(lpad(hex({unscaled}), {2 * max(avro.size, 8)}, if({unscaled} < 0, 'F', '0')))"
+        digits = f"substring({padded}, -{size})"
+        return [digits] if avro.kind == "fixed" else [f"unhex(hex(2 * {size}))", digits]
+
+    def _shared(self, number: str) -> str:
+        column = f"_number{len(self.numbers)}"
+        self.numbers[column] = number
+        return column
+
+
+class _ItemSql(_RecordSql):
+    """Gives SQL for a collection's items, which exist only inside a loop and so can't become columns."""
+
+    def _shared(self, number: str) -> str:
+        return number
+
+
+def _branches(avro: AvroType) -> list[tuple[str, AvroType]]:
+    """Pair the types that a value may take with the bytes that announce them."""
+    if avro.kind != "union":
+        return [("X''", avro)]
+    return [(f"X'{2 * place:02x}'", branch) for place, branch in enumerate(avro.children)]
+
+
+def _value_branch(avro: AvroType, label: str) -> tuple[str, AvroType]:
+    branches = [(tag, branch) for tag, branch in _branches(avro) if branch.kind != "null"]
+    if len(branches) != 1:
+        raise SchemaError(f"{label} is a union of several types, which can be read but not written")
+    return branches[0]
+
+
+def _as_number(avro: AvroType, value: str) -> str:
+    if avro.spark_type == T.DateType():
+        return f"unix_date({value})"
+    if avro.spark_type == T.TimestampType():
+        value = f"unix_micros({value})"
+    if avro.spark_type == T.TimestampNTZType():
+        value = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {value})"
+    return f"(({value} - pmod({value}, 1000)) div 1000)" if avro.in_millis else value
+
+
+def _little_endian(bits: str, width: int) -> str:
+    digits = f"right(lpad(hex(bigint({bits})), 16, '0'), {2 * width})"
+    return f"unhex(regexp_replace(reverse({digits}), '(.)(.)', '$2$1'))"
+
+
+def _concat(pieces: Iterable[str]) -> str:
+    filled = [piece for piece in pieces if piece != "X''"]
+    return f"concat({', '.join(filled)})" if filled else "X''"
+
+
+def _failure(message: str) -> str:
+    return f"raise_error({_text(message)})"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

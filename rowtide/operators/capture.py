@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import frames
-from rowtide.functions.avro_encode import encode_avro
+from rowtide.functions.avro_encode import Fields, with_avro
 from rowtide.functions.avro_schema import parse_schema
 from rowtide.model import DATABASE, DB_SCHEMA, MESSAGE_SCHEMA, SNAPSHOT, topic_name
 from rowtide.operators.changelog import is_delete, op_between, row_fields
@@ -108,35 +108,30 @@ class Publisher:
     def encode_changes(self, events: DataFrame, table: str) -> DataFrame:
         """Add a message, all but its position, to a table's events, which also have a change log's header columns."""
         topic = self._topic(table)
-        source = _struct(
-            version=F.lit(CONNECTOR_VERSION),
-            connector=F.lit(CONNECTOR),
-            name=F.lit(self.database),
-            ts_ms=F.unix_millis("commit_ts"),
-            snapshot=(F.col("op") == SNAPSHOT).cast("string"),
-            db=F.lit(self.database),
-            schema=F.lit(self.db_schema),
-            table=F.lit(table),
-            txId=F.col("tx_id"),
-            lsn=F.col("lsn"),
-        )
-        envelope = _struct("before", "after", "op", source=source, ts_ms=F.unix_millis("captured_ts"))
-        return events.withColumns(
-            {
-                "topic": F.lit(topic),
-                "msg_key": self._framed(F.struct("id"), key_subject(topic)),
-                "msg_value": self._framed(envelope, value_subject(topic)),
-                "msg_ts": F.col("captured_ts"),
-                "ts_type": F.lit(_PRODUCER_TIME),
-            }
-        )
+        source = {
+            "version": F.lit(CONNECTOR_VERSION),
+            "connector": F.lit(CONNECTOR),
+            "name": F.lit(self.database),
+            "ts_ms": F.unix_millis("commit_ts"),
+            "snapshot": F.when(F.col("op") == SNAPSHOT, "true").otherwise("false"),
+            "db": F.lit(self.database),
+            "schema": F.lit(self.db_schema),
+            "table": F.lit(table),
+            "txId": F.col("tx_id"),
+            "lsn": F.col("lsn"),
+        }
+        change = {name: F.col(name) for name in ("before", "after", "op")}
+        envelope = {**change, "source": source, "ts_ms": F.unix_millis("captured_ts")}
+        keyed = self._framed(events, "msg_key", {"id": F.col("id")}, key_subject(topic))
+        address = {"topic": F.lit(topic), "msg_ts": F.col("captured_ts"), "ts_type": F.lit(_PRODUCER_TIME)}
+        return self._framed(keyed, "msg_value", envelope, value_subject(topic)).withColumns(address)
 
     def _topic(self, table: str) -> str:
         return topic_name(table, self.database, self.db_schema)
 
-    def _framed(self, record: Column, subject: str) -> Column:
+    def _framed(self, events: DataFrame, name: str, fields: Fields, subject: str) -> DataFrame:
         version = self.registry.latest(subject)
-        return encode_avro(record, parse_schema(version.schema_json), frames.header(version.schema_id))
+        return with_avro(events, name, fields, parse_schema(version.schema_json), frames.header(version.schema_id))
 
     def _publishable(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         ready = {}
@@ -149,9 +144,5 @@ class Publisher:
         return ready
 
 
-def _struct(*names: str, **fields: Column) -> Column:
-    return F.struct(*names, *[value.alias(name) for name, value in fields.items()])
-
-
 def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import DAY
 from rowtide.model import TABLES
-from rowtide.operators import sales, topics
+from rowtide.operators import partitions, sales
 from rowtide.operators.samples import generate_tables
 from rowtide.plans.monitoring import delivery, volume
 from rowtide.plans.sales import learning, reports
@@ -85,7 +85,7 @@ def test_hot_keys_among_far_more_keys_than_the_sketch_holds(spark):
     key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 3 = 1 THEN -2 - floor(sqrt(id) / 2) ELSE id END"
     messages = spark.range(1_200_000, numPartitions=11).selectExpr("'t' AS topic", f"unhex(hex({key})) AS msg_key")
     exact = rows_of(messages.groupBy("msg_key").count())
-    found = topics.frequent_keys(messages, share=0.001, error=0.0002)
+    found = partitions.frequent_keys(messages, share=0.001, error=0.0002)
     assert_hot_keys(found, {("t", row["msg_key"].hex()): row["count"] for row in exact})
 
 
