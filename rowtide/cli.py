@@ -20,11 +20,11 @@ from rowtide.operators.decoding import change_feed
 from rowtide.operators.samples import generate_tables
 from rowtide.operators.topics import inspect_changes
 from rowtide.plans.catalog import jobs
-from rowtide.session import build_session
+from rowtide.session import build_session, storage_settings
 from rowtide.sources.commits import publish_tables
-from rowtide.sources.database import Database, take_snapshot
-from rowtide.sources.folders import escape_glob, new_folder
-from rowtide.sources.lake import Lake, list_objects
+from rowtide.sources.database import Database, seed_database, take_snapshot
+from rowtide.sources.folders import escape_glob, exists, new_folder
+from rowtide.sources.lake import Lake, list_objects, scan_lake
 from rowtide.sources.messages import Archive, open_source
 from rowtide.sources.registry import open_registry
 from rowtide.streaming.ingest import ingest_continuously, ingest_tables
@@ -33,6 +33,9 @@ from rowtide.streaming.quarantine import ingest_with_quarantine
 from rowtide.streaming.replica import replicate_topics
 from rowtide.streaming.runner import for_each_batch
 
+_LOGIN_VARIABLES = {"user": "PGUSER", "password": "PGPASSWORD"}
+_URL_HELP = "JDBC URL of the database; the login comes from PGUSER and PGPASSWORD"
+
 # How a job's setting is read from text, by the setting's declared type.
 _SETTING_TYPES: dict[str, Callable[[str], object]] = {
     "str": str,
@@ -89,22 +92,31 @@ def preview(spark: SparkSession, options: argparse.Namespace) -> None:
         spark.read.parquet(escape_glob(f"{lake.root}/{key}")).show(options.rows, truncate=False)
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the result of a Spark SQL query over the lake, where each table goes by its name in the database."""
+    lake = Lake(options.lake, options.format)
+    for table, topic in zip(options.tables, _topics(options)):
+        if exists(spark, lake.table(topic)):
+            scan_lake(spark, lake, topic).createOrReplaceTempView(table)
+    spark.sql(options.query).show(options.rows, truncate=False)
+
+
 def snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a running PostgreSQL database as of one moment, and publish its rows as snapshot messages."""
-    variables = {"user": "PGUSER", "password": "PGPASSWORD"}
-    login = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
     registry, taken_at = open_registry(spark, options.registry, _topics(options)), datetime.now(UTC)
-    database = Database(options.url, {**login, "currentSchema": options.db_schema}, connections=options.connections)
-    taken = take_snapshot(spark, database, options.tables, f"{options.out}/tables")
+    taken = take_snapshot(spark, _database(options), options.tables, f"{options.out}/tables")
     publisher = Publisher(registry, options.database, options.db_schema)
     Archive(f"{options.out}/archive").create(publisher.snapshot_messages(taken.tables, taken_at, taken.lsn))
     print(f"Snapshot taken. Capture the changes after log position {taken.lsn}.")
 
 
 def generate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write invented customers, products and orders."""
-    tables = generate_tables(spark, options.customers, options.products, options.orders, options.seed)
-    publish_tables(tables, options.out)
+    """Invent customers, products and orders, as Parquet tables or as inserts into a running database."""
+    sizes = {table: getattr(options, table) for table in TABLES}
+    if options.url:
+        seed_database(spark, _database(options), sizes, options.seed)
+    else:
+        publish_tables(generate_tables(spark, **sizes, seed=options.seed), options.out)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,6 +148,11 @@ def _topics(options: argparse.Namespace) -> list[str]:
     return [topic_name(table, options.database, options.db_schema) for table in options.tables]
 
 
+def _database(options: argparse.Namespace) -> Database:
+    login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
+    return Database(options.url, {**login, "currentSchema": options.db_schema}, connections=options.connections)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, found, value = text.partition("=")
     if not found:
@@ -155,8 +172,17 @@ def build_parser() -> argparse.ArgumentParser:
     naming.add_argument("--database", default=DATABASE, help="first part of the topic names")
     naming.add_argument("--db-schema", default=DB_SCHEMA, help="second part of the topic names")
 
-    captured = argparse.ArgumentParser(add_help=False, parents=[naming])
-    captured.add_argument("--tables", nargs="+", default=list(TABLES), help="the captured tables")
+    listed = argparse.ArgumentParser(add_help=False, parents=[naming])
+    listed.add_argument("--tables", nargs="+", default=list(TABLES), help="the captured tables")
+
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--lake", required=True, help="root folder of the lake")
+    lake.add_argument("--format", default="parquet", help="format of the lake tables, such as parquet or delta")
+
+    connected = argparse.ArgumentParser(add_help=False)
+    connected.add_argument("--connections", type=int, default=Database.connections, help="connections per table")
+
+    captured = argparse.ArgumentParser(add_help=False, parents=[listed])
     captured.add_argument("--registry", required=True, help="URL of the schema registry, or its Parquet export")
 
     reading = argparse.ArgumentParser(add_help=False, parents=[captured])
@@ -174,26 +200,28 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    options = command(ingest, reading)
-    options.add_argument("--lake", required=True, help="root folder of the lake")
-    options.add_argument("--format", default="parquet", help="format of the lake tables, such as parquet or delta")
+    options = command(ingest, reading, lake)
     options.add_argument("--mode", default="append", choices=["append", "feed", "quarantine", "replica", "continuous"])
 
     options = command(watch, reading)
     options.add_argument("--rows", type=int, default=100, help="messages to print per batch")
 
-    options = command(preview, naming)
-    options.add_argument("--lake", required=True, help="root folder of the lake")
+    options = command(sql, listed, lake)
+    options.add_argument("query")
+    options.add_argument("--rows", type=int, default=20, help="rows to print")
+
+    options = command(preview, naming, lake)
     options.add_argument("--table", default="orders")
     options.add_argument("--rows", type=int, default=5)
 
-    options = command(snapshot, captured)
-    options.add_argument("--url", required=True, help="JDBC URL; the login comes from PGUSER and PGPASSWORD")
-    options.add_argument("--connections", type=int, default=Database.connections, help="connections per table")
+    options = command(snapshot, captured, connected)
+    options.add_argument("--url", required=True, help=_URL_HELP)
     options.add_argument("--out", required=True, help="new folder for the copies and the message archive")
 
-    options = command(generate)
-    options.add_argument("--out", required=True, help="folder for the three tables")
+    options = command(generate, naming, connected)
+    target = options.add_mutually_exclusive_group(required=True)
+    target.add_argument("--out", help="folder for the three tables")
+    target.add_argument("--url", help=_URL_HELP)
     for name, default in {"customers": 5, "products": 5, "orders": 10, "seed": 42}.items():
         options.add_argument(f"--{name}", type=int, default=default)
 
@@ -211,8 +239,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    settings = dict(options.conf)
-    if options.s3_endpoint:
-        settings["spark.hadoop.fs.s3a.endpoint"] = options.s3_endpoint
-        settings["spark.hadoop.fs.s3a.path.style.access"] = "true"
+    settings = storage_settings(getattr(options, "format", "parquet"), options.s3_endpoint) | dict(options.conf)
     options.action(build_session(f"rowtide {options.action.__name__}", settings), options)

@@ -150,6 +150,15 @@ def widest_type(older: T.DataType, newer: T.DataType) -> T.DataType:
     raise SchemaError(f"no type holds both {older.simpleString()} and {newer.simpleString()}")
 
 
+def field_types(struct: T.StructType, path: str) -> dict[str, T.DataType]:
+    """Give the type of every field at any depth by its dotted path. A struct is given without its fields."""
+    types = {path: T.StructType()}
+    for field in struct:
+        inner, kind = f"{path}.{field.name}", field.dataType
+        types |= field_types(kind, inner) if isinstance(kind, T.StructType) else {inner: kind}
+    return types
+
+
 def select_fields(struct: T.StructType, paths: Iterable[str]) -> T.StructType:
     """Keep only the fields named by dotted ``paths``, such as ``after`` or ``source.lsn``."""
     below: dict[str, list[str]] = {}

@@ -9,14 +9,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import HOUR, elapsed, micros, period_no
+from rowtide.functions.times import DAY, elapsed, micros, period_no
 from rowtide.operators.changelog import first_copies, is_delete, is_insert
-from rowtide.operators.shapes import best_per_key, lowest_first, union_all
+from rowtide.operators.shapes import union_all
 from rowtide.operators.skew import lookup
 from rowtide.sources.folders import materialize
 
 _QUANTITY_STEPS = (1, 2, 3, 4, 5, 10)
 _SIZE_STEPS = (2, 3, 5)
+_PARTS_OF_DAY = 8
 
 
 def labelled_orders(order_log: DataFrame, within: timedelta) -> DataFrame:
@@ -24,11 +25,12 @@ def labelled_orders(order_log: DataFrame, within: timedelta) -> DataFrame:
 
     ``tx_size`` counts the changes committed with the order in its transaction.
     """
-    log = order_log.select("id", "lsn", "seq", "op", "tx_id", "commit_ts", "quantity")
-    changes = materialize(first_copies(log))
-    orders = best_per_key(changes.where(is_insert()).drop("seq", "op"), ["id"], lowest_first("lsn"))
+    known = ["tx_id", "commit_ts", "quantity"]
+    log = order_log.select("id", "lsn", "seq", is_insert().alias("is_new"), is_delete().alias("is_gone"), *known)
+    changes = materialize(first_copies(log).drop("seq"))
+    orders = changes.where("is_new").groupBy("id").agg(*[F.min_by(name, "lsn").alias(name) for name in ["lsn", *known]])
 
-    deletes = changes.where(is_delete()).select("id", "lsn", "commit_ts").toDF("id", "delete_lsn", "delete_ts")
+    deletes = changes.where("is_gone").select("id", "lsn", "commit_ts").toDF("id", "delete_lsn", "delete_ts")
     in_time = (F.col("delete_lsn") > F.col("lsn")) & (elapsed("commit_ts", "delete_ts") <= micros(within))
     cancelled = lookup(deletes, orders, ["id"], "inner").where(in_time).select("id", F.lit(True).alias("cancelled"))
 
@@ -38,17 +40,28 @@ def labelled_orders(order_log: DataFrame, within: timedelta) -> DataFrame:
     return lookup(labelled, sizes, transaction, measure_on=changes)
 
 
+def _traits() -> dict[str, Column]:
+    """What the model knows of an order. Each trait has few values, so absurd quantities can't dominate."""
+
+    def capped(name: str, top: int) -> Column:
+        return F.when(F.col(name) > 0, F.least(F.col(name), F.lit(top)))
+
+    return {
+        "units": capped("quantity", _QUANTITY_STEPS[-1]),
+        "company": capped("tx_size", _SIZE_STEPS[-1]),
+        "part_of_day": F.pmod(period_no("commit_ts", DAY / _PARTS_OF_DAY), F.lit(_PARTS_OF_DAY)),
+    }
+
+
 def _features() -> Column:
-    """Yes-or-no features only, so nulls and absurd quantities need no cleaning and can't dominate."""
-    hour = F.pmod(period_no("commit_ts", HOUR), F.lit(24))
-    quantity, size = F.col("quantity"), F.col("tx_size")
-    flags = F.concat(
-        F.transform(F.lit(list(_QUANTITY_STEPS)), lambda step: quantity >= step),
-        F.transform(F.lit(list(_SIZE_STEPS)), lambda step: size >= step),
-        F.transform(F.sequence(F.lit(0), F.lit(21), F.lit(3)), lambda start: hour.between(start, start + 2)),
-        F.array(size.isNull()),
-    )
-    return array_to_vector(F.transform(flags, lambda flag: F.when(flag, 1.0).otherwise(0.0)))
+    """Turn the traits into yes-or-no features, for which nulls need no cleaning."""
+    flags = [
+        *[F.col("units") >= step for step in _QUANTITY_STEPS],
+        *[F.col("company") >= step for step in _SIZE_STEPS],
+        *[F.col("part_of_day") == part for part in range(_PARTS_OF_DAY)],
+        F.isnull("company"),
+    ]
+    return array_to_vector(F.array(*[F.when(flag, 1.0).otherwise(0.0) for flag in flags]))
 
 
 def train(orders: DataFrame, path: str) -> None:
@@ -58,13 +71,15 @@ def train(orders: DataFrame, path: str) -> None:
     """
     prior = orders.sparkSession.range(2).select((F.col("id") == 1).alias("cancelled"))
     label = F.col("cancelled").cast("double").alias("label")
-    examples = union_all([orders, prior]).select(_features().alias("features"), label)
+    examples = union_all([orders, prior]).select(label, *[trait.alias(name) for name, trait in _traits().items()])
     # Equal examples become one weighted row, so the optimizer's passes don't grow with the history.
-    weighted = materialize(examples.groupBy("features", "label").agg(F.count("*").cast("double").alias("weight")))
+    counted = examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
+    weighted = materialize(counted).withColumn("features", _features())
     LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(weighted).save(path)
 
 
 def score(orders: DataFrame, path: str) -> DataFrame:
     """Add ``score``, the probability of cancellation under the model saved at ``path``."""
-    scored = LogisticRegressionModel.load(path).transform(orders.withColumn("features", _features()))
+    described = orders.withColumns(_traits()).withColumn("features", _features())
+    scored = LogisticRegressionModel.load(path).transform(described)
     return scored.select(*orders.columns, vector_to_array("probability")[1].alias("score"))

@@ -7,15 +7,19 @@ Several logs may be stacked, with a ``table_name`` column to tell them apart.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rowtide.model import DELETE, INSERT, UPDATE
 from rowtide.operators.shapes import best_per_key, lowest_first
 
-_NOT_ROW_FIELDS = ("table_name", "seq", "lsn", "tx_id", "op", "commit_ts", "captured_ts", "id")
+# The id leads, because a sort is quickest where its first key tells the rows apart.
+ROW_KEY = ("id", "table_name")
+
+_NOT_ROW_FIELDS = (*ROW_KEY, "seq", "lsn", "tx_id", "op", "commit_ts", "captured_ts")
 
 
 def row_fields(log: DataFrame) -> list[str]:
@@ -24,8 +28,8 @@ def row_fields(log: DataFrame) -> list[str]:
 
 
 def row_key(log: DataFrame) -> list[str]:
-    """Name the columns that identify the changed row. The id leads, because sorts mostly compare the first key."""
-    return ["id", "table_name"] if "table_name" in log.columns else ["id"]
+    """Name the columns that identify the changed row."""
+    return [name for name in ROW_KEY if name in log.columns]
 
 
 def is_delete() -> Column:
@@ -54,8 +58,25 @@ def recency() -> Column:
 
 
 def first_copies(log: DataFrame) -> DataFrame:
-    """Drop redeliveries: of the rows that share a key and an ``lsn``, keep the first to arrive."""
-    return best_per_key(log, [*row_key(log), "lsn"], lowest_first("seq"))
+    """Drop redeliveries: of the rows that share a key and an ``lsn``, keep the first to arrive.
+
+    Unless the log has text columns, Spark does this in a hash table and needs no sort.
+    """
+    change = [*row_key(log), "lsn"]
+    firsts = [F.min_by(name, "seq").alias(name) for name in log.columns if name not in change]
+    return log.groupBy(*change).agg(*firsts).select(*log.columns)
+
+
+def _changes_by_row(log: DataFrame, condition: Column | None = None) -> GroupedData:
+    """Group the distinct changes, or those that meet ``condition``, by row. The flag ``live`` replaces ``op``."""
+    changes = first_copies(log.withColumn("live", ~is_delete()).drop("op"))
+    return (changes if condition is None else changes.where(condition)).groupBy(*row_key(log))
+
+
+def _last(names: Sequence[str], condition: Column | None = None) -> list[Column]:
+    """Aggregate a row's distinct changes to some columns of the last one, or of the last that meets ``condition``."""
+    position = F.col("lsn") if condition is None else F.when(condition, F.col("lsn"))
+    return [F.max_by(name, position).alias(name) for name in names]
 
 
 def current_state(log: DataFrame) -> DataFrame:
@@ -65,7 +86,8 @@ def current_state(log: DataFrame) -> DataFrame:
 
 def state_as_of(log: DataFrame, moment: datetime) -> DataFrame:
     """Give the table as it stood once everything committed up to ``moment`` inclusive had been applied."""
-    return current_state(first_copies(log).where(F.col("commit_ts") <= moment))
+    state = _last([*row_fields(log), "lsn", "commit_ts", "live"])
+    return _changes_by_row(log, F.col("commit_ts") <= moment).agg(*state).where("live").drop("live")
 
 
 def net_changes(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -75,28 +97,32 @@ def net_changes(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """
 
     def state_before(moment: datetime) -> Column:
-        return F.max_by(row_image(log), F.when(F.col("commit_ts") < moment, F.col("lsn")))
+        live, *fields = _last(["live", *row_fields(log)], F.col("commit_ts") < moment)
+        return F.when(live, F.struct(*fields))
 
-    rows = first_copies(log).groupBy(*row_key(log))
+    rows = _changes_by_row(log, F.col("commit_ts") < max(start, end))
     states = rows.agg(state_before(start).alias("old"), state_before(end).alias("new"))
     return states.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("net_op", op_between("old", "new"))
 
 
 def soft_deleted_state(log: DataFrame) -> DataFrame:
     """Give every row ever seen with its last known values, marked as ``deleted`` instead of removed."""
-    keys = row_key(log)
-    rows = first_copies(log.drop("tx_id", "captured_ts")).groupBy(*keys).agg(
-        F.max_by(F.struct(*row_fields(log)), F.when(~is_delete(), F.col("lsn"))).alias("known"),
-        F.max_by(is_delete(), "lsn").alias("deleted"),
+    return _changes_by_row(log).agg(
+        *_last(row_fields(log), F.col("live")),
+        (~F.max_by("live", "lsn")).alias("deleted"),
         F.min_by("commit_ts", "lsn").alias("first_ts"),
         F.max_by("commit_ts", "lsn").alias("changed_ts"),
         F.count("*").alias("changes"),
     )
-    return rows.select(*keys, "known.*", "deleted", "first_ts", "changed_ts", "changes")
 
 
-def with_merge_action(merged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Tell whether each row of a state was ``inserted``, ``updated`` or ``kept`` since the state ``stored``."""
-    action = F.when(F.isnull("stored_seq"), "inserted").when(F.col("stored_seq") == F.col("seq"), "kept")
-    compared = merged.join(stored.select("id", F.col("seq").alias("stored_seq")), "id", "left")
-    return compared.withColumn("merge_action", action.otherwise("updated")).drop("stored_seq")
+def merged_state(changes: DataFrame, in_batch: Column) -> DataFrame:
+    """Give the current state with a ``merge_action``: whether the batch inserted, updated or kept each row."""
+    keys = row_key(changes)
+    change = F.struct(*[name for name in changes.columns if name not in keys])
+    rows = changes.groupBy(*keys).agg(
+        F.max_by(change, recency()).alias("merged"),
+        F.max_by(F.when(~is_delete(), F.col("seq")), F.when(~in_batch, recency())).alias("stored_seq"),
+    )
+    action = F.when(F.isnull("stored_seq"), "inserted").when(F.col("stored_seq") == F.col("merged.seq"), "kept")
+    return rows.select(*keys, "merged.*", action.otherwise("updated").alias("merge_action")).where(~is_delete())

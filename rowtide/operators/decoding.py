@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 
 from rowtide.functions import frames
 from rowtide.functions.avro_decode import decode_avro
-from rowtide.functions.avro_schema import AvroType, select_fields, widest_type
+from rowtide.functions.avro_schema import AvroType, field_types, select_fields, widest_type
 from rowtide.sources.registry import Registry, key_subject, value_subject
 
 # The fields that jobs may ask of any key or envelope. They are null where no schema has them.
@@ -26,6 +27,9 @@ _ENVELOPE = (
     .add("ts_ms", T.LongType())
 )
 
+# Every record of a pass has the fields of all its topics. With more than these, a second pass is cheaper.
+_MAX_SHARED_FIELDS = 64
+
 
 def drop_tombstones(messages: DataFrame) -> DataFrame:
     """Drop the messages without a value, which follow deletes so that a broker can forget their keys."""
@@ -33,25 +37,41 @@ def drop_tombstones(messages: DataFrame) -> DataFrame:
 
 
 def decode_by_schema_id(
-    messages: DataFrame, registry: Registry, topic: str, fields: Sequence[str] | None = None
+    messages: DataFrame, registry: Registry, topics: str | Sequence[str], fields: Sequence[str] | None = None
 ) -> DataFrame:
-    """Decode each value of one topic with the schema its header names; add ``envelope`` and ``value_error``.
+    """Decode each value of some ``topics`` with the schema its header names; add ``envelope`` and ``value_error``.
 
     The envelope has every field of any registered version, in its widest type, or only the dotted paths in
     ``fields``. It is null for a tombstone and for a faulty value, whose fault ``value_error`` names.
     """
-    schemas = registry.schemas(value_subject(topic))
-    result_type = _result_type(schemas.values(), _ENVELOPE, fields)
+    schemas = _schemas_by_topic(registry, topics, value_subject)
+    result_type = reduce(widest_type, [_result_type(own.values(), _ENVELOPE, fields) for own in schemas.values()])
     return _decode_frames(messages, F.col("msg_value"), schemas, result_type, "envelope", "value_error")
 
 
-def decode_key(messages: DataFrame, registry: Registry, topic: str) -> DataFrame:
-    """Decode each key of one topic with the schema its header names; add ``key`` and ``key_error``."""
-    schemas = registry.schemas(key_subject(topic))
-    result_type = _result_type(schemas.values(), _ROW)
+def decode_key(messages: DataFrame, registry: Registry, topics: str | Sequence[str]) -> DataFrame:
+    """Decode each key of some ``topics`` with the schema its header names; add ``key`` and ``key_error``."""
+    schemas = _schemas_by_topic(registry, topics, key_subject)
+    result_type = reduce(widest_type, [_result_type(own.values(), _ROW) for own in schemas.values()])
     return _decode_frames(messages, F.col("msg_key"), schemas, result_type, "key", "key_error")
 
 
+def alike_topics(registry: Registry, topics: Sequence[str]) -> list[list[str]]:
+    """Group topics that can be decoded in one pass, because the fields that they share have the same types."""
+    groups: list[list[str]] = []
+    shared: dict[str, T.DataType] = {}
+    for topic in topics:
+        keys, values = (registry.schemas(subject(topic)).values() for subject in (key_subject, value_subject))
+        own = field_types(_result_type(keys, _ROW), "key") | field_types(_result_type(values, _ENVELOPE), "value")
+        agrees = all(shared.get(path, kind) == kind for path, kind in own.items())
+        if not (groups and agrees and len(shared | own) <= _MAX_SHARED_FIELDS):
+            groups.append([])
+            shared = {}
+        groups[-1].append(topic)
+        shared |= own
+    return groups
+
+
 def decode_permissive(
     messages: DataFrame, registry: Registry, topic: str, fields: Sequence[str] | None = None
 ) -> DataFrame:
@@ -133,15 +153,24 @@ def _result_type(
     return complete if fields is None else select_fields(complete, fields)
 
 
+def _schemas_by_topic(
+    registry: Registry, topics: str | Sequence[str], subject: Callable[[str], str]
+) -> dict[str, dict[int, AvroType]]:
+    return {topic: registry.schemas(subject(topic)) for topic in ([topics] if isinstance(topics, str) else topics)}
+
+
 def _decode_frames(
     messages: DataFrame,
     frame: Column,
-    schemas: Mapping[int, AvroType],
+    schemas: Mapping[str, Mapping[int, AvroType]],
     result_type: T.StructType,
     record_name: str,
     error_name: str,
 ) -> DataFrame:
-    known = frames.by_header(schemas)
-    decoded = messages.withColumn(record_name, decode_avro(frame, known, result_type))
-    fault = F.coalesce(frames.header_fault(frame, known), F.lit(frames.BAD_BODY))
+    """Among several topics, a frame whose header names the schema of another topic must not reach the decoder."""
+    known = {topic: frames.by_header(own) for topic, own in schemas.items()}
+    faults = [F.when(F.col("topic") == topic, frames.header_fault(frame, own)) for topic, own in known.items()]
+    admitted = frame if len(known) == 1 else F.when(F.coalesce(*faults).isNull(), frame)
+    decoded = messages.withColumn(record_name, decode_avro(admitted, reduce(or_, known.values()), result_type))
+    fault = F.coalesce(*faults, F.lit(frames.BAD_BODY))
     return decoded.withColumn(error_name, F.when(frame.isNotNull() & F.isnull(record_name), fault))

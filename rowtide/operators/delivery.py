@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import elapsed, micros, utc_date
+from rowtide.functions.times import DAY, elapsed, micros, utc_date
 from rowtide.model import DELETE, INSERT, SNAPSHOT, UPDATE
 from rowtide.operators.changelog import first_copies, is_delete
 from rowtide.operators.constraints import references
@@ -59,13 +59,29 @@ def arrival_report(logs: DataFrame, tolerance: timedelta) -> DataFrame:
     return totals.join(firsts, day, "left").fillna(0).select(*day, "deliveries", resent, "overtaken", "late")
 
 
+def redelivery_horizons(logs: DataFrame) -> DataFrame:
+    """Count each table's redelivered changes by the whole days from their first delivery to their last, rounded up.
+
+    ``changes_missed`` counts those whose copies came later still. The window runs over days, not over changes.
+    """
+    changes = logs.groupBy("id", "table_name", "lsn").agg(
+        (F.count("*") - 1).alias("copies"),
+        (-elapsed(F.max("captured_ts"), F.min_by("captured_ts", "seq"), DAY)).alias("horizon_days"),
+    )
+    horizons = changes.where(F.col("copies") > 0).groupBy("table_name", "horizon_days")
+    counted = horizons.agg(F.count("*").alias("changes"), F.sum("copies").alias("copies"))
+    from_longest = Window.partitionBy("table_name").orderBy(F.desc("horizon_days"))
+    return counted.withColumn("changes_missed", F.sum("changes").over(from_longest) - F.col("changes"))
+
+
 def early_children(child_log: DataFrame, parent_logs: Mapping[str, DataFrame]) -> DataFrame:
     """List the references that arrived before their parent's first change, and how long before.
 
     ``parent_logs`` gives the parent's log for each referring column. The wait is null if the parent never came.
     """
     columns = list(parent_logs)
-    changes = first_copies(child_log.select("id", "lsn", "seq", "op", "captured_ts", *columns)).where(~is_delete())
+    narrow = child_log.select("id", "lsn", "seq", (~is_delete()).alias("live"), "captured_ts", *columns)
+    changes = first_copies(narrow).where("live")
     arrivals = (
         stack({column: log.select("id", "captured_ts") for column, log in parent_logs.items()}, "column_name")
         .groupBy("column_name", F.col("id").alias("parent_id"))
@@ -83,13 +99,13 @@ def capture_lag(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     A percentile's rank is off by at most one in ``accuracy``. Snapshot rows are left out.
     """
-    changes = first_copies(logs.select("table_name", "id", "lsn", "seq", "op", "commit_ts", "captured_ts"))
-    lag = elapsed("commit_ts", "captured_ts", _MILLISECOND)
-    days = changes.where(F.col("op") != SNAPSHOT).groupBy("table_name", utc_date("commit_ts").alias("commit_date"))
+    lag = F.when(F.col("op") != SNAPSHOT, elapsed("commit_ts", "captured_ts", _MILLISECOND)).alias("lag")
+    changes = first_copies(logs.select("table_name", "id", "lsn", "seq", lag, utc_date("commit_ts").alias("day")))
+    days = changes.where(F.isnotnull("lag")).groupBy("table_name", F.col("day").alias("commit_date"))
     summary = days.agg(
         F.count("*").alias("changes"),
-        F.percentile_approx(lag, list(_LAG_QUANTILES.values()), accuracy).alias("quantiles"),
-        F.max(lag).alias("max_ms"),
+        F.percentile_approx("lag", list(_LAG_QUANTILES.values()), accuracy).alias("quantiles"),
+        F.max("lag").alias("max_ms"),
     )
     quantiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(_LAG_QUANTILES)]
     return summary.select("table_name", "commit_date", "changes", *quantiles, "max_ms")

@@ -76,6 +76,15 @@ def column_changes(log: DataFrame) -> DataFrame:
     return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def update_patterns(logs: DataFrame) -> DataFrame:
+    """Count each table's updates of rows known to exist by the ``changed_columns``, joined by commas."""
+    changes = with_before_images(logs.drop("tx_id", "commit_ts", "captured_ts"))
+    names = [F.when(~F.col("before")[name].eqNullSafe(F.col("after")[name]), name) for name in row_fields(logs)]
+    updates = changes.where((F.col("op") == UPDATE) & F.isnotnull("before"))
+    patterns = updates.groupBy("table_name", F.concat_ws(",", *names).alias("changed_columns"))
+    return patterns.agg(F.count("*").alias("updates"), F.count_distinct("id").alias("distinct_rows"))
+
+
 def erase_deleted(log: DataFrame, personal_fields: Sequence[str]) -> DataFrame:
     """Blank the personal fields of every change up to a row's last delete, and mark those as ``erased``."""
     keys = row_key(log)

@@ -17,7 +17,7 @@ from rowtide.functions.parquet_files import OK, UNREADABLE, describe_files, read
 from rowtide.operators.sequences import Sequences
 from rowtide.operators.shapes import as_struct_type, lowest_first
 from rowtide.sources.commits import CommitTable
-from rowtide.sources.folders import materialize
+from rowtide.sources.folders import materialize, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -151,7 +151,7 @@ def compact_files(files: DataFrame, schema: str | T.StructType, path: str, targe
     file_count = max(1, math.ceil(size / target_bytes))
     rows = scan_readable_files(files.repartition(file_count, "object_key"), schema).drop("object_key", "row_no")
     # Tasks get uneven shares; only one with half as much again as the target starts a second file.
-    rows.write.option("maxRecordsPerFile", math.ceil(1.5 * row_count / file_count)).parquet(path)
+    write_parquet(rows, path, maxRecordsPerFile=math.ceil(1.5 * row_count / file_count))
 
     compacted = files.sparkSession.read.schema(rows.schema).parquet(path)
     if (written := compacted.count()) != row_count:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import elapsed, local_hour, micros, utc_offset_minutes
 from rowtide.operators.sequences import Sequences, previous
-from rowtide.operators.shapes import best_per_key
+from rowtide.operators.shapes import best_per_key, lowest_first
 from rowtide.operators.skew import lookup
+from rowtide.sources.folders import materialize
 
 
 def ingested_between(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -44,22 +45,24 @@ def stalls(rows: DataFrame, longer_than: timedelta) -> DataFrame:
 
 
 def latest_images(rows: DataFrame) -> DataFrame:
-    """Give the distinct images of each id's last batch, which are ``ambiguous`` if there are several."""
+    """Give the distinct images of each id's last batch, which are ``ambiguous`` if there are several.
+
+    One aggregation finds the least and the greatest image of that batch. Only the few ids for which those
+    differ are looked up in ``rows`` again.
+    """
     keyed = rows.where(F.isnotnull("id"))
-    image = [name for name in rows.columns if name != "ingestion_ts"]
-    images = keyed.groupBy(*image).agg(F.max("ingestion_ts").alias("ingestion_ts"), F.count("*").alias("copies"))
-    last_batches = (
-        images.groupBy("id", "ingestion_ts")
-        .agg(F.count("*").alias("images"), F.sum("copies").alias("copies"))
-        .groupBy("id")
-        .agg(
-            F.max("ingestion_ts").alias("ingestion_ts"),
-            (F.max_by("images", "ingestion_ts") > 1).alias("ambiguous"),
-            F.sum("copies").alias("landed_rows"),
-        )
+    fields = [name for name in rows.columns if name not in ("id", "ingestion_ts")]
+    image = F.struct(*fields).alias("image")
+    ids = keyed.groupBy("id").agg(
+        F.max(F.struct("ingestion_ts", image)).alias("last"),
+        F.min(F.struct(lowest_first(F.unix_micros("ingestion_ts")), image))["image"].alias("least"),
+        F.count("*").alias("landed_rows"),
     )
-    latest = lookup(images, last_batches, ["id", "ingestion_ts"], "inner", measure_on=keyed)
-    return latest.select(*image, "ingestion_ts", "ambiguous", "landed_rows")
+    ambiguous = (F.col("least") != F.col("last.image")).alias("ambiguous")
+    lasts = materialize(ids.select("id", "last.image.*", "last.ingestion_ts", ambiguous, "landed_rows"))
+    batch = ["id", "ingestion_ts"]
+    several = lookup(keyed, lasts.where("ambiguous").drop(*fields), batch, "inner").distinct()
+    return lasts.where(~F.col("ambiguous")).unionByName(several)
 
 
 def last_written_images(rows: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import ORDER_REFERENCES, ROW_SCHEMAS
-from rowtide.operators.constraints import absent_rows, assign_serial, check_foreign_keys
+from rowtide.operators.constraints import absent_rows, next_serial
+from rowtide.operators.sequences import Sequences, count_before
 from rowtide.operators.shapes import empty_table, in_layout, union_all
+from rowtide.operators.skew import lookup
 from rowtide.sources.folders import materialize
 
 INSERTED = "inserted"
@@ -85,40 +87,42 @@ class Load:
     tables: dict[str, DataFrame]
     outcomes: DataFrame
 
+    def refused(self) -> DataFrame:
+        """Give the rows that didn't get in, as they were submitted, with the reason in ``outcome``."""
+        return self.outcomes.where(F.col("outcome") != INSERTED).drop("new_id")
+
 
 def load_pending(pending: DataFrame, stored: Mapping[str, DataFrame]) -> Load:
     """Insert pending rows as the database would, one by one in ``seq`` order, parents first.
 
-    A table missing from ``stored`` starts empty.
+    A table missing from ``stored`` starts empty. Each table's outcomes are written down before the next table is
+    begun, so a parent's new ids are settled when a child refers to them.
     """
+    submission = Sequences(pending, ["table_name"], ["seq"])
+    is_inserted = F.col("outcome") == INSERTED
     tables: dict[str, DataFrame] = {}
     outcomes = [pending.where(~F.col("table_name").isin(*SHOP_RULES)).withColumn("outcome", F.lit("unknown_table"))]
     for table, rules in SHOP_RULES.items():
         target = stored[table] if table in stored else empty_table(pending.sparkSession, ROW_SCHEMAS[table])
-        submitted = conform_types(pending.where(F.col("table_name") == table), rules.types)
-        checked = _with_refusal(submitted, {column: tables[parent] for column, parent in rules.parents.items()})
-        inserted = _insert(target, checked, rules.unique)
+        judged = _with_outcome(pending.where(F.col("table_name") == table), rules, target, tables)
+        counted = submission.annotate(judged, inserted_before=count_before(is_inserted))
+        new_id = F.when(is_inserted, next_serial(target) + F.col("inserted_before"))
+        outcomes.append(materialize(counted.withColumn("new_id", new_id).drop("inserted_before")))
+        inserted = outcomes[-1].where(is_inserted).withColumnRenamed("new_id", "id")
         tables[table] = target.unionByName(in_layout(inserted, target.schema))
-
-        refusal = F.coalesce("refusal", F.lit(f"duplicate_{rules.unique}"))
-        numbered = checked.join(inserted.select("seq", F.col("id").alias("new_id")), "seq", "left")
-        outcomes.append(numbered.withColumn("outcome", F.when(F.isnull("new_id"), refusal).otherwise(INSERTED)))
-    return Load(tables, union_all(outcomes).drop("refusal"))
-
-
-def _with_refusal(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Name what refuses a row whatever else is submitted: an unfit value or a missing parent."""
-    refusal = F.when(~fits(), "bad_value")
-    if not parents:
-        return rows.withColumn("refusal", refusal)
-    orphans = check_foreign_keys(rows, parents, key="seq").select("seq", F.lit(True).alias("is_orphan")).distinct()
-    marked = rows.join(orphans, "seq", "left").withColumn("refusal", refusal.when(F.col("is_orphan"), "orphan"))
-    return materialize(marked.drop("is_orphan"))
-
-
-def _insert(target: DataFrame, checked: DataFrame, unique: str | None) -> DataFrame:
-    """Give the rows that get in their ids. They are written down, so the ids are settled before a child uses them."""
-    accepted = checked.where(F.isnull("refusal")).select("seq", *target.columns[1:])
-    if unique:
-        accepted = absent_rows(target, accepted, [unique], "seq")
-    return materialize(assign_serial(target, accepted, "seq", measure_on=checked))
+    return Load(tables, union_all(outcomes))
+
+
+def _with_outcome(rows: DataFrame, rules: TableRules, target: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Type the rows submitted to ``target``, and name the first rule that each breaks, if any."""
+    typed = marked = conform_types(rows, rules.types)
+    outcome = F.when(~fits(), "bad_value")
+    if rules.unique:
+        absent = absent_rows(target, typed.where(fits()).select("seq", rules.unique), [rules.unique], "seq")
+        marked = marked.join(absent.select("seq", F.lit(True).alias("is_absent")), "seq", "left")
+        outcome = outcome.when(F.isnull("is_absent"), f"duplicate_{rules.unique}")
+    for column, parent in rules.parents.items():
+        known = tables[parent].select(F.col("id").alias(column), F.lit(True).alias(f"has_{column}"))
+        marked = lookup(marked, known, [column], measure_on=rows)
+        outcome = outcome.when(F.isnotnull(column) & F.isnull(f"has_{column}"), "orphan")
+    return marked.select(*typed.columns, outcome.otherwise(INSERTED).alias("outcome"))

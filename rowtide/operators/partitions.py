@@ -34,20 +34,43 @@ def from_timestamp(messages: DataFrame, start: datetime) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Find the stretches of offsets that are missing between two messages of a partition."""
-    positions = messages.select(*PARTITION, "msg_offset", "msg_ts")
-    order = Sequences(positions, PARTITION, ["msg_offset"])
-    linked = order.annotate(positions, before_offset=previous("msg_offset"), before_ts=previous("msg_ts"))
-    first_missing, last_missing = F.col("before_offset") + 1, F.col("msg_offset") - 1
-    return linked.where(first_missing < F.col("msg_offset")).select(
+    runs = materialize(_unbroken_runs(messages))
+    order = Sequences(runs, PARTITION, ["first_offset"])
+    linked = order.annotate(runs, before_offset=previous("last_offset"), before_ts=previous("last_ts"))
+    first_missing, after_offset = F.col("before_offset") + 1, F.col("first_offset")
+    return linked.where(first_missing < after_offset).select(
         *PARTITION,
         first_missing.alias("first_missing"),
-        last_missing.alias("last_missing"),
-        (last_missing - first_missing + 1).alias("missing"),
+        (after_offset - 1).alias("last_missing"),
+        (after_offset - first_missing).alias("missing"),
         "before_ts",
-        F.col("msg_ts").alias("after_ts"),
+        F.col("first_ts").alias("after_ts"),
     )
 
 
+def _unbroken_runs(messages: DataFrame) -> DataFrame:
+    """Sum up each partition as runs of consecutive offsets, so that few rows are left to shuffle and sort.
+
+    Each task reduces its messages to blocks of 64 offsets, with a bit for each. A block without a hole inside is
+    one run, and the messages of any other block are a run each.
+    """
+    block = ["block_no", *PARTITION]
+    positions = messages.select(F.shiftright("msg_offset", 6).alias("block_no"), *PARTITION, "msg_offset", "msg_ts")
+    ends = {
+        "first_offset": F.min("msg_offset"),
+        "first_ts": F.min_by("msg_ts", "msg_offset"),
+        "last_offset": F.max("msg_offset"),
+        "last_ts": F.max_by("msg_ts", "msg_offset"),
+    }
+    present = F.expr("bit_count(bit_or(shiftleft(1L, int(msg_offset & 63))))")
+    has_hole = (present <= ends["last_offset"] - ends["first_offset"]).alias("has_hole")
+    blocks = materialize(positions.groupBy(*block).agg(has_hole, *[end.alias(name) for name, end in ends.items()]))
+
+    loose = positions.join(blocks.where("has_hole").select(*block), block, "semi")
+    singles = loose.select(*PARTITION, "msg_offset", "msg_ts", "msg_offset", "msg_ts")
+    return blocks.where(~F.col("has_hole")).select(*PARTITION, *ends).union(singles)
+
+
 def compact_messages(messages: DataFrame) -> DataFrame:
     """Keep each key's last message in each partition, unless it is a tombstone; count those it ``superseded``.
 

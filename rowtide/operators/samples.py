@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.draws import draw_fraction, draw_integer, draw_word
+from rowtide.model import ORDER_REFERENCES
+from rowtide.operators.constraints import absent_rows
+from rowtide.operators.sequences import Sequences
 from rowtide.operators.skew import lookup
+from rowtide.sources.folders import materialize
 
 # The words from which names, addresses and products are invented. The domains are reserved for examples.
 _GIVEN_NAMES = "Ada Bruno Chiara Dmitri Elif Farid Greta Hugo Ines Jonas Keiko Lars Mira Noor Oskar Priya".split()
@@ -19,6 +23,9 @@ _PRODUCT_NAMES = "apron basket candle desk easel funnel globe hammock jug kettle
 _MAX_PRICE_CENTS = 99_999
 _MAX_QUANTITY = 5
 
+# Takes a table's name and new rows, and gives the whole table after the insert. It may give the rows other ids.
+Insert = Callable[[str, DataFrame], DataFrame]
+
 
 def generate_tables(
     spark: SparkSession, customers: int = 5, products: int = 5, orders: int = 10, seed: int = 42
@@ -27,32 +34,69 @@ def generate_tables(
 
     Each value is drawn from its row's id and the seed, so no table needs a shuffle or a look at another.
     """
-    if orders and not (customers and products):
-        raise ValueError("orders need at least one customer and one product")
-
-    given, family = draw_word("id", seed, "given", _GIVEN_NAMES), draw_word("id", seed, "family", _FAMILY_NAMES)
-    mailbox = F.lower(F.concat_ws(".", given, family, "id"))
-    cents = draw_integer("id", seed, "price", 1, _MAX_PRICE_CENTS)
     return {
-        "customers": spark.range(1, customers + 1).select(
-            "id",
-            F.concat_ws(" ", given, family).alias("name"),
-            F.concat_ws("@", mailbox, draw_word("id", seed, "domain", _MAIL_DOMAINS)).alias("email"),
-        ),
-        "products": spark.range(1, products + 1).select(
-            "id",
-            draw_word("id", seed, "product name", _PRODUCT_NAMES).alias("name"),
-            (cents.cast("decimal(10,0)") / 100).cast("decimal(10,2)").alias("price"),
-        ),
-        "orders": spark.range(1, orders + 1).select(
-            "id",
-            draw_integer("id", seed, "customer", 1, customers).alias("customer_id"),
-            draw_integer("id", seed, "product", 1, products).alias("product_id"),
-            draw_integer("id", seed, "quantity", 1, _MAX_QUANTITY).cast("int").alias("quantity"),
-        ),
+        "customers": _customers(spark, range(1, customers + 1), seed),
+        "products": _products(spark, range(1, products + 1), seed),
+        "orders": _orders(spark, range(1, orders + 1), customers, products, seed),
     }
 
 
+def top_up_tables(
+    stored: Mapping[str, DataFrame], sizes: Mapping[str, int], insert: Insert, seed: int = 42
+) -> dict[str, DataFrame]:
+    """Add as many invented rows to the three tables as ``sizes`` says, parents first, and give the grown tables.
+
+    A customer whose email is taken is left out. Orders choose evenly among all parents, old and new, whatever
+    gaps their ids have: each draws a place, and the parents are numbered.
+    """
+    spark = stored["orders"].sparkSession
+
+    def fresh(table: str) -> range:
+        first = (stored[table].agg(F.max("id")).first()[0] or 0) + 1
+        return range(first, first + sizes[table])
+
+    customers = absent_rows(stored["customers"], _customers(spark, fresh("customers"), seed), ["email"], "id")
+    products = _products(spark, fresh("products"), seed)
+    grown = {"customers": insert("customers", customers), "products": insert("products", products)}
+
+    parents = {column: materialize(grown[table].select("id")) for column, table in ORDER_REFERENCES.items()}
+    drawn = orders = _orders(spark, fresh("orders"), *[ids.count() for ids in parents.values()], seed)
+    for column, ids in parents.items():
+        places = Sequences(ids, [], ["id"]).number(ids, "place").toDF("parent_id", column)
+        orders = lookup(orders, places, [column], "inner", measure_on=drawn)
+        orders = orders.withColumn(column, F.col("parent_id")).select(*drawn.columns)
+    return {**grown, "orders": insert("orders", orders)}
+
+
+def _rows(spark: SparkSession, ids: range, **columns: Column) -> DataFrame:
+    return spark.range(ids.start, ids.stop).withColumns(columns)
+
+
+def _customers(spark: SparkSession, ids: range, seed: int) -> DataFrame:
+    given, family = draw_word("id", seed, "given", _GIVEN_NAMES), draw_word("id", seed, "family", _FAMILY_NAMES)
+    mailbox, domain = F.lower(F.concat_ws(".", given, family, "id")), draw_word("id", seed, "domain", _MAIL_DOMAINS)
+    return _rows(spark, ids, name=F.concat_ws(" ", given, family), email=F.concat_ws("@", mailbox, domain))
+
+
+def _products(spark: SparkSession, ids: range, seed: int) -> DataFrame:
+    cents = draw_integer("id", seed, "price", 1, _MAX_PRICE_CENTS).cast("decimal(10,0)")
+    name = draw_word("id", seed, "product name", _PRODUCT_NAMES)
+    return _rows(spark, ids, name=name, price=(cents / 100).cast("decimal(10,2)"))
+
+
+def _orders(spark: SparkSession, ids: range, customers: int, products: int, seed: int) -> DataFrame:
+    """Invent orders whose references are drawn from 1 to the number of ``customers`` and ``products``."""
+    if ids and not (customers and products):
+        raise ValueError("orders need at least one customer and one product")
+    return _rows(
+        spark,
+        ids,
+        customer_id=draw_integer("id", seed, "customer", 1, customers),
+        product_id=draw_integer("id", seed, "product", 1, products),
+        quantity=draw_integer("id", seed, "quantity", 1, _MAX_QUANTITY).cast("int"),
+    )
+
+
 def sample_tables(tables: Mapping[str, DataFrame], probability: float, seed: int) -> dict[str, DataFrame]:
     """Choose customers with the given probability, and add exactly their orders and those orders' products.
 

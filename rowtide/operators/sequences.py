@@ -107,6 +107,7 @@ class Sequences:
     def __init__(self, measure_on: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self.keys = list(keys)
         self.order = [_column(part) for part in order]
+        self._place = F.struct(*self.order) if len(order) > 1 else self.order[0]
         fingerprint = F.xxhash64(F.lit(0), *keys)
         point = F.struct(*[part.alias(f"part{place}") for place, part in enumerate([fingerprint, *self.order])])
         sample = balance_sample(measure_on).select(point.alias("point"))
@@ -138,19 +139,18 @@ class Sequences:
         return self.annotate(rows, **{name: count_before()}).withColumn(name, F.col(name) + first)
 
     def without_copies(self, rows: DataFrame, arrival: str) -> DataFrame:
-        """Of the rows that are equal in key and order, keep the one with the lowest ``arrival``.
+        """Of the rows that are equal in key and in a non-null order, keep the one with the lowest ``arrival``.
 
         The result keeps its ``SLICE`` column, so annotating it needs no further shuffle. Only hot keys, which
         any flood of copies must belong to, are thinned out beforehand.
         """
-        place = F.struct(*self.order)
         sliced = rows.where(~self._is_hot).withColumn(SLICE, F.lit(0))
         if self._cuts:
-            hot_rows = rows.where(self._is_hot).withColumn("_place", place)
+            hot_rows = rows.where(self._is_hot).withColumn("_place", self._place)
             thinned = best_per_key(hot_rows, [*self.keys, "_place"], lowest_first(arrival)).drop("_place")
             sliced = self.with_slices(thinned).unionByName(sliced)
         in_order = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order, arrival)
-        marked = sliced.withColumn("_is_copy", F.lag(place).over(in_order).eqNullSafe(place))
+        marked = sliced.withColumn("_is_copy", F.lag(self._place).over(in_order).eqNullSafe(self._place))
         return marked.where(~F.col("_is_copy")).drop("_is_copy")
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
@@ -168,8 +168,8 @@ class Sequences:
 
     def _across_slices(self, hot_rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
         """Give each slice what its looks find in the key's other slices."""
-        place, group = F.struct(*self.order), [*self.keys, SLICE]
-        own = [look.summary(look.value, place).alias(f"_own_{name}") for name, look in looks.items()]
+        group = [*self.keys, SLICE]
+        own = [look.summary(look.value, self._place).alias(f"_own_{name}") for name, look in looks.items()]
         far = [
             look.over(F.col(f"_own_{name}"), self.keys, [F.col(SLICE)]).alias(f"_far_{name}")
             for name, look in looks.items()

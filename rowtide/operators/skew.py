@@ -57,11 +57,12 @@ class SkewedKeys:
 
         If ``details`` is small enough, Spark broadcasts it. Otherwise the facts of each hot key, null included,
         are salted over several tasks, and only that key's details are copied to them. The salt is a hash of
-        the whole fact, so a task that is run again sends every row to the same place.
+        the whole fact and its partition: exact copies are spread too, and a task that is run again sends every
+        row to the same place.
         """
         if fits_broadcast(details) or self._salts is None:
             return facts.join(details, self.keys, how)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), self._salts))
+        salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), self._salts))
         copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 

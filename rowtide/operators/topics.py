@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import frames
 from rowtide.model import DELETE, PARTITION, POSITION
-from rowtide.operators.decoding import decode_by_schema_id, decode_key, decode_permissive, drop_tombstones
+from rowtide.operators.decoding import (
+    alike_topics,
+    decode_by_schema_id,
+    decode_key,
+    decode_permissive,
+    drop_tombstones,
+)
 from rowtide.operators.sequences import Sequences, previous
 from rowtide.operators.shapes import best_per_key, union_all, union_in_layout
 from rowtide.sources.folders import materialize
@@ -58,22 +64,26 @@ def frame_census(messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
 def inspect_changes(messages: DataFrame, registry: Registry, topics: Sequence[str]) -> DataFrame:
     """Show the decoded key and the whole envelope of every message, or what is wrong with them."""
 
-    def inspect(topic: str) -> DataFrame:
-        decoded = decode_by_schema_id(decode_key(route_topics(messages, [topic]), registry, topic), registry, topic)
+    def inspect(group: Sequence[str]) -> DataFrame:
+        decoded = decode_by_schema_id(decode_key(route_topics(messages, group), registry, group), registry, group)
         return decoded.select(
             "topic",
             *POSITION,
-            F.col("key.id").cast("bigint").alias("key_id"),
+            _key_id(),
             "key_error",
             "value_error",
             "envelope.op",
             "envelope.source.lsn",
-            F.col("envelope.before.id").cast("bigint").alias("before_id"),
-            F.col("envelope.after.id").cast("bigint").alias("after_id"),
+            F.col("envelope.before.id").try_cast("bigint").alias("before_id"),
+            F.col("envelope.after.id").try_cast("bigint").alias("after_id"),
             F.to_json("envelope", {"timeZone": "UTC"}).alias("envelope_json"),
         )
 
-    return union_all(map(inspect, topics))
+    return union_all(map(inspect, alike_topics(registry, topics)))
+
+
+def _key_id() -> Column:
+    return F.col("key.id").try_cast("bigint").alias("key_id")
 
 
 def latest_schema_misreads(messages: DataFrame, registry: Registry) -> DataFrame:
@@ -106,24 +116,21 @@ def audit_tombstones(messages: DataFrame, registry: Registry, topics: Sequence[s
 
     Values are decoded where they are read and reduced to that one flag, so only keys and positions are shuffled.
     """
+    decoded = decode_by_schema_id(route_topics(messages, topics), registry, topics, ["op"])
+    is_delete, is_tombstone = F.col("envelope.op").eqNullSafe(DELETE), F.isnull("msg_value")
+    flagged = decoded.withColumns({"is_delete": is_delete, "is_tombstone": is_tombstone})
+    flags = materialize(flagged.select("topic", *POSITION, "msg_key", "is_delete", "is_tombstone"))
 
-    def flagged(topic: str) -> DataFrame:
-        decoded = decode_by_schema_id(route_topics(messages, [topic]), registry, topic, ["op"])
-        is_delete = F.col("envelope.op").eqNullSafe(DELETE).alias("is_delete")
-        return decoded.select("topic", *POSITION, "msg_key", is_delete, F.isnull("msg_value").alias("is_tombstone"))
-
-    flags = materialize(union_all(map(flagged, topics)))
     has_key = F.isnotnull("msg_key")
     linked = Sequences(flags, ["msg_key", *PARTITION], ["msg_offset"]).annotate(
         flags,
         previous_offset=previous(F.when(has_key, F.col("msg_offset"))),
         follows_delete=previous(has_key & F.col("is_delete")),
     )
-    tombstones = materialize(linked.where("is_tombstone").fillna({"follows_delete": False}))
+    tombstones = linked.where("is_tombstone").fillna({"follows_delete": False})
 
-    def identified(topic: str) -> DataFrame:
-        keyed = decode_key(route_topics(tombstones, [topic]), registry, topic)
-        key_id = F.col("key.id").cast("bigint").alias("key_id")
-        return keyed.select("topic", *POSITION, key_id, "previous_offset", "follows_delete")
+    def identified(group: Sequence[str]) -> DataFrame:
+        keyed = decode_key(route_topics(tombstones, group), registry, group)
+        return keyed.select("topic", *POSITION, _key_id(), "previous_offset", "follows_delete")
 
-    return union_all(map(identified, topics))
+    return union_all(map(identified, alike_topics(registry, topics)))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant
 from rowtide.model import ORDER_FIELDS
-from rowtide.operators.changelog import net_changes, soft_deleted_state, state_as_of, with_merge_action
+from rowtide.operators.changelog import merged_state, net_changes, soft_deleted_state, state_as_of
 from rowtide.operators.shapes import prefixed_fields
+from rowtide.sources.commits import MERGE_NO
 from rowtide.sources.dataset import read_table
 from rowtide.sources.folders import new_folder
 from rowtide.streaming.replica import state_table
@@ -33,9 +34,9 @@ def merge_order_changes(
     table = state_table(spark, out or new_folder(spark, "orders"), schema)
     in_batch = F.col("captured_ts") >= merge_from
     table.merge(log.where(~in_batch))
-    stored = table.read()
-    table.merge(log.where(in_batch))
-    return with_merge_action(table.read(), stored).drop("seq", "op")
+    number = table.merge(log.where(in_batch))
+    merged = merged_state(table.all_entries(), F.col(MERGE_NO) == number)
+    return merged.select("id", *ORDER_FIELDS, "lsn", "merge_action")
 
 
 def orders_as_of(spark: SparkSession, data_dir: str, moment: datetime = WEEK_END) -> DataFrame:
@@ -44,8 +45,7 @@ def orders_as_of(spark: SparkSession, data_dir: str, moment: datetime = WEEK_END
     A change counts by its commit time, however late it was captured. Each row has the ``lsn`` and ``commit_ts``
     of the change that it comes from.
     """
-    log = read_table(spark, data_dir, "order_log").drop("tx_id", "captured_ts")
-    return state_as_of(log, moment).select("id", *ORDER_FIELDS, "lsn", "commit_ts")
+    return state_as_of(read_table(spark, data_dir, "order_log"), moment)
 
 
 def net_order_changes(
@@ -56,7 +56,7 @@ def net_order_changes(
     Each order that differs between the two instants has a row, with ``net_op`` and its old and new values.
     Changes that cancel out leave none.
     """
-    changes = net_changes(read_table(spark, data_dir, "order_log").drop("tx_id", "captured_ts"), start, end)
+    changes = net_changes(read_table(spark, data_dir, "order_log"), start, end)
     return changes.select("id", "net_op", *prefixed_fields(["old", "new"], ORDER_FIELDS))
 
 

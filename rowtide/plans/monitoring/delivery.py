@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.model import ORDER_REFERENCES
-from rowtide.operators.delivery import arrival_report, capture_lag, early_children, sequence_anomalies
+from rowtide.operators import delivery
 from rowtide.sources.dataset import LOG_NAMES, read_logs, read_table
 
 LATE_AFTER = timedelta(minutes=10)
@@ -19,7 +19,7 @@ def change_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``anomaly`` is ``update_of_absent``, ``delete_of_absent``, ``insert_of_live`` or ``unknown_op``. Changes
     are judged in ``lsn`` order, so mere lateness is not reported.
     """
-    return sequence_anomalies(read_logs(spark, data_dir))
+    return delivery.sequence_anomalies(read_logs(spark, data_dir))
 
 
 def late_changes(spark: SparkSession, data_dir: str, tolerance: timedelta = LATE_AFTER) -> DataFrame:
@@ -28,7 +28,16 @@ def late_changes(spark: SparkSession, data_dir: str, tolerance: timedelta = LATE
     There is one row per table and UTC day of capture. A first delivery is overtaken if a newer change of its
     row came before it, and late if a watermark of ``tolerance`` on commit time had passed it.
     """
-    return arrival_report(read_logs(spark, data_dir), tolerance)
+    return delivery.arrival_report(read_logs(spark, data_dir), tolerance)
+
+
+def redelivery_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how long a stream must remember changes to drop their copies, so that its state can be bounded.
+
+    A row counts a table's changes whose last copy came within ``horizon_days`` of the first and no sooner. A stream
+    that forgets after that many days would have let ``changes_missed`` changes through again.
+    """
+    return delivery.redelivery_horizons(read_logs(spark, data_dir))
 
 
 def orders_before_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +47,8 @@ def orders_before_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     never, with null there.
     """
     parents = {column: read_table(spark, data_dir, LOG_NAMES[table]) for column, table in ORDER_REFERENCES.items()}
-    return early_children(read_table(spark, data_dir, "order_log"), parents).withColumnRenamed("id", "order_id")
+    early = delivery.early_children(read_table(spark, data_dir, "order_log"), parents)
+    return early.withColumnRenamed("id", "order_id")
 
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +57,4 @@ def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per table and UTC day of commit. Redeliveries and snapshot rows are left out. The
     percentiles are estimates; the count and the maximum are exact.
     """
-    return capture_lag(read_logs(spark, data_dir))
+    return delivery.capture_lag(read_logs(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.times import instant
 from rowtide.models.forecast import forecast_hourly_changes
+from rowtide.operators.history import update_patterns
 from rowtide.operators.volume import daily_sizes, volume_spikes
 from rowtide.sources.dataset import read_logs, read_table
 
@@ -32,6 +33,15 @@ def change_volume_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0
     return volume_spikes(read_logs(spark, data_dir), factor, min_changes)
 
 
+def update_column_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find out what the updates are spent on, and how much traffic the source could save.
+
+    There is one row per table and set of columns that updates changed together. The empty set counts the updates
+    that changed nothing.
+    """
+    return update_patterns(read_logs(spark, data_dir))
+
+
 def forecast_change_volume(
     spark: SparkSession,
     data_dir: str,

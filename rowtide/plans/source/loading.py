@@ -21,15 +21,15 @@ def load_source_tables(spark: SparkSession, data_dir: str, out: str | None = Non
     ``orphan`` and ``inserted``. Inserted rows get serial ids in ``seq`` order, and an order may refer to a
     parent inserted in the same load.
 
-    New versions of the three tables are written, a missing one from scratch. The table ``outcomes`` keeps every
-    submitted row as it was typed.
+    New versions of the three tables are written, a missing one from scratch. The table ``refused`` keeps every
+    other row as it was typed, with its reason.
     """
     present = [table for table in TABLES if exists(spark, table_path(data_dir, f"db_{table}"))]
     stored = {table: read_table(spark, data_dir, f"db_{table}") for table in present}
     load = loading.load_pending(read_table(spark, data_dir, "pending_inserts"), stored)
-    written = publish_tables({**load.tables, "outcomes": load.outcomes}, out or new_folder(spark, "database"))
+    publish_tables({**load.tables, "refused": load.refused()}, out or new_folder(spark, "database"))
     values = [F.when(F.col("outcome") == loading.INSERTED, F.col(name)).alias(name) for name in ("price", "quantity")]
-    return written["outcomes"].select("seq", "table_name", "outcome", "new_id", *values)
+    return load.outcomes.select("seq", "table_name", "outcome", "new_id", *values)
 
 
 def conform_types(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.operators.samples import generate_tables, sample_tables
+from rowtide.operators.samples import generate_tables, sample_tables, top_up_tables
 from rowtide.operators.shapes import stack
-from rowtide.sources.commits import publish_tables
+from rowtide.sources.commits import CommitTable, publish_tables
 from rowtide.sources.dataset import read_dumps, read_table
 from rowtide.sources.folders import new_folder
 
@@ -22,6 +22,23 @@ def generate_sample_tables(spark: SparkSession, data_dir: str, out: str | None =
     return stack(publish_tables(tables, out or new_folder(spark, "generated")), "table_name")
 
 
+def top_up_source_tables(
+    spark: SparkSession, data_dir: str, out: str | None = None, growth: float = 0.1, seed: int = 42
+) -> DataFrame:
+    """Let a copy of the database grow with invented rows, for trials that need fresh inserts among real data.
+
+    Each table gets ``growth`` times its rows, and at least one, with ids after its greatest. New orders choose
+    evenly among all customers and products, old and new. The result is the three tables as written.
+    """
+    stored, out = read_dumps(spark, data_dir), out or new_folder(spark, "grown")
+
+    def insert(table: str, rows: DataFrame) -> DataFrame:
+        return CommitTable(spark, f"{out}/{table}").replace(stored[table].unionByName(rows))
+
+    sizes = {table: max(1, round(growth * rows.count())) for table, rows in stored.items()}
+    return stack(top_up_tables(stored, sizes, insert, seed), "table_name")
+
+
 def sample_customers_with_orders(
     spark: SparkSession, data_dir: str, out: str | None = None, probability: float = 0.1, seed: int = 42
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Append-only tables of events derived from the change logs."""
+"""Tables of events derived from the change logs."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def stream_signup_orders(
 ) -> DataFrame:
     """Spot quick conversions: orders placed at most ``within`` after their customer signed up.
 
-    Each match is appended to a table once, whichever of the two streams brings its side first.
+    Each match is stored once, whichever of the two streams brings its side first.
     """
     customers, orders = (stream_table(spark, data_dir, name) for name in ("customer_log", "order_log"))
     return maintain_signup_orders(customers, orders, within, out or new_folder(spark, "signups")).result()

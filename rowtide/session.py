@@ -7,16 +7,32 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. They make written timestamps prunable, let skewed joins always be split, keep the
-# compiled code of all of a stream's plans from one batch to the next, and make plans quicker to build.
+# Spark's default Parquet timestamps are slow to write and have no statistics, so no scan could skip by time.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# No result depends on these. They let skewed joins always be split, keep the compiled code of all of a stream's
+# plans from one batch to the next, make plans quicker to build, and serve no web page unless asked to.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **WRITE_SETTINGS,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
+def storage_settings(lake_format: str, s3_endpoint: str | None = None) -> dict[str, str]:
+    """Give the settings that a lake needs: Delta's own session classes, and the address of an S3-compatible store."""
+    settings = {}
+    if lake_format == "delta":
+        settings["spark.sql.extensions"] = "io.delta.sql.DeltaSparkSessionExtension"
+        settings["spark.sql.catalog.spark_catalog"] = "org.apache.spark.sql.delta.catalog.DeltaCatalog"
+    if s3_endpoint:
+        settings["spark.hadoop.fs.s3a.endpoint"] = s3_endpoint
+        settings["spark.hadoop.fs.s3a.path.style.access"] = "true"
+    return settings
+
+
 def build_session(app_name: str = "rowtide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings. Master, memory and jars come from ``spark-submit``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}

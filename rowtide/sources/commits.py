@@ -21,7 +21,11 @@ from rowtide.operators.shapes import as_struct_type, best_per_key, empty_table,
 from rowtide.operators.skew import lookup
 from rowtide.sources import folders
 
+# The column in which a keyed table notes the number of the merge that wrote an entry.
+MERGE_NO = "_commit"
+
 _MARKER = "_SUCCESS"
+_LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _COMMIT_NAME = re.compile(r"/commit=(\d+)-(\d+)-\w+$")
 
 
@@ -90,8 +94,7 @@ class CommitTable:
     def write(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()) -> str:
         """Write the commit that stands in for the numbers ``first`` to ``last``, and give its folder."""
         folder = f"{self.path}/commit={first}-{last}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        folders.write_parquet(rows, folder, partition_by, **_LEAVE_MARKER)
         return folder
 
     def _find(self, name_pattern: str) -> list[Commit]:
@@ -129,10 +132,10 @@ class KeyedTable:
         self.keys = list(keys)
         self.precedence = precedence
         self.live = F.lit(True) if live is None else live
-        self.log = CommitTable(spark, path, T.StructType([*self.schema, T.StructField("_commit", T.LongType())]))
+        self.log = CommitTable(spark, path, T.StructType([*self.schema, T.StructField(MERGE_NO, T.LongType())]))
 
-    def merge(self, changes: DataFrame, number: int | None = None) -> None:
-        """Merge a batch, whole or not at all. Merging again under the same ``number`` changes nothing.
+    def merge(self, changes: DataFrame, number: int | None = None) -> int:
+        """Merge a batch, whole or not at all, and give its ``number``. Merging under it again changes nothing.
 
         In a table without a precedence, ``changes`` must hold each key at most once.
         """
@@ -145,14 +148,15 @@ class KeyedTable:
                 "a stream with a new checkpoint needs a new table"
             )
         if number < expected:
-            return
+            return number
         if len(commits) >= self.FOLD_AT:
             self._fold(self._worth_folding(commits))
         entries = in_layout(changes, self.schema)
         if self.precedence is not None:
             entries = best_per_key(entries, self.keys, self.precedence)
-        numbered = entries.withColumn("_commit", F.lit(number).cast("bigint"))
-        self.log.append(numbered.sortWithinPartitions(*self.keys), number)
+        numbered = entries.withColumn(MERGE_NO, F.lit(number).cast("bigint"))
+        self.log.write(numbered.sortWithinPartitions(*self.keys), number, number)
+        return number
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the live rows as they are, or as they were before a merge."""
@@ -176,9 +180,13 @@ class KeyedTable:
         """Read the entries without a shuffle, outdated ones included."""
         return self.log.read(before)
 
+    def merged_entries(self, number: int) -> DataFrame:
+        """Read back the entries of the latest merge, whose ``number`` is given. That is cheaper than its batch."""
+        return self.log.read_commits([self.log.appended(number)]).drop(MERGE_NO)
+
     def decide(self, entries: DataFrame) -> DataFrame:
         """Reduce :meth:`all_entries`, thinned out by key columns only, to the deciding ones."""
-        return best_per_key(entries, self.keys, F.col("_commit") if self.precedence is None else self.precedence)
+        return best_per_key(entries, self.keys, F.col(MERGE_NO) if self.precedence is None else self.precedence)
 
     def compact(self) -> None:
         """Fold the whole table into one commit, after which reading it needs no shuffle."""

@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.session import WRITE_SETTINGS, default_settings
+
 
 def shared_root(spark: SparkSession) -> str:
     """Give the folder that the cluster names in ``spark.checkpoint.dir``.
@@ -30,6 +33,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/rowtide/{label}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: object) -> None:
+    """Write ``rows`` as Parquet: to a new folder, unless the writer's ``options`` name another ``mode``."""
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
+        rows.write.save(folder, "parquet", partitionBy=list(partition_by) or None, **options)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table, which outlives any executor, and read it back.
 
@@ -37,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.model import MESSAGE_SCHEMA
+from rowtide.session import default_settings
 from rowtide.sources.dataset import BATCH_BYTES, stream_files, table_path
+from rowtide.sources.folders import write_parquet
 
 _BROKER_SCHEME = "kafka://"
 
+# A task writes up to this many topics side by side, and only sorts its messages by topic if it meets more.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 # The columns of Spark's Kafka source, and their names in an archive.
 _BROKER_COLUMNS = {
     "key": "msg_key",
@@ -51,13 +56,17 @@ class Archive:
 
     def create(self, messages: DataFrame) -> DataFrame:
         """Write a new archive and return it as read back, with any further columns of ``messages``."""
-        messages.write.partitionBy("topic").parquet(self.path)
+        self._write(messages, "error")
         # Spark gives empty text the folder of null, but no topic is null.
         return messages.sparkSession.read.schema(messages.schema).parquet(self.path).fillna({"topic": ""})
 
     def append(self, messages: DataFrame) -> None:
         """Add messages to the archive, where its streams will find them."""
-        messages.write.mode("append").partitionBy("topic").parquet(self.path)
+        self._write(messages, "append")
+
+    def _write(self, messages: DataFrame, mode: str) -> None:
+        with default_settings(messages.sparkSession, _UNSORTED_WRITES):
+            write_parquet(messages, self.path, ["topic"], mode=mode)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Streams that turn changes into further events: each change once, enriched orders, orders right after signup.
 
-No change is ever too late for these streams, so by default none has a watermark and their state grows with the
-changes seen. It lies on disk and is spread over the cluster by the whole change, not by a key that could be hot.
+No change is ever too late for these streams, so by default none has a watermark and what they remember grows
+with the changes seen. It lies on disk and is spread by the whole change, not by a key that could be hot.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from rowtide.functions.times import elapsed, micros, period_no
 from rowtide.model import ORDER_FIELDS
 from rowtide.operators.changelog import is_delete, is_insert
 from rowtide.operators.sales import ORDER_DETAILS, with_order_details
-from rowtide.sources.commits import CommitTable
+from rowtide.operators.shapes import union_all
+from rowtide.operators.skew import lookup
+from rowtide.sources.commits import CommitTable, KeyedTable
 from rowtide.streaming.runner import Maintained, append_to_files, for_each_batch
 
 
@@ -73,36 +75,30 @@ def maintain_enriched_orders(
 
 
 def maintain_signup_orders(
-    customer_log: DataFrame,
-    order_log: DataFrame,
-    within: timedelta,
-    folder: str,
-    interval: str | None = None,
-    salts: int = 8,
+    customer_log: DataFrame, order_log: DataFrame, within: timedelta, folder: str, interval: str | None = None
 ) -> Maintained:
-    """Append each order placed at most ``within`` after its customer signed up, whichever arrives first.
+    """Keep each order placed at most ``within`` after its customer signed up, whichever arrives first.
 
-    The streams meet on customer, period and salt: an order has one of each, and a signup is copied to both
-    periods it reaches and to all ``salts``. A busy customer's orders are so spread over many tasks, and
-    are only compared with signups close in time. ``within`` and ``salts`` must not change between restarts.
+    A join of the two streams would hold every order in executor state for ever. Here both are filed in a table by
+    period and customer, a signup under both periods that it reaches, and a batch is matched only against what is
+    filed with it. ``within`` is the length of a period and must not change between restarts.
     """
-    signed_up = customer_log.where(is_insert()).select("id", "commit_ts").toDF("customer_id", "signup_ts")
-    first_period = period_no("signup_ts", within)
-    signups = (
-        first_seen(signed_up)
-        .withColumn("period", F.explode(F.sequence(first_period, first_period + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    orders = order_log.where(is_insert() & F.isnotnull("customer_id")).select(
-        "customer_id",
-        F.col("id").alias("order_id"),
-        F.col("commit_ts").alias("ordered_ts"),
-        period_no("commit_ts", within).alias("period"),
-        F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"),
-    )
-    near = signups.join(orders, ["customer_id", "period", "salt"]).drop("period", "salt")
-    matches = near.where(elapsed("signup_ts", "ordered_ts").between(0, micros(within)))
-    return _append(first_seen(matches), folder, interval)
+    spark, period, cell = order_log.sparkSession, period_no("commit_ts", within), ["period", "customer_id"]
+    signups = customer_log.where(is_insert()).select(F.explode(F.array(period, period + 1)), "id", "commit_ts")
+    orders = order_log.where(is_insert() & F.isnotnull("customer_id")).select(period, "customer_id", "commit_ts", "id")
+    events = union_all([orders.toDF(*cell, "ordered_ts", "order_id"), signups.toDF(*cell, "signup_ts")])
+    filed = KeyedTable(spark, f"{folder}/filed", events.schema, events.columns)
+    match = ["customer_id", "signup_ts", "order_id", "ordered_ts"]
+    matches = KeyedTable(spark, f"{folder}/events", events.select(*match).schema, match)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        arrived = filed.merged_entries(filed.merge(batch.distinct(), number))
+        nearby = filed.entries(arrived.select(*cell)) if number else arrived
+        placed, signed_up = nearby.drop("signup_ts").dropna(), nearby.select(*cell, "signup_ts").dropna()
+        pairs = lookup(placed, signed_up, cell, "inner")
+        matches.merge(pairs.where(elapsed("signup_ts", "ordered_ts").between(0, micros(within))), number)
+
+    return Maintained(for_each_batch(events, apply, f"{folder}/checkpoint", interval), matches.read)
 
 
 def _append(rows: DataFrame, folder: str, interval: str | None) -> Maintained:

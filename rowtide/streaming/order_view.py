@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.model import ORDER_REFERENCES, ROW_SCHEMAS
+from rowtide.model import ORDER_FIELDS, ORDER_REFERENCES, ROW_SCHEMAS
 from rowtide.operators.changelog import is_delete
 from rowtide.operators.sales import ORDER_DETAILS, with_order_details
-from rowtide.operators.shapes import union_all
+from rowtide.operators.shapes import stack, union_all
 from rowtide.operators.skew import lookup
 from rowtide.sources.commits import KeyedTable
 from rowtide.streaming.replica import state_table
@@ -20,38 +18,43 @@ from rowtide.streaming.runner import Maintained, cached, for_each_batch
 def maintain_order_view(logs: DataFrame, folder: str, interval: str | None = None) -> Maintained:
     """Keep the view from the stacked logs of customers, products and orders.
 
-    A batch is merged into a copy of each table. Then only the orders that it changed, or whose customer or
-    product it changed, are joined anew and merged into the view.
+    A batch is merged into a copy of the three tables. Then only the orders that it changed, or whose customer
+    or product it changed, are joined anew and merged into the view.
     """
-    spark = logs.sparkSession
-    states = {
-        table: state_table(spark, f"{folder}/{table}", f"{row}, lsn bigint, seq bigint, op string")
-        for table, row in ROW_SCHEMAS.items()
-    }
+    spark, changes = logs.sparkSession, logs.drop("tx_id", "commit_ts", "captured_ts")
+    copies = state_table(spark, f"{folder}/tables", changes.schema)
     schema = f"{ROW_SCHEMAS['orders']}, {ORDER_DETAILS}, op string"
     view = KeyedTable(spark, f"{folder}/view", schema, ["id"], live=~is_delete())
 
     def apply(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            changed = {table: batch.where(F.col("table_name") == table) for table in states}
-            for table, state in states.items():
-                state.merge(changed[table], number)
-            touched = _touched_orders(states["orders"].all_entries(before=number), changed)
-            with cached(touched), cached(states["orders"].entries(touched)) as orders:
-                parents = {
-                    table: states[table].entries(orders.select(F.col(column).alias("id"))).where(~is_delete())
-                    for column, table in ORDER_REFERENCES.items()
-                }
-                view.merge(with_order_details(orders, parents["customers"], parents["products"]), number)
-
-    query = for_each_batch(logs.drop("tx_id", "commit_ts", "captured_ts"), apply, f"{folder}/checkpoint", interval)
+        changed = copies.merged_entries(copies.merge(batch, number))
+        if number == 0:
+            view.merge(_joined(changed, changed), number)
+            return
+        touched = _touched_orders(copies.all_entries(before=number), changed)
+        with cached(touched), cached(copies.entries(touched)) as orders:
+            wanted = {table: orders.select(F.col(column).alias("id")) for column, table in ORDER_REFERENCES.items()}
+            view.merge(_joined(orders, copies.entries(stack(wanted, "table_name"))), number)
+
+    query = for_each_batch(changes, apply, f"{folder}/checkpoint", interval)
     return Maintained(query, lambda: view.read().drop("op").withColumnRenamed("id", "order_id"))
 
 
-def _touched_orders(stored_orders: DataFrame, changed: Mapping[str, DataFrame]) -> DataFrame:
-    """List the ids of the changed orders, and of stored ones that refer or once referred to a changed parent."""
-    touched = [changed["orders"]]
+def _of_table(rows: DataFrame, table: str) -> DataFrame:
+    return rows.where(F.col("table_name") == table)
+
+
+def _joined(orders: DataFrame, parents: DataFrame) -> DataFrame:
+    """Give the orders among ``orders`` the details of the living customers and products among ``parents``."""
+    living = parents.where(~is_delete())
+    own = _of_table(orders, "orders").select("id", *ORDER_FIELDS, "op")
+    return with_order_details(own, _of_table(living, "customers"), _of_table(living, "products"))
+
+
+def _touched_orders(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """List the keys of the changed orders, and of stored ones that refer or once referred to a changed parent."""
+    known, touched = _of_table(stored, "orders"), [_of_table(changed, "orders")]
     for column, table in ORDER_REFERENCES.items():
-        parents = changed[table].select(F.col("id").alias(column)).distinct()
-        touched.append(lookup(stored_orders.select("id", column), parents, [column], "semi"))
-    return union_all(orders.select("id") for orders in touched)
+        parents = _of_table(changed, table).select(F.col("id").alias(column))
+        touched.append(lookup(known.select("id", "table_name", column), parents, [column], "semi"))
+    return union_all(orders.select("id", "table_name") for orders in touched)

@@ -80,7 +80,7 @@ def release_held_messages(spark: SparkSession, registry: Registry, lake: Lake, t
     held = quarantine.read().where((F.col("reason") == frames.UNKNOWN_SCHEMA) & now_known).drop("reason")
     pending = held.join(Archive(lake.replay(topic)).read(spark, [topic]), list(POSITION), "anti")
     if not pending.isEmpty():
-        pending.write.mode("append").parquet(lake.replay(topic))
+        folders.write_parquet(pending, lake.replay(topic), mode="append")
 
 
 def divert_faults(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.model import POSITION
-from rowtide.operators.changelog import is_delete, recency
+from rowtide.operators.changelog import ROW_KEY, is_delete, recency
 from rowtide.operators.decoding import after_fields, changed_id
 from rowtide.operators.shapes import lowest_first
 from rowtide.sources.commits import KeyedTable
@@ -24,9 +24,10 @@ from rowtide.streaming.quarantine import decoded_stream, divert_faults
 from rowtide.streaming.runner import Maintained, Streams, for_each_batch
 
 
-def state_table(spark: SparkSession, path: str, log_schema: str | T.StructType) -> KeyedTable:
-    """Open a stored table into which the rows of a change log are merged."""
-    return KeyedTable(spark, path, log_schema, ["id"], precedence=recency(), live=~is_delete())
+def state_table(spark: SparkSession, path: str, log_schema: T.StructType) -> KeyedTable:
+    """Open a stored table into which the rows of a change log, or of several stacked ones, are merged."""
+    keys = [name for name in ROW_KEY if name in log_schema.names]
+    return KeyedTable(spark, path, log_schema, keys, precedence=recency(), live=~is_delete())
 
 
 def maintain_state(log: DataFrame, folder: str, interval: str | None = None) -> Maintained:

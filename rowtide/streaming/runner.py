@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowtide.session import default_settings
+from rowtide.session import WRITE_SETTINGS, default_settings
 
 # State that must remember every key is kept on disk, unless the session chooses otherwise.
 _STATE_SETTINGS = {
@@ -36,7 +36,7 @@ def append_to_files(
     rows: DataFrame, path: str, checkpoint: str, interval: str | None = None, file_format: str = "parquet"
 ) -> StreamingQuery:
     """Append a stream to a table, each row exactly once."""
-    with default_settings(rows.sparkSession, _STATE_SETTINGS):
+    with default_settings(rows.sparkSession, _STATE_SETTINGS | WRITE_SETTINGS):
         return _writer(rows, checkpoint, interval).format(file_format).option("mergeSchema", True).start(path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc_hour
 from rowtide.operators.changelog import is_delete, recency
-from rowtide.operators.shapes import best_per_key, union_all
+from rowtide.operators.shapes import union_all
 from rowtide.sources.commits import KeyedTable
 from rowtide.streaming.events import first_seen
 from rowtide.streaming.replica import state_table
@@ -49,7 +49,8 @@ def _store_aggregate(groups: DataFrame, keys: list[str], folder: str, interval:
 def maintain_product_totals(order_log: DataFrame, folder: str, interval: str | None = None) -> Maintained:
     """Keep each product's standing orders and units, as orders are placed, changed, moved and deleted.
 
-    For each order that a batch touches, its stored share is taken back and its new share is added.
+    The share of each order's last change in a batch is added. If the order was known, the share of the older of
+    that change and the stored one is taken back.
     """
     spark = order_log.sparkSession
     changes = order_log.select("id", "lsn", "seq", "op", "product_id", "quantity")
@@ -58,18 +59,21 @@ def maintain_product_totals(order_log: DataFrame, folder: str, interval: str | N
     totals = KeyedTable(spark, f"{folder}/totals", totals_schema, ["product_id"], live=F.col("order_count") > 0)
 
     def apply(batch: DataFrame, number: int) -> None:
-        with (
-            cached(best_per_key(batch, ["id"], recency())) as arrived,
-            cached(orders.entries(arrived.select("id"), before=number)) as known,
-        ):
-            deciding = best_per_key(known.unionByName(arrived), ["id"], recency())
-            with cached(_sum_shares(_shares(deciding, 1), _shares(known, -1))) as moved:
-                totals.merge(_sum_shares(moved, totals.entries(moved.select("product_id"), before=number)), number)
-            orders.merge(arrived, number)
+        arrived = orders.merged_entries(orders.merge(batch, number))
+        outdated = _older_of(arrived, orders.entries(arrived.select("id"), before=number))
+        with cached(_sum_shares(_shares(arrived, 1), _shares(outdated, -1))) as moved:
+            totals.merge(_sum_shares(moved, totals.entries(moved.select("product_id"), before=number)), number)
 
     return Maintained(for_each_batch(changes, apply, f"{folder}/checkpoint", interval), totals.read)
 
 
+def _older_of(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Give the less recent change of each id that has one in both tables."""
+    change = F.struct(recency().alias("recency"), *arrived.columns)
+    both = arrived.select("id", change.alias("arrived")).join(known.select("id", change.alias("known")), "id")
+    return both.select(F.least("arrived", "known").alias("older")).select("older.*")
+
+
 def _shares(orders: DataFrame, sign: int) -> DataFrame:
     standing = orders.where(~is_delete() & F.isnotnull("product_id"))
     units = F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))

@@ -51,6 +51,12 @@ def test_ingest_in_another_format(spark, run, products, given_dir, tmp_path):
     assert scan_lake(spark, Lake(str(tmp_path), "orc"), PRODUCTS).count() == len(decoded(given_dir, [PRODUCTS]))
 
 
+def test_sql_over_the_tables_that_have_landed(run, products, given_dir, tmp_path):
+    run("ingest", *products, "--lake", tmp_path)
+    shown = run("sql", "SELECT count(*) AS n FROM products", "--lake", tmp_path)
+    assert f"|{len(decoded(given_dir, [PRODUCTS]))}|" in shown
+
+
 def test_watch_prints_envelopes(run, products):
     assert run("watch", *products, "--rows", 3).count("envelope_json") == 3
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import DAY
 from rowtide.model import TABLES
 from rowtide.operators import partitions, sales
-from rowtide.operators.samples import generate_tables
+from rowtide.operators.samples import generate_tables, top_up_tables
 from rowtide.plans.monitoring import delivery, volume
 from rowtide.plans.sales import learning, reports
 from rowtide.plans.source import samples
@@ -110,6 +110,27 @@ def test_generated_orders_are_even_independent_and_the_same_on_any_cluster(spark
         assert again.exceptAll(orders).isEmpty()
 
 
+def test_topping_up_keeps_stored_rows_and_refers_only_to_existing_parents(spark, data_dir):
+    rows, ids = rows_of(samples.top_up_source_tables(spark, data_dir, growth=0.5)), {}
+    for table in TABLES:
+        stored = stored_rows(data_dir, f"db_{table}")
+        last, own = max((row["id"] for row in stored), default=0), [row for row in rows if row["table_name"] == table]
+        assert_same_rows([row for row in own if row["id"] <= last], [{**row, "table_name": table} for row in stored])
+        added, ids[table] = [row for row in own if row["id"] > last], {row["id"] for row in own}
+        assert sorted(row["id"] - last for row in added) == list(range(1, max(1, round(len(stored) / 2)) + 1))
+    assert all(row["customer_id"] in ids["customers"] and row["product_id"] in ids["products"] for row in added)
+
+
+def test_topping_up_skips_taken_emails_and_draws_evenly_across_gaps(spark):
+    tables = generate_tables(spark, customers=901, products=1, orders=0)
+    # The stored customer 900 holds the email that would be invented for 901.
+    tables["customers"] = tables["customers"].where("id IN (1, 2, 901)").withColumn("id", F.least("id", F.lit(900)))
+    sizes = {"customers": 2, "products": 0, "orders": 40_000}
+    grown = top_up_tables(tables, sizes, lambda table, rows: tables[table].unionByName(rows))
+    chosen = dict(grown["orders"].groupBy("customer_id").count().collect())
+    assert chosen == pytest.approx(dict.fromkeys([1, 2, 900, 902], 10_000), abs=500)
+
+
 def test_sample_keeps_references_and_grows_with_its_probability(spark, data_dir):
     sampled = set(map(tuple, samples.sample_customers_with_orders(spark, data_dir).collect()))
     size = len(stored_rows(data_dir, "db_customers"))

@@ -80,6 +80,13 @@ def test_salted_lookup_spreads_hot_keys_over_tasks(spark, skewed, no_broadcast):
     assert max(tasks.values()) < ROWS / 8
 
 
+def test_salted_lookup_spreads_exact_copies_over_tasks(spark, no_broadcast):
+    copies = spark.range(ROWS, numPartitions=32).selectExpr("id div 1000000 AS key")
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(copies, spark.range(1000).toDF("key"), ["key"], "inner").select(F.spark_partition_id())
+        assert max(Counter(joined.collect()).values()) < ROWS / 2
+
+
 def test_a_small_lookup_is_broadcast_without_salt(spark, skewed):
     plan = plan_of(lookup(skewed, spark.range(1000).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan and "salt" not in plan

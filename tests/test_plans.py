@@ -32,6 +32,16 @@ def test_ingestion_decodes_once_without_a_shuffle_and_reads_only_what_it_needs(s
     assert f"EqualTo(topic,{ORDERS})" in plan and "IsNotNull(msg_value)" in plan
 
 
+def test_inspection_reads_and_decodes_all_topics_in_one_pass(spark, given_dir):
+    plan = plan_of(jobs()["inspect_change_messages"](spark, given_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
+
+
+@pytest.mark.parametrize("name", ["net_order_changes", "orders_as_of", "soft_delete_orders", "transaction_summary"])
+def test_redeliveries_are_dropped_without_a_sort(spark, given_dir, name):
+    assert "Sort" not in plan_of(jobs()[name](spark, given_dir))
+
+
 def test_an_archive_by_topic_is_pruned_to_the_topic(spark, given_dir, tmp_path):
     archive = Archive(str(tmp_path))
     archive.append(dataset_archive(given_dir).read(spark, [ORDERS, topic_name("products")]))

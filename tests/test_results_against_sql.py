@@ -2,7 +2,9 @@
 
 import pytest
 
+from rowtide.functions.times import HOUR, instant
 from rowtide.plans.catalog import jobs, result_sql
+from tests.support import shop
 from tests.support.tables import assert_same_rows, run_sql
 
 
@@ -14,6 +16,19 @@ def test_job_equals_its_sql(spark, data_dir, name):
     assert_same_rows(result, expected.to_pylist())
 
 
+def test_offset_gaps_at_and_inside_the_edges_of_blocks(spark, tmp_path):
+    missing = {-64, -1, 63, 64, 127, 192, 300, 301, *range(384, 520)}
+    offsets = [*(offset for offset in range(-130, 700) if offset not in missing), 2**62]
+    messages = [
+        {"topic": "t", "partition_no": 0, "msg_offset": offset, "msg_ts": instant("2025-09-01") + place * HOUR}
+        for place, offset in enumerate(offsets)
+    ]
+    data_dir = shop.write_folder(tmp_path, {"topic_messages": messages})
+    expected = run_sql(data_dir, result_sql()["offset_gaps"]).to_pylist()
+    assert len(expected) == 8
+    assert_same_rows(jobs()["offset_gaps"](spark, data_dir), expected)
+
+
 def test_no_comparison_is_vacuous(given_dir, odd_dir):
     for folder in (given_dir, odd_dir):
         assert [name for name, query in result_sql().items() if not run_sql(folder, query).num_rows] == []

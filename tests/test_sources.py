@@ -7,11 +7,14 @@ from contextlib import closing
 from unittest.mock import MagicMock
 from urllib.error import HTTPError
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from rowtide.model import MESSAGE_SCHEMA, TOPICS
+from rowtide.operators.decoding import alike_topics
 from rowtide.operators.shapes import empty_table
+from rowtide.operators.topics import inspect_changes
 from rowtide.plans.ingestion import landing, publishing, restarts
 from rowtide.plans.source.loading import load_source_tables
 from rowtide.plans.topics import inspection
@@ -19,6 +22,7 @@ from rowtide.sources import database, registry
 from rowtide.sources.commits import CommitTable
 from rowtide.sources.messages import Archive, from_broker_layout, open_source
 from tests.support import shop
+from tests.support.plain_avro import Frames
 from tests.support.tables import assert_same_rows, rows_of, stored_rows
 
 CUSTOMERS, PRODUCTS, ORDERS = TOPICS
@@ -71,6 +75,22 @@ def test_messages_of_an_unusable_schema_are_faulty_not_fatal(spark, tmp_path):
     assert {row.malformed for row in inspection.decode_with_latest_schema(spark, data_dir).collect()} == {True}
 
 
+def test_topics_whose_fields_clash_are_inspected_each_in_its_own_types(spark):
+    kinds, values = {"a": "int", "b": "int", "c": "string"}, {"a": 1, "b": 2, "c": "three"}
+    versions = [
+        registry.SchemaVersion(f"{topic}-value", 1, number, json.dumps(shop.envelope_schema({"size": kind})))
+        for number, (topic, kind) in enumerate(kinds.items())
+    ]
+    known, frames = registry.Registry.of(versions), Frames(map(vars, versions))
+    changes = {topic: shop.envelope("c", after={"id": 1, "size": size}) for topic, size in values.items()}
+    rows = [{"topic": topic, "msg_value": frames.write(f"{topic}-value", change)} for topic, change in changes.items()]
+    messages = spark.createDataFrame(pa.Table.from_pylist(rows, shop.arrow_schema(MESSAGE_SCHEMA)))
+
+    assert alike_topics(known, list(kinds)) == [["a", "b"], ["c"]]
+    inspected = inspect_changes(messages, known, list(kinds)).collect()
+    assert {row.topic: json.loads(row.envelope_json)["after"]["size"] for row in inspected} == values
+
+
 def test_broker_settings_and_layout(spark):
     broker = open_source("kafka://one.example:9092,two.example:9092", {"maxOffsetsPerTrigger": "1000"})
     assert broker.reader_options(["a", "b"]) == {
@@ -98,11 +118,22 @@ def test_loading_creates_missing_tables_and_keeps_stored_rows(spark, odd_dir, tm
         assert_same_rows(written, [{name: row[name] for name in written.columns} for row in stored + inserted])
 
 
-def test_snapshot_keeps_writers_out_until_every_range_is_copied(spark, tmp_path, monkeypatch):
-    """The database is Spark's bundled Derby, in this process's memory; no server is involved."""
-    java, url = spark._jvm.java, f"jdbc:derby:memory:test{uuid.uuid4().hex}"
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+@pytest.fixture
+def url(spark):
+    """Name a database of Spark's bundled Derby, in this process's memory; no server is involved."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:test{uuid.uuid4().hex}"
+
+
+def test_seeding_creates_the_tables_once_and_adds_rows_that_the_database_accepts(spark, url):
+    sizes = {"customers": 5, "products": 4, "orders": 10}
+    for runs in (1, 2):
+        database.seed_database(spark, database.Database(f"{url};create=true", connections=2), sizes)
+        assert {table: spark.read.jdbc(url, table).count() / runs for table in sizes} == sizes
+
+
+def test_snapshot_keeps_writers_out_until_every_range_is_copied(spark, url, tmp_path, monkeypatch):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
         execute = connection.createStatement().execute
         execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '1')")
         for table in ("items", "unused"):
