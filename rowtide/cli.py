@@ -11,12 +11,13 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant
 from rowtide.model import DATABASE, DB_SCHEMA, TABLES, topic_name
 from rowtide.operators import lake_files
 from rowtide.operators.capture import Publisher
-from rowtide.operators.decoding import change_feed
+from rowtide.operators.decoding import change_feed, landed_rows
 from rowtide.operators.samples import generate_tables
 from rowtide.operators.topics import inspect_changes
 from rowtide.plans.catalog import jobs
@@ -24,7 +25,7 @@ from rowtide.session import build_session, storage_settings
 from rowtide.sources.commits import publish_tables
 from rowtide.sources.database import Database, seed_database, take_snapshot
 from rowtide.sources.folders import escape_glob, exists, new_folder
-from rowtide.sources.lake import Lake, list_objects, scan_lake
+from rowtide.sources.lake import Lake, list_objects, replace_table, scan_lake
 from rowtide.sources.messages import Archive, open_source
 from rowtide.sources.registry import open_registry
 from rowtide.streaming.ingest import ingest_continuously, ingest_tables
@@ -33,6 +34,7 @@ from rowtide.streaming.quarantine import ingest_with_quarantine
 from rowtide.streaming.replica import replicate_topics
 from rowtide.streaming.runner import for_each_batch
 
+_INGEST_MODES = ("append", "continuous", "quarantine", "feed", "replica", "backfill")
 _LOGIN_VARIABLES = {"user": "PGUSER", "password": "PGPASSWORD"}
 _URL_HELP = "JDBC URL of the database; the login comes from PGUSER and PGPASSWORD"
 
@@ -66,6 +68,10 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
             ingest_with_quarantine(spark, source, load_registry(topics), lake, topics, interval=interval)
         case "replica":
             replicate_topics(spark, source, load_registry(topics), lake, topics, interval)
+        case "backfill":
+            registry = load_registry(topics)
+            for topic in registry.bound_topics(topics):
+                replace_table(landed_rows(source.read(spark, [topic]), registry, topic, F.col("msg_ts")), lake, topic)
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -201,7 +207,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     options = command(ingest, reading, lake)
-    options.add_argument("--mode", default="append", choices=["append", "feed", "quarantine", "replica", "continuous"])
+    options.add_argument("--mode", default="append", choices=_INGEST_MODES)
 
     options = command(watch, reading)
     options.add_argument("--rows", type=int, default=100, help="messages to print per batch")

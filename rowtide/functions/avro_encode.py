@@ -90,7 +90,8 @@ class _RecordSql:
     def _items(self, avro: AvroType, items: str, held_as: T.DataType, label: str) -> list[str]:
         """One block of all items after their count, then the count 0 that ends every collection."""
         item = _ItemSql(self.inputs)._nullable(avro.children[0], "item", held_as, f"{label}[]")
-        block = f"aggregate({items}, {self._varint(f'size({items})', 32)}, (done, item) -> concat(done, {item}))"
+        count = _concat(self._varint(f"size({items})", 32))
+        block = f"aggregate({items}, {count}, (done, item) -> concat(done, {item}))"
         return [f"if(size({items}) = 0, X'', {block})", "X'00'"]
 
     def _scalar(self, avro: AvroType, value: str, label: str) -> list[str]:
@@ -99,7 +100,7 @@ class _RecordSql:
             case _ if isinstance(avro.spark_type, T.DecimalType):
                 return self._decimal(avro, value, label)
             case "int" | "long":
-                return [self._varint(_as_number(avro, value), 32 if avro.kind == "int" else 64)]
+                return self._varint(_as_number(avro, value), 32 if avro.kind == "int" else 64)
             case "boolean":
                 return [f"if({value}, X'01', X'00')"]
             case "float":
@@ -108,27 +109,28 @@ class _RecordSql:
                 return [_little_endian(f"java_method('java.lang.Double', 'doubleToLongBits', {value})", 8)]
             case "enum":
                 place = f"array_position(array({', '.join(map(_text, avro.names))}), {value}) - 1"
-                return [f"if({place} < 0, {unfit}, {self._varint(place, 32)})"]
+                return [f"if({place} < 0, {unfit}, {_concat(self._varint(place, 32))})"]
             case "fixed":
                 return [f"if(length({value}) = {avro.size}, {value}, {unfit})"]
-        return [self._varint(f"octet_length({value})", 32), f"CAST({value} AS BINARY)"]
+        return [*self._varint(f"octet_length({value})", 32), f"CAST({value} AS BINARY)"]
 
-    def _varint(self, number: str, bits: int) -> str:
+    def _varint(self, number: str, bits: int) -> list[str]:
         """Zigzag, then seven bits per byte, lowest first, with the top bit set on all bytes but the last.
 
-        Up to eight bytes are laid out in one 64-bit word; the rare longer number takes a loop.
+        The first eight bytes are laid out in one 64-bit word, from which the unused ones are shifted out.
         """
         zigzag = self._shared(f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))")
-        places = range(min(bits // 7 + 1, 8))
-        word = " | ".join(f"shiftleft(shiftright({zigzag}, {7 * place}) & 127L, {56 - 8 * place})" for place in places)
-        unused = " ".join(f"WHEN {zigzag} < {128 ** (place + 1)}L THEN {56 - 8 * place}" for place in places)
-        short = f"unhex(hex(shiftrightunsigned({word} | {_MORE_FOLLOWS}L, CASE {unused} END) ^ 128L))"
+        groups = [
+            f"{_shifted(zigzag, 56 - 15 * place)} & {0x7F << 56 - 8 * place}L" for place in range(min(bits // 7 + 1, 8))
+        ]
+        unused = f"shiftleft(int((56 - least(octet_length(bin({zigzag})), 56)) div 7), 3)"
+        word = f"shiftrightunsigned({' | '.join(groups)} | {_MORE_FOLLOWS}L, {unused})"
         if bits <= 56:
-            return short
-        rest = f"shiftrightunsigned({zigzag}, shift)"
-        byte = f"unhex(hex(if({rest} BETWEEN 0 AND 127, {rest}, {rest} & 127 | 128)))"
-        long = f"aggregate(sequence(0, length(bin({zigzag})) - 1, 7), X'', (bytes, shift) -> concat(bytes, {byte}))"
-        return f"if(shiftrightunsigned({zigzag}, 56) = 0L, {short}, {long})"
+            return [f"unhex(hex({word} ^ 128L))"]
+        # The lambda also makes Spark compile the record in small methods; as one, it is too large for the JIT.
+        top = f"shiftrightunsigned({zigzag}, 56)"
+        rest = f"get(transform(array({top}), top -> unhex(hex(if(top < 128L, top, shiftleft(top, 8) | 1L)))), 0)"
+        return [f"unhex(hex({word} ^ if({top} = 0L, 128L, 0L)))", f"if({top} = 0L, X'', {rest})"]
 
     def _decimal(self, avro: AvroType, value: str, label: str) -> list[str]:
         """The unscaled number in big-endian two's complement: in a fixed size, or in as few bytes as hold it."""
@@ -177,6 +179,10 @@ def _as_number(avro: AvroType, value: str) -> str:
     return f"(({value} - pmod({value}, 1000)) div 1000)" if avro.in_millis else value
 
 
+def _shifted(number: str, bits: int) -> str:
+    return f"shiftleft({number}, {bits})" if bits > 0 else f"shiftright({number}, {-bits})"
+
+
 def _little_endian(bits: str, width: int) -> str:
     digits = f"right(lpad(hex(bigint({bits})), 16, '0'), {2 * width})"
     return f"unhex(regexp_replace(reverse({digits}), '(.)(.)', '$2$1'))"

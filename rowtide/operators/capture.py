@@ -15,8 +15,9 @@ from rowtide.functions.avro_encode import Fields, with_avro
 from rowtide.functions.avro_schema import parse_schema
 from rowtide.model import DATABASE, DB_SCHEMA, MESSAGE_SCHEMA, SNAPSHOT, topic_name
 from rowtide.operators.changelog import is_delete, op_between, row_fields
-from rowtide.operators.sequences import Sequences, count_before
+from rowtide.operators.sequences import Sequences, sum_before
 from rowtide.operators.shapes import stack, union_in_layout
+from rowtide.sources.folders import materialize
 from rowtide.sources.registry import Registry, key_subject, value_subject
 
 logger = logging.getLogger(__name__)
@@ -45,9 +46,8 @@ def capture_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",
     return changed.withColumn("op", op_between("before", "after"))
 
 
-def logged_events(log: DataFrame) -> DataFrame:
+def logged_events(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Turn the rows of a change log into events. The source sends no old values, only a deleted row's id."""
-    fields = row_fields(log)
     images = {"before": F.when(is_delete(), F.struct("id")), "after": F.when(~is_delete(), F.struct("id", *fields))}
     return log.withColumns(images).drop(*fields)
 
@@ -90,18 +90,15 @@ class Publisher:
         gaps. The columns ``seq`` and ``tombstone`` tell which change a message came from. Changes get their
         offsets before they are encoded, so the one shuffle moves rows and not their much larger envelopes.
         """
-        partition_no = F.pmod(F.hash("id"), F.lit(partitions))
-        placed = {table: log.withColumn("partition_no", partition_no) for table, log in logs.items()}
-        arrival = Sequences(stack(placed, "table_name"), ["partition_no", "table_name"], ["seq"])
+        placed = materialize(_with_positions(stack(logs, "table_name"), partitions), partition_by=["table_name"])
         kinds = F.when(is_delete(), F.lit([False, True])).otherwise(F.lit([False]))
+        offset = F.col("msg_offset") + F.col("tombstone").cast("int")
+        value = F.when(~F.col("tombstone"), F.col("msg_value"))
 
         topics = []
         for table, log in self._publishable(logs).items():
-            events = logged_events(log).withColumns({"partition_no": partition_no, "table_name": F.lit(table)})
-            counted = arrival.annotate(events, changes=count_before(), tombstones=count_before(is_delete()))
-            messages = self.encode_changes(counted, table).withColumn("tombstone", F.explode(kinds))
-            offset = F.col("changes") + F.col("tombstones") + F.col("tombstone").cast("int")
-            value = F.when(~F.col("tombstone"), F.col("msg_value"))
+            events = logged_events(placed.where(F.col("table_name") == table), row_fields(log))
+            messages = self.encode_changes(events, table).withColumn("tombstone", F.explode(kinds))
             topics.append(messages.withColumns({"msg_offset": offset, "msg_value": value}))
         return union_in_layout(_session_of(logs), topics, f"seq bigint, tombstone boolean, {MESSAGE_SCHEMA}")
 
@@ -144,5 +141,12 @@ class Publisher:
         return ready
 
 
+def _with_positions(logs: DataFrame, partitions: int) -> DataFrame:
+    """Give each change its ``partition_no`` and ``msg_offset``, leaving the offset after a delete free."""
+    keyed = logs.withColumn("partition_no", F.pmod(F.hash("id"), F.lit(partitions)))
+    arrival = Sequences(keyed, ["table_name", "partition_no"], ["seq"])
+    return arrival.annotate(keyed, msg_offset=sum_before(F.when(is_delete(), 2).otherwise(1)))
+
+
 def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession

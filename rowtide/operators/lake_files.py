@@ -109,7 +109,8 @@ def latest_nonempty_files(files: DataFrame) -> Choice:
     chosen = {topic: file for topic, file in best.items() if file}
     newer = F.lit(True)
     for topic, file in chosen.items():
-        newer &= (F.col("topic") != topic) | (_address() < F.struct(*map(F.lit, file)))
+        address = F.struct(F.lit(file.age).cast("bigint"), F.lit(file.object_key))
+        newer &= (F.col("topic") != topic) | (_address() < address)
     addresses = list(chosen.values())
     return Choice([file.object_key for file in addresses], _only(files, addresses), health.where(newer))
 

@@ -57,12 +57,15 @@ def _nearest(value: Column | str, backwards: bool) -> Look:
     return Look(_column(value), backwards, partial(F.last, ignorenulls=True), at_edge, F.coalesce)
 
 
-def _count(condition: Column | None, backwards: bool) -> Look:
+def _sum(value: Column, backwards: bool) -> Look:
     def add(near: Column, far: Column) -> Column:
         return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
 
-    ones = F.lit(1) if condition is None else condition.cast("int")
-    return Look(ones, backwards, F.sum, lambda values, _: F.sum(values), add)
+    return Look(value, backwards, F.sum, lambda values, _: F.sum(values), add)
+
+
+def _ones(condition: Column | None) -> Column:
+    return F.lit(1) if condition is None else condition.cast("int")
 
 
 def previous(value: Column | str) -> Look:
@@ -77,12 +80,17 @@ def following(value: Column | str) -> Look:
 
 def count_before(condition: Column | None = None) -> Look:
     """The number of earlier rows, or of those that meet ``condition``."""
-    return _count(condition, backwards=True)
+    return _sum(_ones(condition), backwards=True)
 
 
 def count_after(condition: Column | None = None) -> Look:
     """The number of later rows, or of those that meet ``condition``."""
-    return _count(condition, backwards=False)
+    return _sum(_ones(condition), backwards=False)
+
+
+def sum_before(value: Column | str) -> Look:
+    """The sum over the earlier rows; 0 if there are none."""
+    return _sum(_column(value), backwards=True)
 
 
 def max_before(value: Column | str) -> Look:

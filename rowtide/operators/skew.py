@@ -6,6 +6,7 @@ only decides how work is spread; results are the same whatever it holds.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -19,19 +20,18 @@ SAMPLES_PER_SLICE = 16
 HOT_SAMPLES = 2 * SAMPLES_PER_SLICE
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Tell into how many slices a table is divided on this cluster."""
-    tasks = max(
+def task_count(spark: SparkSession) -> int:
+    """Tell among how many tasks this cluster shares a large shuffle."""
+    return max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
         spark.sparkContext.defaultParallelism,
     )
-    return min(SLICES_PER_TASK * tasks, MAX_SLICES)
 
 
 def balance_sample(rows: DataFrame) -> DataFrame:
     """Draw about ``SAMPLES_PER_SLICE`` rows per slice, so at most half as many keys as slices can be hot."""
-    wanted = SAMPLES_PER_SLICE * slice_count(rows.sparkSession)
+    wanted = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
     return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
 
 
@@ -42,9 +42,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 class SkewedKeys:
-    """Join keys of which some may be hot.
+    """Keys of which some may be hot.
 
-    ``measure_on`` is sampled at most once, and only when a join can't be broadcast. It may be any cheap table
+    ``measure_on`` is sampled at most once, and never for a join that is broadcast. It may be any cheap table
     whose keys are spread like those of the facts to join.
     """
 
@@ -56,24 +56,35 @@ class SkewedKeys:
         """Join ``facts`` to ``details``, which has few rows per key; ``how`` is left, inner, semi or anti.
 
         If ``details`` is small enough, Spark broadcasts it. Otherwise the facts of each hot key, null included,
-        are salted over several tasks, and only that key's details are copied to them. The salt is a hash of
-        the whole fact and its partition: exact copies are spread too, and a task that is run again sends every
-        row to the same place.
+        are salted over several tasks, and only that key's details are copied to them.
         """
         if fits_broadcast(details) or self._salts is None:
             return facts.join(details, self.keys, how)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), self._salts))
         copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
-        return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return self._salted(facts).join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows together for writing: in one task, or in several if the key is hot."""
+        tasks = task_count(rows.sparkSession)
+        if self._salts is None:
+            return rows.repartition(tasks, *self.keys)
+        return self._salted(rows).repartition(tasks, *self.keys, "_salt").drop("_salt")
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        """Hash each row with its partition: exact copies are spread too, and a retried task salts as before."""
+        return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salts))
 
     @cached_property
     def _salts(self) -> Column | None:
-        """Over how many tasks a row's key is spread; None if no key is hot."""
+        """Over how many tasks a row's key is spread: its slices, up to the next power of two. None if no key is hot."""
         types = self.measure_on.schema
         fingerprint = F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in self.keys])
         counts = balance_sample(self.measure_on).groupBy(fingerprint).count()
-        hot = dict(counts.where(F.col("count") >= HOT_SAMPLES).collect())
-        return F.when(fingerprint.isin(*hot), max(hot.values()) // SAMPLES_PER_SLICE).otherwise(1) if hot else None
+        hot_by_salts = defaultdict(list)
+        for hot, samples in counts.where(F.col("count") >= HOT_SAMPLES).collect():
+            hot_by_salts[2 ** (samples // SAMPLES_PER_SLICE - 1).bit_length()].append(hot)
+        choices = [F.when(fingerprint.isin(*hot), salts) for salts, hot in hot_by_salts.items()]
+        return F.coalesce(*choices, F.lit(1)) if choices else None
 
 
 def lookup(

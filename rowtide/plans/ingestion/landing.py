@@ -14,10 +14,9 @@ from rowtide.model import ANY_ROW_SCHEMA, POSITION, ROW_SCHEMAS, TOPICS, topic_n
 from rowtide.operators.decoding import after_image, change_feed, decode_by_schema_id, drop_tombstones, landed_rows
 from rowtide.operators.partitions import from_timestamp
 from rowtide.operators.shapes import in_layout, union_in_layout
-from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import table_path
 from rowtide.sources.folders import exists, new_folder
-from rowtide.sources.lake import Lake, scan_lake
+from rowtide.sources.lake import Lake, replace_table, scan_lake
 from rowtide.sources.messages import dataset_archive, open_source
 from rowtide.sources.registry import Registry, open_registry, read_registry
 from rowtide.streaming import quarantine
@@ -157,8 +156,7 @@ def backfill_orders_lake(
     lake = Lake(out or new_folder(spark, "lake"))
     messages = dataset_archive(data_dir).read(spark, [_ORDERS])
     rows = landed_rows(messages, read_registry(spark, data_dir), _ORDERS, F.col("msg_ts") if clock is None else clock)
-    written = CommitTable(spark, lake.table(_ORDERS)).replace(rows)
-    return in_layout(written, f"{ROW_SCHEMAS['orders']}, ingestion_ts timestamp")
+    return in_layout(replace_table(rows, lake, _ORDERS), f"{ROW_SCHEMAS['orders']}, ingestion_ts timestamp")
 
 
 def replay_from_timestamp(spark: SparkSession, data_dir: str, start: datetime = REPLAY_START) -> DataFrame:

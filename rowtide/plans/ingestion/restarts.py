@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.sums import total
 from rowtide.functions.times import instant
 from rowtide.model import TOPICS, topic_name
-from rowtide.operators.shapes import in_layout, union_all
+from rowtide.operators.shapes import in_layout, union_in_layout
 from rowtide.sources.folders import new_folder
 from rowtide.sources.lake import Lake
 from rowtide.sources.messages import Archive, dataset_archive
@@ -33,30 +31,22 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: dateti
     inbox, registry = Archive(f"{lake.root}/inbox"), read_registry(spark, data_dir)
     messages, early = dataset_archive(data_dir).read(spark, TOPICS), F.col("msg_ts") < stop_at
 
-    landed = {}
-    for run_no, delivery in enumerate([messages.where(early), None, messages.where(~early)], start=1):
+    deliveries, landed = [messages.where(early), None, messages.where(~early)], []
+    for run_no, delivery in enumerate(deliveries, start=1):
         if delivery is not None:
             inbox.append(delivery)
         # A table as read back lists its files at once, so later runs don't change what is measured here.
-        tables = ingest_tables(spark, inbox, registry, lake, TOPICS)
-        landed |= {(run_no, topic): tables.get(topic) for topic in TOPICS}
-    return _measure(spark, landed)
+        for topic, rows in ingest_tables(spark, inbox, registry, lake, TOPICS).items():
+            landed.append(rows.withColumns({"run_no": F.lit(run_no), "topic": F.lit(topic)}))
 
-
-def _measure(spark: SparkSession, landed: Mapping[tuple[int, str], DataFrame | None]) -> DataFrame:
-    """Count the table of each run and topic. A row of no weight keeps an empty or missing one in the report."""
-    labels = [F.struct(F.lit(run_no).alias("run_no"), F.lit(topic).alias("topic")) for run_no, topic in landed]
-    parts = [spark.range(0, len(landed), numPartitions=1).select(F.col("id").cast("int").alias("place"))]
-    for place, rows in enumerate(landed.values()):
-        if rows is not None:
-            parts.append(rows.select(F.lit(place).alias("place"), "id", F.lit(1).alias("weight")))
-    counted = union_all(parts).groupBy("place").agg(
-        F.count("weight").alias("landed_rows"),
-        (F.count("weight") - F.count("id")).alias("empty_rows"),
+    counts = union_in_layout(spark, landed, "run_no int, topic string, id bigint").groupBy("run_no", "topic").agg(
+        F.count("*").alias("landed_rows"),
+        F.count_if(F.isnull("id")).alias("empty_rows"),
         F.count_distinct("id").alias("distinct_ids"),
-        total(F.col("id").cast("decimal(38,0)")).alias("id_sum"),
+        F.sum(F.col("id").cast("decimal(38,0)")).alias("id_sum"),
     )
-    return counted.withColumn("label", F.get(F.array(*labels), "place")).select("label.*", *counted.columns[1:])
+    runs = spark.range(1, len(deliveries) + 1).select(F.col("id").cast("int"), F.explode(F.lit(list(TOPICS))))
+    return runs.toDF("run_no", "topic").join(counts, ["run_no", "topic"], "left").fillna(0)
 
 
 def ingest_schema_upgrade(spark: SparkSession, data_dir: str, upgrade_at: datetime = UPGRADE_AT) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.model import ORDER_FIELDS, ORDER_REFERENCES
 from rowtide.operators import constraints

@@ -39,14 +39,14 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
         rows.write.save(folder, "parquet", partitionBy=list(partition_by) or None, **options)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table, which outlives any executor, and read it back.
 
     The scratch folder is made here and is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    write_parquet(rows, folder)
+    write_parquet(rows, folder, partition_by)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

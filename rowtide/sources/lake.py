@@ -14,6 +14,8 @@ from rowtide.functions.times import MICROSECOND, local_date
 from rowtide.model import LOCAL_ZONE
 from rowtide.operators.landed import ingested_between
 from rowtide.operators.shapes import as_struct_type, empty_table
+from rowtide.operators.skew import SkewedKeys
+from rowtide.session import default_settings
 from rowtide.sources import folders
 from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import SCHEMAS
@@ -59,13 +61,22 @@ def scan_lake(spark: SparkSession, lake: Lake, topic: str, schema: T.StructType
     path = lake.table(topic)
     if lake.format != "parquet":
         return spark.read.format(lake.format).load(path)
-    table = CommitTable(spark, path, schema)
     if not folders.exists(spark, f"{path}/_spark_metadata") and folders.find(spark, path, "commit=*"):
-        return table.read()
+        return CommitTable(spark, path, schema).read()
     reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 
 
+def replace_table(rows: DataFrame, lake: Lake, topic: str) -> DataFrame:
+    """Publish ``rows`` as the whole of a topic's Parquet table, and return it as read back.
+
+    A stream's table is refused, because the stream would no longer know which messages are in it.
+    """
+    if folders.exists(rows.sparkSession, lake.checkpoint(topic)):
+        raise ValueError(f"{lake.table(topic)} is written by a stream; rebuild it in another lake")
+    return CommitTable(rows.sparkSession, lake.table(topic)).replace(rows)
+
+
 def list_objects(spark: SparkSession, lake: Lake, topic: str) -> DataFrame:
     """List the files under a lake table as ``object_key``, ``last_modified`` and ``file_bytes``.
 
@@ -100,9 +111,9 @@ class DailyTable:
         self.log = CommitTable(spark, path)
 
     def write(self, rows: DataFrame) -> None:
-        """Write the days of ``rows``. Rebalancing gives a small day one file and splits a large one."""
+        """Write the days of ``rows``. A small day gets one file, and a large one is shared among tasks."""
         dated = rows.withColumn("ingestion_date", local_date("ingestion_ts", self.zone))
-        self.log.append(dated.hint("rebalance", "ingestion_date"), partition_by=["ingestion_date"])
+        self.log.append(SkewedKeys(dated, ["ingestion_date"]).gather(dated), partition_by=["ingestion_date"])
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """Read the days from ``first`` to ``last`` inclusive."""
@@ -114,7 +125,10 @@ class DailyTable:
         wanted = [folder for day, folder in days.items() if first <= day <= last]
         if not wanted:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.log.path).parquet(*wanted).drop("commit")
+        # Left alone, Spark starts a task for each folder just to list it.
+        listers = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}):
+            return self.spark.read.load(wanted, "parquet", self.schema, basePath=self.log.path).drop("commit")
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """Read the rows ingested from ``start`` inclusive to ``end`` exclusive."""

@@ -41,7 +41,8 @@ def maintain_sessions(order_log: DataFrame, gap: timedelta, folder: str, interva
     sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, _SESSION, live=F.col("placements") > 0)
 
     def apply(batch: DataFrame, number: int) -> None:
-        _record_placements(placements, batch, number)
+        with cached(batch):
+            _record_placements(placements, batch, number)
         recorded = placements.all_entries()
         unseen = recorded.where(F.col("first_batch") == number)
         repeats = recorded.where("is_repeat").select(*_PLACEMENT).distinct()

@@ -35,7 +35,7 @@ def products(given_dir):
     return "--source", source, "--registry", registry, "--tables", "products"
 
 
-@pytest.mark.parametrize("mode", ["append", "feed", "quarantine"])
+@pytest.mark.parametrize("mode", ["append", "feed", "quarantine", "backfill"])
 def test_ingest_then_preview(run, products, tmp_path, caplog, mode):
     lake = tmp_path / "a lake"
     assert "no readable file" in run("preview", "--lake", lake, "--table", "products")
@@ -46,6 +46,12 @@ def test_ingest_then_preview(run, products, tmp_path, caplog, mode):
     assert "made-up-junk.parquet" in caplog.text
 
 
+def test_a_backfill_leaves_the_table_of_a_stream_alone(run, products, tmp_path):
+    run("ingest", *products, "--lake", tmp_path)
+    with pytest.raises(ValueError, match="written by a stream"):
+        run("ingest", *products, "--lake", tmp_path, "--mode", "backfill")
+
+
 def test_ingest_in_another_format(spark, run, products, given_dir, tmp_path):
     run("ingest", *products, "--lake", tmp_path, "--format", "orc")
     assert scan_lake(spark, Lake(str(tmp_path), "orc"), PRODUCTS).count() == len(decoded(given_dir, [PRODUCTS]))

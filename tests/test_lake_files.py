@@ -220,6 +220,14 @@ def test_compaction_follows_the_target_size(spark, given_dir):
     assert 4 <= len(files.compact_lake_files(spark, given_dir, target_bytes=size // 4 + 1).inputFiles()) <= 6
 
 
+def test_a_huge_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("id", "timestamp_seconds(if(id < 100, 0, 86400)) AS ingestion_ts")
+    table = DailyTable(spark, str(tmp_path), rows.schema)
+    table.write(rows)
+    small, huge = (table.read(day, day).inputFiles() for day in (date(1970, 1, 1), date(1970, 1, 2)))
+    assert len(small) == 1 and len(huge) > 4
+
+
 def test_rewriting_a_day_replaces_only_that_day_and_reads_open_only_their_days(spark, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "lake_orders")
     table = DailyTable(spark, str(tmp_path), rows.schema)
