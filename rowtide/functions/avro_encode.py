@@ -39,16 +39,16 @@ def with_avro(rows: DataFrame, name: str, fields: Fields, schema: AvroType, pref
     given = rows.withColumns(inputs)
     sql = _RecordSql(given.schema)
     message = _concat([f"X'{prefix.hex()}'", *sql.record(schema, columns, "record")])
-    prepared = given.selectExpr("*", *[f"{number} AS {column}" for column, number in sql.numbers.items()])
+    prepared = given.selectExpr("*", *[f"{value} AS {column}" for column, value in sql.shared.items()])
     return prepared.selectExpr(*map(_quoted, rows.columns), f"{message} AS {_quoted(name)}")
 
 
 class _RecordSql:
-    """Gives SQL for the pieces of a record's bytes. The ``numbers`` that these use often are computed first."""
+    """Gives SQL for the pieces of a record's bytes. The values ``shared`` among these are computed first."""
 
     def __init__(self, inputs: T.StructType):
         self.inputs = inputs
-        self.numbers: dict[str, str] = {}
+        self.shared: dict[str, str] = {}
 
     def record(self, avro: AvroType, columns: dict, label: str) -> list[str]:
         """Encode a record whose fields are input columns."""
@@ -98,7 +98,7 @@ class _RecordSql:
         unfit = _failure(f"{label} does not fit its schema")
         match avro.kind:
             case _ if isinstance(avro.spark_type, T.DecimalType):
-                return self._decimal(avro, value, label)
+                return self._decimal(avro, value)
             case "int" | "long":
                 return self._varint(_as_number(avro, value), 32 if avro.kind == "int" else 64)
             case "boolean":
@@ -119,7 +119,7 @@ class _RecordSql:
 
         The first eight bytes are laid out in one 64-bit word, from which the unused ones are shifted out.
         """
-        zigzag = self._shared(f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))")
+        zigzag = self._share(f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))")
         groups = [
             f"{_shifted(zigzag, 56 - 15 * place)} & {0x7F << 56 - 8 * place}L" for place in range(min(bits // 7 + 1, 8))
         ]
@@ -132,27 +132,25 @@ class _RecordSql:
         rest = f"get(transform(array({top}), top -> unhex(hex(if(top < 128L, top, shiftleft(top, 8) | 1L)))), 0)"
         return [f"unhex(hex({word} ^ if({top} = 0L, 128L, 0L)))", f"if({top} = 0L, X'', {rest})"]
 
-    def _decimal(self, avro: AvroType, value: str, label: str) -> list[str]:
+    def _decimal(self, avro: AvroType, value: str) -> list[str]:
         """The unscaled number in big-endian two's complement: in a fixed size, or in as few bytes as hold it."""
-        if avro.spark_type.precision > _MAX_LONG_DIGITS:
-            raise SchemaError(f"{label} has more than {_MAX_LONG_DIGITS} digits, which can be read but not written")
-        unscaled = self._shared(f"bigint({value} * {10**avro.spark_type.scale})")
-        size = avro.size or self._shared(f"int(length(bin(greatest({unscaled}, ~{unscaled}))) div 8 + 1)")
-        padded = f"unhex(lpad(hex({unscaled}), {2 * max(avro.size, 8)}, if({unscaled} < 0, 'F', '0')))"
-        digits = f"substring({padded}, -{size})"
-        return [digits] if avro.kind == "fixed" else [f"unhex(hex(2 * {size}))", digits]
-
-    def _shared(self, number: str) -> str:
-        column = f"_number{len(self.numbers)}"
-        self.numbers[column] = number
+        digits = _unscaled_hex(avro.spark_type, value)
+        if avro.kind == "fixed":
+            return [f"unhex(right(lpad({digits}, {2 * avro.size + 32}, if({value} < 0, 'F', '0')), {2 * avro.size}))"]
+        shortest = self._share(f"unhex(regexp_replace({digits}, '^(00)+(?=[0-7])|^(FF)+(?=[89A-F])', ''))")
+        return [f"unhex(hex(2 * length({shortest})))", shortest]
+
+    def _share(self, value: str) -> str:
+        column = f"_shared{len(self.shared)}"
+        self.shared[column] = value
         return column
 
 
 class _ItemSql(_RecordSql):
     """Gives SQL for a collection's items, which exist only inside a loop and so can't become columns."""
 
-    def _shared(self, number: str) -> str:
-        return number
+    def _share(self, value: str) -> str:
+        return value
 
 
 def _branches(avro: AvroType) -> list[tuple[str, AvroType]]:
@@ -179,6 +177,16 @@ def _as_number(avro: AvroType, value: str) -> str:
     return f"(({value} - pmod({value}, 1000)) div 1000)" if avro.in_millis else value
 
 
+def _unscaled_hex(kind: T.DecimalType, value: str) -> str:
+    """Write a decimal without its point as one 64-bit word in hex, or as two if it has too many digits for one."""
+    if kind.precision <= _MAX_LONG_DIGITS:
+        return f"lpad(hex(bigint({value} * {10**kind.scale})), 16, '0')"
+    pattern = f"S{'0' * (kind.precision - kind.scale)}.{'0' * kind.scale}".rstrip(".")
+    unscaled = f"CAST(replace(to_char({value}, '{pattern}'), '.') AS DECIMAL(38, 0))"
+    high, low = f"{unscaled} div {2**64} - int({unscaled} % {2**64} < 0)", f"string(pmod({unscaled}, {2**64}))"
+    return f"concat(lpad(hex({high}), 16, '0'), lpad(conv({low}, 10, 16), 16, '0'))"
+
+
 def _shifted(number: str, bits: int) -> str:
     return f"shiftleft({number}, {bits})" if bits > 0 else f"shiftright({number}, {-bits})"
 

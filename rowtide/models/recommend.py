@@ -7,7 +7,7 @@ customer is ever scored against every product, and no product against every othe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.sequences import Sequences
@@ -27,7 +27,7 @@ def recommend(purchases: DataFrame, places: int, groups: int = 16, passes: int =
     customers, products = SkewedKeys(bought, ["customer_id"]), SkewedKeys(bought, ["product_id"])
     members = _seed_groups(bought, groups)
     for _ in range(passes):
-        grouped = materialize(customers.join(bought, members))
+        grouped = materialize(customers.join(bought, members.select("customer_id", "group")))
         buyers = _buyers_by_group(grouped, groups)
         members = _regroup(products.join(grouped, buyers), buyers, groups)
     members = materialize(members)
@@ -43,9 +43,14 @@ def _seed_groups(bought: DataFrame, groups: int) -> DataFrame:
     return bought.groupBy("customer_id").agg(rarest.cast("int").alias("group"))
 
 
+def _per_group(sql: str, groups: int) -> Column:
+    """Make an array of one expression for each group, whose number stands in ``sql`` as ``{0}``."""
+    return F.expr(f"array({', '.join(sql.format(group) for group in range(groups))})")
+
+
 def _buyers_by_group(grouped: DataFrame, groups: int) -> DataFrame:
     """Count each product's buyers in every group, as the array ``buyers``, and ``overall``."""
-    counts = F.array(*[F.count_if(F.col("group") == group) for group in range(groups)])
+    counts = _per_group("count_if(`group` = {0})", groups)
     return materialize(grouped.groupBy("product_id").agg(counts.alias("buyers"), F.count("*").alias("overall")))
 
 
@@ -55,14 +60,11 @@ def _regroup(purchases: DataFrame, buyers: DataFrame, groups: int) -> DataFrame:
     Each purchase has one vote, shared out by how much the product weighs in each group's purchases. The
     customer's own purchase isn't counted, or they would always find their present group the best.
     """
-    in_group = [F.col("buyers")[group] for group in range(groups)]
-    sizes = buyers.agg(*[F.greatest(F.sum(count), F.lit(1)) for count in in_group]).first()
-    weights = {
-        f"weight{group}": (count - (F.col("group") == group).cast("int")) / sizes[group]
-        for group, count in enumerate(in_group)
-    }
-    weighed = purchases.withColumns(weights).withColumn("whole", sum(map(F.col, weights)))
-    votes = F.array(*[F.sum(F.try_divide(weight, "whole")) for weight in weights])
+    sizes = buyers.agg(_per_group("greatest(sum(buyers[{0}]), 1)", groups)).scalar()
+    weights = _per_group("(buyers[{0}] - int(`group` = {0})) / sizes[{0}]", groups)
+    whole = F.expr(" + ".join(f"weights[{group}]" for group in range(groups)))
+    weighed = purchases.withColumn("sizes", sizes).withColumn("weights", weights).withColumn("whole", whole)
+    votes = _per_group("sum(try_divide(weights[{0}], whole))", groups)
     tallies = weighed.groupBy("customer_id").agg(votes.alias("votes"), F.count("*").alias("owned"))
     winner = F.coalesce(F.array_position("votes", F.array_max("votes")) - 1, F.lit(0))
     return tallies.select("customer_id", winner.cast("int").alias("group"), "owned")

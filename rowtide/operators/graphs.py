@@ -35,8 +35,9 @@ def linked_groups(memberships: DataFrame, node: str, link: str, task_edges: int
 
     Returns each ``node`` with ``group_id``, its group's lowest node, and ``group_size``. The holders of a
     link are each tied to the lowest of them, so a common link gives as many edges as holders and no more.
+    ``memberships`` is read several times, so it should be a plain scan.
     """
-    held = materialize(memberships.select(F.col(node).alias("node"), F.col(link).alias("link")).distinct())
+    held = memberships.select(F.col(node).alias("node"), F.col(link).alias("link"))
     linking = held.where(F.isnotnull("link"))
     ends = linking.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("highest"))
     shared = ends.where(F.col("other") < F.col("highest")).select("link", "other")

@@ -35,7 +35,8 @@ def volume_by_local_hour(rows: DataFrame, zone: str) -> DataFrame:
 
 def stalls(rows: DataFrame, longer_than: timedelta) -> DataFrame:
     """Find the gaps between consecutive batches, with the size of the batch that ended each."""
-    linked = Sequences(rows, [], ["ingestion_ts"]).annotate(batches(rows), stalled_from=previous("ingestion_ts"))
+    counted = materialize(batches(rows))
+    linked = Sequences(counted, [], ["ingestion_ts"]).annotate(counted, stalled_from=previous("ingestion_ts"))
     return linked.where(elapsed("stalled_from", "ingestion_ts") > micros(longer_than)).select(
         "stalled_from",
         F.col("ingestion_ts").alias("resumed_at"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +31,7 @@ _COMMIT_NAME = re.compile(r"/commit=(\d+)-(\d+)-\w+$")
 
 @dataclass(frozen=True)
 class Commit:
-    """One complete write."""
+    """One write, and the range of numbers that it stands for."""
 
     first: int
     last: int
@@ -48,24 +48,20 @@ class CommitTable:
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """List the commits that make up the table, or made it up before a commit, oldest first."""
-        chosen: list[Commit] = []
-        for commit in sorted(self._find("*"), key=lambda commit: (-commit.last, commit.first, commit.folder)):
-            if before is None or commit.last < before:
-                chosen.append(commit)
-                before = commit.first
-        return chosen[::-1]
+        return list(self._newest_first(before))[::-1]
 
     def superseded(self) -> list[str]:
         """List the folders that only readers of earlier versions need, for the owner's retention job."""
-        return sorted({commit.folder for commit in self._find("*")} - {commit.folder for commit in self.commits()})
+        complete = set(filter(self._is_complete, self._attempts("*")))
+        return sorted(commit.folder for commit in complete.difference(self.commits()))
 
     def appended(self, number: int) -> Commit | None:
         """Find the append with this number, if it is complete."""
-        return min(self._find(f"{number}-{number}-*"), key=lambda commit: commit.folder, default=None)
+        return next(filter(self._is_complete, self._attempts(f"{number}-{number}-*")), None)
 
     def next_number(self) -> int:
         """Give the number after the last commit's."""
-        return max((commit.last + 1 for commit in self._find("*")), default=0)
+        return next((commit.last + 1 for commit in self._newest_first()), 0)
 
     def append(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Add rows. A number that is committed already is passed over, so a repeated batch lands once."""
@@ -97,10 +93,21 @@ class CommitTable:
         folders.write_parquet(rows, folder, partition_by, **_LEAVE_MARKER)
         return folder
 
-    def _find(self, name_pattern: str) -> list[Commit]:
-        markers = folders.find(self.spark, self.path, f"commit={name_pattern}/{_MARKER}")
-        names = [_COMMIT_NAME.search(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
-        return [Commit(int(name[1]), int(name[2]), name.string) for name in names if name]
+    def _newest_first(self, before: int | None = None) -> Iterator[Commit]:
+        """Walk back through the table. Superseded folders are never opened, however many have piled up."""
+        for commit in self._attempts("*"):
+            if (before is None or commit.last < before) and self._is_complete(commit):
+                yield commit
+                before = commit.first
+
+    def _attempts(self, name_pattern: str) -> list[Commit]:
+        """List the writes that were begun: the newest first, and of those the one that spans the most."""
+        names = map(_COMMIT_NAME.search, folders.find(self.spark, self.path, f"commit={name_pattern}"))
+        attempts = [Commit(int(name[1]), int(name[2]), name.string) for name in names if name]
+        return sorted(attempts, key=lambda commit: (-commit.last, commit.first, commit.folder))
+
+    def _is_complete(self, commit: Commit) -> bool:
+        return folders.exists(self.spark, f"{commit.folder}/{_MARKER}")
 
 
 def publish_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

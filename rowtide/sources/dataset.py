@@ -29,6 +29,9 @@ SCHEMAS = {
 # A stream works off a backlog in batches of about this size, so a failure costs one batch and not the run.
 BATCH_BYTES = 256 * 2**30
 
+# By default a stream passes over a new file that is dated a week before its newest, such as one from a backup.
+_ANY_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Locate a table of the data folder."""
@@ -53,7 +56,7 @@ def stream_files(
         # A file stream takes a folder or a pattern, so the file is given as a pattern with one choice.
         folder, _, name = folders.escape_glob(folders.qualified(spark, path)).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE).parquet(path)
 
 
 def read_dumps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -55,7 +55,9 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths below ``folder`` that match the glob ``pattern``; none if the folder is missing."""
     file_system, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    # Fetched one by one, the paths of a large folder would take several calls to the JVM each.
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(found).mkString("\0").split("\0") if found else []
 
 
 def exists(spark: SparkSession, location: str) -> bool:

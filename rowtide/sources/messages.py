@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rowtide.model import MESSAGE_SCHEMA
 from rowtide.session import default_settings
@@ -86,10 +87,17 @@ class Broker:
         }
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        return from_broker_layout(spark.read.format("kafka").options(**self.reader_options(topics)).load())
+        return self._load(spark, spark.read, topics)
 
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        return from_broker_layout(spark.readStream.format("kafka").options(**self.reader_options(topics)).load())
+        return self._load(spark, spark.readStream, topics)
+
+    def _load(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]
+    ) -> DataFrame:
+        """Without ``minPartitions``, each of the broker's partitions would be read by one task, however hot it is."""
+        options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.reader_options(topics)}
+        return from_broker_layout(reader.load(format="kafka", **options))
 
 
 def from_broker_layout(records: DataFrame) -> DataFrame:

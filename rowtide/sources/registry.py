@@ -103,10 +103,10 @@ class Registry:
         return latest and self.schemas(subject).get(latest.schema_id)
 
     def bound_topics(self, topics: Iterable[str]) -> list[str]:
-        """Keep the topics whose values can be decoded, and warn about each other one."""
+        """Keep the topics that have a schema for their values, and warn about each other one."""
         bound = []
         for topic in dict.fromkeys(topics):
-            if self.schemas(value_subject(topic)):
+            if self.latest(value_subject(topic)):
                 bound.append(topic)
             else:
                 logger.warning("Skipping topic %s: the registry has no schema for its values", topic)

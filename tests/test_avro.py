@@ -152,6 +152,17 @@ def test_dates_and_times(spark):
     assert rows_of(encode(spark, schema, [value])) == [{"body": body}]
 
 
+@pytest.mark.parametrize("scale", [0, 10, 38])
+def test_decimals_of_38_digits(spark, scale):
+    schema = record("Wide", {"amount": {**MONEY, "precision": 38, "scale": scale}})
+    numbers = [side * size for size in (0, 1, 127, 128, 129, 2**63, 2**64, 2**64 + 1, 10**38 - 1) for side in (1, -1)]
+    values = [{"amount": Decimal(f"{number}e-{scale}")} for number in numbers]
+    digits = [number.to_bytes(max(number, ~number).bit_length() // 8 + 1, signed=True) for number in numbers]
+    bodies = [write_long(len(part)) + part for part in digits]
+    assert [row["body"] for row in rows_of(encode(spark, schema, values))] == bodies
+    assert decode(schema, bodies) == values
+
+
 def test_unions_of_several_types_and_blocks_with_sizes():
     schema = record("Mixed", {"either": ["string", "null", "long"], "numbers": {"type": "array", "items": "int"}})
     two_blocks = b"".join(map(write_long, [-2, 2, 7, 8, 1, 9, 0]))

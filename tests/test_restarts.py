@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the batches, and survive restarts and batches that are cut short."""
 
 import json
+import os
 import time
 from contextlib import contextmanager
 from itertools import count
@@ -102,6 +103,15 @@ def test_ingestion_lands_a_repeated_batch_once_and_leaves_earlier_files_alone(sp
     assert_same_rows(landing.ingest_all_tables(spark, str(data_dir), str(out)).drop("ingestion_ts"), expected)
 
 
+def test_a_file_that_turns_up_with_an_old_date_is_still_ingested(spark, odd_dir, tmp_path):
+    data_dir = tmp_path / "data"
+    for part in deliveries(odd_dir, data_dir, 2):
+        if part:
+            os.utime(data_dir / "topic_messages.parquet" / f"{part}.parquet", (86_400, 86_400))
+        landed = landing.ingest_all_tables(spark, str(data_dir), str(tmp_path / "lake"))
+    assert landed.count() == len(decoded(odd_dir))
+
+
 def test_replica_across_batches_and_repeats(spark, odd_dir, tmp_path):
     data_dir, out = tmp_path / "data", tmp_path / "lake"
     for _ in deliveries(odd_dir, data_dir, 3):

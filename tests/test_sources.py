@@ -73,6 +73,8 @@ def test_messages_of_an_unusable_schema_are_faulty_not_fatal(spark, tmp_path):
     inspected = inspection.inspect_change_messages(spark, data_dir).where(f"topic = '{PRODUCTS}'")
     assert {row.value_error for row in inspected.collect()} == {None, "short", "magic", "schema"}
     assert {row.malformed for row in inspection.decode_with_latest_schema(spark, data_dir).collect()} == {True}
+    landed = landing.ingest_all_tables(spark, data_dir).where(f"topic = '{PRODUCTS}'")
+    assert [row.id for row in landed.collect()] == [None] * inspected.where("value_error IS NOT NULL").count()
 
 
 def test_topics_whose_fields_clash_are_inspected_each_in_its_own_types(spark):
@@ -105,6 +107,12 @@ def test_broker_settings_and_layout(spark):
     assert from_broker_layout(empty_table(spark, columns)).dtypes == empty_table(spark, MESSAGE_SCHEMA).dtypes
 
 
+def test_a_broker_is_read_by_at_least_as_many_tasks_as_the_cluster_has_cores(spark):
+    cluster = MagicMock(**{"sparkContext.defaultParallelism": 4000})
+    open_source("kafka://one.example:9092").stream(cluster, ["a"])
+    assert cluster.readStream.load.call_args.kwargs.items() >= {"format": "kafka", "minPartitions": "4000"}.items()
+
+
 def test_loading_creates_missing_tables_and_keeps_stored_rows(spark, odd_dir, tmp_path):
     for name in ("pending_inserts", "db_products"):
         shop.write_table(tmp_path / f"{name}.parquet", name, stored_rows(odd_dir, name))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -43,6 +44,16 @@ def test_an_unfinished_write_is_never_seen(spark, tmp_path):
     assert ids(table.read()) == [0, 1, 9]
 
 
+def test_reading_opens_no_superseded_folder(spark, tmp_path, monkeypatch):
+    table = CommitTable(spark, str(tmp_path), "id bigint")
+    for number in range(500):
+        (tmp_path / f"commit={number}-{number}-old").mkdir()
+        (tmp_path / f"commit={number}-{number}-old" / "_SUCCESS").touch()
+    table.replace(spark.range(2))
+    monkeypatch.setattr(folders, "exists", Mock(wraps=folders.exists))
+    assert (ids(table.read()), folders.exists.call_count) == ([0, 1], 1)
+
+
 def test_small_merges_are_folded_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "FOLD_AT", 4)
     table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], live=F.isnotnull("value"))
