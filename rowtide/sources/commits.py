@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from rowtide.operators.shapes import as_struct_type, best_per_key, empty_table, in_layout
 from rowtide.operators.skew import lookup
+from rowtide.session import default_settings
 from rowtide.sources import folders
 
 # The column in which a keyed table notes the number of the merge that wrote an entry.
@@ -41,9 +42,12 @@ class Commit:
 class CommitTable:
     """A table that is appended to or replaced. Without ``schema``, reading takes it from the files."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | T.StructType | None = None, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
+        self.partition_by = list(partition_by)
         self.schema = None if schema is None else as_struct_type(schema)
 
     def commits(self, before: int | None = None) -> list[Commit]:
@@ -63,16 +67,15 @@ class CommitTable:
         """Give the number after the last commit's."""
         return next((commit.last + 1 for commit in self._newest_first()), 0)
 
-    def append(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. A number that is committed already is passed over, so a repeated batch lands once."""
         number = self.next_number() if number is None else number
         if not self.appended(number):
-            self.write(rows, number, number, partition_by)
+            self.write(rows, number, number)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the new version of the whole table, and return it as read back."""
-        folder = self.write(rows, 0, self.next_number())
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(self.write(rows, 0, self.next_number()))
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table as it is, or as it was before a commit."""
@@ -80,17 +83,25 @@ class CommitTable:
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """Read the rows written by some commits."""
-        paths = [commit.folder for commit in commits]
+        return self.read_folders([commit.folder for commit in commits])
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """Read the folders of some commits, or of some of their partitions."""
         if not paths and self.schema is None:
             raise FileNotFoundError(f"{self.path} has no complete commit")
         if not paths:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.load(paths, "parquet", self.schema, mergeSchema=len(paths) > 1)
-
-    def write(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()) -> str:
+        options = {"mergeSchema": len(paths) > 1, **({"basePath": self.path} if self.partition_by else {})}
+        # Left alone, Spark starts a task for each folder just to list it.
+        listers = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}):
+            rows = self.spark.read.load(list(paths), "parquet", self.schema, **options)
+        return rows.drop("commit") if self.partition_by else rows
+
+    def write(self, rows: DataFrame, first: int, last: int) -> str:
         """Write the commit that stands in for the numbers ``first`` to ``last``, and give its folder."""
         folder = f"{self.path}/commit={first}-{last}-{uuid.uuid4().hex[:12]}"
-        folders.write_parquet(rows, folder, partition_by, **_LEAVE_MARKER)
+        folders.write_parquet(rows, folder, self.partition_by, **_LEAVE_MARKER)
         return folder
 
     def _newest_first(self, before: int | None = None) -> Iterator[Commit]:
@@ -134,12 +145,14 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Column | None = None,
         live: Column | None = None,
+        partition_by: Sequence[str] = (),
     ):
         self.schema = as_struct_type(schema)
         self.keys = list(keys)
         self.precedence = precedence
         self.live = F.lit(True) if live is None else live
-        self.log = CommitTable(spark, path, T.StructType([*self.schema, T.StructField(MERGE_NO, T.LongType())]))
+        stored = T.StructType([*self.schema, T.StructField(MERGE_NO, T.LongType())])
+        self.log = CommitTable(spark, path, stored, partition_by)
 
     def merge(self, changes: DataFrame, number: int | None = None) -> int:
         """Merge a batch, whole or not at all, and give its ``number``. Merging under it again changes nothing.
@@ -161,8 +174,7 @@ class KeyedTable:
         entries = in_layout(changes, self.schema)
         if self.precedence is not None:
             entries = best_per_key(entries, self.keys, self.precedence)
-        numbered = entries.withColumn(MERGE_NO, F.lit(number).cast("bigint"))
-        self.log.write(numbered.sortWithinPartitions(*self.keys), number, number)
+        self._write_sorted(entries.withColumn(MERGE_NO, F.lit(number).cast("bigint")), number, number)
         return number
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -188,8 +200,8 @@ class KeyedTable:
         return self.log.read(before)
 
     def merged_entries(self, number: int) -> DataFrame:
-        """Read back the entries of the latest merge, whose ``number`` is given. That is cheaper than its batch."""
-        return self.log.read_commits([self.log.appended(number)]).drop(MERGE_NO)
+        """Read back the entries that one merge wrote, which costs less than reducing its batch again."""
+        return self.log.read_commits([self.log.appended(number)]).select(*self.schema.names)
 
     def decide(self, entries: DataFrame) -> DataFrame:
         """Reduce :meth:`all_entries`, thinned out by key columns only, to the deciding ones."""
@@ -208,5 +220,7 @@ class KeyedTable:
     def _fold(self, commits: Sequence[Commit]) -> None:
         if len(commits) > 1:
             in_ranges = self.log.read_commits(commits).repartitionByRange(*self.keys)
-            folded = self.decide(in_ranges).sortWithinPartitions(*self.keys)
-            self.log.write(folded, commits[0].first, commits[-1].last)
+            self._write_sorted(self.decide(in_ranges), commits[0].first, commits[-1].last)
+
+    def _write_sorted(self, entries: DataFrame, first: int, last: int) -> None:
+        self.log.write(entries.sortWithinPartitions(*self.log.partition_by, *self.keys), first, last)

@@ -15,7 +15,6 @@ from rowtide.model import LOCAL_ZONE
 from rowtide.operators.landed import ingested_between
 from rowtide.operators.shapes import as_struct_type, empty_table
 from rowtide.operators.skew import SkewedKeys
-from rowtide.session import default_settings
 from rowtide.sources import folders
 from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import SCHEMAS
@@ -107,13 +106,13 @@ class DailyTable:
     def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType, zone: str = LOCAL_ZONE):
         self.spark = spark
         self.zone = zone
-        self.schema = T.StructType([*as_struct_type(schema), T.StructField("ingestion_date", T.DateType())])
-        self.log = CommitTable(spark, path)
+        dated = T.StructType([*as_struct_type(schema), T.StructField("ingestion_date", T.DateType())])
+        self.log = CommitTable(spark, path, dated, partition_by=["ingestion_date"])
 
     def write(self, rows: DataFrame) -> None:
         """Write the days of ``rows``. A small day gets one file, and a large one is shared among tasks."""
         dated = rows.withColumn("ingestion_date", local_date("ingestion_ts", self.zone))
-        self.log.append(SkewedKeys(dated, ["ingestion_date"]).gather(dated), partition_by=["ingestion_date"])
+        self.log.append(SkewedKeys(dated, ["ingestion_date"]).gather(dated))
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """Read the days from ``first`` to ``last`` inclusive."""
@@ -122,13 +121,7 @@ class DailyTable:
             for commit in self.log.commits()
             for folder in folders.find(self.spark, commit.folder, "ingestion_date=*")
         }
-        wanted = [folder for day, folder in days.items() if first <= day <= last]
-        if not wanted:
-            return empty_table(self.spark, self.schema)
-        # Left alone, Spark starts a task for each folder just to list it.
-        listers = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers}):
-            return self.spark.read.load(wanted, "parquet", self.schema, basePath=self.log.path).drop("commit")
+        return self.log.read_folders([folder for day, folder in days.items() if first <= day <= last])
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """Read the rows ingested from ``start`` inclusive to ``end`` exclusive."""

@@ -25,9 +25,9 @@ from rowtide.streaming.runner import Maintained, Streams, for_each_batch
 
 
 def state_table(spark: SparkSession, path: str, log_schema: T.StructType) -> KeyedTable:
-    """Open a stored table into which the rows of a change log, or of several stacked ones, are merged."""
+    """Open a stored table into which a change log is merged. Stacked logs are kept in a folder for each table."""
     keys = [name for name in ROW_KEY if name in log_schema.names]
-    return KeyedTable(spark, path, log_schema, keys, precedence=recency(), live=~is_delete())
+    return KeyedTable(spark, path, log_schema, keys, precedence=recency(), live=~is_delete(), partition_by=keys[1:])
 
 
 def maintain_state(log: DataFrame, folder: str, interval: str | None = None) -> Maintained:
