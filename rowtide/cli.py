@@ -25,7 +25,7 @@ from rowtide.session import build_session, storage_settings
 from rowtide.sources.commits import publish_tables
 from rowtide.sources.database import Database, seed_database, take_snapshot
 from rowtide.sources.folders import escape_glob, exists, new_folder
-from rowtide.sources.lake import Lake, list_objects, replace_table, scan_lake
+from rowtide.sources.lake import TARGET_FILE_BYTES, Lake, compact_table, list_objects, replace_table, scan_lake
 from rowtide.sources.messages import Archive, open_source
 from rowtide.sources.registry import open_registry
 from rowtide.streaming.ingest import ingest_continuously, ingest_tables
@@ -38,6 +38,8 @@ _INGEST_MODES = ("append", "continuous", "quarantine", "feed", "replica", "backf
 _LOGIN_VARIABLES = {"user": "PGUSER", "password": "PGPASSWORD"}
 _URL_HELP = "JDBC URL of the database; the login comes from PGUSER and PGPASSWORD"
 
+_names = partial(str.split, sep=",")
+
 # How a job's setting is read from text, by the setting's declared type.
 _SETTING_TYPES: dict[str, Callable[[str], object]] = {
     "str": str,
@@ -45,7 +47,7 @@ _SETTING_TYPES: dict[str, Callable[[str], object]] = {
     "float": float,
     "datetime": instant,
     "timedelta": lambda text: timedelta(seconds=float(text)),
-    "Sequence[str]": lambda text: text.split(","),
+    "Sequence[str]": _names,
 }
 
 
@@ -101,12 +103,27 @@ def preview(spark: SparkSession, options: argparse.Namespace) -> None:
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the result of a Spark SQL query over the lake, where each table goes by its name in the database."""
     lake = Lake(options.lake, options.format)
-    for table, topic in zip(options.tables, _topics(options)):
-        if exists(spark, lake.table(topic)):
-            scan_lake(spark, lake, topic).createOrReplaceTempView(table)
+    for table, topic in _landed(spark, options).items():
+        scan_lake(spark, lake, topic).createOrReplaceTempView(table)
     spark.sql(options.query).show(options.rows, truncate=False)
 
 
+def health(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Open every data file of the lake tables, and print how many are usable, empty or unreadable."""
+    for topic in _landed(spark, options).values():
+        files = lake_files.file_health(lake_files.data_files(list_objects(spark, Lake(options.lake), topic)))
+        summary = files.groupBy("topic", "status").agg(
+            F.count("*").alias("files"), F.sum("row_count").alias("rows"), F.min("object_key").alias("example")
+        )
+        summary.show(truncate=False)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the lake tables into another lake, as few large files."""
+    for topic in _landed(spark, options).values():
+        compact_table(spark, Lake(options.lake, options.format), topic, Lake(options.out), options.target_bytes)
+
+
 def snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a running PostgreSQL database as of one moment, and publish its rows as snapshot messages."""
     registry, taken_at = open_registry(spark, options.registry, _topics(options)), datetime.now(UTC)
@@ -154,6 +171,12 @@ def _topics(options: argparse.Namespace) -> list[str]:
     return [topic_name(table, options.database, options.db_schema) for table in options.tables]
 
 
+def _landed(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
+    """Give the topic of each chosen table that the lake has."""
+    topics = dict(zip(options.tables, _topics(options)))
+    return {table: topic for table, topic in topics.items() if exists(spark, Lake(options.lake).table(topic))}
+
+
 def _database(options: argparse.Namespace) -> Database:
     login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
     return Database(options.url, {**login, "currentSchema": options.db_schema}, connections=options.connections)
@@ -179,7 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
     naming.add_argument("--db-schema", default=DB_SCHEMA, help="second part of the topic names")
 
     listed = argparse.ArgumentParser(add_help=False, parents=[naming])
-    listed.add_argument("--tables", nargs="+", default=list(TABLES), help="the captured tables")
+    listed.add_argument("--tables", type=_names, default=list(TABLES), help="the captured tables, joined by commas")
 
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the lake")
@@ -216,6 +239,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("query")
     options.add_argument("--rows", type=int, default=20, help="rows to print")
 
+    command(health, listed, lake)
+
+    options = command(compact, listed, lake)
+    options.add_argument("--out", required=True, help="root folder of the lake for the copies")
+    options.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of a file")
+
     options = command(preview, naming, lake)
     options.add_argument("--table", default="orders")
     options.add_argument("--rows", type=int, default=5)

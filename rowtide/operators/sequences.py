@@ -104,7 +104,7 @@ def min_after(value: Column | str) -> Look:
 
 
 class Sequences:
-    """The rows of each key in ascending ``order``, which must tell a key's rows apart.
+    """The rows of each key in ascending ``order``, which must tell a key's rows apart and never be all null.
 
     ``measure_on`` is sampled to find the hot keys and where to cut them. It may be any cheap table that is
     spread like the rows to annotate. Without keys, all rows form one sequence. For example, this is ``lag``::
@@ -147,7 +147,7 @@ class Sequences:
         return self.annotate(rows, **{name: count_before()}).withColumn(name, F.col(name) + first)
 
     def without_copies(self, rows: DataFrame, arrival: str) -> DataFrame:
-        """Of the rows that are equal in key and in a non-null order, keep the one with the lowest ``arrival``.
+        """Of the rows that are equal in key and order, keep the one with the lowest ``arrival``.
 
         The result keeps its ``SLICE`` column, so annotating it needs no further shuffle. Only hot keys, which
         any flood of copies must belong to, are thinned out beforehand.

@@ -78,11 +78,11 @@ class SkewedKeys:
     def _salts(self) -> Column | None:
         """Over how many tasks a row's key is spread: its slices, up to the next power of two. None if no key is hot."""
         types = self.measure_on.schema
-        fingerprint = F.xxhash64(*[F.col(key).try_cast(types[key].dataType) for key in self.keys])
+        fingerprint = F.xxhash64(*[F.col(name).try_cast(types[name].dataType) for name in self.keys])
         counts = balance_sample(self.measure_on).groupBy(fingerprint).count()
         hot_by_salts = defaultdict(list)
-        for hot, samples in counts.where(F.col("count") >= HOT_SAMPLES).collect():
-            hot_by_salts[2 ** (samples // SAMPLES_PER_SLICE - 1).bit_length()].append(hot)
+        for key, samples in counts.where(F.col("count") >= HOT_SAMPLES).collect():
+            hot_by_salts[2 ** (samples // SAMPLES_PER_SLICE - 1).bit_length()].append(key)
         choices = [F.when(fingerprint.isin(*hot), salts) for salts, hot in hot_by_salts.items()]
         return F.coalesce(*choices, F.lit(1)) if choices else None
 

@@ -25,6 +25,7 @@ from rowtide.streaming.progress import ProgressLog, with_archive_backlog
 from rowtide.streaming.replica import replicate_topics
 
 REPLAY_START = instant("2025-10-09 12:00")
+REVIEW_COLUMNS = "id bigint, product_id bigint, stars bigint, remark string, lang string, tip decimal(10,2)"
 
 _ORDERS = topic_name("orders")
 _POSITION = "partition_no int, msg_offset bigint"
@@ -48,16 +49,16 @@ def ingest_all_tables(spark: SparkSession, data_dir: str, out: str | None = None
     return _by_topic(spark, tables, _LANDED)
 
 
-def ingest_added_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Land the reviews, which shows that a newly captured table needs no code of its own.
+def ingest_added_table(
+    spark: SparkSession, data_dir: str, out: str | None = None, table: str = "reviews", shown: str = REVIEW_COLUMNS
+) -> DataFrame:
+    """Land a newly captured ``table``, which needs no code of its own.
 
     The lake table gets every field of every registered version, in its widest type. A field that a message's
-    version lacks is null.
+    version lacks is null. ``shown`` only chooses the columns of the result.
     """
-    lake = Lake(out or new_folder(spark, "lake"))
-    topics = [topic_name("reviews")]
+    lake, topics = Lake(out or new_folder(spark, "lake")), [topic_name(table)]
     tables = ingest_tables(spark, dataset_archive(data_dir), read_registry(spark, data_dir), lake, topics)
-    shown = "id bigint, product_id bigint, stars bigint, remark string, lang string, tip decimal(10,2)"
     return union_in_layout(spark, tables.values(), f"{shown}, ingestion_ts timestamp")
 
 

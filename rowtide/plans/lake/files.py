@@ -12,6 +12,7 @@ from rowtide.operators.checkpoints import batch_offsets
 from rowtide.operators.sales import sales_by_product
 from rowtide.sources.dataset import read_table
 from rowtide.sources.folders import new_folder
+from rowtide.sources.lake import TARGET_FILE_BYTES
 
 # The widest columns that the files of each lake table have had.
 LAKE_SCHEMAS = {
@@ -19,7 +20,6 @@ LAKE_SCHEMAS = {
     "products": f"{ROW_SCHEMAS['products']}, ingestion_ts timestamp",
     "orders": f"{ROW_SCHEMAS['orders']}, ingestion_ts timestamp",
 }
-TARGET_FILE_BYTES = 128 * 2**20
 
 
 def _files(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:

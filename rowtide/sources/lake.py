@@ -19,6 +19,8 @@ from rowtide.sources import folders
 from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import SCHEMAS
 
+TARGET_FILE_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -76,6 +78,18 @@ def replace_table(rows: DataFrame, lake: Lake, topic: str) -> DataFrame:
     return CommitTable(rows.sparkSession, lake.table(topic)).replace(rows)
 
 
+def compact_table(
+    spark: SparkSession, lake: Lake, topic: str, into: Lake, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Copy a table's committed rows into another lake, as files of up to about ``target_bytes``.
+
+    Each task reads many small files and writes one, so nothing is shuffled. The table's stream may go on meanwhile.
+    """
+    rows = scan_lake(spark, lake, topic)
+    file_count = folders.size_in_bytes(spark, lake.table(topic)) // target_bytes + 1
+    return replace_table(rows.coalesce(file_count), into, topic)
+
+
 def list_objects(spark: SparkSession, lake: Lake, topic: str) -> DataFrame:
     """List the files under a lake table as ``object_key``, ``last_modified`` and ``file_bytes``.
 

@@ -1,6 +1,7 @@
 """The command line, from ingestion to a look at the lake."""
 
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -13,6 +14,7 @@ from rowtide.model import topic_name
 from rowtide.sources.commits import CommitTable
 from rowtide.sources.lake import Lake, scan_lake
 from tests.support.messages import decoded
+from tests.support.tables import assert_same_rows, rows_of
 
 PRODUCTS = topic_name("products")
 
@@ -59,10 +61,24 @@ def test_ingest_in_another_format(spark, run, products, given_dir, tmp_path):
 
 def test_sql_over_the_tables_that_have_landed(run, products, given_dir, tmp_path):
     run("ingest", *products, "--lake", tmp_path)
-    shown = run("sql", "SELECT count(*) AS n FROM products", "--lake", tmp_path)
+    shown = run("sql", "--lake", tmp_path, "--tables", "orders,products", "SELECT count(*) AS n FROM products")
     assert f"|{len(decoded(given_dir, [PRODUCTS]))}|" in shown
 
 
+def test_health_sees_stray_files_and_compaction_copies_only_committed_rows(spark, run, products, tmp_path):
+    lake, copy = Lake(str(tmp_path / "lake")), Lake(str(tmp_path / "copy"))
+    run("ingest", *products, "--lake", lake.root)
+    folder = Path(lake.table(PRODUCTS))
+    (folder / "made-up-uncommitted.parquet").write_bytes(next(folder.glob("part-*")).read_bytes())
+    (folder / "made-up-junk.parquet").write_text("not Parquet")
+    assert dict(re.findall(r"\|(\w+) *\|(\d+) *\|[^|]*\|output", run("health", "--lake", lake.root))) == {
+        "ok": "2",
+        "unreadable": "1",
+    }
+    run("compact", "--lake", lake.root, "--out", copy.root)
+    assert_same_rows(scan_lake(spark, copy, PRODUCTS), rows_of(scan_lake(spark, lake, PRODUCTS)))
+
+
 def test_watch_prints_envelopes(run, products):
     assert run("watch", *products, "--rows", 3).count("envelope_json") == 3
 

@@ -16,8 +16,8 @@ def test_every_job_is_listed():
 
 def test_commands_parse():
     commands = re.findall(r"^rowtide (\w+ (?:--|\w+ /).*)", README, re.MULTILINE)
-    actions = {cli.build_parser().parse_args(shlex.split(command)).action for command in commands}
-    assert actions == {cli.generate, cli.snapshot, cli.ingest, cli.watch, cli.preview, cli.sql, cli.run}
+    actions = {cli.build_parser().parse_args(shlex.split(command)).action.__name__ for command in commands}
+    assert actions == {"generate", "snapshot", "ingest", "watch", "preview", "sql", "health", "compact", "run"}
 
 
 def test_example_runs(spark, given_dir, tmp_path, monkeypatch, capsys):
