@@ -6,17 +6,20 @@ Spark's own ``to_avro`` needs an extra jar. Here a record is one ``concat`` of i
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.avro_schema import AvroType, SchemaError
 
-# A record's fields by name. A nested record is a struct column, or again such a mapping; the constants in
-# a mapping are encoded once, when the query is planned.
-Fields = Mapping[str, "Column | Fields"]
+# A record's fields by name. A nested record is a struct column, or again such a mapping. Text that is the same in
+# every record is best given as a ``str``, and is then encoded once.
+Fields = Mapping[str, "Column | str | Fields"]
 
 _MAX_LONG_DIGITS = 18
+_MAX_ONE_BYTE_NUMBER = 63
 _MORE_FOLLOWS = 0x8080808080808080 - 2**64
 
 
@@ -28,11 +31,13 @@ def with_avro(rows: DataFrame, name: str, fields: Fields, schema: AvroType, pref
     """
     inputs: dict[str, Column] = {}
 
-    def bind(value: Column | Fields) -> str | dict:
+    def bind(value: Column | str | Fields) -> str | bytes | dict:
         if isinstance(value, Mapping):
             return {field: bind(inner) for field, inner in value.items()}
+        if isinstance(value, str) and len(value.encode()) <= _MAX_ONE_BYTE_NUMBER:
+            return value.encode()
         column = f"_field{len(inputs)}"
-        inputs[column] = value
+        inputs[column] = F.lit(value)
         return column
 
     columns = bind(fields)
@@ -51,13 +56,15 @@ class _RecordSql:
         self.shared: dict[str, str] = {}
 
     def record(self, avro: AvroType, columns: dict, label: str) -> list[str]:
-        """Encode a record whose fields are input columns."""
+        """Encode a record whose fields are the names of input columns, or short constant text as bytes."""
         tag, record = _value_branch(avro, label)
         pieces = [tag]
         for name, field in zip(record.names, record.children):
             column = columns.get(name)
             if isinstance(column, dict):
                 pieces += self.record(field, column, f"{label}.{name}")
+            elif isinstance(column, bytes):
+                pieces += _constant_text(field, column, f"{label}.{name}")
             else:
                 held_as = self.inputs[column].dataType if column else T.NullType()
                 pieces.append(self._nullable(field, column, held_as, f"{label}.{name}"))
@@ -167,6 +174,13 @@ def _value_branch(avro: AvroType, label: str) -> tuple[str, AvroType]:
     return branches[0]
 
 
+def _constant_text(avro: AvroType, text: bytes, label: str) -> list[str]:
+    tag, branch = _value_branch(avro, label)
+    if branch.kind != "string":
+        raise SchemaError(f"{label} is given as text, but its type is {branch.kind}")
+    return [tag, f"X'{2 * len(text):02x}{text.hex()}'"]
+
+
 def _as_number(avro: AvroType, value: str) -> str:
     if avro.spark_type == T.DateType():
         return f"unix_date({value})"
@@ -197,8 +211,11 @@ def _little_endian(bits: str, width: int) -> str:
 
 
 def _concat(pieces: Iterable[str]) -> str:
-    filled = [piece for piece in pieces if piece != "X''"]
-    return f"concat({', '.join(filled)})" if filled else "X''"
+    """Join pieces, making one literal of neighbouring ones, as each piece costs every row a copy."""
+    merged = []
+    for is_literal, run in groupby(pieces, lambda piece: piece.startswith("X'")):
+        merged += [f"X'{''.join(piece[2:-1] for piece in run)}'"] if is_literal else run
+    return f"concat({', '.join(merged)})"
 
 
 def _failure(message: str) -> str:

@@ -106,14 +106,14 @@ class Publisher:
         """Add a message, all but its position, to a table's events, which also have a change log's header columns."""
         topic = self._topic(table)
         source = {
-            "version": F.lit(CONNECTOR_VERSION),
-            "connector": F.lit(CONNECTOR),
-            "name": F.lit(self.database),
+            "version": CONNECTOR_VERSION,
+            "connector": CONNECTOR,
+            "name": self.database,
             "ts_ms": F.unix_millis("commit_ts"),
             "snapshot": F.when(F.col("op") == SNAPSHOT, "true").otherwise("false"),
-            "db": F.lit(self.database),
-            "schema": F.lit(self.db_schema),
-            "table": F.lit(table),
+            "db": self.database,
+            "schema": self.db_schema,
+            "table": table,
             "txId": F.col("tx_id"),
             "lsn": F.col("lsn"),
         }

@@ -75,14 +75,10 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, unique: Sequence[st
     return union_all([target, absent_rows(target, incoming, unique, order_by)])
 
 
-def next_serial(target: DataFrame) -> Column:
-    """The id after the greatest one in ``target``, or 1 if it is empty."""
-    return target.agg(F.coalesce(F.max("id"), F.lit(0))).scalar() + 1
-
-
 def assign_serial(target: DataFrame, incoming: DataFrame, order_by: str) -> DataFrame:
     """Give incoming rows an ``id``, in order and without gaps, after the greatest id in ``target``.
 
     Ranges of ``order_by`` are numbered side by side.
     """
-    return Sequences(incoming, [], [order_by]).number(incoming, "id", first=next_serial(target))
+    last_id = target.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    return Sequences(incoming, [], [order_by]).number(incoming, "id", first=last_id + 1)

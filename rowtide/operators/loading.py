@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -9,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import ORDER_REFERENCES, ROW_SCHEMAS
-from rowtide.operators.constraints import absent_rows, next_serial
+from rowtide.operators.constraints import absent_rows
 from rowtide.operators.sequences import Sequences, count_before
-from rowtide.operators.shapes import empty_table, in_layout, union_all
+from rowtide.operators.shapes import empty_table, in_layout, stack, union_all
 from rowtide.operators.skew import lookup
 from rowtide.sources.folders import materialize
 
@@ -95,34 +96,53 @@ class Load:
 def load_pending(pending: DataFrame, stored: Mapping[str, DataFrame]) -> Load:
     """Insert pending rows as the database would, one by one in ``seq`` order, parents first.
 
-    A table missing from ``stored`` starts empty. Each table's outcomes are written down before the next table is
-    begun, so a parent's new ids are settled when a child refers to them.
+    A table missing from ``stored`` starts empty. A parent's new ids form one range, so a child only needs to know
+    how many there will be, and the rows of all tables can be checked together and then numbered together.
     """
-    submission = Sequences(pending, ["table_name"], ["seq"])
-    is_inserted = F.col("outcome") == INSERTED
-    tables: dict[str, DataFrame] = {}
-    outcomes = [pending.where(~F.col("table_name").isin(*SHOP_RULES)).withColumn("outcome", F.lit("unknown_table"))]
-    for table, rules in SHOP_RULES.items():
-        target = stored[table] if table in stored else empty_table(pending.sparkSession, ROW_SCHEMAS[table])
-        judged = _with_outcome(pending.where(F.col("table_name") == table), rules, target, tables)
-        counted = submission.annotate(judged, inserted_before=count_before(is_inserted))
-        new_id = F.when(is_inserted, next_serial(target) + F.col("inserted_before"))
-        outcomes.append(materialize(counted.withColumn("new_id", new_id).drop("inserted_before")))
-        inserted = outcomes[-1].where(is_inserted).withColumnRenamed("new_id", "id")
-        tables[table] = target.unionByName(in_layout(inserted, target.schema))
-    return Load(tables, union_all(outcomes))
-
-
-def _with_outcome(rows: DataFrame, rules: TableRules, target: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Type the rows submitted to ``target``, and name the first rule that each breaks, if any."""
+    spark, table_name = pending.sparkSession, F.col("table_name")
+    targets = {table: stored.get(table, empty_table(spark, ROW_SCHEMAS[table])) for table in SHOP_RULES}
+    last_ids = defaultdict(int, stack(targets, "table_name").groupBy(table_name).max("id").collect())
+    unknown = pending.where(~table_name.isin(*SHOP_RULES)).withColumn("refusal", F.lit("unknown_table"))
+    known = [_checked(pending.where(table_name == table), table, targets) for table in SHOP_RULES]
+    checked = materialize(union_all([unknown, *known]))
+
+    refusal = F.col("refusal")
+    for rules in SHOP_RULES.values():
+        for column, parent in rules.parents.items():
+            added = checked.where((table_name == parent) & refusal.isNull()).count()
+            is_new = F.col(f"unstored_{column}").between(last_ids[parent] + 1, last_ids[parent] + added)
+            refusal = F.coalesce(refusal, F.when(~is_new, "orphan"))
+    kept = [name for name in checked.columns if name != "refusal" and not name.startswith("unstored_")]
+    outcomes = _numbered(checked.select(*kept, F.coalesce(refusal, F.lit(INSERTED)).alias("outcome")), last_ids)
+
+    inserted = outcomes.where(F.col("outcome") == INSERTED).withColumnRenamed("new_id", "id")
+    tables = {
+        table: target.unionByName(in_layout(inserted.where(table_name == table), target.schema))
+        for table, target in targets.items()
+    }
+    return Load(tables, outcomes)
+
+
+def _checked(rows: DataFrame, table: str, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Type the rows submitted to a table, name any ``refusal``, and repeat each reference that is ``unstored_``."""
+    rules = SHOP_RULES[table]
     typed = marked = conform_types(rows, rules.types)
-    outcome = F.when(~fits(), "bad_value")
+    refusal, unstored = F.when(~fits(), "bad_value"), []
     if rules.unique:
-        absent = absent_rows(target, typed.where(fits()).select("seq", rules.unique), [rules.unique], "seq")
+        absent = absent_rows(stored[table], typed.where(fits()).select("seq", rules.unique), [rules.unique], "seq")
         marked = marked.join(absent.select("seq", F.lit(True).alias("is_absent")), "seq", "left")
-        outcome = outcome.when(F.isnull("is_absent"), f"duplicate_{rules.unique}")
+        refusal = refusal.when(F.isnull("is_absent"), f"duplicate_{rules.unique}")
     for column, parent in rules.parents.items():
-        known = tables[parent].select(F.col("id").alias(column), F.lit(True).alias(f"has_{column}"))
-        marked = lookup(marked, known, [column], measure_on=rows)
-        outcome = outcome.when(F.isnotnull(column) & F.isnull(f"has_{column}"), "orphan")
-    return marked.select(*typed.columns, outcome.otherwise(INSERTED).alias("outcome"))
+        ids = stored[parent].select(F.col("id").alias(column), F.lit(True).alias(f"has_{column}"))
+        marked = lookup(marked, ids, [column], measure_on=rows)
+        unstored.append(F.when(F.isnull(f"has_{column}"), F.col(column)).alias(f"unstored_{column}"))
+    return marked.select(*typed.columns, refusal.alias("refusal"), *unstored)
+
+
+def _numbered(outcomes: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
+    """Give each inserted row its ``new_id``. The ids are written down, so that every table sees the same ones."""
+    is_inserted = F.col("outcome") == INSERTED
+    counted = Sequences(outcomes, ["table_name"], ["seq"]).annotate(outcomes, earlier=count_before(is_inserted))
+    last_id = F.coalesce(*[F.when(F.col("table_name") == table, last_ids[table]) for table in SHOP_RULES])
+    new_id = F.when(is_inserted, F.col("earlier") + 1 + last_id)
+    return materialize(counted.select(*outcomes.columns, new_id.alias("new_id")))

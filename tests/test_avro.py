@@ -137,6 +137,15 @@ def test_bytes_written_by_java_avro(spark):
     assert rows_of(encode(spark, schema, [value])) == [{"body": body}]
 
 
+def test_constant_text_of_any_length(spark):
+    value = {"empty": "", "short": "é" * 31 + "'", "long": "é" * 32, "number": "7"}
+    schema = record("Constants", {"empty": "string", "short": ["null", "string"], "long": "string"})
+    body = with_avro(spark.range(1), "body", value, parse_schema(json.dumps(schema))).first().body
+    assert body == Codec(schema).write(value)
+    with pytest.raises(SchemaError, match="given as text"):
+        with_avro(spark.range(1), "body", value, parse_schema(json.dumps(record("Count", {"number": "long"}))))
+
+
 def test_dates_and_times(spark):
     kinds = {"at_ms": "timestamp-millis", "at_us": "timestamp-micros", "wall": "local-timestamp-micros"}
     fields = {name: {"type": "long", "logicalType": kind} for name, kind in kinds.items()}
