@@ -12,14 +12,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.components import label_components
 from rowtide.operators.shapes import best_per_key, union_all
 from rowtide.operators.skew import SkewedKeys, lookup
 from rowtide.sources.folders import materialize
 
-# So few edges take one task a fraction of a second, which is less than another pass would cost.
-TASK_EDGES = 200_000
-
 # Shortcuts cost a shuffle of the graph per pass, so they are only built for searches deeper than this.
 PLAIN_PASSES = 2
 
@@ -30,7 +26,7 @@ _PASSES_PER_FOLD = 8
 _LONGEST_PATH = 2**48
 
 
-def linked_groups(memberships: DataFrame, node: str, link: str, task_edges: int = TASK_EDGES) -> DataFrame:
+def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     """Group the nodes that share a ``link`` value, directly or through others. A null links nothing.
 
     Returns each ``node`` with ``group_id``, its group's lowest node, and ``group_size``. The holders of a
@@ -41,19 +37,19 @@ def linked_groups(memberships: DataFrame, node: str, link: str, task_edges: int
     linking = held.where(F.isnotnull("link"))
     ends = linking.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("highest"))
     shared = ends.where(F.col("other") < F.col("highest")).select("link", "other")
-    leaders = _leaders(lookup(linking, shared, ["link"], "inner"), task_edges)
+    members = components(lookup(linking, shared, ["link"], "inner"))
 
-    groups = leaders.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    nodes = held.select("node").distinct().join(lookup(leaders, groups, ["leader"], "inner"), "node", "left")
+    sizes = members.groupBy("lowest").agg(F.count("*").alias("group_size"))
+    nodes = held.select("node").distinct().join(lookup(members, sizes, ["lowest"], "inner"), "node", "left")
     return nodes.select(
         F.col("node").alias(node),
-        F.coalesce("group_id", "node").alias("group_id"),
+        F.coalesce("lowest", "node").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
-def _leaders(edges: DataFrame, task_edges: int) -> DataFrame:
-    """Give each node on an edge from ``node`` to ``other`` a ``leader`` that its whole component shares.
+def components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that an edge from ``node`` to ``other`` ties to another the ``lowest`` of its component.
 
     In each pass every node merges into the neighbour with the lowest hash. That removes a constant share of
     the nodes whatever the graph's shape, so even a long chain needs only logarithmically many passes
@@ -69,13 +65,14 @@ def _leaders(edges: DataFrame, task_edges: int) -> DataFrame:
         merges.append(materialize(best.select("node", leader.alias("leader"))))
         half_moved = _follow(edges, "node", merges[-1])
         edges = materialize(_simple(_follow(half_moved, "other", merges[-1], measure_on=edges)))
-        if edges.count() <= task_edges:
+        if edges.isEmpty():
             break
 
-    leaders = edges.coalesce(1).mapInArrow(label_components, "node bigint, leader bigint")
+    leaders = merges.pop()
     for merge in reversed(merges):
         leaders = materialize(_follow(merge, "leader", leaders))
-    return leaders
+    lowest = leaders.groupBy("leader").agg(F.min("node").alias("lowest"))
+    return materialize(lookup(leaders, lowest, ["leader"], "inner").select("node", "lowest"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -92,14 +92,13 @@ def test_a_small_lookup_is_broadcast_without_salt(spark, skewed):
     assert "BroadcastHashJoin" in plan and "salt" not in plan
 
 
-@pytest.mark.parametrize("task_edges", [0, graphs.TASK_EDGES])
-def test_groups_follow_long_chains_and_huge_stars(spark, task_edges):
+def test_groups_follow_long_chains_and_huge_stars(spark):
     chain = Random(0).sample(range(-(2**62), 2**62, 2**40), 150)
     held = [(node, link) for place, node in enumerate(chain) for link in (place, place + 1)]
     held += [(node, -1) for node in range(1, 3001)] + [(5000, None), (5001, None), (5002, -2)]
     expected = {**dict.fromkeys(chain, (min(chain), 150)), **dict.fromkeys(range(1, 3001), (1, 3000))}
     expected |= {node: (node, 1) for node in (5000, 5001, 5002)}
-    found = graphs.linked_groups(table_of(spark, held, "account", "mail"), "account", "mail", task_edges)
+    found = graphs.linked_groups(table_of(spark, held, "account", "mail"), "account", "mail")
     assert sorted(map(tuple, found.collect())) == sorted((node, *group) for node, group in expected.items())
 
 
