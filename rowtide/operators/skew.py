@@ -58,10 +58,13 @@ class SkewedKeys:
         If ``details`` is small enough, Spark broadcasts it. Otherwise the facts of each hot key, null included,
         are salted over several tasks, and only that key's details are copied to them.
         """
-        if fits_broadcast(details) or self._salts is None:
+        if fits_broadcast(details):
             return facts.join(details, self.keys, how)
-        copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
-        return self._salted(facts).join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return self._salted_join(facts, details, how)
+
+    def shuffled_join(self, facts: DataFrame, details: DataFrame, how: str = "left") -> DataFrame:
+        """Join like :meth:`join`, but never broadcast ``details``. For a table that grows in step with the facts."""
+        return self._salted_join(facts, details, how, "merge")
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together for writing: in one task, or in several if the key is hot."""
@@ -70,6 +73,13 @@ class SkewedKeys:
             return rows.repartition(tasks, *self.keys)
         return self._salted(rows).repartition(tasks, *self.keys, "_salt").drop("_salt")
 
+    def _salted_join(self, facts: DataFrame, details: DataFrame, how: str, hint: str | None = None) -> DataFrame:
+        salt = [] if self._salts is None else ["_salt"]
+        if salt:
+            details = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+            facts = self._salted(facts)
+        return facts.join(details.hint(hint) if hint else details, [*self.keys, *salt], how).drop(*salt)
+
     def _salted(self, rows: DataFrame) -> DataFrame:
         """Hash each row with its partition: exact copies are spread too, and a retried task salts as before."""
         return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salts))
