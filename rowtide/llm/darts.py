@@ -26,7 +26,7 @@ _DARTS_IN_CELL = np.searchsorted(_CUMULATIVE, (np.arange(2**16) + 0.5) / 2**16).
 
 
 def signatures(sizes: np.ndarray, elements: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
-    """Give ``length`` fingerprints for each set. The sets lie end to end, with positive weights; an empty one gets zeros."""
+    """Give ``length`` fingerprints for each of some sets that lie end to end. An empty one gets zeros."""
     owner = arrays.owners(sizes)
     totals = np.bincount(owner, weights, len(sizes))
     fingerprints = np.zeros(len(sizes) * length, np.uint64)

@@ -160,7 +160,7 @@ class LanguageModel:
 
 
 def train(trusted: DataFrame, ngrams: NGrams = NGrams()) -> LanguageModel:
-    """Count all of the ``text`` in ``trusted`` by ``lang``, without pruning. A null ``lang`` is a language of its own."""
+    """Count all ``text`` in ``trusted`` by ``lang``, without pruning. A null ``lang`` is a language of its own."""
     texts = trusted.select(_language(), shards.whole_text().alias("text"))
     partial = texts.mapInArrow(ngrams.count, "language bigint, gram bigint, count bigint")
     longest = settle(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))
@@ -192,14 +192,15 @@ def _continuation_counts(longest: DataFrame, ngrams: NGrams) -> DataFrame:
         )
         for length in range(1, ngrams.order)
     ]
-    return longest.select("language", F.inline(F.array(*extensions))).distinct().groupBy("language", "gram", "length").count()
+    different = longest.select("language", F.inline(F.array(*extensions))).distinct()
+    return different.groupBy("language", "gram", "length").count()
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
     """Estimate three ``discounts`` per language and length from how many n-grams have a count of 1, 2, 3 and 4."""
     seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
     base = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-    estimates = F.array(*[times - (times + 1) * base * F.try_divide(seen[times + 1], seen[times]) for times in (1, 2, 3)])
+    estimates = F.array(*[k - (k + 1) * base * F.try_divide(seen[k + 1], seen[k]) for k in (1, 2, 3)])
     usable = F.forall(estimates, lambda estimate: estimate > 0)
     chosen = F.when(usable, estimates).otherwise(F.lit(list(FALLBACK_DISCOUNTS)))
     return counts.groupBy("language", "length").agg(chosen.alias("discounts"))

@@ -88,8 +88,8 @@ def _search_tile(k: int, skip_own_id: bool, queries: pa.Table, vectors: pa.Table
     for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
         some = slice(first, first + _QUERIES_AT_ONCE)
         rows[some], scores[some] = postings.search(weights[some], own[some], k)
-    query, place = np.nonzero(scores > _NO_SCORE)
-    return pa.table({"query_id": query_ids[query], "vec_id": vec_ids[rows[query, place]], "score": scores[query, place]})
+    found = np.nonzero(scores > _NO_SCORE)
+    return pa.table({"query_id": query_ids[found[0]], "vec_id": vec_ids[rows[found]], "score": scores[found]})
 
 
 def _as_matrix(rows: pa.Table, terms: int) -> tuple[np.ndarray, np.ndarray]:

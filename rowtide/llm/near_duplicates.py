@@ -72,7 +72,9 @@ class Likeness:
         return pa.table({"node": labels[labels != lowest], "other": lowest[labels != lowest]})
 
 
-def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), tile_shingles: int = TILE_SHINGLES) -> DataFrame:
+def duplicate_classes(
+    docs: DataFrame, likeness: Likeness = Likeness(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
     """Put documents in one class if they are near copies, directly or through others.
 
     Words are split at white space and read in lower case; a shingle weighs as much as it is frequent in its text.
@@ -143,11 +145,11 @@ class _Tiles:
         own_part = F.array(hashed_shard(F.col("parts"), "doc_id"))
         every_part = F.sequence(F.lit(0), F.col("parts") - 1)
         tiles = F.when(F.col("doc_id") == F.col("pivot"), every_part).otherwise(own_part)
-        sized = lookup(members, parts, ["pivot"]).fillna({"parts": 1})
-        return self._links(sized.select("pivot", F.explode(tiles).alias("tile"), "doc_id", F.col("doc_id").alias("label")))
+        sized = lookup(members, parts, ["pivot"]).fillna({"parts": 1}).withColumn("label", F.col("doc_id"))
+        return self._links(sized.select("pivot", F.explode(tiles).alias("tile"), "doc_id", "label"))
 
     def across_parts(self, members: DataFrame, classes: DataFrame) -> DataFrame:
-        """Check the pairs that parts kept apart: each *stray*, which is not in its pivot's class, against all others."""
+        """Check the pairs that parts kept apart: each *stray*, outside its pivot's class, against all others."""
         labelled = members.join(classes.toDF("doc_id", "label"), "doc_id", "left")
         labelled = lookup(labelled, classes.toDF("pivot", "pivot_label"), ["pivot"], measure_on=members)
         label = F.coalesce("label", "doc_id")
@@ -162,7 +164,7 @@ class _Tiles:
         strays, others = F.col("stray_parts"), F.col("other_parts")
         part = F.when(F.col("stray"), hashed_shard(strays, "doc_id")).otherwise(strays + hashed_shard(others, "doc_id"))
         partners = F.sequence(F.lit(0), F.when(F.col("stray"), strays + others).otherwise(strays) - 1)
-        tiles = F.transform(partners, lambda partner: F.least(part, partner).cast("bigint") * 2**31 + F.greatest(part, partner))
+        tiles = F.transform(partners, lambda partner: F.sort_array(F.array(part, partner)))
         return self._links(open_members.select("pivot", F.explode(tiles).alias("tile"), "doc_id", "label"))
 
     def _links(self, places: DataFrame) -> DataFrame:

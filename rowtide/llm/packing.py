@@ -79,7 +79,8 @@ def _pack_shard(capacity: int, pieces: pa.Table) -> pa.Table:
     pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
     items = zip(pieces["n_tokens"].to_pylist(), _bits(pieces["source"]), _bits(pieces["cluster"]))
     number, offset = np.array(best_fit(items, capacity), np.int64).T
-    placed = pieces.drop_columns("shard").append_column("bin_id", [number + pieces["shard"][0].as_py() * _BINS_PER_SHARD])
+    first_bin = pieces["shard"][0].as_py() * _BINS_PER_SHARD
+    placed = pieces.drop_columns("shard").append_column("bin_id", [first_bin + number])
     return placed.append_column("bin_offset", [offset.astype(np.int32)])
 
 

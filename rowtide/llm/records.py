@@ -72,7 +72,7 @@ class _Reader:
         return line
 
     def next_start(self) -> tuple[int, bytes]:
-        """Pass over the line breaks between records, to the next one's offset and first line, which is empty at the end."""
+        """Pass over line breaks to the next record's offset and first line, which is empty at the end."""
         while (line := self.line()) in (b"\n", b"\r\n"):
             pass
         return self.offset - len(line), line
@@ -93,7 +93,8 @@ class _Reader:
 def _opened(location: str) -> Iterator[_Reader]:
     """Read through gzip if the name says so. Faults of the storage pass on as they are, so that Spark tries again."""
     with files.open_file(location) as stream:
-        reader = _Reader(gzip.GzipFile(fileobj=stream, mode="rb") if location.endswith(".gz") else io.BufferedReader(stream))
+        is_zipped = location.endswith(".gz")
+        reader = _Reader(gzip.GzipFile(fileobj=stream, mode="rb") if is_zipped else io.BufferedReader(stream))
         try:
             yield reader
         except (EOFError, gzip.BadGzipFile, zlib.error) as error:
@@ -164,7 +165,7 @@ def digest(content: bytes) -> str:
 
 
 def warc_member(fields: Mapping[str, str | None], block: bytes, level: int) -> bytes:
-    """Write a record as a gzip member of its own, so that readers can start at it. Fields without a value are left out."""
+    """Write a record as a gzip member of its own, so that readers can start at it. Empty fields are left out."""
     fields = {**fields, "WARC-Block-Digest": digest(block), "Content-Length": str(len(block))}
     lines = ["WARC/1.1", *[f"{name}: {value}" for name, value in fields.items() if value], "", ""]
     return gzip.compress(b"".join(["\r\n".join(lines).encode("utf-8", "replace"), block, b"\r\n\r\n"]), level, mtime=0)

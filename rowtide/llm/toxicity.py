@@ -88,7 +88,9 @@ class ToxicityModel:
         return docs.where(self.probability() < 0.5)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, penalty: float = 0.3) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, penalty: float = 0.3
+) -> ToxicityModel:
     """Fit a model to the whole ``text`` of the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``max_labels`` labels are used, those with the lowest hash of their id. That bound lets them be
@@ -136,7 +138,7 @@ def _telling_features(examples: DataFrame) -> Features:
 
     shares = {"clean": all_clean / (all_clean + all_toxic), "toxic": all_toxic / (all_clean + all_toxic)}
     both = F.col("clean") + F.col("toxic")
-    evidence = 2 * sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * share)) for name, share in shares.items())
+    evidence = 2 * sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * shares[name])) for name in shares)
     clean_rate, toxic_rate = (F.col(name) / share + PRIOR_SIGHTINGS for name, share in shares.items())
     best = counts.where(evidence > MIN_EVIDENCE).orderBy(evidence.desc(), "gram").limit(MAX_FEATURES)
     found = best.select("gram", F.log(toxic_rate / clean_rate).alias("ratio")).toArrow().sort_by("gram")

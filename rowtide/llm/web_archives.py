@@ -23,6 +23,8 @@ from rowtide.sources import folders
 # The standard's name for a revisit whose payload is that of an earlier record.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_RESPONSE = "application/http; msgtype=response"
+
 _BATCH_BYTES = 2**23
 _BYTES_PER_ROW = 1024
 
@@ -175,11 +177,17 @@ class _Converter:
 
     def _captures(self, path: str) -> Iterator[dict]:
         for record in _until_damage(path, []):
-            head, payload = _http_parts(record)
+            head, payload = records.split_http(record.content)
             if head and len(payload) >= self.min_revisit_bytes:
-                named = {"date": _warc_date(record), "url": _target_uri(record), "record_id": _record_id(path, record.offset)}
-                place = {"path": path, "offset": record.offset, "number": self._number(head)}
-                yield {**place, **named, "digest": records.digest(payload)}
+                yield {
+                    "path": path,
+                    "offset": record.offset,
+                    "number": self._number(head),
+                    "date": _warc_date(record),
+                    "url": _target_uri(record),
+                    "record_id": _record_id(path, record.offset),
+                    "digest": records.digest(payload),
+                }
 
     def _number(self, head: bytes) -> int | None:
         text = records.named_fields(head).get(self.number_header.lower(), "") if self.number_header else ""
@@ -193,7 +201,8 @@ class _Converter:
         version, written, errors = None, 0, []
         with files.new_file(f"{self.out}/{name}") as stream:
             for record in _until_damage(path, errors):
-                fields, block = _capture(path, record, firsts.get(record.offset)) if written else _warcinfo(path, record, name)
+                first = firsts.get(record.offset)
+                fields, block = _capture(path, record, first) if written else _warcinfo(path, record, name)
                 stream.write(records.warc_member(fields, block, self.gzip_level))
                 version, written = record.version, written + 1
         row = [path, f"{self.out}/{name}", version, written, len(firsts), errors[0] if errors else None]
@@ -207,11 +216,6 @@ def _until_damage(path: str, errors: list[str]) -> Iterator[ArcRecord]:
         errors.append(str(error))
 
 
-def _http_parts(record: ArcRecord) -> tuple[bytes, bytes]:
-    is_description = record.fields["url"].startswith("filedesc://")
-    return (b"", record.content) if is_description else records.split_http(record.content)
-
-
 def _record_id(path: str, offset: int | str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{offset}').urn}>"
 
@@ -237,7 +241,7 @@ def _warcinfo(path: str, record: ArcRecord, name: str) -> tuple[dict, bytes]:
 
 
 def _capture(path: str, record: ArcRecord, first: dict | None) -> tuple[dict, bytes]:
-    head, payload = _http_parts(record)
+    head, payload = records.split_http(record.content)
     given = {name: value for name, value in record.fields.items() if value not in ("-", "no-type", "0.0.0.0")}
     fields = {
         "WARC-Type": "response" if head else "resource",
@@ -247,7 +251,7 @@ def _capture(path: str, record: ArcRecord, first: dict | None) -> tuple[dict, by
         "WARC-IP-Address": given.get("ip"),
         "WARC-Warcinfo-ID": _record_id(path, "warcinfo"),
         "WARC-Payload-Digest": records.digest(payload),
-        "Content-Type": "application/http; msgtype=response" if head else given.get("type") or "application/octet-stream",
+        "Content-Type": _HTTP_RESPONSE if head else given.get("type") or "application/octet-stream",
         "ARC-Result-Code": given.get("status"),
         "ARC-Checksum": given.get("checksum"),
         "ARC-Location": given.get("location"),
