@@ -16,6 +16,10 @@ PIECE_POSITIONS = 2**15
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
+# The white space beyond ASCII, as little-endian numbers by their size in UTF-8.
+_SPACES = [space.encode() for space in filter(str.isspace, map(chr, range(0x3001)))]
+_WIDE_SPACES = {size: [int.from_bytes(space, "little") for space in _SPACES if len(space) == size] for size in (2, 3)}
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
@@ -103,9 +107,18 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
 
 def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Split texts at white space. Gives the hashes of all words in order, and each text's number of words."""
-    split = pc.utf8_split_whitespace(texts)
-    data, offsets = flat_bytes(pc.list_flatten(split))
-    sizes = np.diff(offsets)
-    real = sizes > 0
-    counts = np.diff(offsets_of(real)[offsets_of(pc.list_value_length(split).to_numpy())])
-    return hash_spans(data, offsets[:-1][real], sizes[real]), counts
+    data, offsets = flat_bytes(texts)
+    data = np.insert(data, offsets[1:], ord(" "))
+    starts, ends = np.flatnonzero(np.diff(_white_space(data), prepend=True)).reshape(-1, 2).T
+    counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    return hash_spans(data, starts, ends - starts), counts
+
+
+def _white_space(data: np.ndarray) -> np.ndarray:
+    """Mark the bytes of the characters that Python takes for white space."""
+    marks = (data - 9 < 5) | (data - 28 < 5)
+    leads = np.flatnonzero((data == 0xC2) | (data - 0xE1 < 3))
+    loads = eight_bytes(data)[leads]
+    for size, codes in _WIDE_SPACES.items():
+        marks[leads[np.isin(loads & 256**size - 1, codes), None] + np.arange(size)] = True
+    return marks

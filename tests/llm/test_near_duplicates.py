@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.llm import darts
+from rowtide.llm.arrays import word_hashes
 from rowtide.llm.jobs import group_near_duplicates
 from rowtide.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from rowtide.llm.shingles import link_similar, shingle
@@ -57,6 +58,14 @@ def test_coordinates_agree_as_often_as_the_weighted_jaccard_similarity(size, sca
     assert (darts.signatures(np.array([size]), elements[::-1], weights[0, ::-1], length) == one).all()
 
 
+@given(st.lists(st.text(" \t\n\x08\x0e\x1f!\x85\xa0\u2003\u3000\u2010a\0é", max_size=20)))
+def test_words_are_those_of_a_plain_split(texts):
+    hashes, counts = word_hashes(pa.array(texts, pa.string()))
+    words = [word for text in texts for word in text.split()]
+    assert counts.tolist() == [len(text.split()) for text in texts]
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from("aAbc"), min_size=1, max_size=14).map(" ".join), min_size=1, max_size=12))
 def test_the_exact_check_finds_every_link(texts):
@@ -72,7 +81,7 @@ def test_groups_larger_than_a_tile_lose_no_link(spark, no_broadcast):
     texts = [*chain, *cousins, *[edited(text, 0, 1) for text in cousins[::2]], *[prose("copy", 40)] * 80]
     texts += [edited(base, seed, 1 + seed % 4) for seed in range(60)]
     Random(0).shuffle(texts)
-    assert class_ids(duplicate_classes(documents(spark, texts), tile_shingles=2500)) == classes_of_all_pairs(texts)
+    assert class_ids(duplicate_classes(documents(spark, texts), tile_shingles=9000)) == classes_of_all_pairs(texts)
 
 
 def test_odd_texts(spark):

@@ -72,7 +72,8 @@ def test_perplexities_equal_the_textbook_recursion(spark, no_broadcast, ngrams):
 
     context = ngrams.of(pa.array([text(0, 150)]))[0][20] >> ngrams.bits
     followers = context << ngrams.bits | np.arange(ngrams.vocabulary)
-    assert ngrams.probabilities(followers, model.counts.toArrow()).sum() == pytest.approx(1)
+    english = model.counts.where("language = xxhash64('en')").toArrow()
+    assert ngrams.probabilities(followers, english).sum() == pytest.approx(1)
 
 
 def test_each_language_has_its_own_threshold_and_ties_stay(spark):
