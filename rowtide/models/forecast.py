@@ -11,14 +11,12 @@ from rowtide.functions.times import HOUR, period_start
 from rowtide.operators.volume import hourly_changes
 from rowtide.sources.folders import materialize
 
-_RECENT_WEEKS = 5
-
 
 def forecast_hourly_changes(log: DataFrame, learn_from: datetime, start: datetime, hours: int) -> DataFrame:
     """Forecast ``hours`` hours from ``start``, a UTC midnight, using only the hours from ``learn_from`` until then.
 
-    An hour's forecast is its weekday's usual total times that hour's share of a day. The total is the median
-    of the last few weeks, which follows growth and ignores a rush; the shares are learned from all days.
+    An hour's forecast is its weekday's usual total times that hour's share of a day. The total is a median of
+    all weeks in which later ones weigh more, so it follows growth and ignores a rush; the shares come from all days.
     The result has ``hour_start``, ``predicted`` and, for comparison, the ``actual`` count.
     """
     first_hour, start_hour = (int(moment.timestamp()) // 3600 for moment in (learn_from, start))
@@ -29,9 +27,10 @@ def forecast_hourly_changes(log: DataFrame, learn_from: datetime, start: datetim
         every_hour = log.sparkSession.range(first, end).toDF("hour_no").join(counts, "hour_no", "left").fillna(0)
         return every_hour.withColumns({"hour_of_day": hour_no % 24, "weekday": _day_no(hour_no) % 7})
 
-    recent = calendar(max(first_hour, start_hour - 168 * _RECENT_WEEKS), start_hour)
-    days = recent.groupBy("weekday", _day_no(hour_no)).agg(F.sum("changes").alias("changes"))
-    usual = days.groupBy("weekday").agg(F.median("changes").alias("day_total"))
+    days = calendar(first_hour, start_hour).groupBy("weekday", _day_no(hour_no).alias("day_no"))
+    week_no = F.floor((F.col("day_no") - first_hour // 24) / 7) + 1
+    totals = days.agg(F.sum("changes").alias("changes")).groupBy("weekday")
+    usual = totals.agg(F.percentile("changes", 0.5, week_no * week_no).alias("day_total"))
 
     learned = counts.where(hour_no.between(first_hour, start_hour - 1))
     by_hour = learned.groupBy((hour_no % 24).alias("hour_of_day")).agg(F.sum("changes").alias("hour_total"))
