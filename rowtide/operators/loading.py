@@ -107,10 +107,10 @@ def load_pending(pending: DataFrame, stored: Mapping[str, DataFrame]) -> Load:
     checked = materialize(union_all([unknown, *known]))
 
     refusal = F.col("refusal")
+    added = defaultdict(int, checked.where(refusal.isNull()).groupBy(table_name).count().collect())
     for rules in SHOP_RULES.values():
         for column, parent in rules.parents.items():
-            added = checked.where((table_name == parent) & refusal.isNull()).count()
-            is_new = F.col(f"unstored_{column}").between(last_ids[parent] + 1, last_ids[parent] + added)
+            is_new = F.col(f"unstored_{column}").between(last_ids[parent] + 1, last_ids[parent] + added[parent])
             refusal = F.coalesce(refusal, F.when(~is_new, "orphan"))
     kept = [name for name in checked.columns if name != "refusal" and not name.startswith("unstored_")]
     outcomes = _numbered(checked.select(*kept, F.coalesce(refusal, F.lit(INSERTED)).alias("outcome")), last_ids)
