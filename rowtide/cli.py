@@ -22,19 +22,19 @@ from rowtide.operators.samples import generate_tables
 from rowtide.operators.topics import inspect_changes
 from rowtide.plans.catalog import jobs
 from rowtide.session import build_session, storage_settings
-from rowtide.sources.commits import publish_tables
 from rowtide.sources.database import Database, seed_database, take_snapshot
-from rowtide.sources.folders import escape_glob, exists, new_folder
-from rowtide.sources.lake import TARGET_FILE_BYTES, Lake, compact_table, list_objects, replace_table, scan_lake
+from rowtide.sources.folders import escape_glob, new_folder
+from rowtide.sources.lake import TARGET_FILE_BYTES, Lake, compact_table, has_table, list_objects, scan_lake
 from rowtide.sources.messages import Archive, open_source
 from rowtide.sources.registry import open_registry
-from rowtide.streaming.ingest import ingest_continuously, ingest_tables
+from rowtide.sources.tables import publish_tables
+from rowtide.streaming.ingest import backfill_for_stream, caught_up, ingest_continuously, ingest_tables
 from rowtide.streaming.progress import ProgressLog
 from rowtide.streaming.quarantine import ingest_with_quarantine
 from rowtide.streaming.replica import replicate_topics
-from rowtide.streaming.runner import for_each_batch
+from rowtide.streaming.runner import append_to_files, for_each_batch
 
-_INGEST_MODES = ("append", "continuous", "quarantine", "feed", "replica", "backfill")
+INGEST_MODES = ("append", "continuous", "quarantine", "feed", "replica", "backfill")
 _LOGIN_VARIABLES = {"user": "PGUSER", "password": "PGPASSWORD"}
 _URL_HELP = "JDBC URL of the database; the login comes from PGUSER and PGPASSWORD"
 
@@ -62,8 +62,10 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
             ingest_tables(spark, source, load_registry(topics), lake, topics, interval=interval, progress=progress)
         case "feed":
             ingest_tables(spark, source, load_registry(topics), lake, topics, change_feed, interval, progress)
+        case "continuous" if interval:
+            ingest_continuously(spark, source, load_registry, lake, topics, interval, progress=progress)
         case "continuous":
-            ingest_continuously(spark, source, load_registry, lake, topics, interval or "0 seconds", progress=progress)
+            ingest_continuously(spark, source, load_registry, lake, topics, "0 seconds", caught_up, progress)
         case _ if lake.format != "parquet":
             raise SystemExit(f"mode {options.mode} writes Parquet only")
         case "quarantine":
@@ -71,21 +73,25 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         case "replica":
             replicate_topics(spark, source, load_registry(topics), lake, topics, interval)
         case "backfill":
-            registry = load_registry(topics)
-            for topic in registry.bound_topics(topics):
-                replace_table(landed_rows(source.read(spark, [topic]), registry, topic, F.col("msg_ts")), lake, topic)
+            shape = partial(landed_rows, clock=F.col("msg_ts"))
+            backfill_for_stream(spark, source, load_registry(topics), lake, topics, shape)
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the topic, key and envelope of change messages, from the earliest on."""
+    """Show the topic, key and envelope of every change message from the earliest on: as JSON lines, or in a table."""
     topics = _topics(options)
     messages = open_source(options.source, dict(options.broker_option)).stream(spark, topics)
     decoded = inspect_changes(messages, open_registry(spark, options.registry, topics), topics)
 
     def show(batch: DataFrame, _: int) -> None:
-        batch.show(options.rows, truncate=False, vertical=True)
+        for (line,) in batch.select(F.to_json(F.struct("*"))).hint("rebalance").toLocalIterator():
+            print(line)
 
-    for_each_batch(decoded, show, new_folder(spark, "watch"), options.interval).awaitTermination()
+    if options.out:
+        query = append_to_files(decoded, f"{options.out}/messages", f"{options.out}/checkpoint", options.interval)
+    else:
+        query = for_each_batch(decoded, show, new_folder(spark, "watch"), options.interval)
+    query.awaitTermination()
 
 
 def preview(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,7 +180,7 @@ def _topics(options: argparse.Namespace) -> list[str]:
 def _landed(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
     """Give the topic of each chosen table that the lake has."""
     topics = dict(zip(options.tables, _topics(options)))
-    return {table: topic for table, topic in topics.items() if exists(spark, Lake(options.lake).table(topic))}
+    return {table: topic for table, topic in topics.items() if has_table(spark, Lake(options.lake), topic)}
 
 
 def _database(options: argparse.Namespace) -> Database:
@@ -230,10 +236,10 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     options = command(ingest, reading, lake)
-    options.add_argument("--mode", default="append", choices=_INGEST_MODES)
+    options.add_argument("--mode", default="append", choices=INGEST_MODES)
 
     options = command(watch, reading)
-    options.add_argument("--rows", type=int, default=100, help="messages to print per batch")
+    options.add_argument("--out", help="folder for a table of the decoded messages, instead of printing them")
 
     options = command(sql, listed, lake)
     options.add_argument("query")

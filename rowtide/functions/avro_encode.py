@@ -23,11 +23,13 @@ _MAX_ONE_BYTE_NUMBER = 63
 _MORE_FOLLOWS = 0x8080808080808080 - 2**64
 
 
-def with_avro(rows: DataFrame, name: str, fields: Fields, schema: AvroType, prefix: bytes = b"") -> DataFrame:
+def with_avro(
+    rows: DataFrame, name: str, fields: Fields, schema: AvroType, prefix: bytes = b"", where: Column | None = None
+) -> DataFrame:
     """Add the column ``name``: ``prefix``, then the shortest encoding of ``fields`` under ``schema``.
 
     Fields that aren't given are written as null. A null where the schema allows none fails the job, because
-    a null message would be taken for a tombstone.
+    a null message would be taken for a tombstone. Only rows that don't meet ``where`` get a null.
     """
     inputs: dict[str, Column] = {}
 
@@ -40,10 +42,12 @@ def with_avro(rows: DataFrame, name: str, fields: Fields, schema: AvroType, pref
         inputs[column] = F.lit(value)
         return column
 
-    columns = bind(fields)
+    columns, condition = bind(fields), None if where is None else bind(where)
     given = rows.withColumns(inputs)
     sql = _RecordSql(given.schema)
     message = _concat([f"X'{prefix.hex()}'", *sql.record(schema, columns, "record")])
+    if condition:
+        message = f"if({condition}, {message}, NULL)"
     prepared = given.selectExpr("*", *[f"{value} AS {column}" for column, value in sql.shared.items()])
     return prepared.selectExpr(*map(_quoted, rows.columns), f"{message} AS {_quoted(name)}")
 

@@ -39,7 +39,8 @@ class AvroType:
     """One node of a schema, with named types resolved.
 
     ``children`` are a record's field types, a union's branches or a collection's item type; a map's item
-    is a record of key and value. ``names`` are a record's field names or an enum's symbols.
+    is a record of key and value. ``names`` are a record's field names or an enum's symbols, and
+    ``defaults`` the JSON of its fields' default values.
     """
 
     kind: str
@@ -48,6 +49,7 @@ class AvroType:
     names: tuple[str, ...] = ()
     size: int = 0
     in_millis: bool = False
+    defaults: tuple[str, ...] = ()
 
 
 def parse_schema(text: str) -> AvroType:
@@ -75,7 +77,7 @@ def _resolve(node: Any, namespace: str, named: dict[str, AvroType]) -> AvroType:
         return AvroType(kind, T.ArrayType(item.spark_type), (item,))
     if kind == "map":
         value = _resolve(node["values"], namespace, named)
-        entry = _record({"key": AvroType("string", T.StringType()), "value": value})
+        entry = _record({"key": AvroType("string", T.StringType()), "value": value}, [None, None])
         return AvroType(kind, T.MapType(T.StringType(), value.spark_type), (entry,))
     if kind not in ("record", "enum", "fixed"):
         return named.get(f"{namespace}.{kind}") or named[kind]
@@ -85,7 +87,8 @@ def _resolve(node: Any, namespace: str, named: dict[str, AvroType]) -> AvroType:
         name = f"{node.get('namespace', namespace) or ''}.{name}".lstrip(".")
     if kind == "record":
         inner = name.rpartition(".")[0]
-        named[name] = _record({field["name"]: _resolve(field["type"], inner, named) for field in node["fields"]})
+        fields = {field["name"]: _resolve(field["type"], inner, named) for field in node["fields"]}
+        named[name] = _record(fields, [field.get("default") for field in node["fields"]])
     elif kind == "enum":
         named[name] = AvroType(kind, T.StringType(), names=tuple(node["symbols"]))
     else:
@@ -106,9 +109,10 @@ def _struct(fields: Iterable[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields])
 
 
-def _record(fields: dict[str, AvroType]) -> AvroType:
+def _record(fields: dict[str, AvroType], defaults: Iterable[Any]) -> AvroType:
     spark_type = _struct((name, field.spark_type) for name, field in fields.items())
-    return AvroType("record", spark_type, tuple(fields.values()), tuple(fields))
+    spelled = tuple(map(json.dumps, defaults))
+    return AvroType("record", spark_type, tuple(fields.values()), tuple(fields), defaults=spelled)
 
 
 def _union(branches: tuple[AvroType, ...]) -> AvroType:
@@ -141,6 +145,10 @@ def widest_type(older: T.DataType, newer: T.DataType) -> T.DataType:
             precision = scale + max(older.precision - older.scale, newer.precision - newer.scale)
             if precision <= _MAX_PRECISION:
                 return T.DecimalType(precision, scale)
+        case T.IntegralType(), T.DecimalType():
+            return widest_type(T.DecimalType(20 if older == T.LongType() else 10, 0), newer)
+        case T.DecimalType(), T.IntegralType():
+            return widest_type(newer, older)
         case (T.DecimalType(), _) | (_, T.DecimalType()):
             pass
         case T.NumericType(), T.NumericType():

@@ -14,6 +14,9 @@ MAGIC = b"\x00"
 # Why a frame can't be decoded, in the order in which the reasons are checked.
 SHORT, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY = "short", "magic", "schema", "body"
 
+# Why a frame is set aside though it may be sound: no column type holds both its version and the earlier ones.
+CLASH = "clash"
+
 Schema = TypeVar("Schema")
 
 
@@ -58,11 +61,12 @@ def split_frame(frame: Column) -> Column:
     )
 
 
-def header_fault(frame: Column, known_headers: Iterable[bytes]) -> Column:
+def header_fault(frame: Column, known_headers: Iterable[bytes], clashing: Iterable[bytes] = ()) -> Column:
     """Name the first thing wrong with a frame's header; null for a good header or a null frame."""
     return (
         F.when(F.length(frame) < HEADER_BYTES, SHORT)
         .when(F.substring(frame, 1, 1) != F.lit(MAGIC), BAD_MAGIC)
+        .when(header_of(frame).isin(*clashing), CLASH)
         .when(frame.isNotNull() & ~header_of(frame).isin(*known_headers), UNKNOWN_SCHEMA)
     )
 

@@ -1,12 +1,13 @@
 """Opening Parquet files that reach a task as bytes, for use with ``mapInArrow``.
 
-A file counts whole or not at all. Spark's ``ignoreCorruptFiles`` would keep the rows it read before the
-damage, and doesn't tell which files it passed over.
+A file is decoded once, batch by batch, and counts whole or not at all. Spark's ``ignoreCorruptFiles`` would keep
+the rows it read before the damage, and doesn't tell which files it passed over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,69 +18,124 @@ from rowtide.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-OK, EMPTY, UNREADABLE = "ok", "empty", "unreadable"
+OK, EMPTY, UNREADABLE, MISTYPED = "ok", "empty", "unreadable", "mistyped"
 
 _BATCH_ROWS = 65_536
 
 
-def describe_files(files: Iterable[pa.RecordBatch], result: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Replace ``file_bytes`` with the file's ``status``, ``row_count``, ``min_id`` and ``max_id``."""
+class _Mistyped(Exception):
+    """A file is complete, but has a column whose values don't fit the type that is asked for."""
+
+
+def describe_files(files: Iterable[pa.RecordBatch], result: pa.Schema, stored: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Replace ``file_bytes`` with ``status`` as a file of ``stored``, ``row_count``, ``min_id`` and ``max_id``."""
     for batch in files:
         labels = batch.drop_columns("file_bytes")
         findings = pa.schema(list(result)[labels.num_columns :])
-        found = pa.RecordBatch.from_pylist([_describe(_open(content)) for content in batch["file_bytes"]], findings)
+        found = pa.RecordBatch.from_pylist([_describe(content, stored) for content in batch["file_bytes"]], findings)
         yield pa.record_batch([*labels.columns, *found.columns], names=result.names)
 
 
-def read_files(files: Iterable[pa.RecordBatch], stored: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Replace ``file_bytes`` with the file's rows: ``row_no``, then the columns of ``stored`` by name."""
+def read_files(files: Iterable[pa.RecordBatch], stored: pa.Schema, limit: float = math.inf) -> Iterator[pa.RecordBatch]:
+    """Replace ``file_bytes`` with ``status`` and up to ``limit`` rows: ``row_no``, then ``stored``'s columns by name.
+
+    A file that gives no rows has a single one, which is null but for its labels and its status.
+    """
+    no_rows = pa.Table.from_pylist([{}], stored.insert(0, pa.field("row_no", pa.int64())))
     for batch in files:
         labels = pa.Table.from_batches([batch.drop_columns("file_bytes")])
-        waiting: dict[int, pa.Table] = {}
-        waiting_rows = 0
+        waiting, waiting_rows = [], 0
         for place, content in enumerate(batch["file_bytes"]):
-            if table := _open(content):
-                waiting[place] = pa.table([_column(table, field) for field in stored], schema=stored)
-                waiting_rows += len(table)
-            if waiting and (waiting_rows >= _BATCH_ROWS or place == len(batch) - 1):
-                yield from _labelled(labels, waiting)
-                waiting, waiting_rows = {}, 0
-
-
-def _labelled(labels: pa.Table, tables: dict[int, pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Cut the rows of several files into even batches, each row beside its file's labels."""
-    sizes = [len(table) for table in tables.values()]
-    places, row_nos = np.repeat(list(tables), sizes), np.concatenate([np.arange(size) for size in sizes])
-    rows = pa.concat_tables(tables.values()).add_column(0, "row_no", pa.array(row_nos))
-    for start in range(0, len(rows), _BATCH_ROWS):
-        owners, part = labels.take(places[start : start + _BATCH_ROWS]), rows.slice(start, _BATCH_ROWS)
-        names = [*owners.column_names, *part.column_names]
-        yield from pa.table([*owners.columns, *part.columns], names=names).combine_chunks().to_batches()
-
-
-def _open(content: pa.BinaryScalar) -> pa.Table | None:
+            held = _HeldRows(stored)
+            status = _scan(content, held.add, stored.names, limit)
+            for rows in held.release() if status == OK else [no_rows]:
+                waiting.append((place, status, rows))
+                waiting_rows += len(rows)
+                if waiting_rows >= _BATCH_ROWS:
+                    yield from _labelled(labels, waiting)
+                    waiting, waiting_rows = [], 0
+        if waiting:
+            yield from _labelled(labels, waiting)
+
+
+class _HeldRows:
+    """A file's rows until its end is known to be sound. Full batches are held compressed, as in the file."""
+
+    def __init__(self, stored: pa.Schema):
+        self._stored = stored
+        self._parts: list[pa.Table | pa.Buffer] = []
+        self._count = 0
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        row_no = np.arange(self._count, self._count + len(batch))
+        rows = pa.table({"row_no": row_no, **{field.name: _column(batch, field) for field in self._stored}})
+        self._count += len(batch)
+        if len(batch) < _BATCH_ROWS:
+            self._parts.append(rows)
+            return
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+            writer.write_table(rows)
+        self._parts.append(sink.getvalue())
+
+    def release(self) -> Iterator[pa.Table]:
+        return (part if isinstance(part, pa.Table) else pa.ipc.open_stream(part).read_all() for part in self._parts)
+
+
+def _labelled(labels: pa.Table, parts: list[tuple[int, str, pa.Table]]) -> list[pa.RecordBatch]:
+    """Join the rows of several files into one batch, each row beside its file's labels and status."""
+    places, statuses, tables = zip(*parts)
+    owners = labels.take(list(places)).append_column("status", [statuses])
+    owners, rows = owners.take(np.repeat(range(len(parts)), list(map(len, tables)))), pa.concat_tables(tables)
+    names = [*owners.column_names, *rows.column_names]
+    return pa.table([*owners.columns, *rows.columns], names=names).combine_chunks().to_batches()
+
+
+def _scan(
+    content: pa.BinaryScalar, take: Callable[[pa.RecordBatch], None], columns: list[str] | None, limit: float = math.inf
+) -> str:
+    """Hand ``take`` those of ``columns`` that a file has, or all, until ``limit`` rows; give the file's status."""
+    count = 0
     try:
-        source = pa.BufferReader(content.as_buffer() or b"")
-        return pq.ParquetFile(source, coerce_int96_timestamp_unit="us").read(use_threads=False)
+        file = pq.ParquetFile(pa.BufferReader(content.as_buffer() or b""), coerce_int96_timestamp_unit="us")
+        for batch in file.iter_batches(max(1, min(limit, _BATCH_ROWS)), columns=columns, use_threads=False):
+            take(batch.slice(0, min(len(batch), limit - count)))
+            count += len(batch)
+            if count >= limit:
+                break
     except MemoryError:
         raise
+    except _Mistyped:
+        return MISTYPED
     except (pa.ArrowException, OSError, UnicodeDecodeError):
-        return None
+        return UNREADABLE
+    return OK if count else EMPTY
 
 
-def _column(table: pa.Table, field: pa.Field) -> pa.Array | pa.ChunkedArray:
-    if field.name not in table.column_names:
-        return pa.nulls(len(table), field.type)
-    column = table[field.name]
+def _column(batch: pa.RecordBatch, field: pa.Field) -> pa.Array:
+    if field.name not in batch.column_names:
+        return pa.nulls(len(batch), field.type)
+    column = batch[field.name]
     if column.type == field.type:
         return column
-    return column.cast(options=pc.CastOptions(field.type, allow_time_truncate=True))
-
-
-def _describe(table: pa.Table | None) -> dict[str, object]:
-    if table is None:
-        return {"status": UNREADABLE}
-    found = {"status": OK if len(table) else EMPTY, "row_count": len(table)}
-    if "id" in table.column_names and pa.types.is_integer(table["id"].type):
-        found["min_id"], found["max_id"] = pc.min_max(table["id"]).as_py().values()
-    return found
+    try:
+        return column.cast(options=pc.CastOptions(field.type, allow_time_truncate=True))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, pa.ArrowTypeError) as error:
+        raise _Mistyped(field.name) from error
+
+
+def _describe(content: pa.BinaryScalar, stored: pa.Schema) -> dict[str, object]:
+    sizes, ids = [], []
+
+    def note(batch: pa.RecordBatch) -> None:
+        for field in stored:
+            _column(batch, field)
+        sizes.append(len(batch))
+        if "id" in batch.column_names and pa.types.is_integer(batch["id"].type):
+            ids.extend(end for end in pc.min_max(batch["id"]).as_py().values() if end is not None)
+
+    status = _scan(content, note, None)
+    if status not in (OK, EMPTY):
+        return {"status": status}
+    id_range = {"min_id": min(ids, default=None), "max_id": max(ids, default=None)}
+    return {"status": status, "row_count": sum(sizes), **id_range}

@@ -21,7 +21,7 @@ ANY_ROW_SCHEMA = (
 )
 
 # The kinds of change, as written in a change's ``op``.
-SNAPSHOT, INSERT, UPDATE, DELETE = "r", "c", "u", "d"
+SNAPSHOT, INSERT, UPDATE, DELETE, TRUNCATE = "r", "c", "u", "d", "t"
 
 # What a change log holds before the changed row: ``seq`` orders arrivals, ``lsn`` orders a row's changes.
 CHANGE_HEADER = "seq bigint, lsn bigint, tx_id bigint, op string, commit_ts timestamp, captured_ts timestamp"

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.functions import frames
 from rowtide.functions.avro_encode import Fields, with_avro
 from rowtide.functions.avro_schema import parse_schema
-from rowtide.model import DATABASE, DB_SCHEMA, MESSAGE_SCHEMA, SNAPSHOT, topic_name
+from rowtide.model import DATABASE, DB_SCHEMA, DELETE, INSERT, MESSAGE_SCHEMA, SNAPSHOT, UPDATE, topic_name
 from rowtide.operators.changelog import is_delete, op_between, row_fields
-from rowtide.operators.sequences import Sequences, sum_before
-from rowtide.operators.shapes import stack, union_in_layout
-from rowtide.sources.folders import materialize
+from rowtide.operators.history import along_history
+from rowtide.operators.sequences import previous
+from rowtide.operators.shapes import union_in_layout
+from rowtide.operators.skew import task_count
+from rowtide.sources.messages import Archive
 from rowtide.sources.registry import Registry, key_subject, value_subject
 
 logger = logging.getLogger(__name__)
@@ -28,8 +33,7 @@ CONNECTOR, CONNECTOR_VERSION = "postgresql", "2.4.2"
 # A broker's code for a timestamp set by the producer.
 _PRODUCER_TIME = 0
 
-# monotonically_increasing_id counts a task's rows in this many low bits.
-_ROW_BITS = 33
+TOPIC_PARTITIONS = 6
 
 
 def snapshot_table(rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
@@ -46,65 +50,89 @@ def capture_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",
     return changed.withColumn("op", op_between("before", "after"))
 
 
-def logged_events(log: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Turn the rows of a change log into events. The source sends no old values, only a deleted row's id."""
-    images = {"before": F.when(is_delete(), F.struct("id")), "after": F.when(~is_delete(), F.struct("id", *fields))}
-    return log.withColumns(images).drop(*fields)
+def logged_events(log: DataFrame, fields: Sequence[str], keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Turn the rows of a change log into events. The source sends no old values, only a deleted row's ``keys``."""
+    others = [name for name in fields if name not in keys]
+    images = {"before": F.when(is_delete(), F.struct(*keys)), "after": F.when(~is_delete(), F.struct(*keys, *others))}
+    return log.withColumns(images).drop(*others)
+
+
+def rekeyed_log(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn the log of a table keyed by ``id`` into the log that it would have if ``keys`` were its key.
+
+    Redeliveries are dropped. A change of the key becomes a delete of the old one and an insert of the new. A row
+    with a null in ``keys`` counts as absent.
+    """
+    has_key = ~is_delete() & reduce(and_, map(F.isnotnull, keys))
+    keyed = log.withColumn("new_key", F.when(has_key, F.struct(*keys)))
+    linked = along_history(keyed, predecessor=previous(F.struct("new_key")))
+    old, new = F.col("predecessor.new_key"), F.col("new_key")
+    op = F.when(old == new, UPDATE).when(F.col("op") == SNAPSHOT, SNAPSHOT).otherwise(INSERT)
+    leaving = F.struct(F.lit(DELETE).alias("op"), F.when(~old.eqNullSafe(new), old).alias("key"))
+    steps = linked.withColumn("step", F.explode(F.array(leaving, F.struct(op.alias("op"), new.alias("key")))))
+    changed = {"op": F.col("step.op"), **{name: F.col("step.key")[name] for name in keys}}
+    return steps.where(F.isnotnull("step.key")).withColumns(changed).select(*log.columns)
 
 
 @dataclass(frozen=True)
 class Publisher:
     """Makes the messages of a database's topics, framed under the latest schemas in the registry.
 
-    A table whose topic lacks a key or a value schema is left out with a warning.
+    A table's key is made of the columns that its key schema names, and always goes to the same one of the topic's
+    ``partitions``. Offsets rise from the topic's entry in ``first_offsets``, with gaps. A table whose topic lacks a
+    key or a value schema is left out with a warning.
     """
 
     registry: Registry
     database: str = DATABASE
     db_schema: str = DB_SCHEMA
+    partitions: int = TOPIC_PARTITIONS
+    first_offsets: Mapping[str, int] = field(default_factory=dict)
+
+    def continuing(self, spark: SparkSession, archive: Archive) -> Publisher:
+        """Give a publisher whose messages come after all that ``archive`` holds."""
+        return replace(self, first_offsets=archive.next_offsets(spark))
 
     def snapshot_messages(
         self, tables: Mapping[str, DataFrame], taken_at: datetime, lsn: int | None = None
     ) -> DataFrame:
-        """Make a snapshot message for every row of ``tables``, with the row's ``id`` beside it.
+        """Make a snapshot message for every row of ``tables``, with the row's numeric ``id`` beside it if it has one.
 
-        A snapshot has one message per key and so no order to keep: each task's rows form a partition of the
-        topic, and nothing is shuffled.
+        A snapshot has one message per key and so no order to keep, and nothing is shuffled.
         """
         moment = dict.fromkeys(["commit_ts", "captured_ts"], F.lit(taken_at))
         header = {**moment, "tx_id": F.lit(None).cast("bigint"), "lsn": F.lit(lsn).cast("bigint")}
-        position = {
-            "partition_no": F.spark_partition_id(),
-            "msg_offset": F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1),
-        }
-        topics = [
-            self.encode_changes(snapshot_table(rows).withColumns(header), table).withColumns(position)
-            for table, rows in self._publishable(tables).items()
-        ]
+        topics = []
+        for table, rows in self.publishable(tables).items():
+            events = self._placed(snapshot_table(rows, self._key_type(table).names).withColumns(header), table)
+            number = F.col("after.id").try_cast("bigint") if "id" in rows.columns else F.lit(None)
+            topics.append(self.encode_changes(events, table).withColumn("id", number))
         return union_in_layout(_session_of(tables), topics, f"id bigint, {MESSAGE_SCHEMA}")
 
-    def change_messages(self, logs: Mapping[str, DataFrame], partitions: int) -> DataFrame:
-        """Make a message for every row of the change ``logs``, and a tombstone after each delete.
+    def change_messages(self, logs: Mapping[str, DataFrame], order: Sequence[str] = ("seq",)) -> DataFrame:
+        """Make a message for every row of the change ``logs``, and a tombstone at the offset after each delete.
 
-        A key always goes to the same one of its topic's ``partitions``, where offsets follow ``seq`` without
-        gaps. The columns ``seq`` and ``tombstone`` tell which change a message came from. Changes get their
-        offsets before they are encoded, so the one shuffle moves rows and not their much larger envelopes.
+        Offsets follow ``order``, which must tell a key's changes apart. The columns ``seq`` and ``tombstone`` tell
+        which change a message came from. The one shuffle is a sort by ranges, which no hot key can unbalance, and it
+        moves rows and not their much larger envelopes.
         """
-        placed = materialize(_with_positions(stack(logs, "table_name"), partitions), partition_by=["table_name"])
         kinds = F.when(is_delete(), F.lit([False, True])).otherwise(F.lit([False]))
         offset = F.col("msg_offset") + F.col("tombstone").cast("int")
         value = F.when(~F.col("tombstone"), F.col("msg_value"))
 
-        topics = []
-        for table, log in self._publishable(logs).items():
-            events = logged_events(placed.where(F.col("table_name") == table), row_fields(log))
+        spark, topics = _session_of(logs), []
+        for table, log in self.publishable(logs).items():
+            keys = self._key_type(table).names
+            ordered = log.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order, *keys)
+            fields = [name for name in log.columns if name == "id"] + row_fields(log)
+            events = logged_events(self._placed(ordered, table), fields, keys)
             messages = self.encode_changes(events, table).withColumn("tombstone", F.explode(kinds))
             topics.append(messages.withColumns({"msg_offset": offset, "msg_value": value}))
-        return union_in_layout(_session_of(logs), topics, f"seq bigint, tombstone boolean, {MESSAGE_SCHEMA}")
+        return union_in_layout(spark, topics, f"seq bigint, tombstone boolean, {MESSAGE_SCHEMA}")
 
     def encode_changes(self, events: DataFrame, table: str) -> DataFrame:
         """Add a message, all but its position, to a table's events, which also have a change log's header columns."""
-        topic = self._topic(table)
+        topic = self.topic(table)
         source = {
             "version": CONNECTOR_VERSION,
             "connector": CONNECTOR,
@@ -119,21 +147,34 @@ class Publisher:
         }
         change = {name: F.col(name) for name in ("before", "after", "op")}
         envelope = {**change, "source": source, "ts_ms": F.unix_millis("captured_ts")}
-        keyed = self._framed(events, "msg_key", {"id": F.col("id")}, key_subject(topic))
+        key = {name: F.col(name) for name in self._key_type(table).names}
+        keyed = self._framed(events, "msg_key", key, key_subject(topic))
         address = {"topic": F.lit(topic), "msg_ts": F.col("captured_ts"), "ts_type": F.lit(_PRODUCER_TIME)}
         return self._framed(keyed, "msg_value", envelope, value_subject(topic)).withColumns(address)
 
-    def _topic(self, table: str) -> str:
+    def topic(self, table: str) -> str:
+        """Name a table's topic."""
         return topic_name(table, self.database, self.db_schema)
 
     def _framed(self, events: DataFrame, name: str, fields: Fields, subject: str) -> DataFrame:
         version = self.registry.latest(subject)
         return with_avro(events, name, fields, parse_schema(version.schema_json), frames.header(version.schema_id))
 
-    def _publishable(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def _key_type(self, table: str) -> T.StructType:
+        return parse_schema(self.registry.latest(key_subject(self.topic(table))).schema_json).spark_type
+
+    def _placed(self, rows: DataFrame, table: str) -> DataFrame:
+        """Give rows their position in the order in which they come, leaving every second offset for a tombstone."""
+        offset = 2 * F.monotonically_increasing_id() + self.first_offsets.get(self.topic(table), 0)
+        key = [F.col(part.name).cast(part.dataType) for part in self._key_type(table)]
+        partition_no = F.pmod(F.hash(*key), F.lit(self.partitions))
+        return rows.withColumns({"partition_no": partition_no, "msg_offset": offset})
+
+    def publishable(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Keep the tables whose topics have both schemas."""
         ready = {}
         for table, rows in tables.items():
-            topic = self._topic(table)
+            topic = self.topic(table)
             if self.registry.latest(key_subject(topic)) and self.registry.latest(value_subject(topic)):
                 ready[table] = rows
             else:
@@ -141,12 +182,5 @@ class Publisher:
         return ready
 
 
-def _with_positions(logs: DataFrame, partitions: int) -> DataFrame:
-    """Give each change its ``partition_no`` and ``msg_offset``, leaving the offset after a delete free."""
-    keyed = logs.withColumn("partition_no", F.pmod(F.hash("id"), F.lit(partitions)))
-    arrival = Sequences(keyed, ["table_name", "partition_no"], ["seq"])
-    return arrival.annotate(keyed, msg_offset=sum_before(F.when(is_delete(), 2).otherwise(1)))
-
-
 def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession

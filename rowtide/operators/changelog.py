@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rowtide.model import DELETE, INSERT, UPDATE
-from rowtide.operators.shapes import best_per_key, lowest_first
+from rowtide.operators.shapes import best_per_key, lowest_first, stack
 
 # The id leads, because a sort is quickest where its first key tells the rows apart.
 ROW_KEY = ("id", "table_name")
@@ -116,13 +116,17 @@ def soft_deleted_state(log: DataFrame) -> DataFrame:
     )
 
 
-def merged_state(changes: DataFrame, in_batch: Column) -> DataFrame:
-    """Give the current state with a ``merge_action``: whether the batch inserted, updated or kept each row."""
-    keys = row_key(changes)
-    change = F.struct(*[name for name in changes.columns if name not in keys])
+def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Give each row's most recent change, with a ``merge_action``: whether the batch inserted, updated or kept it.
+
+    Deletes stay in the result, where they guard their rows against the stale changes of later batches.
+    """
+    keys, in_batch = row_key(batch), F.col("origin") == "batch"
+    change = F.struct(*[name for name in batch.columns if name not in keys])
+    changes = stack({"stored": stored, "batch": batch}, "origin")
     rows = changes.groupBy(*keys).agg(
         F.max_by(change, recency()).alias("merged"),
         F.max_by(F.when(~is_delete(), F.col("seq")), F.when(~in_batch, recency())).alias("stored_seq"),
     )
     action = F.when(F.isnull("stored_seq"), "inserted").when(F.col("stored_seq") == F.col("merged.seq"), "kept")
-    return rows.select(*keys, "merged.*", action.otherwise("updated").alias("merge_action")).where(~is_delete())
+    return rows.select(*keys, "merged.*", action.otherwise("updated").alias("merge_action"))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from rowtide.functions import frames
 from rowtide.functions.avro_decode import decode_avro
 from rowtide.functions.avro_schema import AvroType, field_types, select_fields, widest_type
+from rowtide.model import POSITION
 from rowtide.sources.registry import Registry, key_subject, value_subject
 
 # The fields that jobs may ask of any key or envelope. They are null where no schema has them.
@@ -42,18 +43,29 @@ def decode_by_schema_id(
     """Decode each value of some ``topics`` with the schema its header names; add ``envelope`` and ``value_error``.
 
     The envelope has every field of any registered version, in its widest type, or only the dotted paths in
-    ``fields``. It is null for a tombstone and for a faulty value, whose fault ``value_error`` names.
+    ``fields``. It is null for a tombstone and for a faulty value, whose fault ``value_error`` names. A version
+    that no type can hold together with the earlier ones is left out, and its values have the fault ``clash``.
     """
-    schemas = _schemas_by_topic(registry, topics, value_subject)
-    result_type = reduce(widest_type, [_result_type(own.values(), _ENVELOPE, fields) for own in schemas.values()])
-    return _decode_frames(messages, F.col("msg_value"), schemas, result_type, "envelope", "value_error")
+    subjects = _subjects(topics, value_subject)
+    types = [_result_type(registry.schemas(subject).values(), _ENVELOPE, fields) for subject in subjects.values()]
+    return _decode_frames(messages, "value", registry, subjects, reduce(widest_type, types), "envelope")
+
+
+def decode_clashing(messages: DataFrame, registry: Registry, topic: str) -> list[DataFrame]:
+    """Decode a topic's messages of the versions that clash with its table: one result for each, in its own types."""
+    decoded = []
+    for header in frames.by_header(registry.clashing_schemas(value_subject(topic))):
+        alone = Registry.of(version for version in registry.versions if frames.header(version.schema_id) == header)
+        own = messages.where((F.col("topic") == topic) & (frames.header_of(F.col("msg_value")) == F.lit(header)))
+        decoded.append(decode_by_schema_id(own, alone, topic))
+    return decoded
 
 
 def decode_key(messages: DataFrame, registry: Registry, topics: str | Sequence[str]) -> DataFrame:
     """Decode each key of some ``topics`` with the schema its header names; add ``key`` and ``key_error``."""
-    schemas = _schemas_by_topic(registry, topics, key_subject)
-    result_type = reduce(widest_type, [_result_type(own.values(), _ROW) for own in schemas.values()])
-    return _decode_frames(messages, F.col("msg_key"), schemas, result_type, "key", "key_error")
+    subjects = _subjects(topics, key_subject)
+    types = [_result_type(registry.schemas(subject).values(), _ROW) for subject in subjects.values()]
+    return _decode_frames(messages, "key", registry, subjects, reduce(widest_type, types), "key")
 
 
 def alike_topics(registry: Registry, topics: Sequence[str]) -> list[list[str]]:
@@ -80,8 +92,8 @@ def decode_permissive(
     This rescues messages with a damaged header, but can misread those written under another version.
     Without a usable schema, every value is malformed.
     """
-    latest = registry.latest_schema(value_subject(topic))
-    result_type = _result_type(registry.schemas(value_subject(topic)).values(), _ENVELOPE, fields)
+    latest, admitted = registry.latest_schema(value_subject(topic)), registry.schemas(value_subject(topic)).values()
+    result_type = _result_type([latest] if latest and latest not in admitted else admitted, _ENVELOPE, fields)
     value = F.col("msg_value")
     envelope = decode_avro(frames.payload(value), {b"": latest} if latest else {}, result_type)
     return messages.withColumn("envelope", envelope).withColumn("malformed", value.isNotNull() & F.isnull("envelope"))
@@ -111,6 +123,12 @@ def landed_rows(messages: DataFrame, registry: Registry, topic: str, clock: Colu
     return stamp_ingestion(changes, clock).select("envelope.after.*", "ingestion_ts")
 
 
+def traceable_rows(messages: DataFrame, registry: Registry, topic: str) -> DataFrame:
+    """Shape a topic's messages like :func:`landed_rows`, each row with the position of its message."""
+    changes = decode_by_schema_id(drop_tombstones(messages), registry, topic, ["after"])
+    return stamp_ingestion(after_image(changes, POSITION))
+
+
 def change_feed(messages: DataFrame, registry: Registry, topic: str) -> DataFrame:
     """Shape a topic's sound messages as a change table, which keeps deletes and the order of changes."""
     fields = ["before.id", "after", "source.lsn", "source.txId", "source.ts_ms", "op", "ts_ms"]
@@ -153,24 +171,24 @@ def _result_type(
     return complete if fields is None else select_fields(complete, fields)
 
 
-def _schemas_by_topic(
-    registry: Registry, topics: str | Sequence[str], subject: Callable[[str], str]
-) -> dict[str, dict[int, AvroType]]:
-    return {topic: registry.schemas(subject(topic)) for topic in ([topics] if isinstance(topics, str) else topics)}
+def _subjects(topics: str | Sequence[str], subject: Callable[[str], str]) -> dict[str, str]:
+    return {topic: subject(topic) for topic in ([topics] if isinstance(topics, str) else topics)}
 
 
 def _decode_frames(
     messages: DataFrame,
-    frame: Column,
-    schemas: Mapping[str, Mapping[int, AvroType]],
+    part: str,
+    registry: Registry,
+    subjects: Mapping[str, str],
     result_type: T.StructType,
     record_name: str,
-    error_name: str,
 ) -> DataFrame:
     """Among several topics, a frame whose header names the schema of another topic must not reach the decoder."""
-    known = {topic: frames.by_header(own) for topic, own in schemas.items()}
-    faults = [F.when(F.col("topic") == topic, frames.header_fault(frame, own)) for topic, own in known.items()]
+    frame = F.col(f"msg_{part}")
+    known = {topic: frames.by_header(registry.schemas(subject)) for topic, subject in subjects.items()}
+    clashing = {topic: frames.by_header(registry.clashing_schemas(subject)) for topic, subject in subjects.items()}
+    faults = [F.when(F.col("topic") == name, frames.header_fault(frame, known[name], clashing[name])) for name in known]
     admitted = frame if len(known) == 1 else F.when(F.coalesce(*faults).isNull(), frame)
     decoded = messages.withColumn(record_name, decode_avro(admitted, reduce(or_, known.values()), result_type))
     fault = F.coalesce(*faults, F.lit(frames.BAD_BODY))
-    return decoded.withColumn(error_name, F.when(frame.isNotNull() & F.isnull(record_name), fault))
+    return decoded.withColumn(f"{part}_error", F.when(frame.isNotNull() & F.isnull(record_name), fault))

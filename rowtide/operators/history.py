@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.model import UPDATE
+from rowtide.model import TRUNCATE, UPDATE
 from rowtide.operators.changelog import first_copies, is_delete, row_fields, row_image, row_key
 from rowtide.operators.graphs import linked_groups
 from rowtide.operators.sequences import SLICE, Look, Sequences, count_before, following, previous
 from rowtide.operators.shapes import union_all
 from rowtide.operators.skew import lookup
+from rowtide.sources.folders import materialize
 
 
 def change_order(log: DataFrame) -> Sequences:
@@ -61,6 +62,29 @@ def row_versions(log: DataFrame) -> DataFrame:
     )
 
 
+def versions_with_truncates(log: DataFrame) -> DataFrame:
+    """Build the history of stacked logs in which a truncate, which has no id, empties its table.
+
+    Every distinct change but a delete opens a version. It ends at the row's next change or the table's next truncate
+    by ``lsn``, the truncate on a tie, as ``ended_by`` tells. Truncates are found by looking ahead along each table's
+    log, in slices, so the cost doesn't grow with their number.
+    """
+    is_truncate = F.col("op") == TRUNCATE
+    cause = F.when(is_truncate, "truncate").when(is_delete(), "delete").otherwise("change")
+    ending = F.struct("lsn", (~is_truncate).alias("yields"), "commit_ts", cause.alias("cause"))
+    events = log.drop("tx_id", "captured_ts")
+    truncates = first_copies(events.where(is_truncate).select("table_name", "lsn", "seq", "op", "commit_ts"))
+    changes = along_history(events.where(~is_truncate & F.isnotnull("id")), next_change=following(ending))
+
+    both = materialize(union_all([changes.where(~is_delete()), truncates]))
+    whole_log = Sequences(both, ["table_name"], ["lsn", ~is_truncate, "seq"])
+    linked = whole_log.annotate(both, next_truncate=following(F.when(is_truncate, ending)))
+    end = F.least("next_change", "next_truncate")
+    period = [F.col("commit_ts").alias("valid_from"), end["commit_ts"].alias("valid_to")]
+    versions = linked.where(~is_truncate)
+    return versions.select("table_name", "id", "lsn", *row_fields(log), *period, end["cause"].alias("ended_by"))
+
+
 def column_changes(log: DataFrame) -> DataFrame:
     """List, as text, each field that an update changed. Updates of rows not known to exist are left out."""
     fields = [

@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rowtide.functions.parquet_files import OK, UNREADABLE, describe_files, read_files
+from rowtide.functions.parquet_files import EMPTY, OK, describe_files, read_files
 from rowtide.operators.sequences import Sequences
-from rowtide.operators.shapes import as_struct_type, lowest_first
-from rowtide.sources.commits import CommitTable
+from rowtide.operators.shapes import as_struct_type, lowest_first, union_all
 from rowtide.sources.folders import materialize, write_parquet
+from rowtide.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
 
 _FINDINGS = "status string, row_count bigint, min_id bigint, max_id bigint"
-_NEWEST_TRIED_FIRST = 16
+_LISTING = ("object_key", "topic", "last_modified", "size_bytes")
+
+# How many files of a topic one step of the search for a usable one names and opens.
+_FIRST_STEP, _LONGEST_STEP = 16, 4096
 
 
 def data_files(objects: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
@@ -51,33 +54,60 @@ def list_data_files(objects: DataFrame) -> DataFrame:
     return Sequences(files, ["topic"], _newest_first()).number(files, "recency")
 
 
-def file_health(files: DataFrame) -> DataFrame:
-    """Open each data file and tell its ``status``, its ``row_count`` and the range of its ids."""
-    listed = files.select("object_key", "topic", "last_modified", "size_bytes")
+def file_health(files: DataFrame, schema: str | T.StructType | None = None) -> DataFrame:
+    """Open each data file and tell its ``status``, its ``row_count`` and the range of its ids.
+
+    Given a ``schema``, a file whose values don't fit it is ``mistyped``.
+    """
+    listed = files.select(*_LISTING)
     result = T.StructType([*listed.schema, *as_struct_type(_FINDINGS)]).toNullable()
-    contents = files.select(*listed.columns, "file_bytes")
-    return contents.mapInArrow(partial(describe_files, result=to_arrow_schema(result)), result)
+    schemas = {"result": to_arrow_schema(result), "stored": to_arrow_schema(as_struct_type(schema or T.StructType()))}
+    return files.select(*_LISTING, "file_bytes").mapInArrow(partial(describe_files, **schemas), result)
 
 
 def scan_readable_files(
-    files: DataFrame, schema: str | T.StructType, labels: Sequence[str] = ("object_key",)
+    files: DataFrame, schema: str | T.StructType, labels: Sequence[str] = ("object_key",), limit: float = math.inf
 ) -> DataFrame:
-    """Read the rows of all complete data files: the file's ``labels``, ``row_no``, then ``schema`` by name."""
-    stored = as_struct_type(schema)
-    result = T.StructType([*files.select(*labels).schema, T.StructField("row_no", T.LongType()), *stored])
-    contents = files.select(*labels, "file_bytes")
-    return contents.mapInArrow(partial(read_files, stored=to_arrow_schema(stored)), result.toNullable())
+    """Read up to ``limit`` rows of each usable data file: its ``labels``, ``row_no``, then ``schema`` by name.
+
+    Only the columns of ``schema`` are decoded.
+    """
+    return _open(files, schema, labels, limit).where(F.col("status") == OK).drop("status")
 
 
 def preview(files: DataFrame, schema: str | T.StructType, rows: int = 5) -> DataFrame:
-    """Read the first rows of each data file, in file order."""
-    return scan_readable_files(files, schema).where(F.col("row_no") < rows)
+    """Read the first rows of each data file, in file order, and decode no others."""
+    return scan_readable_files(files, schema, limit=rows)
+
+
+@dataclass(frozen=True)
+class Scan:
+    """The rows of the usable data files, a list of those files, and the ``status`` of the others."""
+
+    rows: DataFrame
+    used: DataFrame
+    passed_over: DataFrame
+
+
+def scan_and_account(files: DataFrame, schema: str | T.StructType) -> Scan:
+    """Read like :func:`scan_readable_files`, and learn in the same pass which files gave no rows and why."""
+    opened, is_usable = materialize(_open(files, schema, _LISTING)), F.col("status") == OK
+    rows = opened.where(is_usable).select("object_key", "row_no", *as_struct_type(schema).names)
+    used = opened.where(F.col("row_no") == 0).select(*_LISTING)
+    return Scan(rows, used, opened.where(~is_usable).select(*_LISTING, "status"))
+
+
+def _open(files: DataFrame, schema: str | T.StructType, labels: Sequence[str], limit: float = math.inf) -> DataFrame:
+    stored = as_struct_type(schema)
+    result = T.StructType([*files.select(*labels).schema, *as_struct_type("status string, row_no bigint"), *stored])
+    read = partial(read_files, stored=to_arrow_schema(stored), limit=limit)
+    return files.select(*labels, "file_bytes").mapInArrow(read, result.toNullable())
 
 
 def report_passed_over(passed_over: DataFrame, path: str) -> None:
     """Write down the files that a job could not use, and warn if there are any."""
     report = passed_over.select("object_key", "status", "last_modified", "size_bytes")
-    written = CommitTable(report.sparkSession, path).replace(report.hint("rebalance"))
+    written = replace_table(report.hint("rebalance"), path)
     for status, files, example in written.groupBy("status").agg(F.count("*"), F.min("object_key")).collect():
         logger.warning("Passed over %d %s files, such as %s; all are listed in %s", files, status, example, path)
 
@@ -91,20 +121,23 @@ class Choice:
     passed_over: DataFrame
 
 
-def latest_nonempty_files(files: DataFrame) -> Choice:
-    """Choose each topic's newest data file that is complete and has rows.
+def latest_nonempty_files(files: DataFrame, schema: str | T.StructType | None = None) -> Choice:
+    """Choose each topic's newest data file that is complete, has rows and fits ``schema``, if one is given.
 
-    Only a topic's few newest files are opened, unless none of them will do.
+    A topic's few newest files are opened first. While none will do, twice as many of the next older ones are.
     """
     place = F.row_number().over(Window.partitionBy("topic").orderBy(*_newest_first()))
-    listed = files.select("object_key", "last_modified", place.alias("place"))
-    newest = listed.where(F.col("place") <= _NEWEST_TRIED_FIRST).select(_address())
-    health = materialize(file_health(_only(files, [row.address for row in newest.collect()])))
-    best = _best_files(health)
-    if unlucky := [topic for topic, file in best.items() if file is None]:
-        retried = F.col("topic").isin(*unlucky)
-        health = health.where(~retried).unionByName(materialize(file_health(files.where(retried))))
+    searched, findings, tried, step = files, [], 0, _FIRST_STEP
+    while True:
+        listed = searched.select("object_key", "last_modified", place.alias("place"))
+        turn = listed.where((F.col("place") > tried) & (F.col("place") <= tried + step)).select(_address()).collect()
+        findings.append(materialize(file_health(_only(files, [row.address for row in turn]), schema)))
+        health = union_all(findings)
         best = _best_files(health)
+        unlucky = [topic for topic, file in best.items() if file is None]
+        if not unlucky or len(turn) < step:
+            break
+        searched, tried, step = files.where(F.col("topic").isin(*unlucky)), tried + step, min(2 * step, _LONGEST_STEP)
 
     chosen = {topic: file for topic, file in best.items() if file}
     newer = F.lit(True)
@@ -135,7 +168,7 @@ def _best_files(health: DataFrame) -> dict[str, T.Row | None]:
 
 @dataclass(frozen=True)
 class Compaction:
-    """A compacted table as read back, and the health of the unreadable files that were left out."""
+    """A compacted table as read back, and the status of the damaged files that were left out."""
 
     rows: DataFrame
     left_out: DataFrame
@@ -144,17 +177,16 @@ class Compaction:
 def compact_files(files: DataFrame, schema: str | T.StructType, path: str, target_bytes: int) -> Compaction:
     """Rewrite data files as a new table at ``path`` with files of about ``target_bytes``, keeping every row.
 
-    The files are shuffled while still compressed, and their rows are counted before and after.
+    Each file is decoded once, nothing is shuffled, and the rows are counted before and after.
     """
-    health = materialize(file_health(files))
-    totals = health.where(F.col("status") == OK).agg(F.sum("row_count"), F.sum("size_bytes")).fillna(0)
-    row_count, size = totals.first()
+    scan = scan_and_account(files, schema)
+    rows = scan.rows.drop("object_key", "row_no")
+    row_count, size = rows.count(), scan.used.agg(F.sum("size_bytes")).first()[0] or 0
     file_count = max(1, math.ceil(size / target_bytes))
-    rows = scan_readable_files(files.repartition(file_count, "object_key"), schema).drop("object_key", "row_no")
-    # Tasks get uneven shares; only one with half as much again as the target starts a second file.
-    write_parquet(rows, path, maxRecordsPerFile=math.ceil(1.5 * row_count / file_count))
+    # Tasks get uneven shares; only one with a quarter more than the target starts a second file.
+    write_parquet(rows.coalesce(file_count), path, maxRecordsPerFile=math.ceil(1.25 * row_count / file_count))
 
     compacted = files.sparkSession.read.schema(rows.schema).parquet(path)
     if (written := compacted.count()) != row_count:
         raise RuntimeError(f"compaction read {row_count} rows but {path} holds {written}")
-    return Compaction(compacted, health.where(F.col("status") == UNREADABLE))
+    return Compaction(compacted, scan.passed_over.where(F.col("status") != EMPTY))

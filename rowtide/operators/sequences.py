@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from rowtide.operators.shapes import best_per_key, lowest_first
 from rowtide.operators.skew import HOT_SAMPLES, SAMPLES_PER_SLICE, balance_sample
+from rowtide.sources.folders import materialize
 
 SLICE = "_slice"
 
@@ -88,11 +89,6 @@ def count_after(condition: Column | None = None) -> Look:
     return _sum(_ones(condition), backwards=False)
 
 
-def sum_before(value: Column | str) -> Look:
-    """The sum over the earlier rows; 0 if there are none."""
-    return _sum(_column(value), backwards=True)
-
-
 def max_before(value: Column | str) -> Look:
     """The greatest value among the earlier rows; null if there is none."""
     return Look(_column(value), True, F.max, lambda values, _: F.max(values), F.greatest)
@@ -150,13 +146,13 @@ class Sequences:
         """Of the rows that are equal in key and order, keep the one with the lowest ``arrival``.
 
         The result keeps its ``SLICE`` column, so annotating it needs no further shuffle. Only hot keys, which
-        any flood of copies must belong to, are thinned out beforehand.
+        any flood of copies must belong to, are thinned out beforehand, once for all later looks.
         """
         sliced = rows.where(~self._is_hot).withColumn(SLICE, F.lit(0))
         if self._cuts:
             hot_rows = rows.where(self._is_hot).withColumn("_place", self._place)
             thinned = best_per_key(hot_rows, [*self.keys, "_place"], lowest_first(arrival)).drop("_place")
-            sliced = self.with_slices(thinned).unionByName(sliced)
+            sliced = materialize(self.with_slices(thinned)).unionByName(sliced)
         in_order = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order, arrival)
         marked = sliced.withColumn("_is_copy", F.lag(self._place).over(in_order).eqNullSafe(self._place))
         return marked.where(~F.col("_is_copy")).drop("_is_copy")

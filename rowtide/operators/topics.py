@@ -12,6 +12,7 @@ from rowtide.model import DELETE, PARTITION, POSITION
 from rowtide.operators.decoding import (
     alike_topics,
     decode_by_schema_id,
+    decode_clashing,
     decode_key,
     decode_permissive,
     drop_tombstones,
@@ -62,10 +63,17 @@ def frame_census(messages: DataFrame, schema_versions: DataFrame) -> DataFrame:
 
 
 def inspect_changes(messages: DataFrame, registry: Registry, topics: Sequence[str]) -> DataFrame:
-    """Show the decoded key and the whole envelope of every message, or what is wrong with them."""
+    """Show the whole key and envelope of every message, whatever their fields, or what is wrong with them."""
 
     def inspect(group: Sequence[str]) -> DataFrame:
-        decoded = decode_by_schema_id(decode_key(route_topics(messages, group), registry, group), registry, group)
+        routed = route_topics(messages, group)
+        decoded = decode_by_schema_id(routed, registry, group)
+        apart = [rows for topic in group for rows in decode_clashing(routed, registry, topic)]
+        if apart:
+            decoded = decoded.where(~F.col("value_error").eqNullSafe(frames.CLASH))
+        return union_all(show(decode_key(rows, registry, group)) for rows in [decoded, *apart])
+
+    def show(decoded: DataFrame) -> DataFrame:
         return decoded.select(
             "topic",
             *POSITION,
@@ -76,6 +84,7 @@ def inspect_changes(messages: DataFrame, registry: Registry, topics: Sequence[st
             "envelope.source.lsn",
             F.col("envelope.before.id").try_cast("bigint").alias("before_id"),
             F.col("envelope.after.id").try_cast("bigint").alias("after_id"),
+            F.to_json("key", {"timeZone": "UTC"}).alias("key_json"),
             F.to_json("envelope", {"timeZone": "UTC"}).alias("envelope_json"),
         )
 

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant
 from rowtide.model import ORDER_FIELDS
-from rowtide.operators.changelog import merged_state, net_changes, soft_deleted_state, state_as_of
-from rowtide.operators.shapes import prefixed_fields
-from rowtide.sources.commits import MERGE_NO
+from rowtide.operators.changelog import is_delete, merge_batch, net_changes, recency, soft_deleted_state, state_as_of
+from rowtide.operators.shapes import best_per_key, prefixed_fields
 from rowtide.sources.dataset import read_table
-from rowtide.sources.folders import new_folder
-from rowtide.streaming.replica import state_table
+from rowtide.sources.folders import exists, new_folder
+from rowtide.sources.tables import read_parquet, replace_table
 
 MERGE_FROM = instant("2025-11-01")
 WEEK_START, WEEK_END = instant("2025-10-13"), instant("2025-10-20")
@@ -30,13 +29,13 @@ def merge_order_changes(
     ``merge_action`` tells whether the batch ``inserted``, ``updated`` or ``kept`` each row.
     """
     log = read_table(spark, data_dir, "order_log")
-    schema = log.select("id", *ORDER_FIELDS, "lsn", "seq", "op").schema
-    table = state_table(spark, out or new_folder(spark, "orders"), schema)
-    in_batch = F.col("captured_ts") >= merge_from
-    table.merge(log.where(~in_batch))
-    number = table.merge(log.where(in_batch))
-    merged = merged_state(table.all_entries(), F.col(MERGE_NO) == number)
-    return merged.select("id", *ORDER_FIELDS, "lsn", "merge_action")
+    columns, in_batch = ["id", *ORDER_FIELDS, "lsn", "seq", "op"], F.col("captured_ts") >= merge_from
+    path = f"{out or new_folder(spark, 'merged')}/orders"
+    if not exists(spark, path):
+        replace_table(best_per_key(log.where(~in_batch).select(*columns), ["id"], recency()), path)
+    batch = log.where(in_batch).select(*columns)
+    merged = replace_table(merge_batch(read_parquet(spark, path, batch.schema), batch), path)
+    return merged.where(~is_delete()).select("id", *ORDER_FIELDS, "lsn", "merge_action")
 
 
 def orders_as_of(spark: SparkSession, data_dir: str, moment: datetime = WEEK_END) -> DataFrame:

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.history import column_changes, erase_deleted, linked_accounts, row_versions, with_before_images
+from rowtide.operators.history import (
+    column_changes,
+    erase_deleted,
+    linked_accounts,
+    row_versions,
+    versions_with_truncates,
+    with_before_images,
+)
 from rowtide.operators.shapes import prefixed_fields
-from rowtide.sources.commits import CommitTable
-from rowtide.sources.dataset import read_table
+from rowtide.sources.dataset import read_table, table_path
 from rowtide.sources.folders import new_folder
+from rowtide.sources.tables import replace_table
 
 PERSONAL_FIELDS = ("name", "email")
 
@@ -32,7 +39,21 @@ def customer_history(spark: SparkSession, data_dir: str, out: str | None = None)
     changes nothing opens no version, and numbering goes on after a delete.
     """
     versions = row_versions(read_table(spark, data_dir, "customer_log"))
-    return CommitTable(spark, out or new_folder(spark, "history")).replace(versions)
+    return replace_table(versions, f"{out or new_folder(spark, 'history')}/customers")
+
+
+def apply_truncates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the history and the replica of tables that are sometimes emptied and loaded again.
+
+    Log positions decide, so a late or resent truncate spares newer rows and a late change doesn't outlive a newer
+    truncate. Both outputs have a folder per table. The result is the history; its open versions are the replica.
+    """
+    out, by_table = out or new_folder(spark, "reloads"), ["table_name"]
+    versions = versions_with_truncates(read_table(spark, data_dir, "reload_changes"))
+    # Spark gives empty text the folder of null, but no table name is null.
+    history = replace_table(versions, f"{out}/history", by_table).fillna({"table_name": ""})
+    replace_table(history.where(F.isnull("ended_by")).drop("valid_to", "ended_by"), f"{out}/replica", by_table)
+    return history
 
 
 def customer_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +72,7 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, out: str | None
     The written version is checked before it is returned. Retiring the old log is left to its owner.
     """
     cleaned = erase_deleted(read_table(spark, data_dir, "customer_log"), PERSONAL_FIELDS)
-    written = CommitTable(spark, out or new_folder(spark, "erased")).replace(cleaned)
+    written = replace_table(cleaned, table_path(out or new_folder(spark, "erased"), "customer_log"))
     if not written.where(F.col("erased") & F.coalesce(*PERSONAL_FIELDS).isNotNull()).isEmpty():
         raise RuntimeError("the rewritten log still holds personal data of deleted customers")
     return written.select("seq", "id", "lsn", "op", *PERSONAL_FIELDS, "erased")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +12,28 @@ from pyspark.sql import functions as F
 from rowtide.functions.frames import lower_hex
 from rowtide.functions.times import instant
 from rowtide.model import ANY_ROW_SCHEMA, POSITION, ROW_SCHEMAS, TOPICS, topic_name
-from rowtide.operators.decoding import after_image, change_feed, decode_by_schema_id, drop_tombstones, landed_rows
+from rowtide.operators.decoding import (
+    after_image,
+    change_feed,
+    decode_by_schema_id,
+    drop_tombstones,
+    landed_rows,
+    traceable_rows,
+)
 from rowtide.operators.partitions import from_timestamp
 from rowtide.operators.shapes import in_layout, union_in_layout
 from rowtide.sources.dataset import table_path
-from rowtide.sources.folders import exists, new_folder
-from rowtide.sources.lake import Lake, replace_table, scan_lake
+from rowtide.sources.folders import escape_glob, exists, new_folder
+from rowtide.sources.lake import Lake, has_table, scan_lake
 from rowtide.sources.messages import dataset_archive, open_source
 from rowtide.sources.registry import Registry, open_registry, read_registry
 from rowtide.streaming import quarantine
-from rowtide.streaming.ingest import caught_up, ingest_continuously, ingest_tables
+from rowtide.streaming.ingest import backfill_for_stream, backfill_table, caught_up, ingest_continuously, ingest_tables
 from rowtide.streaming.progress import ProgressLog, with_archive_backlog
 from rowtide.streaming.replica import replicate_topics
 
 REPLAY_START = instant("2025-10-09 12:00")
+HANDOVER = instant("2025-10-13")
 REVIEW_COLUMNS = "id bigint, product_id bigint, stars bigint, remark string, lang string, tip decimal(10,2)"
 
 _ORDERS = topic_name("orders")
@@ -87,7 +96,7 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str, out: str | None =
 
     def destinations(topic: str) -> DataFrame:
         landed = tables[topic].select(*POSITION, F.lit("lake").alias("destination"), "id")
-        set_aside = quarantine.quarantine_table(spark, lake, topic).read()
+        set_aside = quarantine.read_quarantine(spark, lake, topic)
         return landed.unionByName(
             set_aside.select(
                 *POSITION, F.lit("quarantine").alias("destination"), "reason", lower_hex("msg_value").alias("value_hex")
@@ -119,7 +128,7 @@ def ingest_live_broker(
         return open_registry(spark, registry or table_path(data_dir, "schema_versions"), topics)
 
     ingest_continuously(spark, messages, load_registry, lake, TOPICS, "0 seconds", until=caught_up)
-    tables = {topic: scan_lake(spark, lake, topic) for topic in TOPICS if exists(spark, lake.table(topic))}
+    tables = {topic: scan_lake(spark, lake, topic) for topic in TOPICS if has_table(spark, lake, topic)}
     return _by_topic(spark, tables, _LANDED)
 
 
@@ -155,9 +164,36 @@ def backfill_orders_lake(
     gives ``ingestion_ts``; by default it is the message's own time, so every run gives the same rows.
     """
     lake = Lake(out or new_folder(spark, "lake"))
-    messages = dataset_archive(data_dir).read(spark, [_ORDERS])
-    rows = landed_rows(messages, read_registry(spark, data_dir), _ORDERS, F.col("msg_ts") if clock is None else clock)
-    return in_layout(replace_table(rows, lake, _ORDERS), f"{ROW_SCHEMAS['orders']}, ingestion_ts timestamp")
+    shape = partial(landed_rows, clock=F.col("msg_ts") if clock is None else clock)
+    rows = backfill_table(spark, dataset_archive(data_dir), read_registry(spark, data_dir), lake, _ORDERS, shape)
+    return in_layout(rows, f"{ROW_SCHEMAS['orders']}, ingestion_ts timestamp")
+
+
+def backfill_then_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, hand_over_at: datetime = HANDOVER
+) -> DataFrame:
+    """Fill the three lake tables by a batch backfill, and let streams go on in the same tables where it stopped.
+
+    The backfill takes each partition up to its last message sent before ``hand_over_at``. It is run twice, to show
+    that it can be repeated until a stream has started. Every message with a value gives one row, with its
+    position and the way it was ``landed_by``. The result is what a plain Parquet read of the tables finds.
+    """
+    lake = Lake(out or new_folder(spark, "lake"))
+    archive, registry = dataset_archive(data_dir), read_registry(spark, data_dir)
+
+    def backfilled_rows(messages: DataFrame, schemas: Registry, topic: str) -> DataFrame:
+        return traceable_rows(messages, schemas, topic).withColumn("landed_by", F.lit("backfill"))
+
+    def streamed_rows(messages: DataFrame, schemas: Registry, topic: str) -> DataFrame:
+        return traceable_rows(messages, schemas, topic).withColumn("landed_by", F.lit("stream"))
+
+    topics = registry.bound_topics(TOPICS)
+    unstarted = [topic for topic in topics if not exists(spark, lake.checkpoint(topic))]
+    for _ in range(2):
+        backfill_for_stream(spark, archive, registry, lake, unstarted, backfilled_rows, F.col("msg_ts") < hand_over_at)
+    ingest_continuously(spark, archive, lambda _: registry, lake, topics, "0 seconds", caught_up, shape=streamed_rows)
+    tables = {topic: spark.read.parquet(escape_glob(lake.table(topic))) for topic in topics}
+    return _by_topic(spark, tables, f"{_POSITION}, {ANY_ROW_SCHEMA}, landed_by string, ingestion_ts timestamp")
 
 
 def replay_from_timestamp(spark: SparkSession, data_dir: str, start: datetime = REPLAY_START) -> DataFrame:

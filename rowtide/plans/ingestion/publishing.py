@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.functions.frames import lower_hex
+from rowtide.functions.frames import lower_hex, payload
 from rowtide.functions.times import instant
-from rowtide.model import ROW_SCHEMAS, topic_name
-from rowtide.operators.capture import Publisher
-from rowtide.operators.shapes import union_in_layout
+from rowtide.model import MESSAGE_SCHEMA, POSITION, ROW_SCHEMAS, TABLES, topic_name
+from rowtide.operators.capture import TOPIC_PARTITIONS, Publisher, rekeyed_log
+from rowtide.operators.changelog import is_delete, row_fields
+from rowtide.operators.decoding import change_feed, decode_by_schema_id, decode_key
+from rowtide.operators.handover import Dump, publish_from_dumps
+from rowtide.operators.shapes import as_struct_type, best_per_key, in_layout, union_in_layout
+from rowtide.operators.skew import lookup
 from rowtide.sources.dataset import LOG_NAMES, read_dumps, read_table
-from rowtide.sources.folders import new_folder
+from rowtide.sources.folders import materialize, new_folder
 from rowtide.sources.lake import Lake
 from rowtide.sources.messages import Archive
-from rowtide.sources.registry import read_registry
+from rowtide.sources.registry import Registry, read_registry
+from rowtide.sources.tables import replace_table
 from rowtide.streaming.ingest import ingest_tables
 
 SNAPSHOT_TIME = instant("2025-11-26")
-TOPIC_PARTITIONS = 6
 
 
 def _in_hex(messages: DataFrame, *labels: str) -> DataFrame:
@@ -48,7 +54,7 @@ def publish_change_log(
     message's key and value in hex, with the ``seq`` it came from.
     """
     logs = {table: read_table(spark, data_dir, log) for table, log in LOG_NAMES.items()}
-    messages = Publisher(read_registry(spark, data_dir)).change_messages(logs, partitions)
+    messages = Publisher(read_registry(spark, data_dir), partitions=partitions).change_messages(logs)
     return _in_hex(Archive(out or new_folder(spark, "changes")).create(messages), "seq", "tombstone")
 
 
@@ -60,6 +66,62 @@ def replicate_products_end_to_end(spark: SparkSession, data_dir: str, out: str |
     lake = Lake(out or new_folder(spark, "lake"))
     archive, registry = Archive(f"{lake.root}/archive"), read_registry(spark, data_dir)
     logs = {"products": read_table(spark, data_dir, "product_log")}
-    archive.create(Publisher(registry).change_messages(logs, TOPIC_PARTITIONS))
+    archive.create(Publisher(registry).change_messages(logs))
     tables = ingest_tables(spark, archive, registry, lake, [topic_name("products")])
     return union_in_layout(spark, tables.values(), f"{ROW_SCHEMAS['products']}, ingestion_ts timestamp")
+
+
+def snapshot_then_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Start each topic with a dump taken at a known log position, and go on with the changes after that position.
+
+    Both parts share one archive, from which a replica of each table is written. Run again, the job publishes only
+    what the archive lacks. The result is the archive's changes; ``in_replica`` marks those that the replica holds.
+    """
+    lake = Lake(out or new_folder(spark, "lake"))
+    archive, publisher = Archive(f"{lake.root}/archive"), Publisher(read_registry(spark, data_dir))
+    dumped = read_table(spark, data_dir, "snap_rows")
+    positions = read_table(spark, data_dir, "snap_positions").where(F.col("table_name").isin(*TABLES))
+    dumps = {}
+    for table, lsn, taken_at in zip(*positions.toArrow().to_pydict().values()):
+        rows = dumped.where(F.col("table_name") == table).select("seq", *as_struct_type(ROW_SCHEMAS[table]).names)
+        dumps[table] = Dump(rows, lsn, taken_at, read_table(spark, data_dir, LOG_NAMES[table]))
+
+    marked = []
+    for topic in publish_from_dumps(spark, publisher, dumps, archive):
+        changes = materialize(change_feed(archive.read(spark, [topic]), publisher.registry, topic))
+        current = best_per_key(changes, ["id"], F.col("lsn")).where(~is_delete())
+        replica = replace_table(current.drop("op", "tx_id", "captured_ts", *POSITION), lake.replica(topic))
+        known = lookup(changes, replica.select("id", F.col("lsn").alias("replica_lsn")), ["id"])
+        in_replica = F.col("lsn").eqNullSafe(F.col("replica_lsn"))
+        marked.append(known.withColumns({"topic": F.lit(topic), "in_replica": in_replica}))
+    fields = "name string, email string, price decimal(10,2), customer_id bigint, product_id bigint, quantity int"
+    place = "partition_no int, msg_offset bigint, in_replica boolean"
+    return union_in_layout(spark, marked, f"topic string, id bigint, lsn bigint, op string, {fields}, {place}")
+
+
+def publish_composite_keys(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    table: str = "customers",
+    keys: Sequence[str] = ("name", "email"),
+) -> DataFrame:
+    """Publish a table's changes under a key of any columns, with schemas derived from the table.
+
+    A changed key becomes a delete, a tombstone and an insert, so a compacted topic forgets the old key. The result
+    is the archive as a consumer sees it: each message's key, as ``key_<column>`` and in hex, and what it changes.
+    """
+    out, topic = out or new_folder(spark, "rekeyed"), topic_name(table)
+    log = read_table(spark, data_dir, LOG_NAMES[table])
+    derived = Registry.derived(topic, log.select("id", *row_fields(log)).schema, keys)
+    registry = Registry.from_table(replace_table(derived.to_table(spark), f"{out}/registry"))
+    messages = Publisher(registry).change_messages({table: materialize(rekeyed_log(log, keys))}, ["lsn", "id"])
+    archived = Archive(f"{out}/archive").create(in_layout(messages, MESSAGE_SCHEMA))
+    return decode_by_schema_id(decode_key(archived, registry, topic), registry, topic).select(
+        *[F.col("key")[name].alias(f"key_{name}") for name in keys],
+        lower_hex(payload(F.col("msg_key"))).alias("key_hex"),
+        "envelope.op",
+        "envelope.source.lsn",
+        F.col("envelope.after.id").alias("after_id"),
+        *POSITION,
+    )

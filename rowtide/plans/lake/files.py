@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rowtide.functions.parquet_files import OK
 from rowtide.model import ANY_ROW_SCHEMA, ROW_SCHEMAS, TABLES, topic_name
 from rowtide.operators import lake_files, landed
 from rowtide.operators.checkpoints import batch_offsets
@@ -53,7 +51,7 @@ def preview_latest_lake_file(
     Newer files that are empty or unreadable are written to the table ``passed_over``. Without a usable file the
     result is empty.
     """
-    choice = lake_files.latest_nonempty_files(_files(spark, data_dir, table))
+    choice = lake_files.latest_nonempty_files(_files(spark, data_dir, table), LAKE_SCHEMAS[table])
     lake_files.report_passed_over(choice.passed_over, f"{out or new_folder(spark, 'preview')}/passed_over")
     return lake_files.preview(choice.files, LAKE_SCHEMAS[table], rows)
 
@@ -63,8 +61,8 @@ def latest_nonempty_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``row_no`` is a row's place in its file. Columns that a file lacks are null.
     """
-    choice = lake_files.latest_nonempty_files(_files(spark, data_dir, *TABLES))
     schema = f"{ANY_ROW_SCHEMA}, ingestion_ts timestamp"
+    choice = lake_files.latest_nonempty_files(_files(spark, data_dir, *TABLES), schema)
     return lake_files.scan_readable_files(choice.files, schema, ["topic", "object_key"])
 
 
@@ -73,13 +71,12 @@ def scan_readable_files(
 ) -> DataFrame:
     """Read all that can be read of a lake table, whatever has happened to its files and its schema.
 
-    Each row comes with its file and its place there; columns that a file lacks are null. Empty and damaged
-    files are written to the table ``passed_over``.
+    Each row comes with its file and its place there; columns that a file lacks are null. Empty, damaged and
+    mistyped files are written to the table ``passed_over``.
     """
-    files = _files(spark, data_dir, table)
-    passed_over = lake_files.file_health(files).where(F.col("status") != OK)
-    lake_files.report_passed_over(passed_over, f"{out or new_folder(spark, 'scan')}/passed_over")
-    return lake_files.scan_readable_files(files, LAKE_SCHEMAS[table])
+    scan = lake_files.scan_and_account(_files(spark, data_dir, table), LAKE_SCHEMAS[table])
+    lake_files.report_passed_over(scan.passed_over, f"{out or new_folder(spark, 'scan')}/passed_over")
+    return scan.rows
 
 
 def ingestion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

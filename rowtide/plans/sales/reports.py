@@ -8,9 +8,9 @@ from rowtide.model import LOCAL_ZONE
 from rowtide.operators import sales
 from rowtide.operators.baskets import recurring_pairs
 from rowtide.operators.changelog import is_insert
-from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import read_dumps, read_table
 from rowtide.sources.folders import new_folder
+from rowtide.sources.tables import replace_table
 
 
 def order_value_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +78,4 @@ def approx_active_customers(spark: SparkSession, data_dir: str, out: str | None
     One small sketch per UTC day is stored, and the longer periods are merged from the sketches alone.
     """
     summaries = sales.daily_buyer_summaries(read_table(spark, data_dir, "order_log"))
-    return sales.buyers_by_period(CommitTable(spark, out or new_folder(spark, "buyers")).replace(summaries))
+    return sales.buyers_by_period(replace_table(summaries, f"{out or new_folder(spark, 'buyers')}/summaries"))

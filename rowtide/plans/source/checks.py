@@ -11,9 +11,9 @@ from rowtide.operators.changelog import current_state
 from rowtide.operators.profiling import profile_columns
 from rowtide.operators.reconciliation import compare_checksums, range_checksums, reconcile
 from rowtide.operators.shapes import prefixed_fields
-from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import read_dumps, read_pending, read_table
 from rowtide.sources.folders import new_folder
+from rowtide.sources.tables import replace_table
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def capture_customer_changes(spark: SparkSession, data_dir: str, out: str | None
     the older dump, the changes give the newer one.
     """
     old, new = (read_table(spark, data_dir, name) for name in ("db_customers_old", "db_customers"))
-    written = CommitTable(spark, out or new_folder(spark, "captured")).replace(capture_changes(old, new))
+    written = replace_table(capture_changes(old, new), f"{out or new_folder(spark, 'captured')}/events")
     return written.select("id", "op", *prefixed_fields(["before", "after"], ["name", "email"]))
 
 

@@ -9,9 +9,9 @@ from rowtide.model import TABLES
 from rowtide.operators import loading
 from rowtide.operators.constraints import assign_serial, insert_if_absent
 from rowtide.operators.shapes import union_all
-from rowtide.sources.commits import CommitTable, publish_tables
 from rowtide.sources.dataset import read_pending, read_table, table_path
 from rowtide.sources.folders import exists, new_folder
+from rowtide.sources.tables import publish_tables, replace_table
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -55,8 +55,7 @@ def insert_customers_if_absent(spark: SparkSession, data_dir: str, out: str | No
     """
     incoming = read_pending(spark, data_dir, "customers").select("seq", "name", "email")
     merged = insert_if_absent(read_table(spark, data_dir, "db_customers"), incoming, ["email"], "seq")
-    table = CommitTable(spark, out or new_folder(spark, "customers"))
-    return table.replace(merged.select("id", "seq", "name", "email"))
+    return replace_table(merged.select("id", "seq", "name", "email"), f"{out or new_folder(spark, 'merged')}/customers")
 
 
 def assign_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:

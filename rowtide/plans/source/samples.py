@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.samples import generate_tables, sample_tables, top_up_tables
 from rowtide.operators.shapes import stack
-from rowtide.sources.commits import CommitTable, publish_tables
 from rowtide.sources.dataset import read_dumps, read_table
 from rowtide.sources.folders import new_folder
+from rowtide.sources.tables import publish_tables, replace_table
 
 
 def generate_sample_tables(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 42) -> DataFrame:
@@ -33,7 +33,7 @@ def top_up_source_tables(
     stored, out = read_dumps(spark, data_dir), out or new_folder(spark, "grown")
 
     def insert(table: str, rows: DataFrame) -> DataFrame:
-        return CommitTable(spark, f"{out}/{table}").replace(stored[table].unionByName(rows))
+        return replace_table(stored[table].unionByName(rows), f"{out}/{table}")
 
     sizes = {table: max(1, round(growth * rows.count())) for table, rows in stored.items()}
     return stack(top_up_tables(stored, sizes, insert, seed), "table_name")

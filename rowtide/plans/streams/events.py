@@ -13,16 +13,13 @@ from rowtide.sources.folders import new_folder
 from rowtide.streaming.events import maintain_distinct_changes, maintain_enriched_orders, maintain_signup_orders
 
 
-def stream_drop_redeliveries(
-    spark: SparkSession, data_dir: str, out: str | None = None, remember: str | None = None
-) -> DataFrame:
+def stream_drop_redeliveries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Give consumers an exactly-once order log: append each change to a table the first time it is seen.
 
-    Rows are copies if they differ only in ``seq`` and ``captured_ts``. Changes are remembered for ever, unless
-    ``remember`` names a horizon such as ``14 days``.
+    Rows are copies if they differ only in ``seq`` and ``captured_ts``. Changes are remembered for ever.
     """
     log = stream_table(spark, data_dir, "order_log")
-    changes = maintain_distinct_changes(log, out or new_folder(spark, "changes"), remember=remember).result()
+    changes = maintain_distinct_changes(log, out or new_folder(spark, "changes")).result()
     return changes.select("id", "lsn", "tx_id", "op", "commit_ts", *ORDER_FIELDS)
 
 

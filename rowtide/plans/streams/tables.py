@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.sources.dataset import stream_logs, stream_table
 from rowtide.sources.folders import new_folder
+from rowtide.streaming.keyed import BUCKETS
 from rowtide.streaming.order_view import maintain_order_view
 from rowtide.streaming.periods import maintain_periods
 from rowtide.streaming.replica import maintain_state
@@ -28,45 +29,52 @@ def stream_upsert_customers(spark: SparkSession, data_dir: str, out: str | None
     return customers.select("id", "name", "email", "lsn", "commit_ts")
 
 
-def stream_price_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_price_history(
+    spark: SparkSession, data_dir: str, out: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep a table of the periods in which each price held, from the streamed product log.
 
     Every distinct change but a delete opens a period, which the product's next change by ``lsn`` ends. A late
     change is slotted in and splits the period it falls in.
     """
     log = stream_table(spark, data_dir, "product_log").select("id", "lsn", "seq", "op", "commit_ts", "price")
-    periods = maintain_periods(log, out or new_folder(spark, "prices")).result()
+    periods = maintain_periods(log, out or new_folder(spark, "prices"), buckets=buckets).result()
     renamed = periods.withColumnsRenamed({"id": "product_id", "commit_ts": "valid_from"})
     return renamed.select("product_id", "lsn", "price", "valid_from", "valid_to")
 
 
-def stream_order_details(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_order_details(
+    spark: SparkSession, data_dir: str, out: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep a materialised view of the current orders with their current customers and products.
 
     A change of a customer or product reaches all its orders. An order whose parent is unknown or deleted stays,
     with null details.
     """
-    return maintain_order_view(stream_logs(spark, data_dir), out or new_folder(spark, "order-view")).result()
+    logs = stream_logs(spark, data_dir)
+    return maintain_order_view(logs, out or new_folder(spark, "order-view"), buckets=buckets).result()
 
 
 def stream_order_sessions(
-    spark: SparkSession, data_dir: str, out: str | None = None, gap: timedelta = SESSION_GAP
+    spark: SparkSession, data_dir: str, out: str | None = None, gap: timedelta = SESSION_GAP, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep a table of buying sessions: runs of a customer's new orders with no pause longer than ``gap``.
 
     Orders count by commit time however late they come, so a late one can join two sessions.
     """
     log = stream_table(spark, data_dir, "order_log")
-    return maintain_sessions(log, gap, out or new_folder(spark, "sessions")).result()
+    return maintain_sessions(log, gap, out or new_folder(spark, "sessions"), buckets=buckets).result()
 
 
-def stream_product_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_product_totals(
+    spark: SparkSession, data_dir: str, out: str | None = None, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep each product's number of standing orders and units, by applying only the difference each batch makes.
 
     An update or delete first takes back what the order had added. A product without orders has no row.
     """
     log = stream_table(spark, data_dir, "order_log")
-    return maintain_product_totals(log, out or new_folder(spark, "totals")).result()
+    return maintain_product_totals(log, out or new_folder(spark, "totals"), buckets=buckets).result()
 
 
 def stream_change_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

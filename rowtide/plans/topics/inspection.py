@@ -21,7 +21,8 @@ def inspect_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     Key and value are decoded independently. For either, ``key_error`` or ``value_error`` names the first fault
     found: ``short``, ``magic``, ``schema`` or ``body``. Tombstones are listed too.
     """
-    return topics.inspect_changes(read_table(spark, data_dir, "topic_messages"), read_registry(spark, data_dir), TOPICS)
+    messages = read_table(spark, data_dir, "topic_messages")
+    return topics.inspect_changes(messages, read_registry(spark, data_dir), TOPICS).drop("key_json")
 
 
 def bind_latest_schema(

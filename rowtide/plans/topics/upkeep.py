@@ -1,4 +1,4 @@
-"""The shape of the topics, judged without decoding anything."""
+"""The shape of the topics, and the upkeep of their archive."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.frames import lower_hex
-from rowtide.model import POSITION
+from rowtide.model import MESSAGE_SCHEMA, POSITION
 from rowtide.operators import partitions
+from rowtide.operators.shapes import in_layout
+from rowtide.operators.upgrading import upgrade_messages
 from rowtide.sources.dataset import read_table
-from rowtide.sources.folders import new_folder
+from rowtide.sources.folders import materialize, new_folder
 from rowtide.sources.messages import Archive
+from rowtide.sources.registry import read_registry
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +30,10 @@ def compact_message_archive(spark: SparkSession, data_dir: str, out: str | None
     Each partition keeps the last message of each key, and nothing of a key that ends in a tombstone. Messages
     without a key all stay. The result lists what was kept and how many messages each ``superseded``.
     """
-    kept = partitions.compact_messages(read_table(spark, data_dir, "topic_messages"))
-    archived = Archive(out or new_folder(spark, "compacted")).create(kept.sortWithinPartitions("topic", *POSITION))
-    return archived.select(
+    kept = materialize(partitions.compact_messages(read_table(spark, data_dir, "topic_messages")))
+    unchanged = in_layout(kept, MESSAGE_SCHEMA).sortWithinPartitions("topic", *POSITION)
+    Archive(out or new_folder(spark, "compacted")).create(unchanged)
+    return kept.select(
         "topic",
         *POSITION,
         lower_hex("msg_key").alias("key_hex"),
@@ -38,6 +42,21 @@ def compact_message_archive(spark: SparkSession, data_dir: str, out: str | None
     )
 
 
+def upgrade_message_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write a copy of the archive in which all sound values have their topic's latest schema.
+
+    A job that knows only that schema then reads them right. Keys, positions, times and all other values stay byte
+    for byte. The result has each new value in hex, and for a rewritten one the ``from_version`` that it had.
+    """
+    messages = read_table(spark, data_dir, "topic_messages")
+    upgraded = materialize(upgrade_messages(messages, read_registry(spark, data_dir)))
+    archived = Archive(out or new_folder(spark, "upgraded")).create(in_layout(upgraded, MESSAGE_SCHEMA))
+    place = ["topic", *POSITION]
+    rewritten = upgraded.where(F.isnotnull("from_version")).select(*place, "from_version")
+    value_hex = lower_hex("msg_value").alias("value_hex")
+    return archived.join(rewritten, place, "left").select(*place, "from_version", value_hex)
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.001, error: float = 0.0002) -> DataFrame:
     """Name the keys that take at least ``share`` of their topic, as these cause skew in every consumer.
 

@@ -12,6 +12,11 @@ from rowtide.sources import folders
 
 LOG_NAMES = {"customers": "customer_log", "products": "product_log", "orders": "order_log"}
 
+_STACKED_ROW = (
+    "table_name string, id bigint, name string, email string, price decimal(10,2), "
+    "customer_id bigint, product_id bigint, quantity int"
+)
+
 SCHEMAS = {
     "topic_messages": MESSAGE_SCHEMA,
     "schema_versions": "schema_id bigint, subject string, version_no int, schema_json string",
@@ -24,6 +29,10 @@ SCHEMAS = {
     ),
     "lake_orders": f"{ROW_SCHEMAS['orders']}, ingestion_ts timestamp",
     "lake_objects": "object_key string, last_modified timestamp, file_bytes binary",
+    "lake_positions": "topic string, partition_no int, msg_offset bigint, destination string, ingestion_ts timestamp",
+    "snap_rows": f"seq bigint, {_STACKED_ROW}",
+    "snap_positions": "table_name string, lsn bigint, taken_ts timestamp",
+    "reload_changes": f"{CHANGE_HEADER}, {_STACKED_ROW}",
 }
 
 # A stream works off a backlog in batches of about this size, so a failure costs one batch and not the run.

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,32 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    file_system, path = _locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    draft = f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, draft)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, location)
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """Read a small file, if it exists."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """Add up the sizes of the files below ``folder``."""
     file_system, path = _locate(spark, folder)

@@ -1,22 +1,29 @@
-"""The lake: one append-only table per topic under ``output/``, with stream progress under ``checkpoints/``."""
+"""The lake: one append-only table per topic under ``output/``, with stream progress under ``checkpoints/``.
+
+A Parquet table is a plain folder of data files. Hidden notes in it, which readers pass over, tell which mode of
+ingestion writes it, which schemas its files have, and how far a backfill has come.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
+from functools import reduce
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.functions.avro_schema import widest_type
 from rowtide.functions.times import MICROSECOND, local_date
 from rowtide.model import LOCAL_ZONE
 from rowtide.operators.landed import ingested_between
 from rowtide.operators.shapes import as_struct_type, empty_table
 from rowtide.operators.skew import SkewedKeys
-from rowtide.sources import folders
-from rowtide.sources.commits import CommitTable
+from rowtide.sources import folders, tables
 from rowtide.sources.dataset import SCHEMAS
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -37,6 +44,10 @@ class Lake:
         """Locate the current-state copy of a topic's table."""
         return f"{self.root}/replica/{topic}"
 
+    def replication(self) -> Lake:
+        """Give the part of the lake in which the copies' streams keep their own progress and faulty messages."""
+        return Lake(f"{self.root}/replication")
+
     def checkpoint(self, name: str) -> str:
         """Locate a stream's progress."""
         return f"{self.root}/checkpoints/{name}"
@@ -54,28 +65,70 @@ class Lake:
         return f"{self.root}/replay/{topic}"
 
 
-def scan_lake(spark: SparkSession, lake: Lake, topic: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read the committed rows of a lake table. Columns added over time are null in older rows.
+def claim_table(spark: SparkSession, lake: Lake, topic: str, mode: str, after_backfill: bool = False) -> None:
+    """Reserve a topic's table and checkpoint for one ``mode`` of streaming, or refuse if another has them.
 
-    Giving the ``schema`` saves reading every file's footer to find it.
+    Going on from another mode's checkpoint would pass over messages that this mode has never landed.
     """
-    path = lake.table(topic)
-    if lake.format != "parquet":
-        return spark.read.format(lake.format).load(path)
-    if not folders.exists(spark, f"{path}/_spark_metadata") and folders.find(spark, path, "commit=*"):
-        return CommitTable(spark, path, schema).read()
-    reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    note, mode = f"{lake.table(topic)}/_mode", f"{mode} ({lake.format})"
+    owner = folders.read_text(spark, note)
+    has_progress = folders.exists(spark, lake.checkpoint(topic))
+    if owner == mode:
+        if not has_progress and folders.find(spark, lake.table(topic), "{_batches,_spark_metadata}/*"):
+            raise ValueError(f"{lake.table(topic)} has lost its checkpoint; a new checkpoint needs a new table")
+        return
+    is_free = not folders.find(spark, lake.table(topic), "[!._]*")
+    is_handed_over = after_backfill and backfilled_offsets(spark, lake, topic) is not None
+    if owner or has_progress or not (is_free or is_handed_over):
+        raise ValueError(f"{lake.table(topic)} is written by {owner or 'another job'}; run {mode} in another lake")
+    folders.write_text(spark, note, mode)
+
+
+def note_schema(spark: SparkSession, lake: Lake, topic: str, schema: T.StructType) -> None:
+    """Note the schema of files that are about to be written, unless the table's schema holds it already."""
+    known = _noted_schemas(spark, lake, topic)
+    if not known or reduce(widest_type, [*known, schema]) != reduce(widest_type, known):
+        folders.write_text(spark, f"{lake.table(topic)}/_schemas/{len(known):06}.json", schema.toNullable().json())
+
+
+def _noted_schemas(spark: SparkSession, lake: Lake, topic: str) -> list[T.StructType]:
+    notes = sorted(folders.find(spark, lake.table(topic), "_schemas/*.json"))
+    return [T.StructType.fromJson(json.loads(folders.read_text(spark, note))) for note in notes]
 
 
-def replace_table(rows: DataFrame, lake: Lake, topic: str) -> DataFrame:
-    """Publish ``rows`` as the whole of a topic's Parquet table, and return it as read back.
+def has_table(spark: SparkSession, lake: Lake, topic: str) -> bool:
+    """Tell whether a topic's table can be read: it has data files, or at least a schema."""
+    return any(folders.find(spark, lake.table(topic), pattern) for pattern in ("_schemas/*.json", "[!._]*"))
 
-    A stream's table is refused, because the stream would no longer know which messages are in it.
+
+def scan_lake(spark: SparkSession, lake: Lake, topic: str) -> DataFrame:
+    """Read the committed rows of a lake table, each column in its widest type and null where a file lacks it."""
+    reader = spark.read.format(lake.format)
+    if lake.format == "parquet":
+        known = _noted_schemas(spark, lake, topic)
+        reader = reader.schema(reduce(widest_type, reversed(known))) if known else reader.option("mergeSchema", True)
+    return reader.load(lake.table(topic))
+
+
+def rebuild_table(rows: DataFrame, lake: Lake, topic: str, last_offsets: Mapping[int, int] | None = None) -> DataFrame:
+    """Make ``rows`` the whole of a topic's Parquet table, and return it as read back.
+
+    If they are the messages up to each partition's ``last_offsets``, a stream can go on from there. A stream's
+    table is refused, because the stream would no longer know which messages are in it.
     """
-    if folders.exists(rows.sparkSession, lake.checkpoint(topic)):
-        raise ValueError(f"{lake.table(topic)} is written by a stream; rebuild it in another lake")
-    return CommitTable(rows.sparkSession, lake.table(topic)).replace(rows)
+    spark, path = rows.sparkSession, lake.table(topic)
+    if folders.exists(spark, lake.checkpoint(topic)):
+        raise ValueError(f"{path} is written by a stream; rebuild it in another lake")
+    notes = {} if last_offsets is None else {"backfilled": json.dumps(sorted(last_offsets.items()))}
+    written = tables.replace_table(rows, path, **notes)
+    note_schema(spark, lake, topic, rows.schema)
+    return written
+
+
+def backfilled_offsets(spark: SparkSession, lake: Lake, topic: str) -> dict[int, int] | None:
+    """Give the last offset that a backfill landed of each partition, or None if the table is no backfill's."""
+    note = folders.read_text(spark, f"{lake.table(topic)}/_backfilled")
+    return None if note is None else dict(json.loads(note))
 
 
 def compact_table(
@@ -87,7 +140,7 @@ def compact_table(
     """
     rows = scan_lake(spark, lake, topic)
     file_count = folders.size_in_bytes(spark, lake.table(topic)) // target_bytes + 1
-    return replace_table(rows.coalesce(file_count), into, topic)
+    return rebuild_table(rows.coalesce(file_count), into, topic)
 
 
 def list_objects(spark: SparkSession, lake: Lake, topic: str) -> DataFrame:
@@ -113,32 +166,26 @@ def list_objects(spark: SparkSession, lake: Lake, topic: str) -> DataFrame:
 class DailyTable:
     """Landed rows in one folder per local ``ingestion_date``, so that reading a period opens only its days.
 
-    A write replaces exactly the days it has rows for, all at once: a day is read from the last commit that
-    holds it.
+    A write replaces exactly the days it has rows for.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType, zone: str = LOCAL_ZONE):
         self.spark = spark
+        self.path = path
         self.zone = zone
-        dated = T.StructType([*as_struct_type(schema), T.StructField("ingestion_date", T.DateType())])
-        self.log = CommitTable(spark, path, dated, partition_by=["ingestion_date"])
+        self.schema = T.StructType([*as_struct_type(schema), T.StructField("ingestion_date", T.DateType())])
 
     def write(self, rows: DataFrame) -> None:
         """Write the days of ``rows``. A small day gets one file, and a large one is shared among tasks."""
         dated = rows.withColumn("ingestion_date", local_date("ingestion_ts", self.zone))
-        self.log.append(SkewedKeys(dated, ["ingestion_date"]).gather(dated))
+        tables.replace_partitions(SkewedKeys(dated, ["ingestion_date"]).gather(dated), self.path, "ingestion_date")
 
-    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        """Read the days from ``first`` to ``last`` inclusive."""
-        days = {
-            date.fromisoformat(folder.rpartition("=")[2]): folder
-            for commit in self.log.commits()
-            for folder in folders.find(self.spark, commit.folder, "ingestion_date=*")
-        }
-        return self.log.read_folders([folder for day, folder in days.items() if first <= day <= last])
+    def read(self) -> DataFrame:
+        """Read all days."""
+        return tables.read_parquet(self.spark, self.path, self.schema)
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """Read the rows ingested from ``start`` inclusive to ``end`` exclusive."""
         zone = ZoneInfo(self.zone)
-        days = self.read(start.astimezone(zone).date(), (end - MICROSECOND).astimezone(zone).date())
-        return ingested_between(days, start, end)
+        first, last = start.astimezone(zone).date(), (end - MICROSECOND).astimezone(zone).date()
+        return ingested_between(self.read().where(F.col("ingestion_date").between(first, last)), start, end)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rowtide.model import MESSAGE_SCHEMA
 from rowtide.session import default_settings
+from rowtide.sources import tables
 from rowtide.sources.dataset import BATCH_BYTES, stream_files, table_path
 from rowtide.sources.folders import write_parquet
 
@@ -57,25 +58,32 @@ class Archive:
 
     def create(self, messages: DataFrame) -> DataFrame:
         """Write a new archive and return it as read back, with any further columns of ``messages``."""
-        self._write(messages, "error")
+        with default_settings(messages.sparkSession, _UNSORTED_WRITES):
+            write_parquet(messages, self.path, ["topic"])
         # Spark gives empty text the folder of null, but no topic is null.
         return messages.sparkSession.read.schema(messages.schema).parquet(self.path).fillna({"topic": ""})
 
     def append(self, messages: DataFrame) -> None:
         """Add messages to the archive, where its streams will find them."""
-        self._write(messages, "append")
-
-    def _write(self, messages: DataFrame, mode: str) -> None:
         with default_settings(messages.sparkSession, _UNSORTED_WRITES):
-            write_parquet(messages, self.path, ["topic"], mode=mode)
+            write_parquet(messages, self.path, ["topic"], mode="append")
+
+    def next_offsets(self, spark: SparkSession) -> dict[str, int]:
+        """Give for each topic an offset that is beyond the last of all its partitions."""
+        messages = tables.read_parquet(spark, self.path, MESSAGE_SCHEMA)
+        return dict(messages.groupBy("topic").agg(F.max("msg_offset") + 1).collect())
 
 
 @dataclass(frozen=True)
 class Broker:
-    """A Kafka cluster, read through Spark's Kafka connector, whose jars must be on the class path."""
+    """A Kafka cluster, read through Spark's Kafka connector, whose jars must be on the class path.
+
+    A stream works off a backlog in batches of ``batch_messages``; the rest waits for the next batch.
+    """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_messages: int = 50_000_000
 
     def reader_options(self, topics: Sequence[str]) -> dict[str, str]:
         """Give the connector's options. It takes no filters, so only ``topics`` are subscribed."""
@@ -90,14 +98,14 @@ class Broker:
         return self._load(spark, spark.read, topics)
 
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        return self._load(spark, spark.readStream, topics)
+        return self._load(spark, spark.readStream, topics, maxOffsetsPerTrigger=str(self.batch_messages))
 
     def _load(
-        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, topics: Sequence[str], **defaults: str
     ) -> DataFrame:
         """Without ``minPartitions``, each of the broker's partitions would be read by one task, however hot it is."""
-        options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.reader_options(topics)}
-        return from_broker_layout(reader.load(format="kafka", **options))
+        defaults["minPartitions"] = str(spark.sparkContext.defaultParallelism)
+        return from_broker_layout(reader.load(format="kafka", **defaults | self.reader_options(topics)))
 
 
 def from_broker_layout(records: DataFrame) -> DataFrame:

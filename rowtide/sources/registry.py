@@ -8,16 +8,21 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from rowtide.functions.avro_schema import AvroType, SchemaError, parse_schema
+from rowtide.functions.avro_derive import envelope_schema, key_schema
+from rowtide.functions.avro_schema import AvroType, SchemaError, parse_schema, widest_type
 from rowtide.sources.dataset import SCHEMAS, read_table
 
 logger = logging.getLogger(__name__)
@@ -74,6 +79,17 @@ class Registry:
                     versions.append(SchemaVersion(subject, version_no, found["id"], found["schema"]))
         return cls.of(versions)
 
+    @classmethod
+    def derived(cls, topic: str, row: T.StructType, keys: Sequence[str]) -> Registry:
+        """Make a registry with the first key and value schema of a topic, from its table's columns."""
+        schemas = {key_subject(topic): key_schema(row, keys), value_subject(topic): envelope_schema(row, keys)}
+        return cls.of(SchemaVersion(subject, 1, number, schemas[subject]) for number, subject in enumerate(schemas, 1))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Give the table that :meth:`from_table` loads."""
+        schema = to_arrow_schema(T.StructType.fromDDL(SCHEMAS["schema_versions"]))
+        return spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, sorted(self.versions))), schema)).coalesce(1)
+
     def topics(self) -> list[str]:
         """List the topics that have a schema for their values."""
         suffix, subjects = value_subject(""), {version.subject for version in self.versions}
@@ -88,6 +104,19 @@ class Registry:
         return max(self.history(subject), default=None)
 
     def schemas(self, subject: str) -> dict[int, AvroType]:
+        """Give those of :meth:`all_schemas` whose records fit in one table with all that were admitted before them."""
+        admitted, widest = {}, T.StructType()
+        for schema_id, schema in self.all_schemas(subject).items():
+            with suppress(SchemaError):
+                widest, admitted[schema_id] = widest_type(widest, schema.spark_type), schema
+        return admitted
+
+    def clashing_schemas(self, subject: str) -> dict[int, AvroType]:
+        """Give the others: versions that retyped a field so that no type holds both its old and its new values."""
+        admitted = self.schemas(subject)
+        return {number: schema for number, schema in self.all_schemas(subject).items() if number not in admitted}
+
+    def all_schemas(self, subject: str) -> dict[int, AvroType]:
         """Give a subject's schemas by id, oldest first. An unusable one is left out with a warning."""
         schemas = {}
         for version in self.history(subject):
@@ -100,7 +129,7 @@ class Registry:
     def latest_schema(self, subject: str) -> AvroType | None:
         """Give the schema of a subject's highest version, if there is one and it is usable."""
         latest = self.latest(subject)
-        return latest and self.schemas(subject).get(latest.schema_id)
+        return latest and self.all_schemas(subject).get(latest.schema_id)
 
     def bound_topics(self, topics: Iterable[str]) -> list[str]:
         """Keep the topics that have a schema for their values, and warn about each other one."""

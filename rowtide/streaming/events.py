@@ -1,6 +1,6 @@
 """Streams that turn changes into further events: each change once, enriched orders, orders right after signup.
 
-No change is ever too late for these streams, so by default none has a watermark and what they remember grows
+No change is ever too late for these streams, so none has a watermark and what they remember grows
 with the changes seen. It lies on disk and is spread by the whole change, not by a key that could be hot.
 """
 
@@ -19,7 +19,8 @@ from rowtide.operators.changelog import is_delete, is_insert
 from rowtide.operators.sales import ORDER_DETAILS, with_order_details
 from rowtide.operators.shapes import union_all
 from rowtide.operators.skew import lookup
-from rowtide.sources.commits import CommitTable, KeyedTable
+from rowtide.sources.tables import append_once, read_batch, read_parquet
+from rowtide.streaming.keyed import KeyedTable
 from rowtide.streaming.runner import Maintained, append_to_files, for_each_batch
 
 
@@ -45,20 +46,9 @@ def first_seen(rows: DataFrame) -> DataFrame:
     return _thinned(rows, rows.columns).dropDuplicates()
 
 
-def maintain_distinct_changes(
-    log: DataFrame, folder: str, interval: str | None = None, remember: str | None = None
-) -> Maintained:
-    """Append each change of an at-least-once log to a table when it is first seen.
-
-    Where redeliveries have a known horizon, ``remember``, such as ``"14 days"``, bounds the state to that much
-    capture time. A copy that comes later is then appended again, and a row that reaches the stream that long
-    after rows captured with it is dropped.
-    """
-    change = [name for name in log.columns if name not in ("seq", "captured_ts")]
-    if remember is None:
-        return _append(first_seen(log.select(*change)), folder, interval)
-    recent = _thinned(log.drop("seq"), change).withWatermark("captured_ts", remember)
-    return _append(recent.dropDuplicatesWithinWatermark(change).select(*change), folder, interval)
+def maintain_distinct_changes(log: DataFrame, folder: str, interval: str | None = None) -> Maintained:
+    """Append each change of an at-least-once log to a table when it is first seen, however late that is."""
+    return _append(first_seen(log.drop("seq", "captured_ts")), folder, interval)
 
 
 def maintain_enriched_orders(
@@ -66,12 +56,13 @@ def maintain_enriched_orders(
 ) -> Maintained:
     """Append each order change, other than a delete, with details from the fixed customer and product tables."""
     orders = order_log.where(~is_delete()).select("seq", F.col("id").alias("order_id"), *ORDER_FIELDS)
-    table = CommitTable(orders.sparkSession, f"{folder}/events", f"{orders.schema.toDDL()}, {ORDER_DETAILS}")
+    path, schema = f"{folder}/events", f"{orders.schema.toDDL()}, {ORDER_DETAILS}"
 
     def enrich(batch: DataFrame, number: int) -> None:
-        table.append(with_order_details(batch, customers, products), number)
+        append_once(with_order_details(batch, customers, products), path, number)
 
-    return Maintained(for_each_batch(orders, enrich, f"{folder}/checkpoint", interval), table.read)
+    query = for_each_batch(orders, enrich, f"{folder}/checkpoint", interval)
+    return Maintained(query, lambda: read_parquet(orders.sparkSession, path, schema))
 
 
 def maintain_signup_orders(
@@ -92,7 +83,8 @@ def maintain_signup_orders(
     matches = KeyedTable(spark, f"{folder}/events", events.select(*match).schema, match)
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = filed.merged_entries(filed.merge(batch.distinct(), number))
+        filed.merge(batch.distinct(), number)
+        arrived = read_batch(spark, filed.path, filed.schema, number)
         nearby = filed.entries(arrived.select(*cell)) if number else arrived
         placed, signed_up = nearby.drop("signup_ts").dropna(), nearby.select(*cell, "signup_ts").dropna()
         pairs = lookup(placed, signed_up, cell, "inner")

@@ -1,60 +1,77 @@
-"""A stored view of orders with their customers and products, kept current while all three tables change."""
+"""A stored view of orders with their customers and products, kept current while all three tables change.
+
+Beside the view lies a copy of the three tables, on *shelves*. Each table has a shelf on which its rows are filed by
+id. Orders are also filed by their customer and by their product, so that a changed parent finds them without a scan.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.model import ORDER_FIELDS, ORDER_REFERENCES, ROW_SCHEMAS
-from rowtide.operators.changelog import is_delete
+from rowtide.operators.changelog import ROW_KEY, is_delete, recency
 from rowtide.operators.sales import ORDER_DETAILS, with_order_details
-from rowtide.operators.shapes import stack, union_all
-from rowtide.operators.skew import lookup
-from rowtide.sources.commits import KeyedTable
-from rowtide.streaming.replica import state_table
+from rowtide.operators.shapes import best_per_key, stack
+from rowtide.streaming.keyed import BUCKETS, KeyedTable, hash_bucket
 from rowtide.streaming.runner import Maintained, cached, for_each_batch
 
+_PLACE = ["filed_id", "shelf"]
+_ORDERS_OF = "orders_of_"
+
 
-def maintain_order_view(logs: DataFrame, folder: str, interval: str | None = None) -> Maintained:
+def maintain_order_view(
+    logs: DataFrame, folder: str, interval: str | None = None, buckets: int = BUCKETS
+) -> Maintained:
     """Keep the view from the stacked logs of customers, products and orders.
 
-    A batch is merged into a copy of the three tables. Then only the orders that it changed, or whose customer
-    or product it changed, are joined anew and merged into the view.
+    Only the orders that a batch changed, or whose customer or product it changed, are joined anew.
     """
-    spark, changes = logs.sparkSession, logs.drop("tx_id", "commit_ts", "captured_ts")
-    copies = state_table(spark, f"{folder}/tables", changes.schema)
+    spark, own_place = logs.sparkSession, {"filed_id": F.col("id"), "shelf": F.col("table_name")}
+    changes = logs.drop("tx_id", "commit_ts", "captured_ts").withColumns(own_place)
+    bucket = F.concat_ws("-", "shelf", hash_bucket("filed_id", buckets))
+    copies = KeyedTable(spark, f"{folder}/tables", changes.schema, [*_PLACE, "id"], recency(), bucket=bucket)
     schema = f"{ROW_SCHEMAS['orders']}, {ORDER_DETAILS}, op string"
     view = KeyedTable(spark, f"{folder}/view", schema, ["id"], live=~is_delete())
+    is_order = F.col("table_name") == "orders"
 
     def apply(batch: DataFrame, number: int) -> None:
-        changed = copies.merged_entries(copies.merge(batch, number))
-        if number == 0:
-            view.merge(_joined(changed, changed), number)
-            return
-        touched = _touched_orders(copies.all_entries(before=number), changed)
-        with cached(touched), cached(copies.entries(touched)) as orders:
-            wanted = {table: orders.select(F.col(column).alias("id")) for column, table in ORDER_REFERENCES.items()}
-            view.merge(_joined(orders, copies.entries(stack(wanted, "table_name"))), number)
+        with cached(best_per_key(batch, ROW_KEY, recency())) as changed:
+            arrived, parents = changed.where(is_order), changed.where(~is_order)
+            with cached(_refiled(arrived.unionByName(copies.entries(arrived.select(*_PLACE), number)))) as filed:
+                copies.merge(parents.unionByName(filed), number)
+                if number == 0:
+                    view.merge(_joined(arrived, parents), number)
+                    return
+                touched = filed.where(F.col("shelf") == "orders").unionByName(_orders_of(copies, parents))
+                with cached(touched.dropDuplicates(["id"])) as orders:
+                    wanted = {table: orders.select(name).toDF("filed_id") for name, table in ORDER_REFERENCES.items()}
+                    with cached(copies.entries(stack(wanted, "shelf"))) as their_parents:
+                        view.merge(_joined(orders, their_parents), number)
 
     query = for_each_batch(changes, apply, f"{folder}/checkpoint", interval)
     return Maintained(query, lambda: view.read().drop("op").withColumnRenamed("id", "order_id"))
 
 
-def _of_table(rows: DataFrame, table: str) -> DataFrame:
-    return rows.where(F.col("table_name") == table)
+def _places() -> Column:
+    """List where an order belongs."""
+    shelves = {"id": "orders", **{name: _ORDERS_OF + table for name, table in ORDER_REFERENCES.items()}}
+    return F.array(*[F.struct(F.col(name).alias("filed_id"), F.lit(on).alias("shelf")) for name, on in shelves.items()])
+
+
+def _refiled(versions: DataFrame) -> DataFrame:
+    """File the newer of each order's two versions wherever either belongs, so a former parent learns of a move."""
+    newer = F.max_by(F.struct(*versions.drop(*_PLACE).columns), recency()).alias("newer")
+    orders = versions.groupBy("id").agg(newer, F.array_distinct(F.flatten(F.collect_list(_places()))).alias("places"))
+    return orders.select("newer.*", F.inline("places")).where(F.isnotnull("filed_id"))
+
+
+def _orders_of(copies: KeyedTable, parents: DataFrame) -> DataFrame:
+    filed = copies.entries(parents.select("filed_id", F.concat(F.lit(_ORDERS_OF), "shelf").alias("shelf")))
+    return filed.where(F.array_contains(_places(), F.struct(*_PLACE)))
 
 
 def _joined(orders: DataFrame, parents: DataFrame) -> DataFrame:
-    """Give the orders among ``orders`` the details of the living customers and products among ``parents``."""
-    living = parents.where(~is_delete())
-    own = _of_table(orders, "orders").select("id", *ORDER_FIELDS, "op")
-    return with_order_details(own, _of_table(living, "customers"), _of_table(living, "products"))
-
-
-def _touched_orders(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """List the keys of the changed orders, and of stored ones that refer or once referred to a changed parent."""
-    known, touched = _of_table(stored, "orders"), [_of_table(changed, "orders")]
-    for column, table in ORDER_REFERENCES.items():
-        parents = _of_table(changed, table).select(F.col("id").alias(column))
-        touched.append(lookup(known.select("id", "table_name", column), parents, [column], "semi"))
-    return union_all(orders.select("id", "table_name") for orders in touched)
+    """Give ``orders`` the details of the living customers and products among ``parents``."""
+    living = [parents.where(~is_delete() & (F.col("table_name") == table)) for table in ORDER_REFERENCES.values()]
+    return with_order_details(orders.select("id", *ORDER_FIELDS, "op"), *living)

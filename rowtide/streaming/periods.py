@@ -9,32 +9,34 @@ from rowtide.operators.changelog import is_delete
 from rowtide.operators.history import along_history
 from rowtide.operators.sequences import following
 from rowtide.operators.skew import lookup
-from rowtide.sources.commits import KeyedTable
+from rowtide.streaming.keyed import BUCKETS, KeyedTable, hash_bucket
 from rowtide.streaming.runner import Maintained, cached, for_each_batch
 
 
-def maintain_periods(log: DataFrame, folder: str, interval: str | None = None) -> Maintained:
+def maintain_periods(log: DataFrame, folder: str, interval: str | None = None, buckets: int = BUCKETS) -> Maintained:
     """Keep every distinct change with ``valid_to``, the commit time of its row's next change.
 
     Deletes are stored but not shown. A batch reopens a row's history only from the change before the
     batch's earliest, so changes that come in order touch one stored period, however long the history is.
     """
-    schema = f"{log.schema.toDDL()}, valid_to timestamp"
-    table = KeyedTable(log.sparkSession, f"{folder}/periods", schema, ["id", "lsn"], live=~is_delete())
+    schema, bucket = f"{log.schema.toDDL()}, valid_to timestamp", hash_bucket("id", buckets)
+    table = KeyedTable(log.sparkSession, f"{folder}/periods", schema, ["id", "lsn"], live=~is_delete(), bucket=bucket)
 
     def apply(batch: DataFrame, number: int) -> None:
-        reopened = _reopened(table, batch, number).select(*batch.columns)
-        with cached(batch.unionByName(reopened)) as changes:
+        with (
+            cached(batch),
+            cached(table.entries(batch.select("id"), before=number)) as stored,
+            cached(batch.unionByName(_reopened(stored, batch).select(*batch.columns))) as changes,
+        ):
             table.merge(along_history(changes, valid_to=following("commit_ts")), number)
 
     return Maintained(for_each_batch(log, apply, f"{folder}/checkpoint", interval), table.read)
 
 
-def _reopened(table: KeyedTable, batch: DataFrame, number: int) -> DataFrame:
-    """Read the stored changes whose period the batch may end, and those that may end the batch's periods."""
-    stored = table.all_entries(before=number)
+def _reopened(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keep the stored changes whose period the batch may end, and those that may end the batch's periods."""
     earliest = batch.groupBy("id").agg(F.min("lsn").alias("earliest"))
     before_batch = F.max(F.when(F.col("lsn") < F.col("earliest"), F.col("lsn")))
     anchors = lookup(stored.select("id", "lsn"), earliest, ["id"], "inner").groupBy("id")
     anchors = anchors.agg(F.coalesce(before_batch, F.min("earliest")).alias("anchor"))
-    return table.decide(lookup(stored, anchors, ["id"], "inner").where(F.col("lsn") >= F.col("anchor")))
+    return lookup(stored, anchors, ["id"], "inner").where(F.col("lsn") >= F.col("anchor"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import threading
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
@@ -11,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
-from rowtide.sources.commits import KeyedTable
+from rowtide.sources.tables import next_batch
+from rowtide.streaming.keyed import KeyedTable
 
 PROGRESS_SCHEMA = (
     "topic string, batch_id bigint, started_ts timestamp, input_rows bigint, tombstones bigint, "
@@ -22,6 +26,9 @@ PROGRESS_SCHEMA = (
 
 _OBSERVATION = "messages"
 
+# Reports reach a listener a moment after their batch has ended.
+_DELIVERY_SECONDS = 60
+
 
 def observed(messages: DataFrame) -> DataFrame:
     """Count a stream's messages as they pass, so that its progress reports can be recorded."""
@@ -33,29 +40,64 @@ def observed(messages: DataFrame) -> DataFrame:
     )
 
 
-class ProgressLog:
-    """The recorded batches of streams whose messages are :func:`observed`."""
+class ProgressLog(StreamingQueryListener):
+    """The recorded batches of streams whose messages are :func:`observed`.
+
+    Inside its ``with`` block it hears of every batch, however few reports Spark itself keeps.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.table = KeyedTable(spark, path, PROGRESS_SCHEMA, ["topic", "batch_id"])
-        self._recorded: dict[str, int] = {}
+        self._session = spark
+        self._table = KeyedTable(spark, path, PROGRESS_SCHEMA, ["topic", "batch_id"])
+        self._heard: dict[str, list[dict]] = defaultdict(list)
+        self._last_batch: dict[str, int] = {}
+        self._news = threading.Condition()
+
+    def __enter__(self) -> ProgressLog:
+        self._session.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._session.streams.removeListener(self)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """Only batches are recorded."""
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        """Only batches are recorded."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        """Hold a report until the next :meth:`record`; writing here would hold up all of Spark's listeners."""
+        report = json.loads(event.progress.json)
+        if "addBatch" in report["durationMs"]:
+            with self._news:
+                self._heard[report["runId"]].append(report)
+                self._last_batch[report["runId"]] = report["batchId"]
+                self._news.notify_all()
 
     def record(self, queries: Mapping[str, StreamingQuery]) -> None:
         """Store the batches that each topic's stream has finished since the last call."""
-        rows = []
-        for topic, query in queries.items():
-            for report in (json.loads(progress.json) for progress in query.recentProgress):
-                if "addBatch" in report["durationMs"] and report["batchId"] > self._recorded.get(topic, -1):
-                    rows.append(progress_row(topic, report))
-                    self._recorded[topic] = report["batchId"]
-        if rows:
-            batches = pa.Table.from_pylist(rows, to_arrow_schema(self.table.schema))
-            self.table.merge(self.spark.createDataFrame(batches, self.table.schema).coalesce(1))
+        finished = {
+            query.runId: progress.batchId
+            for query in queries.values()
+            for progress in query.recentProgress
+            if "addBatch" in progress.durationMs
+        }
+
+        def all_heard() -> bool:
+            return all(self._last_batch.get(run, -1) >= batch for run, batch in finished.items())
+
+        with self._news:
+            self._news.wait_for(all_heard, _DELIVERY_SECONDS)
+            heard, self._heard = self._heard, defaultdict(list)
+        if rows := [progress_row(topic, report) for topic, query in queries.items() for report in heard[query.runId]]:
+            schema, number = self._table.schema, next_batch(self._session, self._table.path)
+            batches = self._session.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+            self._table.merge(batches.coalesce(1), number)
 
     def read(self) -> DataFrame:
         """Read all recorded batches."""
-        return self.table.read()
+        return self._table.read()
 
 
 def progress_row(topic: str, report: Mapping[str, Any]) -> dict[str, Any]:

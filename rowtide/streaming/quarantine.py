@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.functions import frames
 from rowtide.model import MESSAGE_SCHEMA, POSITION
 from rowtide.operators.decoding import after_image, decode_by_schema_id, drop_tombstones, stamp_ingestion
-from rowtide.sources import folders
-from rowtide.sources.commits import CommitTable
-from rowtide.sources.lake import Lake
+from rowtide.operators.shapes import in_layout
+from rowtide.sources import folders, tables
+from rowtide.sources.lake import Lake, claim_table, note_schema, scan_lake
 from rowtide.sources.messages import Archive, MessageSource
 from rowtide.sources.registry import Registry, value_subject
 from rowtide.streaming.runner import Streams, cached, for_each_batch
@@ -25,9 +25,9 @@ from rowtide.streaming.runner import Streams, cached, for_each_batch
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string"
 
 
-def quarantine_table(spark: SparkSession, lake: Lake, topic: str) -> CommitTable:
-    """Open the record of a topic's faulty messages: each unchanged, with the ``reason`` it was set aside."""
-    return CommitTable(spark, lake.quarantine(topic), QUARANTINE_SCHEMA)
+def read_quarantine(spark: SparkSession, lake: Lake, topic: str) -> DataFrame:
+    """Read a topic's faulty messages: each unchanged, with the ``reason`` it was set aside."""
+    return tables.read_parquet(spark, lake.quarantine(topic), QUARANTINE_SCHEMA)
 
 
 def ingest_with_quarantine(
@@ -41,21 +41,29 @@ def ingest_with_quarantine(
 ) -> dict[str, DataFrame]:
     """Land the real row images of ``topics`` with their position and any ``tags``, and return the tables.
 
-    Faulty messages go to each topic's quarantine table; so do all messages of a topic without a schema.
-    A table gains the columns of new schema versions without any landed row being rewritten.
+    Faulty messages go to each topic's quarantine table; so do all messages of a topic without a schema, and those of
+    a version whose types clash with the earlier ones. A table gains the columns and the wider types of new versions
+    without any landed row being rewritten.
     """
 
     def images(changes: DataFrame) -> DataFrame:
         return stamp_ingestion(after_image(changes, POSITION, keep_empty=False)).withColumns(dict(tags or {}))
 
-    tables = {}
+    def start(topic: str) -> StreamingQuery:
+        def store(rows: DataFrame, number: int) -> None:
+            tables.append_once(rows, lake.table(topic), number)
+
+        changes = decoded_stream(spark, source, registry, lake, topic, ["after"])
+        note_schema(spark, lake, topic, images(changes).schema)
+        return divert_faults(changes, lake, topic, images, store, interval)
+
+    for topic in topics:
+        claim_table(spark, lake, topic, "ingestion with quarantine")
     with Streams() as streams:
         for topic in topics:
-            changes = decoded_stream(spark, source, registry, lake, topic, ["after"])
-            tables[topic] = CommitTable(spark, lake.table(topic), images(changes).schema)
-            streams.add(topic, divert_faults(changes, lake, topic, images, tables[topic].append, interval))
+            streams.add(topic, start(topic))
         streams.wait()
-    return {topic: table.read() for topic, table in tables.items()}
+    return {topic: scan_lake(spark, lake, topic) for topic in topics}
 
 
 def decoded_stream(
@@ -73,12 +81,12 @@ def release_held_messages(spark: SparkSession, registry: Registry, lake: Lake, t
     Only those not yet there are copied, so this can be repeated or cut short without harm.
     """
     folders.make_folder(spark, lake.replay(topic))
-    quarantine = quarantine_table(spark, lake, topic)
-    if not quarantine.commits():
+    if not (batches := tables.next_batch(spark, lake.quarantine(topic))):
         return
+    tables.finish_batch(spark, lake.quarantine(topic), batches - 1)
     now_known = frames.schema_id(F.col("msg_value")).isin(*registry.schemas(value_subject(topic)))
-    held = quarantine.read().where((F.col("reason") == frames.UNKNOWN_SCHEMA) & now_known).drop("reason")
-    pending = held.join(Archive(lake.replay(topic)).read(spark, [topic]), list(POSITION), "anti")
+    held = read_quarantine(spark, lake, topic).where((F.col("reason") == frames.UNKNOWN_SCHEMA) & now_known)
+    pending = held.drop("reason").join(Archive(lake.replay(topic)).read(spark, [topic]), list(POSITION), "anti")
     if not pending.isEmpty():
         folders.write_parquet(pending, lake.replay(topic), mode="append")
 
@@ -92,18 +100,18 @@ def divert_faults(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Quarantine a decoded stream's faulty messages, and ``store`` the others, shaped, with the batch's number."""
-    quarantine = quarantine_table(changes.sparkSession, lake, topic)
+    spark, quarantine = changes.sparkSession, lake.quarantine(topic)
     faulty = F.isnotnull("value_error")
 
     def apply(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            sound = batch.where(~faulty)
-            if set_aside := quarantine.appended(number):
+            sound, is_repeat = batch.where(~faulty), tables.has_batch(spark, quarantine, number)
+            faults = in_layout(batch.where(faulty).withColumnRenamed("value_error", "reason"), QUARANTINE_SCHEMA)
+            tables.append_once(faults.hint("rebalance"), quarantine, number)
+            if is_repeat:
                 # The first attempt may have known fewer schemas; what it held back comes again by replay.
-                sound = sound.join(quarantine.read_commits([set_aside]), list(POSITION), "anti")
-            else:
-                faults = batch.where(faulty).withColumnRenamed("value_error", "reason")
-                quarantine.append(faults.select(*quarantine.schema.names).hint("rebalance"), number)
+                set_aside = tables.read_batch(spark, quarantine, QUARANTINE_SCHEMA, number)
+                sound = sound.join(set_aside, list(POSITION), "anti")
             store(shape(sound), number)
 
     # Only faulty messages still need their bytes, which halves what is cached.

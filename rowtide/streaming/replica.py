@@ -8,26 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.model import POSITION
-from rowtide.operators.changelog import ROW_KEY, is_delete, recency
+from rowtide.operators.changelog import is_delete, recency
 from rowtide.operators.decoding import after_fields, changed_id
 from rowtide.operators.shapes import lowest_first
-from rowtide.sources.commits import KeyedTable
 from rowtide.sources.lake import Lake
 from rowtide.sources.messages import MessageSource
 from rowtide.sources.registry import Registry
+from rowtide.streaming.keyed import KeyedTable
 from rowtide.streaming.quarantine import decoded_stream, divert_faults
 from rowtide.streaming.runner import Maintained, Streams, for_each_batch
 
 
-def state_table(spark: SparkSession, path: str, log_schema: T.StructType) -> KeyedTable:
-    """Open a stored table into which a change log is merged. Stacked logs are kept in a folder for each table."""
-    keys = [name for name in ROW_KEY if name in log_schema.names]
-    return KeyedTable(spark, path, log_schema, keys, precedence=recency(), live=~is_delete(), partition_by=keys[1:])
+def state_table(spark: SparkSession, path: str, log_schema: T.StructType, bucket: Column | None = None) -> KeyedTable:
+    """Open a stored table into which a change log is merged."""
+    return KeyedTable(spark, path, log_schema, ["id"], precedence=recency(), live=~is_delete(), bucket=bucket)
 
 
 def maintain_state(log: DataFrame, folder: str, interval: str | None = None) -> Maintained:
@@ -47,15 +46,16 @@ def replicate_topics(
     """Keep a copy of each topic's table from its raw messages, and return the copies with each row's ``lsn``.
 
     Faulty messages are quarantined, and those that only lacked their schema are applied once it is known.
+    The copies have their own progress and quarantine, so any other mode of ingestion may share the lake.
     """
     precedence = F.struct("lsn", *[lowest_first(name).alias(name) for name in POSITION])
-    tables = {}
+    tables, own = {}, lake.replication()
     with Streams() as streams:
         for topic in topics:
-            changes = decoded_stream(spark, source, registry, lake, topic, ["before.id", "after", "source.lsn"])
+            changes = decoded_stream(spark, source, registry, own, topic, ["before.id", "after", "source.lsn"])
             schema = _row_changes(changes).schema
             tables[topic] = KeyedTable(spark, lake.replica(topic), schema, ["id"], precedence, F.col("has_image"))
-            streams.add(topic, divert_faults(changes, lake, topic, _row_changes, tables[topic].merge, interval))
+            streams.add(topic, divert_faults(changes, own, topic, _row_changes, tables[topic].merge, interval))
         streams.wait()
     return {topic: table.read().drop("has_image", *POSITION) for topic, table in tables.items()}
 

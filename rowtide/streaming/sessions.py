@@ -19,49 +19,51 @@ from rowtide.functions.times import elapsed, micros, period_no
 from rowtide.operators.changelog import is_insert
 from rowtide.operators.shapes import union_all
 from rowtide.operators.skew import lookup
-from rowtide.sources.commits import KeyedTable
+from rowtide.streaming.keyed import BUCKETS, KeyedTable, hash_bucket
 from rowtide.streaming.runner import Maintained, cached, for_each_batch
 
 _ORDER = ["id", "customer_id"]
 _PLACEMENT = [*_ORDER, "commit_ts"]
 _SESSION = ["customer_id", "session_start"]
-_PLACEMENT_SCHEMA = "id bigint, customer_id bigint, commit_ts timestamp, first_batch bigint, is_repeat boolean"
+_PLACEMENT_SCHEMA = "id bigint, customer_id bigint, commit_ts timestamp"
 _SESSION_SCHEMA = (
     "customer_id bigint, session_start timestamp, session_end timestamp, order_count bigint, placements bigint"
 )
 
 
-def maintain_sessions(order_log: DataFrame, gap: timedelta, folder: str, interval: str | None = None) -> Maintained:
+def maintain_sessions(
+    order_log: DataFrame, gap: timedelta, folder: str, interval: str | None = None, buckets: int = BUCKETS
+) -> Maintained:
     """Keep each customer's sessions of new orders; a pause longer than ``gap`` starts a new one.
 
-    A late order can join two sessions into one. An id that is inserted twice in a session is one order.
+    A late order can join two sessions into one. An id that is inserted twice in a session is one order. A batch
+    reads only the buckets of its orders and customers.
     """
-    spark = order_log.sparkSession
-    placements = KeyedTable(spark, f"{folder}/placements", _PLACEMENT_SCHEMA, _PLACEMENT)
-    sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, _SESSION, live=F.col("placements") > 0)
+    spark, by_order, by_customer = order_log.sparkSession, *[hash_bucket(key, buckets) for key in _ORDER]
+    placements = KeyedTable(spark, f"{folder}/placements", _PLACEMENT_SCHEMA, _PLACEMENT, bucket=by_order)
+    repeats = KeyedTable(spark, f"{folder}/repeats", _PLACEMENT_SCHEMA, _PLACEMENT, bucket=by_customer)
+    has_orders = F.col("placements") > 0
+    sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, _SESSION, live=has_orders, bucket=by_customer)
 
     def apply(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            _record_placements(placements, batch, number)
-        recorded = placements.all_entries()
-        unseen = recorded.where(F.col("first_batch") == number)
-        repeats = recorded.where("is_repeat").select(*_PLACEMENT).distinct()
-        reopened = _reopened(sessions, unseen, gap, number)
-        with cached(_merge_spans(_spans(unseen, gap), reopened, gap)) as merged:
-            sessions.merge(_with_order_counts(merged, repeats, gap), number)
+        with cached(batch.distinct()) as arrived, cached(placements.entries(arrived.select(*_ORDER), number)) as known:
+            unseen = arrived.join(known, _PLACEMENT, "anti")
+            placements.merge(unseen, number)
+            repeats.merge(_of_repeated_orders(known.unionByName(unseen)), number)
+            with (
+                cached(_merge_spans(_spans(unseen, gap), _reopened(sessions, unseen, gap, number), gap)) as merged,
+                cached(repeats.entries(unseen.select("customer_id"))) as repeated,
+            ):
+                sessions.merge(_with_order_counts(merged, repeated, gap), number)
 
     placed = order_log.where(is_insert() & F.isnotnull("customer_id")).select(*_PLACEMENT)
     query = for_each_batch(placed, apply, f"{folder}/checkpoint", interval)
     return Maintained(query, lambda: sessions.read().drop("placements"))
 
 
-def _record_placements(placements: KeyedTable, batch: DataFrame, number: int) -> None:
-    """Store which batch first brought each placement, and whether its order was placed more than once."""
-    known = placements.entries(batch.select(*_ORDER), before=number).drop("is_repeat")
-    together = known.unionByName(batch.withColumn("first_batch", F.lit(number)))
-    distinct = together.groupBy(*_PLACEMENT).agg(F.min("first_batch").alias("first_batch"))
-    orders = together.groupBy(*_ORDER).agg((F.min("commit_ts") < F.max("commit_ts")).alias("is_repeat"))
-    placements.merge(lookup(distinct, orders.where("is_repeat"), _ORDER, measure_on=batch), number)
+def _of_repeated_orders(placements: DataFrame) -> DataFrame:
+    """Keep the placements of the orders that were placed more than once."""
+    return lookup(placements, placements.groupBy(*_ORDER).count().where(F.col("count") > 1), _ORDER, "semi")
 
 
 def _spans(placements: DataFrame, gap: timedelta) -> DataFrame:

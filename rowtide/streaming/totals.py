@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc_hour
 from rowtide.operators.changelog import is_delete, recency
-from rowtide.operators.shapes import union_all
-from rowtide.sources.commits import KeyedTable
+from rowtide.operators.shapes import best_per_key, union_all
 from rowtide.streaming.events import first_seen
+from rowtide.streaming.keyed import BUCKETS, KeyedTable, hash_bucket
 from rowtide.streaming.replica import state_table
 from rowtide.streaming.runner import Maintained, cached, for_each_batch, for_each_update
 
@@ -46,23 +46,27 @@ def _store_aggregate(groups: DataFrame, keys: list[str], folder: str, interval:
     return Maintained(for_each_update(groups, table.merge, f"{folder}/checkpoint", interval), table.read)
 
 
-def maintain_product_totals(order_log: DataFrame, folder: str, interval: str | None = None) -> Maintained:
+def maintain_product_totals(
+    order_log: DataFrame, folder: str, interval: str | None = None, buckets: int = BUCKETS
+) -> Maintained:
     """Keep each product's standing orders and units, as orders are placed, changed, moved and deleted.
 
     The share of each order's last change in a batch is added. If the order was known, the share of the older of
-    that change and the stored one is taken back.
+    that change and the stored one is taken back. A batch reads only the buckets of its orders and products.
     """
     spark = order_log.sparkSession
     changes = order_log.select("id", "lsn", "seq", "op", "product_id", "quantity")
-    orders = state_table(spark, f"{folder}/orders", changes.schema)
+    orders = state_table(spark, f"{folder}/orders", changes.schema, hash_bucket("id", buckets))
     totals_schema = "product_id bigint, order_count bigint, units bigint"
-    totals = KeyedTable(spark, f"{folder}/totals", totals_schema, ["product_id"], live=F.col("order_count") > 0)
+    has_orders, by_product = F.col("order_count") > 0, hash_bucket("product_id", buckets)
+    totals = KeyedTable(spark, f"{folder}/totals", totals_schema, ["product_id"], live=has_orders, bucket=by_product)
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = orders.merged_entries(orders.merge(batch, number))
-        outdated = _older_of(arrived, orders.entries(arrived.select("id"), before=number))
-        with cached(_sum_shares(_shares(arrived, 1), _shares(outdated, -1))) as moved:
-            totals.merge(_sum_shares(moved, totals.entries(moved.select("product_id"), before=number)), number)
+        with cached(best_per_key(batch, ["id"], recency())) as arrived:
+            orders.merge(arrived, number)
+            outdated = _older_of(arrived, orders.entries(arrived.select("id"), before=number))
+            with cached(_sum_shares(_shares(arrived, 1), _shares(outdated, -1))) as moved:
+                totals.merge(_sum_shares(moved, totals.entries(moved.select("product_id"), before=number)), number)
 
     return Maintained(for_each_batch(changes, apply, f"{folder}/checkpoint", interval), totals.read)
 

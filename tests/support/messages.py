@@ -15,7 +15,7 @@ def frames_of(data_dir: str) -> Frames:
 
 
 @cache
-def _all_decoded(data_dir: str) -> list[Row]:
+def all_decoded(data_dir: str) -> list[Row]:
     frames, messages = frames_of(data_dir), stored_rows(data_dir, "topic_messages")
     for message in messages:
         for part in ("key", "value"):
@@ -27,7 +27,7 @@ def _all_decoded(data_dir: str) -> list[Row]:
 
 def decoded(data_dir: str, topics: Sequence[str] = TOPICS, tombstones: bool = False) -> list[Row]:
     """The messages with ``key``, ``value`` and their errors; ``before``, ``after`` and ``source`` may be empty."""
-    routed = [message for message in _all_decoded(data_dir) if message["topic"] in topics]
+    routed = [message for message in all_decoded(data_dir) if message["topic"] in topics]
     return [message for message in routed if tombstones or message["msg_value"] is not None]
 
 

@@ -140,6 +140,10 @@ def odd_tables(seed: int) -> dict[str, list[Row]]:
     for table in TABLES:
         tables[f"db_{table}"] = dice.dump(table)
         tables[LOG_NAMES[table]] = dice.log(table, 1500 if table == "orders" else 400)
+    tables["lake_positions"] = [row for message in tables["topic_messages"] for row in dice.landings(message)]
+    tables["snap_positions"] = [{"table_name": name, "lsn": 1500, "taken_ts": dice.moment()} for name in TABLES[::2]]
+    tables["snap_rows"] = [row | {"table_name": dice.choice(TABLES)} for row in dice.log("parents", 300)]
+    tables["reload_changes"] = list(map(dice.reload, dice.log("parents", 900)))
     return tables
 
 
@@ -189,6 +193,18 @@ class _Dice(Random):
             rows.append({**row, "seq": seq, "captured_ts": self.moment()})
         return rows
 
+    def reload(self, change: Row) -> Row:
+        kind = {"op": "t" if self.random() < 0.05 else change["op"], "id": self.maybe(change["id"])}
+        return change | kind | {"lsn": change["lsn"] // 30, "table_name": self.choice(["orders", "Orders", "a/b", ""])}
+
+    def landings(self, message: Row) -> list[Row]:
+        rows = []
+        for _ in range(self.choice([0, 1, 1, 1, 2])):
+            astray = self.choice([{}] * 30 + [{"msg_offset": -1}, {"partition_no": 9}, {"topic": "other"}])
+            place = {"destination": self.choice(["lake"] * 5 + ["quarantine", "Lake"]), "ingestion_ts": self.moment()}
+            rows.append(message | astray | place)
+        return rows
+
     def pending(self, seq: int) -> Row:
         return {
             **self.image(seq),

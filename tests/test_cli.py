@@ -1,20 +1,25 @@
 """The command line, from ingestion to a look at the lake."""
 
+import json
 import os
 import re
 import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import rowtide
 from rowtide import cli
 from rowtide.model import topic_name
-from rowtide.sources.commits import CommitTable
 from rowtide.sources.lake import Lake, scan_lake
-from tests.support.messages import decoded
-from tests.support.tables import assert_same_rows, rows_of
+from rowtide.sources.messages import Archive
+from rowtide.sources.registry import read_registry
+from rowtide.streaming.replica import replicate_topics
+from tests.support import shop
+from tests.support.messages import decoded, frames_of, position, replica_rows
+from tests.support.tables import assert_same_rows, rows_of, stored_rows
 
 PRODUCTS = topic_name("products")
 
@@ -31,10 +36,13 @@ def run(spark, capsys):
     return run_command
 
 
+def reading(data_dir):
+    return "--source", f"{data_dir}/topic_messages.parquet", "--registry", f"{data_dir}/schema_versions.parquet"
+
+
 @pytest.fixture
 def products(given_dir):
-    source, registry = f"{given_dir}/topic_messages.parquet", f"{given_dir}/schema_versions.parquet"
-    return "--source", source, "--registry", registry, "--tables", "products"
+    return *reading(given_dir), "--tables", "products"
 
 
 @pytest.mark.parametrize("mode", ["append", "feed", "quarantine", "backfill"])
@@ -79,13 +87,52 @@ def test_health_sees_stray_files_and_compaction_copies_only_committed_rows(spark
     assert_same_rows(scan_lake(spark, copy, PRODUCTS), rows_of(scan_lake(spark, lake, PRODUCTS)))
 
 
-def test_watch_prints_envelopes(run, products):
-    assert run("watch", *products, "--rows", 3).count("envelope_json") == 3
+def test_watch_delivers_every_message(spark, run, small_dir, tmp_path):
+    expected = [position(message, "topic") for message in decoded(small_dir, tombstones=True)]
+    printed = [json.loads(line) for line in run("watch", *reading(small_dir)).split("\n")[:-1]]
+    assert_same_rows([position(message, "topic") for message in printed], expected)
+    assert {"key_json", "envelope_json"} <= printed[0].keys()
+    run("watch", *reading(small_dir), "--out", tmp_path)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "messages")), printed)
+
+
+@pytest.mark.parametrize("first", cli.INGEST_MODES)
+def test_a_second_mode_on_the_same_lake_lands_every_row_or_is_refused(spark, run, small_dir, tmp_path, first):
+    messages, lake, inbox = decoded(small_dir, [PRODUCTS]), tmp_path / "lake", tmp_path / "inbox"
+    arguments = "ingest", *reading(small_dir), "--source", inbox, "--tables", "products", "--lake", lake
+    shop.write_table(inbox / "0.parquet", "topic_messages", messages[: len(messages) // 2])
+    run(*arguments, "--mode", first)
+    shop.write_table(inbox / "1.parquet", "topic_messages", messages[len(messages) // 2 :])
+
+    allowed = {"backfill": ["backfill", "continuous"], "replica": ["quarantine"]}.get(first, [first])
+    for second in set(cli.INGEST_MODES) - {*allowed, "replica"} if first != "replica" else []:
+        before = set(lake.rglob("*"))
+        with pytest.raises(ValueError, match="another lake"):
+            run(*arguments, "--mode", second)
+        assert set(lake.rglob("*")) == before
+    for second in allowed:
+        run(*arguments, "--mode", second)
+        due = {"feed": "value", "quarantine": "after"}.get(second, "topic")
+        assert pq.read_table(lake / "output" / PRODUCTS).num_rows == sum(bool(message[due]) for message in messages)
+    copies = replicate_topics(spark, Archive(str(inbox)), read_registry(spark, small_dir), Lake(str(lake)), [PRODUCTS])
+    assert copies[PRODUCTS].count() == len(replica_rows(messages))
+
+
+def test_sql_reads_a_column_that_was_widened_between_two_runs(run, given_dir, tmp_path):
+    versions, messages = stored_rows(given_dir, "schema_versions"), decoded(given_dir, [topic_name("reviews")])
+    first_id = frames_of(given_dir).ids(f"{topic_name('reviews')}-value")[0].to_bytes(4, "big")
+    for part, known in enumerate([[version for version in versions if version["version_no"] == 1], versions]):
+        delivered = [message for message in messages if (message["msg_value"][1:5] != first_id) == part]
+        shop.write_table(tmp_path / "topic_messages.parquet" / f"{part}.parquet", "topic_messages", delivered)
+        shop.write_table(tmp_path / "schema_versions.parquet", "schema_versions", known)
+        run("ingest", *reading(tmp_path), "--tables", "reviews", "--lake", tmp_path / "lake")
+    shown = run("sql", "--lake", tmp_path / "lake", "--tables", "reviews", "SELECT count(stars) AS n FROM reviews")
+    assert f"|{sum(message['after'].get('stars') is not None for message in messages)}|" in shown
 
 
 def test_generate(spark, run, tmp_path):
     run("generate", "--out", tmp_path, "--orders", 12)
-    assert [CommitTable(spark, str(tmp_path / name)).read().count() for name in ("customers", "orders")] == [5, 12]
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("customers", "orders")] == [5, 12]
 
 
 def test_run_with_settings(spark, run, given_dir, tmp_path):

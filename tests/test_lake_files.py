@@ -11,16 +11,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.functions.parquet_files import read_files
 from rowtide.functions.times import instant
 from rowtide.model import LOCAL_ZONE, TOPICS
 from rowtide.operators import lake_files, landed
 from rowtide.plans.lake import files
 from rowtide.session import default_settings
-from rowtide.sources.commits import CommitTable
 from rowtide.sources.dataset import read_table
 from rowtide.sources.lake import DailyTable, Lake, list_objects
 from tests.support import shop
-from tests.support.tables import assert_same_rows, rows_of, stored_rows
+from tests.support.tables import assert_same_rows, plan_of, rows_of, stored_rows
 
 CUSTOMERS, PRODUCTS, ORDERS = TOPICS
 
@@ -52,7 +52,7 @@ def newest_rows(data_dir, topic):
 
 
 def reported(spark, out):
-    return {row.object_key for row in CommitTable(spark, f"{out}/passed_over").read().collect()}
+    return {row.object_key for row in spark.read.parquet(f"{out}/passed_over").collect()}
 
 
 def test_lake_file_health(spark, data_dir):
@@ -117,6 +117,33 @@ def test_a_file_larger_than_a_batch_keeps_its_row_numbers(spark, tmp_path):
     assert [row["count"] for row in counted.collect()] == list(sizes.values())
 
 
+def test_a_mistyped_file_and_one_damaged_near_its_end_give_no_rows_and_are_reported(spark, tmp_path):
+    long = shop.parquet_bytes([{"id": number} for number in range(200_000)], "id bigint", row_group_size=70_000)
+    last_group = pq.read_metadata(io.BytesIO(long)).row_group(2).column(0).dictionary_page_offset
+    contents = {
+        "good": shop.parquet_bytes([{"id": 7}], "id int"),
+        "mistyped": shop.parquet_bytes([{"id": "seven"}], "id string"),
+        "other": shop.parquet_bytes([{"colour": "red"}], "colour string"),
+        "unreadable": long[:last_group] + b"\xff" * 40 + long[last_group + 40 :],
+    }
+    written = datetime(2025, 6, 1, tzinfo=UTC)
+    objects = [
+        {"object_key": f"output/{CUSTOMERS}/{name}.parquet", "last_modified": written, "file_bytes": content}
+        for name, content in contents.items()
+    ]
+    data_dir = shop.write_folder(tmp_path / "data", {"lake_objects": objects})
+    assert_same_rows(files.scan_readable_files(spark, data_dir, str(tmp_path)).select("id"), [{"id": 7}, {}])
+    report = spark.read.parquet(str(tmp_path / "passed_over")).select("object_key", "status").collect()
+    assert sorted(report) == [(f"output/{CUSTOMERS}/{name}.parquet", name) for name in ("mistyped", "unreadable")]
+
+
+def test_a_preview_takes_only_its_rows_from_the_reader():
+    content = shop.parquet_bytes([{"id": number} for number in range(100)], "id bigint", row_group_size=3)
+    listed = pa.record_batch({"object_key": ["a"], "file_bytes": [content]})
+    batches = read_files([listed], shop.arrow_schema("id bigint"), limit=5)
+    assert pa.Table.from_batches(batches)["id"].to_pylist() == [0, 1, 2, 3, 4]
+
+
 def test_ingestion_audit(spark, data_dir):
     batches = defaultdict(list)
     for topic in TOPICS:
@@ -170,17 +197,18 @@ def test_every_recorded_batch_is_listed(spark, data_dir):
 
 
 def test_choosing_among_real_files_leaves_the_older_ones_unopened(spark, tmp_path):
-    """Spark is told to refuse any file over a size that only the oldest one exceeds."""
+    """Spark is told to refuse any file over a size that only the oldest 970 exceed. The newest 20 are empty."""
     folder = tmp_path / "output" / ORDERS
     folder.mkdir(parents=True)
-    for second in range(20):
-        file = folder / f"{second:02}.parquet"
-        file.write_bytes(shop.parquet_bytes([{"id": second}], "id bigint") if second else bytes(100_000))
+    for second in range(1020):
+        file = folder / f"{second:04}.parquet"
+        rows = [{"id": second}] * (second < 1000)
+        file.write_bytes(shop.parquet_bytes(rows, "id bigint") if second >= 970 else bytes(6000))
         os.utime(file, (second, second))
-    with default_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "50000"}):
+    with default_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "5000"}):
         listing = lake_files.data_files(list_objects(spark, Lake(str(tmp_path)), ORDERS))
         chosen = lake_files.latest_nonempty_files(listing).files
-        assert [row.id for row in lake_files.preview(chosen, "id bigint").collect()] == [19]
+        assert [row.id for row in lake_files.preview(chosen, "id bigint").collect()] == [999]
 
 
 def test_lake_sales_report(spark, data_dir):
@@ -224,7 +252,7 @@ def test_a_huge_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, tm
     rows = spark.range(30_000).selectExpr("id", "timestamp_seconds(if(id < 100, 0, 86400)) AS ingestion_ts")
     table = DailyTable(spark, str(tmp_path), rows.schema)
     table.write(rows)
-    small, huge = (table.read(day, day).inputFiles() for day in (date(1970, 1, 1), date(1970, 1, 2)))
+    small, huge = (list(tmp_path.glob(f"ingestion_date=1970-01-0{day}/*.parquet")) for day in (1, 2))
     assert len(small) == 1 and len(huge) > 4
 
 
@@ -240,4 +268,9 @@ def test_rewriting_a_day_replaces_only_that_day_and_reads_open_only_their_days(s
     assert_same_rows(table.read().drop("ingestion_date"), rows_of(rows.exceptAll(long_day).union(corrected)))
     period = table.read_between(start, end)
     assert_same_rows(period, [{**row, "ingestion_date": date(2024, 10, 27)} for row in rows_of(corrected)])
-    assert {path.split("/")[-2] for path in period.inputFiles()} == {"ingestion_date=2024-10-27"}
+    assert "PartitionFilters: [isnotnull(ingestion_date" in plan_of(period)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), rows_of(table.read()))
+    for file in tmp_path.glob("ingestion_date=*/*.parquet"):
+        if file.parent.name != "ingestion_date=2024-10-27":
+            file.write_text("not Parquet")
+    assert table.read_between(start, end).count() == corrected.count()

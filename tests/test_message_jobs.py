@@ -1,16 +1,20 @@
 """The jobs that decode or encode messages, against working through the messages one by one."""
 
 import json
+import math
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+
 from rowtide.model import TABLES, TOPICS, topic_name
 from rowtide.plans.ingestion import landing, publishing, restarts
+from rowtide.plans.lake.completeness import lake_completeness
 from rowtide.plans.topics import inspection
 from rowtide.sources.dataset import LOG_NAMES
 from rowtide.sources.lake import Lake, scan_lake
-from tests.support.messages import decoded, frames_of, position, replica_rows
+from tests.support.messages import all_decoded, decoded, frames_of, position, replica_rows
 from tests.support.shop import envelope
 from tests.support.tables import assert_same_rows, comparable, rows_of, stored_rows
 
@@ -58,6 +62,52 @@ def test_backfill_replaces_its_earlier_result(spark, data_dir, tmp_path):
     for _ in range(2):
         assert_same_rows(landing.backfill_orders_lake(spark, data_dir, str(tmp_path)), expected)
     assert_same_rows(scan_lake(spark, Lake(str(tmp_path)), ORDERS), expected)
+    assert_same_rows(pq.read_table(tmp_path / "output" / ORDERS).to_pylist(), expected)
+
+
+def test_backfill_then_stream(spark, data_dir, tmp_path):
+    last_offsets = defaultdict(lambda: -math.inf)
+    for message in decoded(data_dir, tombstones=True):
+        place = message["topic"], message["partition_no"]
+        if message["msg_ts"] < landing.HANDOVER:
+            last_offsets[place] = max(last_offsets[place], message["msg_offset"])
+
+    def landed(message):
+        is_early = message["msg_offset"] <= last_offsets[message["topic"], message["partition_no"]]
+        return {**position(message, "topic"), **message["after"], "landed_by": "backfill" if is_early else "stream"}
+
+    found = run_stamped(landing.backfill_then_stream, spark, data_dir, str(tmp_path))
+    assert_same_rows(found, map(landed, decoded(data_dir)))
+    plain = pq.read_table(tmp_path / "output" / PRODUCTS)
+    assert plain.column_names == ["partition_no", "msg_offset", "id", "name", "price", "ingestion_ts", "landed_by"]
+    assert plain.num_rows == len(decoded(data_dir, [PRODUCTS]))
+
+
+def test_lake_completeness(spark, data_dir, tmp_path):
+    landed, findings = defaultdict(list), []
+    for row in stored_rows(data_dir, "lake_positions"):
+        landed[row["topic"], row["partition_no"], row["msg_offset"]].append(row["destination"])
+    names = ["messages", "exempt", "landed_once", "missing", "doubled", "misplaced", "stray_rows"]
+    counts = defaultdict(lambda: Counter(dict.fromkeys(names, 0)))
+    for message in all_decoded(data_dir):
+        place = message["topic"], message["partition_no"], message["msg_offset"]
+        finding = "exempt"
+        if due := "quarantine" if message["value_error"] else message["after"] and "lake":
+            rows = landed.pop(place, [])
+            finding = "landed_once" if rows == [due] else ["missing", "misplaced", "doubled"][min(len(rows), 2)]
+        counts[place[:2]].update(["messages", finding])
+        findings += [(*place, finding)] * (finding in names[3:])
+    for place, rows in landed.items():
+        counts[place[:2]]["stray_rows"] += len(rows)
+        findings.append((*place, "stray"))
+
+    expected = [
+        {"topic": topic, "partition_no": number, **own, "complete": not any(own[name] for name in names[3:])}
+        for (topic, number), own in counts.items()
+    ]
+    assert_same_rows(lake_completeness(spark, data_dir, str(tmp_path)), expected)
+    report = spark.read.parquet(str(tmp_path / "findings")).select("topic", "partition_no", "msg_offset", "finding")
+    assert sorted(report.collect()) == sorted(findings)
 
 
 def test_ingest_change_feed(spark, data_dir):
@@ -230,9 +280,10 @@ def test_published_offsets_keep_each_key_in_order(spark, odd_dir, tmp_path):
     publishing.publish_change_log(spark, odd_dir, archive)
     partitions, homes = {}, {}
     for message in rows_of(spark.read.parquet(archive).orderBy("seq", "tombstone")):
-        partitions.setdefault((message["topic"], message["partition_no"]), []).append(message["msg_offset"])
+        earlier = partitions.setdefault((message["topic"], message["partition_no"]), [-1])
+        assert message["msg_offset"] == earlier[-1] + 1 if message["tombstone"] else message["msg_offset"] > earlier[-1]
+        earlier.append(message["msg_offset"])
         assert homes.setdefault(message["msg_key"], message["partition_no"]) == message["partition_no"]
-    assert all(offsets == list(range(len(offsets))) for offsets in partitions.values())
 
 
 def test_replicate_products_end_to_end(spark, data_dir):

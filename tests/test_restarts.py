@@ -2,12 +2,16 @@
 
 import json
 import os
+import threading
 import time
 from contextlib import contextmanager
+from functools import partial
 from itertools import count
 from pathlib import Path
 from random import Random
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -17,12 +21,14 @@ from rowtide.model import TOPICS
 from rowtide.operators.decoding import landed_rows
 from rowtide.plans.catalog import jobs, result_sql
 from rowtide.plans.ingestion import landing
-from rowtide.sources.commits import CommitTable, KeyedTable
+from rowtide.session import default_settings
+from rowtide.sources import folders, tables
 from rowtide.sources.dataset import LOG_NAMES
 from rowtide.sources.lake import Lake, scan_lake
 from rowtide.sources.messages import Archive, dataset_archive
 from rowtide.sources.registry import Registry, read_registry
 from rowtide.streaming.ingest import caught_up, ingest_continuously, ingest_tables
+from rowtide.streaming.keyed import KeyedTable
 from rowtide.streaming.progress import ProgressLog, progress_row, with_archive_backlog
 from rowtide.streaming.quarantine import ingest_with_quarantine
 from tests.support import shop
@@ -57,39 +63,67 @@ def forget_last_batch(out: Path):
 
 @contextmanager
 def dying_after_first_write():
-    """Let a job complete one table write, then make it fail."""
-    write = CommitTable.write
+    """Let a job settle one table's rows for a batch, then make it fail."""
+    move = folders.move
 
-    def write_and_die(*arguments, **options):
-        write(*arguments, **options)
-        raise RuntimeError("made-up crash")
+    def move_and_die(spark, source, target):
+        move(spark, source, target)
+        if "/_batches/" in target:
+            raise RuntimeError("made-up crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(CommitTable, "write", write_and_die)
+        patch.setattr(folders, "move", move_and_die)
         yield
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_stream_job_across_batches_crashes_and_repeats(spark, odd_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(KeyedTable, "FOLD_AT", 2)
-    data_dir, out = str(tmp_path / "data"), tmp_path / "out"
+    monkeypatch.setattr(KeyedTable, "COMPACT_EVERY", 2)
+    data_dir, out, job = str(tmp_path / "data"), tmp_path / "out", jobs()[name]
+    run = partial(job, spark, data_dir, str(out), **{"buckets": 4} if "buckets" in job.__annotations__ else {})
     for part in deliveries(odd_dir, Path(data_dir), 3):
-        if part == 1 and list(out.glob("*/commit=*")):
+        if part == 1 and list(out.glob("*/_batches")):
             with dying_after_first_write():
-                jobs()[name](spark, data_dir, str(out))
+                run()
         if part == 2:
             forget_last_batch(out)
-        assert_same_rows(jobs()[name](spark, data_dir, str(out)), run_sql(data_dir, result_sql()[name]).to_pylist())
+        assert_same_rows(run(), run_sql(data_dir, result_sql()[name]).to_pylist())
 
 
-def test_a_horizon_lets_the_stream_forget_old_changes(spark, tmp_path):
-    start, deliveries_by_day = instant("2025-09-01"), {0: [1, 1, 2], 1: [1], 30: [3], 31: [2, 3]}
+@pytest.mark.parametrize("name", [name for name in STREAM_JOBS if "buckets" in jobs()[name].__annotations__])
+def test_a_batch_of_ten_changes_reads_a_small_part_of_what_is_stored(spark, given_dir, tmp_path, monkeypatch, name):
+    data_dir, out, late = tmp_path / "data", tmp_path / "out", {}
+    for log in LOG_NAMES.values():
+        rows = sorted(stored_rows(given_dir, log), key=lambda row: (row["id"] != 1, row["seq"]))
+        shop.write_table(data_dir / f"{log}.parquet" / "0.parquet", log, rows[:-10])
+        late[log] = rows[-10:]
+    jobs()[name](spark, str(data_dir), str(out))
+    stored = {file: pq.read_metadata(file).num_rows for file in out.glob("*/**/batch-*.parquet")}
+
+    read, opened = tables.read_parquet, []
+
+    def read_and_note(*arguments):
+        rows = read(*arguments)
+        if threading.current_thread() is not threading.main_thread():
+            opened.extend(Path(unquote(urlparse(file).path)) for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(tables, "read_parquet", read_and_note)
+    for log, rows in late.items():
+        shop.write_table(data_dir / f"{log}.parquet" / "1.parquet", log, rows)
+    result = jobs()[name](spark, str(data_dir), str(out))
+    assert 0 < sum(stored.get(file, 0) for file in opened) < sum(stored.values()) / 5
+    assert_same_rows(result, run_sql(str(data_dir), result_sql()[name]).to_pylist())
+
+
+def test_a_first_arrival_is_kept_and_a_copy_dropped_however_late(spark, tmp_path):
+    start, deliveries_by_day = instant("2025-09-01"), {1: [1, 1, 2], 300: [3], 301: [2, 3], 0: [4, 1]}
     for day, ids in deliveries_by_day.items():
         change = {"lsn": 5, "op": "c", "commit_ts": start, "captured_ts": start + day * DAY}
         rows = [{**change, "id": key, "seq": 10 * day + place} for place, key in enumerate(ids)]
         shop.write_table(tmp_path / "order_log.parquet" / f"{day}.parquet", "order_log", rows)
-        changes = jobs()["stream_drop_redeliveries"](spark, str(tmp_path), str(tmp_path / "out"), remember="7 days")
-    assert sorted(row.id for row in changes.collect()) == [1, 2, 2, 3]
+        changes = jobs()["stream_drop_redeliveries"](spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(row.id for row in changes.collect()) == [1, 2, 3, 4]
 
 
 def test_ingestion_lands_a_repeated_batch_once_and_leaves_earlier_files_alone(spark, odd_dir, tmp_path):
@@ -127,8 +161,8 @@ def test_a_schema_that_arrives_while_a_batch_is_half_written_lands_each_message_
         ingest_with_quarantine(spark, source, first_versions, lake, [CUSTOMERS])
     images = [position(message) | message["after"] for message in decoded(odd_dir, [CUSTOMERS]) if message["after"]]
     for _ in range(2):
-        tables = ingest_with_quarantine(spark, source, registry, lake, [CUSTOMERS])
-        assert_same_rows(tables[CUSTOMERS].drop("ingestion_ts"), images)
+        landed = ingest_with_quarantine(spark, source, registry, lake, [CUSTOMERS])
+        assert_same_rows(landed[CUSTOMERS].drop("ingestion_ts"), images)
 
 
 def test_one_failing_stream_stops_an_endless_run(spark, odd_dir, tmp_path):
@@ -170,11 +204,12 @@ def test_continuous_ingestion_takes_up_new_topics_and_schema_versions_while_runn
         assert_same_rows(scan_lake(spark, lake, topic).drop("ingestion_ts"), expected)
 
 
-def test_progress_follows_a_backlog_down_to_zero(spark, odd_dir, tmp_path):
-    list(deliveries(odd_dir, tmp_path, 3))
+def test_progress_has_every_batch_and_follows_a_backlog_down_to_zero(spark, odd_dir, tmp_path):
+    list(deliveries(odd_dir, tmp_path, 12))
     archive, lake = Archive(str(tmp_path / "topic_messages.parquet"), batch_bytes=1), Lake(str(tmp_path / "lake"))
     progress, start = ProgressLog(spark, lake.progress()), time.time()
-    ingest_tables(spark, archive, read_registry(spark, odd_dir), lake, [ORDERS], progress=progress)
+    with default_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "5"}):
+        ingest_tables(spark, archive, read_registry(spark, odd_dir), lake, [ORDERS], progress=progress)
 
     backlog = len(decoded(odd_dir, [ORDERS], tombstones=True))
     batches = rows_of(with_archive_backlog(progress.read(), archive.read(spark, [ORDERS])).orderBy("batch_id"))
@@ -182,7 +217,7 @@ def test_progress_follows_a_backlog_down_to_zero(spark, odd_dir, tmp_path):
         backlog -= batch["input_rows"]
         assert batch["backlog_rows"] == backlog
         assert batch["rows_per_second"] > 0 and start <= batch["started_ts"].timestamp() <= time.time()
-    assert (len(batches), backlog) == (3, 0)
+    assert (len(batches), backlog) == (12, 0)
 
 
 def test_backlog_of_a_broker_comes_from_its_offsets():

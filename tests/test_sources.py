@@ -10,6 +10,7 @@ from urllib.error import HTTPError
 import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from rowtide.model import MESSAGE_SCHEMA, TOPICS
 from rowtide.operators.decoding import alike_topics
@@ -18,9 +19,11 @@ from rowtide.operators.topics import inspect_changes
 from rowtide.plans.ingestion import landing, publishing, restarts
 from rowtide.plans.source.loading import load_source_tables
 from rowtide.plans.topics import inspection
+from rowtide.session import storage_settings
 from rowtide.sources import database, registry
-from rowtide.sources.commits import CommitTable
-from rowtide.sources.messages import Archive, from_broker_layout, open_source
+from rowtide.sources.lake import Lake
+from rowtide.sources.messages import Archive, Broker, dataset_archive, from_broker_layout, open_source
+from rowtide.streaming.ingest import caught_up, ingest_continuously
 from tests.support import shop
 from tests.support.plain_avro import Frames
 from tests.support.tables import assert_same_rows, rows_of, stored_rows
@@ -50,6 +53,31 @@ def test_registry_service_gives_every_version_and_tolerates_only_unknown_subject
         registry.open_registry(spark, "http://registry.example", ["a"])
 
 
+def test_a_broker_stream_defers_a_backlog_in_bounded_batches(spark):
+    session = MagicMock()
+    open_source("kafka://broker.example:9092").stream(session, [ORDERS])
+    expected = {"maxOffsetsPerTrigger": str(Broker.batch_messages), "startingOffsets": "earliest"}
+    assert session.readStream.load.call_args.kwargs.items() >= expected.items()
+
+
+def test_delta_and_an_object_store_get_their_settings():
+    assert storage_settings("parquet") == {}
+    assert storage_settings("delta", "http://store.example:9000") == {
+        "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+        "spark.hadoop.fs.s3a.endpoint": "http://store.example:9000",
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+    }
+
+
+def test_a_delta_table_gets_each_batch_as_a_numbered_transaction(spark, odd_dir, tmp_path, monkeypatch):
+    save, lake, schemas = MagicMock(), Lake(str(tmp_path), "delta"), registry.read_registry(spark, odd_dir)
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    ingest_continuously(spark, dataset_archive(odd_dir), lambda _: schemas, lake, [ORDERS], "0 seconds", caught_up)
+    once = {"txnAppId": lake.checkpoint(ORDERS), "txnVersion": 0}
+    save.assert_called_once_with(lake.table(ORDERS), "delta", "append", mergeSchema=True, **once)
+
+
 def test_a_topic_without_a_schema_is_skipped_with_a_warning(spark, tmp_path, caplog):
     tables = shop.odd_tables(seed=2)
     tables["schema_versions"] = [row for row in tables["schema_versions"] if row["subject"] != f"{PRODUCTS}-value"]
@@ -119,7 +147,7 @@ def test_loading_creates_missing_tables_and_keeps_stored_rows(spark, odd_dir, tm
     outcomes = rows_of(load_source_tables(spark, str(tmp_path), str(tmp_path / "out")).where("outcome = 'inserted'"))
     submitted = {row["seq"]: row for row in stored_rows(odd_dir, "pending_inserts")}
     for table, stored in {"customers": [], "products": stored_rows(odd_dir, "db_products"), "orders": []}.items():
-        written = CommitTable(spark, str(tmp_path / "out" / table)).read()
+        written = spark.read.parquet(str(tmp_path / "out" / table))
         accepted = [row for row in outcomes if row["table_name"] == table]
         inserted = [{**submitted[row["seq"]], **row, "id": row["new_id"]} for row in accepted]
         assert min(row["id"] for row in inserted) == max((row["id"] for row in stored), default=0) + 1

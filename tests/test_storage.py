@@ -1,16 +1,20 @@
 """Tables change in whole steps, and working folders are the cluster's."""
 
+from contextlib import contextmanager
+from functools import partial
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rowtide.plans.history.states import merge_order_changes
 from rowtide.sources import folders
-from rowtide.sources.commits import CommitTable, KeyedTable
+from rowtide.sources.tables import append_once, finish_replacement, read_parquet, replace_table
+from rowtide.streaming.keyed import KeyedTable, hash_bucket
 from tests.support.tables import assert_same_rows, plan_of, rows_of
 
 
@@ -18,67 +22,89 @@ def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
-def test_appends_replacements_and_earlier_versions(spark, tmp_path):
-    table = CommitTable(spark, str(tmp_path / "a table"), "id bigint")
-    assert ids(table.read()) == []
-    table.append(spark.range(2))
-    table.append(spark.range(2, 3), 1)
-    table.append(spark.range(50, 60), 1)
-    assert ids(table.read()) == [0, 1, 2]
-
-    table.replace(spark.range(7, 8))
-    table.append(spark.range(8, 9))
-    assert ids(table.read()) == [7, 8]
-    assert ids(table.read(before=2)) == [0, 1, 2]
-    assert len(table.superseded()) == 2
-
-
-def test_an_unfinished_write_is_never_seen(spark, tmp_path):
-    table = CommitTable(spark, str(tmp_path), "id bigint")
-    table.replace(spark.range(2))
-    with pytest.raises(Exception, match="made-up"):
-        table.replace(spark.range(100).where(F.assert_true(F.col("id") < 99, "made-up").isNull()))
-    (Path(table.write(spark.range(5), 1, 1)) / "_SUCCESS").unlink()
-    assert ids(table.read()) == [0, 1]
-    table.append(spark.range(9, 10), 1)
-    assert ids(table.read()) == [0, 1, 9]
-
-
-def test_reading_opens_no_superseded_folder(spark, tmp_path, monkeypatch):
-    table = CommitTable(spark, str(tmp_path), "id bigint")
-    for number in range(500):
-        (tmp_path / f"commit={number}-{number}-old").mkdir()
-        (tmp_path / f"commit={number}-{number}-old" / "_SUCCESS").touch()
-    table.replace(spark.range(2))
-    monkeypatch.setattr(folders, "exists", Mock(wraps=folders.exists))
-    assert (ids(table.read()), folders.exists.call_count) == ([0, 1], 1)
-
-
-def test_small_merges_are_folded_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "FOLD_AT", 4)
-    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], live=F.isnotnull("value"))
-    table.merge(spark.range(100_000).withColumn("value", F.xxhash64("id")))
-    (base,) = table.log.commits()
-    for step in range(1, 9):
-        table.merge(spark.range(step, step + 2, numPartitions=1).withColumn("value", F.lit(step if step % 3 else None)))
-
-    assert table.log.commits()[0] == base and len(table.log.commits()) <= 4
-    expected = [{"id": key, "value": min(key, 8)} for key in (1, 2, 4, 5, 7, 8, 9)]
-    assert_same_rows(table.read().where(F.col("id").between(1, 9)), expected)
-    table.compact()
-    assert_same_rows(table.read().where(F.col("id").between(1, 9)), expected)
-    assert "Exchange" not in plan_of(table.read())
+def failing(rows):
+    return rows.where(F.assert_true(F.col("id") < 99, "made-up").isNull())
+
+
+@contextmanager
+def dying_at_move(number):
+    move, calls = folders.move, count(1)
+
+    def move_or_die(*arguments):
+        if next(calls) == number:
+            raise RuntimeError("made-up crash")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(folders, "move", move_or_die)
+        yield
+
+
+def test_a_plain_reader_sees_each_batch_once_and_only_the_last_replacement(spark, tmp_path):
+    path = str(tmp_path / "a [table]")
+    assert ids(read_parquet(spark, path, "id bigint")) == []
+    append_once(spark.range(2), path, 0)
+    append_once(spark.range(2, 3), path, 1)
+    append_once(spark.range(50, 60), path, 1)
+    assert ids(read_parquet(spark, path, "id bigint")) == [0, 1, 2]
+    assert pq.read_table(path).sort_by("id").to_pydict() == {"id": [0, 1, 2]}
+
+    assert ids(replace_table(spark.range(7, 8), path)) == [7]
+    assert pq.read_table(path).to_pydict() == {"id": [7]}
+    (replaced,) = tmp_path.glob("_replaced/*/*")
+    assert pq.read_table(replaced).num_rows == 3
+
+
+def test_a_failed_write_is_never_seen(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(2), path)
+    for write in (replace_table, partial(append_once, number=0)):
+        with pytest.raises(Exception, match="made-up"):
+            write(failing(spark.range(100)), path)
+    append_once(spark.range(9, 10), path, 0)
+    assert ids(spark.read.parquet(path)) == [0, 1, 9]
+
+
+def test_a_write_that_dies_while_moving_its_files_is_finished_by_the_next(spark, tmp_path):
+    path = str(tmp_path / "table")
+    with dying_at_move(3):
+        append_once(spark.range(4, numPartitions=4), path, 0)
+    append_once(spark.range(50, 60), path, 0)
+    assert ids(spark.read.parquet(path)) == [0, 1, 2, 3]
+    with dying_at_move(3):
+        replace_table(spark.range(7, 8), path)
+    finish_replacement(spark, path)
+    assert ids(spark.read.parquet(path)) == [7]
+
+
+def test_compaction_keeps_what_decides(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "COMPACT_EVERY", 4)
+    table = KeyedTable(spark, str(tmp_path / "table"), "id bigint, value bigint", ["id"], live=F.isnotnull("value"))
+    for step in range(9):
+        changes = spark.range(step, step + 2, numPartitions=1)
+        table.merge(changes.withColumn("value", F.lit(step if step % 3 else None)), step)
+    assert_same_rows(table.read(), [{"id": key, "value": min(key, 8)} for key in (1, 2, 4, 5, 7, 8, 9)])
+    assert pq.read_table(table.path).num_rows == 9 + 2
 
 
 def test_looking_up_entries_prunes_by_key_range(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
-    for value in (1, 2):
-        table.merge(spark.range(0, 100, value).withColumn("value", F.lit(value)))
+    for number, value in enumerate((1, 2)):
+        table.merge(spark.range(0, 100, value).withColumn("value", F.lit(value)), number)
     found = table.entries(spark.range(40, 42))
     assert_same_rows(found, [{"id": 40, "value": 2}, {"id": 41, "value": 1}])
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,41)" in plan_of(found)
 
 
+def test_a_look_up_opens_only_its_buckets_and_refuses_another_number_of_them(spark, tmp_path):
+    table, other = (KeyedTable(spark, str(tmp_path), "id bigint", ["id"], bucket=hash_bucket("id", n)) for n in (8, 9))
+    table.merge(spark.range(100), 0)
+    found = table.entries(spark.range(40, 41))
+    assert ids(found) == [40] and len({Path(file).parent for file in found.inputFiles()}) == 1
+    with pytest.raises(ValueError, match="number of buckets"):
+        other.entries(spark.range(1))
+
+
 def test_a_batch_number_from_a_lost_checkpoint_is_refused(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
     for number in (0, 1, 1):
