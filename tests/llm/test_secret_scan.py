@@ -22,13 +22,13 @@ def found_in(spark, vocabulary, texts):
 
 def test_rules(spark, vocabulary):
     cases = {
-        '😀 API_Key" = "hunter2"': [("assign", 'API_Key" = "hunter2')],
+        '😀 API_Key" = "hunter2"': [("assign", "hunter2")],
         "password: short": [],
         "token:token:abcdefg": [],
         "ſecret=abcdefg toKen=abcdefg token\t=abcdefg": [],
         f"x{ACCESS}. {ACCESS[:-1]}": [("access", ACCESS)],
         f"{'a' * 23} {'b' * 24}": [("hex", "b" * 24)],
-        f"token={SHA1}": [("assign", f"token={SHA1}"), ("hex", SHA1)],
+        f"token={SHA1}": [("assign", SHA1), ("hex", SHA1)],
         f"{prose(0, 200_000)} {ACCESS}": [("access", ACCESS)],
         "": [],
         None: [],
@@ -44,7 +44,7 @@ def test_random_strings_stand_out_unless_they_are_public(spark, vocabulary):
         "z" * 1_000_000,
     ]
     texts = [f"é Bearer {RANDOM}.", f"{SHA1.upper()}/{RANDOM}", f"secret={RANDOM}", *harmless]
-    expected = [[("random", RANDOM)], [("random", f"/{RANDOM}")], [("assign", f"secret={RANDOM}")], *[[]] * 4]
+    expected = [[("random", RANDOM)], [("random", f"/{RANDOM}")], [("assign", RANDOM)], *[[]] * 4]
     assert found_in(spark, vocabulary, texts) == expected
 
 
@@ -63,10 +63,10 @@ def test_job_equals_a_plain_search(spark, given_dir):
     expected = []
     for doc in stored_rows(given_dir, "documents"):
         matches = {
-            kind: [match for match in re.finditer(pattern, doc["text"]) if len(match[group]) >= least]
+            kind: [match.span(group) for match in re.finditer(pattern, doc["text"]) if len(match[group]) >= least]
             for kind, (pattern, group, least) in rules.items()
         }
-        spans = sorted([(kind, *match.span()) for kind in rules for match in matches[kind]], key=lambda span: span[1])
+        spans = sorted([(kind, *span) for kind in rules for span in matches[kind]], key=lambda span: span[1])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = {f"n_{kind}": len(found) for kind, found in matches.items()}
         digest = hashlib.sha256(listed.encode()).hexdigest()
