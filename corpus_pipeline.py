@@ -20,9 +20,9 @@ from rowtide.llm.vocabulary import Vocabulary
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's ``labels`` finds toxic. Without toxic labels, all stay."""
-    labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
-    return train_toxicity(docs, labels).drop_toxic(docs)
+    """Drop the documents that a model of the folder's labelled ones finds toxic. Without toxic labels, all stay."""
+    examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return train_toxicity(examples, labels.where(~is_held_out())).drop_toxic(docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
