@@ -45,7 +45,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its perplexity under a model of all documents labelled good, and whether it stays."""
     docs = read_corpus_table(spark, data_dir, "documents")
     good = read_corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1)
-    return classify_quality(docs, trusted=docs.join(good, "doc_id", "semi"))
+    # The labels grow with the corpus, so they are never broadcast.
+    return classify_quality(docs, trusted=docs.join(good.hint("shuffle_hash"), "doc_id", "semi"))
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import arrays, shards
 from rowtide.llm.shards import decompress, original_sizes, settle
-from rowtide.operators.skew import lookup, task_count
+from rowtide.operators.skew import lookup
 
 BLOCK_BYTES = 32 * 2**20
 
@@ -26,7 +27,7 @@ BLOCK_BYTES = 32 * 2**20
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _SYMBOL_BITS = {"byte": 8, "word": 20}
-_PIECE_BYTES = 2**21
+_PIECE_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -76,13 +77,15 @@ class NGrams:
         return grams % mark + mark
 
     def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the n-grams of each ``language`` in pieces of ``text``."""
+        """Count the n-grams of each ``language`` in each batch of ``text``."""
         for batch in batches:
             for language in pc.unique(batch["language"]):
                 texts = batch["text"].filter(pc.equal(batch["language"], language))
-                for piece in arrays.pieces(arrays.byte_lengths(texts), 2 * _PIECE_BYTES):
-                    gram, count = np.unique(self.of(texts[piece])[0], return_counts=True)
-                    yield pa.record_batch({"language": pa.repeat(language, len(gram)), "gram": gram, "count": count})
+                pieces = arrays.pieces(arrays.byte_lengths(texts), _PIECE_BYTES)
+                grams, counts = np.hstack([np.unique(self.of(texts[piece])[0], return_counts=True) for piece in pieces])
+                places, gram = pd.factorize(grams)
+                count = np.bincount(places, counts).astype(np.int64)
+                yield pa.record_batch({"language": pa.repeat(language, len(gram)), "gram": gram, "count": count})
 
     def needed(self, docs: pa.Table) -> pa.Table:
         """List once each n-gram and context, of any length, that it takes to score a block of one language."""
@@ -95,9 +98,9 @@ class NGrams:
         """Give the perplexities of a block's documents, from the model's rows for what :meth:`needed` listed."""
         longest = self._different(docs)
         logs = np.log(self.probabilities(longest, counts))
-        sizes, means = [], []
+        index, sizes, means = pd.Index(longest), [], []
         for grams, size in self._in_pieces(docs):
-            places = pc.index_in(grams, pa.array(longest)).to_numpy()
+            places = index.get_indexer(grams)
             means.append(np.add.reduceat(logs[places], arrays.offsets_of(size)[:-1]) / size)
             sizes.append(size)
         perplexity = np.exp(-np.concatenate(means)) if len(counts) else pa.nulls(len(docs), pa.float64())
@@ -209,6 +212,6 @@ def _discounts(counts: DataFrame) -> DataFrame:
 def _blocks_by_language(texts: DataFrame, block_bytes: int) -> DataFrame:
     """Give each ``language`` its number of ``blocks`` and the ``first`` of them. The windows see a row per language."""
     sizes = texts.groupBy("language").agg(F.sum(F.octet_length("text") + 1).alias("size"))
-    per_task = F.sum("size").over(Window.partitionBy()) / task_count(texts.sparkSession)
-    blocks = sizes.select("language", F.ceil(F.col("size") / F.least(per_task, F.lit(block_bytes))).alias("blocks"))
+    per_core = F.sum("size").over(Window.partitionBy()) / texts.sparkSession.sparkContext.defaultParallelism
+    blocks = sizes.select("language", F.ceil(F.col("size") / F.least(per_core, F.lit(block_bytes))).alias("blocks"))
     return settle(blocks.withColumn("first", F.sum("blocks").over(Window.orderBy("language")) - F.col("blocks")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.kneser_ney import NGrams, train
@@ -27,7 +27,7 @@ def classify_quality(
 
 
 def keep_quantile(scores: DataFrame, quantile: float) -> DataFrame:
-    """Add ``threshold`` and ``keep`` to perplexities, from a histogram of all documents of each language."""
+    """Add ``threshold`` and ``keep`` to perplexities, by counting all documents of each language per grade."""
     if not 0 < quantile <= 1:
         raise ValueError("quantile must be above 0 and at most 1")
     graded = scores.select(
@@ -35,10 +35,8 @@ def keep_quantile(scores: DataFrame, quantile: float) -> DataFrame:
         F.xxhash64("lang").alias("language"),
         F.ceil(F.log("perplexity") * GRADES).alias("grade"),
     )
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("grade")) / F.sum("count").over(language)
-    histogram = graded.where(F.isnotnull("grade")).groupBy("language", "grade").count().withColumn("share", share)
-    limits = histogram.where(F.col("share") >= quantile).groupBy("language").agg(F.min("grade").alias("limit"))
+    limit = F.expr(f"percentile_disc({float(quantile)}D) WITHIN GROUP (ORDER BY grade)")
+    limits = graded.groupBy("language").agg(limit.alias("limit"))
     return lookup(graded, settle(limits), ["language"]).select(
         *["doc_id", "lang", "n_symbols", "perplexity"],
         F.exp(F.col("limit") / GRADES).alias("threshold"),
