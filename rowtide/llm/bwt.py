@@ -1,21 +1,21 @@
 """The Burrows-Wheeler transform (BWT) and longest common prefixes (LCP) of a collection of strings.
 
 They are built column by column, from the strings' ends to their starts: each step inserts one more suffix of
-every string, while it copies the previous step's two files to new ones from front to back (Bauer, Cox, Rosone
+every string, while it copies the previous step's file to a new one from front to back (Bauer, Cox, Rosone
 and Sciortino: Lightweight LCP construction for next-generation sequencing datasets, 2012). There are as many
 steps as the longest string has bytes, so the strings should be short.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from rowtide.llm.arrays import offsets_of
+from rowtide.llm.arrays import distinct, offsets_of
 
 # What precedes a whole string. UTF-8 never uses this byte.
 END = 255
@@ -23,7 +23,11 @@ END = 255
 # Common prefixes are stored in a byte each; longer ones count as this long.
 MAX_LCP = 255
 
-CHUNK_ROWS = 2**16
+CHUNK_ROWS = 2**17
+
+# A row in a file: its symbol, then its LCP.
+_ENTRY = np.dtype("<u2")
+_SYMBOLS = np.arange(256, dtype=np.uint8)
 
 
 class _Column(NamedTuple):
@@ -50,26 +54,28 @@ class _Scan:
         self._least_since = np.full(256, -1, np.int16)
         self._waiting = np.full(256, -1)
 
-    def take(self, bwt: np.ndarray, lcp: np.ndarray, is_old: np.ndarray, new: slice) -> None:
+    def take(self, bwt: np.ndarray, lcp: np.ndarray, is_new: np.ndarray, new: slice) -> None:
         """Go over the next chunk, which holds the rows ``new`` of the column."""
-        by_symbol = np.argsort(bwt, kind="stable")
-        bounds = np.append(np.searchsorted(bwt, np.arange(256, dtype=np.uint8), sorter=by_symbol), len(bwt))
+        by_symbol = bwt.argsort(kind="stable")
+        bounds = np.append(bwt.searchsorted(_SYMBOLS, sorter=by_symbol), len(bwt))
         symbol = self.column.symbol[new]
         place = np.empty(len(symbol), np.int64)
-        place[np.argsort(symbol, kind="stable")] = np.flatnonzero(~is_old.take(by_symbol))
+        place[symbol.argsort(kind="stable")] = is_new.take(by_symbol, mode="wrap").nonzero()[0]
         symbol = symbol.astype(np.intp)
-        self.rank[new] = (self.seen - bounds[:-1])[symbol] + place
-        self.seen += np.diff(bounds)
+        rank, counts = place - bounds[symbol], bounds[1:] - bounds[:-1]
+        self.rank[new] = self.seen[symbol] + rank
+        self.seen += counts
 
         lcp = np.append(lcp, np.uint8(MAX_LCP))
-        is_first, is_last = place == bounds[symbol], place + 1 == bounds[symbol + 1]
+        is_first, is_last = rank == 0, rank + 1 == counts[symbol]
         # Taken from the bottom up, no time is spent on the rows between one triple of stops and the next.
-        stops = by_symbol[np.stack([place - ~is_first, place, place + ~is_last], axis=1)[::-1]] + 1
-        self.above[new], self.below[new], _ = np.minimum.reduceat(lcp, stops.ravel()).reshape(-1, 3)[::-1].T
+        places = np.empty((len(place), 3), np.int64)
+        places[::-1, 0], places[::-1, 1], places[::-1, 2] = place - ~is_first, place, place + ~is_last
+        least = np.minimum.reduceat(lcp[1:], by_symbol[places.ravel()])
+        self.above[new], self.below[new] = least[-3::-3], least[-2::-3]
 
-        present = np.flatnonzero(np.diff(bounds))
-        head = _least_before(lcp, by_symbol[bounds[present]] + 1)
-        tail = _least_before(lcp[::-1].copy(), len(bwt) - by_symbol[bounds[present + 1] - 1])
+        present = counts.nonzero()[0]
+        head, tail = _least_at_ends(lcp, by_symbol[bounds[present]] + 1, by_symbol[bounds[present + 1] - 1] + 1)
         across = self._least_since.copy()
         across[present] = np.minimum(across[present], head)
         self.above[new][is_first] = across[symbol[is_first]]
@@ -77,18 +83,17 @@ class _Scan:
         answered = present[self._waiting[present] >= 0]
         self.below[self._waiting[answered]] = across[answered]
         self._waiting[present] = -1
-        self._waiting[symbol[is_last]] = new.start + np.flatnonzero(is_last)
+        self._waiting[symbol[is_last]] = new.start + is_last.nonzero()[0]
         self._least_since = np.minimum(self._least_since, lcp.min())
         self._least_since[present] = tail
 
 
-def _least_before(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Give the minimum of ``values[:end]`` for a few different, positive ends."""
-    order = np.argsort(ends)
-    least = np.empty(len(ends), values.dtype)
-    between = np.minimum.reduceat(values[: ends.max()], np.append(0, ends[order][:-1]))
-    least[order] = np.minimum.accumulate(between)
-    return least
+def _least_at_ends(values: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the minimum of ``values[:end]`` for a few ends, and of ``values[start:]`` for a few starts."""
+    cuts = distinct(np.concatenate([[0], ends, starts]))
+    between = np.minimum.reduceat(values, cuts)
+    heads, tails = np.minimum.accumulate(between), np.minimum.accumulate(between[::-1])[::-1]
+    return heads[cuts.searchsorted(ends) - 1], tails[cuts.searchsorted(starts)]
 
 
 def build(
@@ -97,60 +102,59 @@ def build(
     """Give the BWT and LCP of the strings between ``offsets`` in ``data``, using files in the empty ``folder``.
 
     There is a row for each suffix in sorted order, first the empty ones. Equal suffixes keep their strings' order.
+    Shorter strings join in later, so that all end in the last step and the files stay small for as long as possible.
     """
-    strings, size = np.arange(len(offsets) - 1), 0
-    row, lcp_above, lcp_below = strings, np.zeros_like(strings), np.zeros_like(strings)
-    marked, ends = np.insert(data, offsets[:-1], END), offsets[1:] + strings
-    for name in ("bwt", "lcp"):
-        folder.open_output_stream(f"{name}-0").close()
-    for step in count():
-        if not len(strings):
-            break
-        column = _Column(row, marked[ends[strings] - step], lcp_above, lcp_below)
-        size += len(strings)
-        scan = _insert(column, folder, step, size, chunk_rows)
-        going_on = np.argsort(column.symbol, kind="stable")[: np.count_nonzero(column.symbol != END)]
-        strings = strings[going_on]
-        row = len(ends) + offsets_of(scan.seen)[column.symbol[going_on]] + scan.rank[going_on]
-        lcp_above, lcp_below = (np.minimum(least[going_on] + 1, MAX_LCP) for least in (scan.above, scan.below))
-    with folder.open_input_stream(f"bwt-{step}") as bwt, folder.open_input_stream(f"lcp-{step}") as lcp:
-        return _read(bwt, size), _read(lcp, size)
-
-
-def _insert(column: _Column, folder: fs.FileSystem, step: int, size: int, chunk_rows: int) -> _Scan:
-    """Copy the files of ``step`` to those of the next, with the column's rows merged in."""
-    scan = _Scan(column)
-    with (
-        folder.open_input_stream(f"bwt-{step}") as old_bwt,
-        folder.open_input_stream(f"lcp-{step}") as old_lcp,
-        folder.open_output_stream(f"bwt-{step + 1}") as new_bwt,
-        folder.open_output_stream(f"lcp-{step + 1}") as new_lcp,
-    ):
-        for top in range(0, size, chunk_rows):
-            bottom = min(top + chunk_rows, size)
-            new = slice(*np.searchsorted(column.row, [top, bottom]))
-            followed = slice(*np.searchsorted(column.row, [top - 1, bottom - 1]))
-            rows = column.row[new] - top
-            is_old = np.ones(bottom - top, bool)
-            is_old[rows] = False
-            bwt, lcp = np.empty((2, bottom - top), np.uint8)
-            bwt[is_old], lcp[is_old] = (_read(old, bottom - top - len(rows)) for old in (old_bwt, old_lcp))
-            lcp[column.row[followed] + (1 - top)] = column.lcp_below[followed]
-            bwt[rows], lcp[rows] = column.symbol[new], column.lcp_above[new]
-            new_bwt.write(bwt)
-            new_lcp.write(lcp)
-            scan.take(bwt, lcp, is_old, new)
-    for name in ("bwt", "lcp"):
-        folder.delete_file(f"{name}-{step}")
+    lengths = np.diff(offsets)
+    marked, marks = np.insert(data, offsets[:-1], END), offsets[:-1] + np.arange(len(lengths))
+    longest, size = lengths.max(initial=0), 0
+    mark, row = np.empty((2, 0), np.int64)
+    lcps = np.empty((2, 0), np.int16)
+    folder.open_output_stream("0").close()
+    for step in range(longest + 1):
+        left = longest - step
+        joined = np.flatnonzero(lengths >= left)
+        empty_rows = np.flatnonzero(lengths[joined] == left)
+        mark, row = np.append(marks[joined[empty_rows]], mark), np.append(empty_rows, row + len(joined))
+        column = _Column(row, marked.take(mark + left), *np.pad(lcps, [(0, 0), (len(empty_rows), 0)]))
+        size += len(row)
+        with folder.open_input_stream(f"{step}") as old, folder.open_output_stream(f"{step + 1}") as new:
+            scan = _insert(column, old, new, size, chunk_rows)
+        folder.delete_file(f"{step}")
+
+        order = np.argsort(column.symbol, kind="stable")
+        mark, row = mark.take(order), (offsets_of(scan.seen).take(column.symbol) + scan.rank).take(order)
+        lcps = np.minimum(np.stack([scan.above.take(order), scan.below.take(order)]) + 1, MAX_LCP)
+    with folder.open_input_stream(f"{longest + 1}") as last:
+        return _unpacked(_read(last, size))
+
+
+def _insert(column: _Column, old: pa.NativeFile, new: pa.NativeFile, size: int, chunk_rows: int) -> _Scan:
+    """Copy one step's file to the next one's, with the column's rows merged in."""
+    scan, edges = _Scan(column), np.append(np.arange(0, size, chunk_rows), size)
+    owned, followed = (starmap(slice, pairwise(np.searchsorted(column.row, edges - up))) for up in (0, 1))
+    for (top, bottom), own, before in zip(pairwise(edges.tolist()), owned, followed):
+        rows = column.row[own] - top
+        is_old = np.ones(bottom - top, bool)
+        is_old[rows] = False
+        entries = np.empty(bottom - top, _ENTRY)
+        entries[is_old] = _read(old, len(entries) - len(rows))
+        entries.view(np.uint8)[1::2][column.row[before] + (1 - top)] = column.lcp_below[before]
+        entries[rows] = column.lcp_above[own] << 8 | column.symbol[own]
+        new.write(entries)
+        scan.take(*_unpacked(entries), ~is_old, own)
     return scan
 
 
-def _read(stream: pa.NativeFile, size: int) -> np.ndarray:
-    return np.frombuffer(stream.read_buffer(size), np.uint8)
+def _read(stream: pa.NativeFile, rows: int) -> np.ndarray:
+    return np.frombuffer(stream.read_buffer(rows * _ENTRY.itemsize), _ENTRY)
+
+
+def _unpacked(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return entries.astype(np.uint8), (entries >> 8).astype(np.uint8)
 
 
 def suffix_rows(bwt: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Give the row of the suffix at each byte (the inverse suffix array), by walking the BWT back through each string."""
+    """Give the row of the suffix at each byte, the inverse suffix array, by walking the BWT back through strings."""
     rows, positions = np.arange(len(offsets) - 1), offsets[1:]
     longer = np.empty(len(bwt), np.int32)
     longer[np.argsort(bwt, kind="stable")] = np.arange(len(rows), len(rows) + len(bwt), dtype=np.int32)

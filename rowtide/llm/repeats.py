@@ -5,7 +5,8 @@ substrings of about half that length, and a *stretch* is a run of windows with t
 equal anchors. That lets the corpus be split exactly into collections of short strings, as the column-wise
 construction needs them, and each collection be indexed by one task:
 
-1. Blocks of documents count their anchors. A stretch whose anchor is in one document only can't hold a repeat.
+1. Blocks of documents count their anchors, taking each group of equal texts once. A stretch whose anchor is in
+   one text only can't hold a repeat.
 2. All other stretches go to their anchor's collection, each different one once per block.
 3. Each collection's BWT and LCP bring equal windows together and name the first document of each.
 4. The blocks learn which of their windows came later, and cut them out.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from rowtide.llm import arrays, bwt, files, shards
 from rowtide.llm.shards import decompress, from_parcels, parcel_schema, per_shard, per_shard_pair, to_parcels
 from rowtide.operators.shapes import union_all
+from rowtide.operators.skew import lookup
 from rowtide.sources import folders
 
 BLOCK_BYTES = 8 * 2**20
@@ -55,7 +57,10 @@ def remove_repeats(
     """
     if not 1 <= length <= bwt.MAX_LCP:
         raise ValueError(f"length must be between 1 and {bwt.MAX_LCP}")
-    spark, size = docs.sparkSession, shards.text_bytes(docs)
+    texts = docs.select(F.col("doc_id").cast("bigint"), shards.whole_text().alias("text"))
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    digests = shards.settle(texts.select("doc_id", "digest", F.octet_length("text").alias("size")))
+    spark, size = docs.sparkSession, digests.agg(F.sum("size")).first()[0] or 0
     job = _Job(
         length=length,
         size=size,
@@ -63,16 +68,16 @@ def remove_repeats(
         collections=shards.shard_count(spark, size * _COLLECTIONS_PER_BLOCK, block_bytes),
         work_dir=folders.qualified(spark, work_dir or folders.shared_root(spark)),
     )
-    blocks = docs.select(
-        shards.hashed_shard(job.blocks, "doc_id", "text").alias("shard"),
-        F.col("doc_id").cast("bigint"),
-        shards.compressed(shards.whole_text()).alias("text"),
-    )
-    anchors = per_shard(blocks, job.count_anchors, _ANCHORS)
-    shared = shards.settle(per_shard(anchors, job.shared_anchors, _SHARED))
-    strings = per_shard_pair(blocks, shared, job.fill_collections, _STRINGS)
-    repeats = per_shard(strings, job.find_repeats, _REPEATS)
-    return per_shard_pair(blocks, union_all([shared, repeats]), job.cut, _RESULT)
+    shard = shards.hashed_shard(job.blocks, "doc_id", "digest").alias("shard")
+    blocks = texts.select(shard, "doc_id", "digest", shards.compressed(F.col("text")).alias("text"))
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
+    copies = lookup(digests, groups.where(F.col("count") > 1), ["digest"], "inner")
+    copies = shards.settle(copies.select(shard, "digest", "first_id").distinct())
+
+    anchors = per_shard_pair(blocks, copies, job.count_anchors, _ANCHORS)
+    news = union_all([copies, shards.settle(per_shard(anchors, job.shared_anchors, _SHARED))])
+    repeats = per_shard(per_shard_pair(blocks, news, job.fill_collections, _STRINGS), job.find_repeats, _REPEATS)
+    return per_shard_pair(blocks, union_all([news, repeats]), job.cut, _RESULT)
 
 
 class _Stretches(NamedTuple):
@@ -87,20 +92,22 @@ class _Stretches(NamedTuple):
 class _Block:
     """The texts of a block laid end to end in the order of their ids, so every visit finds the same positions."""
 
-    def __init__(self, docs: pa.Table, length: int):
+    def __init__(self, docs: pa.Table, news: pa.Table, length: int):
         docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.length = length
         self.ids = docs["doc_id"]
         self.data, self.offsets = arrays.flat_bytes(decompress(docs["text"]))
+        first_ids = news["first_id"].take(pc.index_in(docs["digest"], news["digest"].combine_chunks()))
+        self.is_later_copy = _ranks(first_ids) < _ranks(self.ids)
 
     def row_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
     def id_at(self, positions: np.ndarray) -> np.ndarray:
-        return self.ids.fill_null(np.iinfo(np.int64).max).to_numpy()[self.row_at(positions)]
+        return _ranks(self.ids)[self.row_at(positions)]
 
     def stretches(self) -> _Stretches:
-        """Cut all windows that lie within a document into stretches."""
+        """Cut the windows of each document, unless it is a later copy of another, into stretches."""
         seed = max(1, self.length // 2 - 1)
         most = self.length - seed + 1
         borders = arrays.distinct(np.concatenate([self.offsets, self.offsets - self.length + 1]))
@@ -112,10 +119,10 @@ class _Block:
             start = np.flatnonzero(begins)
             found.append(np.stack([start + at, np.diff(start, append=len(anchors)), anchors[start]]))
         runs = _Stretches(*np.concatenate(found, axis=1))
-        runs = runs.take(runs.start + self.length <= self.offsets[self.row_at(runs.start) + 1])
+        last_start = np.where(self.is_later_copy, -1, self.offsets[1:] - self.length)
 
         # Only periodic text keeps an anchor for more windows than hold one substring.
-        parts = -(-runs.windows // most)
+        parts = -(-runs.windows // most) * (runs.start <= last_start[self.row_at(runs.start)])
         runs, done = runs.take(arrays.owners(parts)), arrays.ranges(0, parts) * most
         return _Stretches(runs.start + done, np.minimum(runs.windows - done, most), runs.anchor)
 
@@ -135,7 +142,8 @@ class _Block:
 
 def _lowest_hashes(data: np.ndarray, seed: int, reach: int) -> np.ndarray:
     """Give for each position the lowest hash among the ``reach`` substrings of ``seed`` bytes from there on."""
-    loads = arrays.mix(arrays.eight_bytes(data) << 8 * max(8 - seed, 0))
+    loads = arrays.eight_bytes(data) * (arrays.GOLDEN << 8 * max(8 - seed, 0) & 2**64 - 1)
+    loads ^= loads >> 32
     hashes = np.zeros(len(data) - seed + 1, np.uint64)
     for skip in [*range(0, seed - 8, 8), max(seed - 8, 0)]:
         hashes += loads[skip : skip + len(hashes)]
@@ -148,6 +156,10 @@ def _lowest_hashes(data: np.ndarray, seed: int, reach: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def _ranks(ids: pa.ChunkedArray) -> np.ndarray:
+    return ids.fill_null(np.iinfo(np.int64).max).to_numpy()
+
+
 def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
 
@@ -162,8 +174,8 @@ class _Job:
     collections: int
     work_dir: str
 
-    def count_anchors(self, docs: pa.Table) -> pa.Table:
-        block = _Block(docs, self.length)
+    def count_anchors(self, docs: pa.Table, news: pa.Table) -> pa.Table:
+        block = _Block(docs, news, self.length)
         found = block.stretches()
         encoded = pa.array(found.anchor).dictionary_encode()
         anchor, kind = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
@@ -183,10 +195,10 @@ class _Job:
         hot = np.bincount(kind, uses)[kind[shared]] * self.length > self.size / self.collections
         return to_parcels(block[shared], {"anchor": anchor[shared], "hot": hot})
 
-    def fill_collections(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
+    def fill_collections(self, docs: pa.Table, news: pa.Table) -> pa.Table:
         """Send stretches to their anchor's collection. Those of a hot anchor go window by window, by their own hash."""
-        block = _Block(docs, self.length)
-        shared, hot = from_parcels(parcels, "anchor", "hot")
+        block = _Block(docs, news, self.length)
+        shared, hot = from_parcels(news, "anchor", "hot")
         found, first = block.candidates(shared)
         found = found.take(arrays.distinct(first))
         is_hot = _among(found.anchor, shared[hot])
@@ -224,10 +236,12 @@ class _Job:
         runs = {"start": start[record[begins]] + shift[begins], "windows": sizes}
         return to_parcels(block[record[begins]], {name: values.astype(np.int32) for name, values in runs.items()})
 
-    def cut(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
-        """Pass the findings on from each stretch that was sent to its copies in the block, and cut the texts."""
-        block = _Block(docs, self.length)
-        shared, start, windows = from_parcels(parcels, "anchor", "start", "windows")
+    def cut(self, docs: pa.Table, news: pa.Table) -> pa.Table:
+        """Pass the findings on to the copies of texts and stretches that were left out, and cut the texts."""
+        block = _Block(docs, news, self.length)
+        shared, start, windows = from_parcels(news, "anchor", "start", "windows")
+        start = np.append(start, block.offsets[:-1][block.is_later_copy])
+        windows = np.append(windows, np.maximum(np.diff(block.offsets) - self.length + 1, 0)[block.is_later_copy])
         late = np.zeros(len(block.data), bool)
         for piece in arrays.pieces(windows):
             late[arrays.ranges(start[piece], windows[piece])] = True

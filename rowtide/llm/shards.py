@@ -35,11 +35,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """Add up the sizes of all texts."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def shard_count(spark: SparkSession, size: int, shard_size: int) -> int:
     """Tell how many shards keep to ``shard_size`` and give every task some work."""
     return max(math.ceil(size / shard_size), task_count(spark))
