@@ -1,9 +1,11 @@
-"""The subpackage's example runs, and the rest of the library stands without the subpackage."""
+"""The subpackage's examples run, and the rest of the library stands without the subpackage."""
 
 import re
 from pathlib import Path
 
 from rowtide import llm, session
+from rowtide.llm import __main__ as command
+from tests.support.tables import stored_rows
 
 PACKAGE = Path(llm.__file__).parent
 
@@ -15,6 +17,12 @@ def test_example_runs(spark, small_dir, tmp_path, monkeypatch):
     assert spark.read.parquet(str(tmp_path / "sequences")).count() > 0
 
 
+def test_command_runs(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda _: spark)
+    command.main(["report_secrets", small_dir, str(tmp_path / "secrets")])
+    assert spark.read.parquet(str(tmp_path / "secrets")).count() == len(stored_rows(small_dir, "documents"))
+
+
 def test_nothing_else_imports_the_subpackage():
     others = [file for file in PACKAGE.parent.rglob("*.py") if PACKAGE not in file.parents]
     assert [file for file in others if re.search(r"\bllm\b", file.read_text(encoding="utf-8"))] == []
