@@ -2,7 +2,9 @@
 
 Documents with the same weighted shingles are first reduced to one. The others meet in *buckets*, one for each
 value of each band of their signatures. The buckets with the same lowest member, their *pivot*, are checked together,
-in *tiles* of bounded size. A tile reports only links that join two classes, never all its pairs.
+in *tiles* of bounded size. A tile reports only links that join two classes, never all its pairs. Where
+the members fill several tiles, only those that the first check left apart, and that could still be similar to another,
+are compared across tiles.
 """
 
 from __future__ import annotations
@@ -16,16 +18,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm import arrays, darts
+from rowtide.llm.isolation import without_isolated
 from rowtide.llm.shards import hashed_shard, settle, whole_text
 from rowtide.llm.shingles import link_similar, shingle
 from rowtide.operators.graphs import components
-from rowtide.operators.skew import lookup
+from rowtide.operators.skew import SkewedKeys, lookup
 
 TILE_SHINGLES = 2**18
 
 # Throwing a signature's darts takes as much memory as this much text, however short the document.
 _BYTES_PER_SIGNATURE = 2048
 
+# Checking a document costs a tile about as much as this many further shingles, so no tile has many hundreds.
+_SHINGLES_PER_MEMBER = 512
+
+# A fixed share of all ids is never broadcast. It is hashed by partition, so the texts that it joins need no sort.
+_GROWS_WITH_CORPUS = "shuffle_hash"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -99,14 +108,12 @@ def duplicate_classes(
     parts = settle(members.groupBy("pivot").agg(tiles.count(F.col("size")).alias("parts")).where(F.col("parts") > 1))
     links = later.select(F.col("doc_id").alias("node"), F.col("pivot").alias("other"))
     classes = components(links.unionByName(tiles.within_parts(members, parts)))
+    found = _labelled(sketches.select("doc_id").distinct(), classes, "doc_id", "class_id")
     if not parts.isEmpty():
         missed = tiles.across_parts(lookup(members, parts.select("pivot"), ["pivot"], "semi"), classes)
         if not missed.isEmpty():
-            classes = components(missed.unionByName(classes.toDF("node", "other")))
-
-    found = sketches.select("doc_id").distinct().join(classes.toDF("doc_id", "lowest"), "doc_id", "left")
-    class_id = F.coalesce("lowest", "doc_id")
-    return found.select("doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("keep"))
+            found = _labelled(found, components(missed), "class_id", "class_id")
+    return found.select("doc_id", "class_id", (F.col("class_id") == F.col("doc_id")).alias("keep"))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -116,16 +123,23 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     kept = settle(duplicate_classes(docs, likeness).where("keep").select("doc_id"))
     repeated = settle(docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "semi")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept.hint(_GROWS_WITH_CORPUS), "doc_id", "semi")
     if not repeated.isEmpty():
         rows = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
     return rows.select("row.*")
 
 
+def _labelled(rows: DataFrame, classes: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the lowest id of each ``node``'s class as the column ``name``. A node without a class stands for itself."""
+    found = lookup(rows, classes.toDF(node, "lowest"), [node])
+    return found.withColumn(name, F.coalesce("lowest", node)).drop("lowest")
+
+
 def _with_lowest(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep the rows whose ``keys`` several documents have, each with the lowest of these as its ``pivot``."""
     ends = rows.groupBy(*keys).agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("highest"))
-    return lookup(rows, settle(ends.where(F.col("pivot") < F.col("highest")).drop("highest")), keys, "inner")
+    shared = ends.where(F.col("pivot") < F.col("highest")).drop("highest")
+    return SkewedKeys(rows, keys).shuffled_join(rows, shared, "inner")
 
 
 @dataclass(frozen=True)
@@ -138,7 +152,7 @@ class _Tiles:
 
     def count(self, size: Column) -> Column:
         """Aggregate sizes into the number of parts that they fill."""
-        return F.ceil(F.zeroifnull(F.sum(size)) / self.part_shingles).cast("int")
+        return F.ceil(F.zeroifnull(F.sum(size + _SHINGLES_PER_MEMBER)) / self.part_shingles).cast("int")
 
     def within_parts(self, members: DataFrame, parts: DataFrame) -> DataFrame:
         """Check each part together with its pivot. That settles a large group of near copies in linear time."""
@@ -146,15 +160,16 @@ class _Tiles:
         every_part = F.sequence(F.lit(0), F.col("parts") - 1)
         tiles = F.when(F.col("doc_id") == F.col("pivot"), every_part).otherwise(own_part)
         sized = lookup(members, parts, ["pivot"]).fillna({"parts": 1}).withColumn("label", F.col("doc_id"))
-        return self._links(sized.select("pivot", F.explode(tiles).alias("tile"), "doc_id", "label"))
+        places = sized.select("pivot", F.explode(tiles).alias("tile"), "doc_id", "label")
+        return self._links(places, self.texts)
 
     def across_parts(self, members: DataFrame, classes: DataFrame) -> DataFrame:
         """Check the pairs that parts kept apart: each *stray*, outside its pivot's class, against all others."""
-        labelled = members.join(classes.toDF("doc_id", "label"), "doc_id", "left")
-        labelled = lookup(labelled, classes.toDF("pivot", "pivot_label"), ["pivot"], measure_on=members)
-        label = F.coalesce("label", "doc_id")
-        stray = (label != F.coalesce("pivot_label", "pivot")).alias("stray")
-        labelled = settle(labelled.select("pivot", "doc_id", "size", label.alias("label"), stray))
+        texts = settle(self.texts.join(settle(members.select("doc_id").distinct()), "doc_id", "semi"))
+        texts = without_isolated(texts, self.likeness.width, self.likeness.threshold)
+        labelled = _labelled(_labelled(members, classes, "doc_id", "label"), classes, "pivot", "pivot_label")
+        labelled = labelled.withColumn("stray", F.col("label") != F.col("pivot_label"))
+        labelled = settle(labelled.join(texts, "doc_id", "semi"))
         counts = labelled.groupBy("pivot").agg(
             self.count(F.when(F.col("stray"), F.col("size"))).alias("stray_parts"),
             self.count(F.when(~F.col("stray"), F.col("size"))).alias("other_parts"),
@@ -165,9 +180,9 @@ class _Tiles:
         part = F.when(F.col("stray"), hashed_shard(strays, "doc_id")).otherwise(strays + hashed_shard(others, "doc_id"))
         partners = F.sequence(F.lit(0), F.when(F.col("stray"), strays + others).otherwise(strays) - 1)
         tiles = F.transform(partners, lambda partner: F.sort_array(F.array(part, partner)))
-        return self._links(open_members.select("pivot", F.explode(tiles).alias("tile"), "doc_id", "label"))
+        return self._links(open_members.select("pivot", F.explode(tiles).alias("tile"), "doc_id", "label"), texts)
 
-    def _links(self, places: DataFrame) -> DataFrame:
-        tiles = settle(places).join(self.texts, "doc_id").groupBy("pivot", "tile")
+    def _links(self, places: DataFrame, texts: DataFrame) -> DataFrame:
+        tiles = places.hint(_GROWS_WITH_CORPUS).join(texts, "doc_id").groupBy("pivot", "tile")
         check = self.likeness.check
         return settle(tiles.applyInArrow(lambda tile: check(tile), "node bigint, other bigint"))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from rowtide.llm import arrays
 
 # Similarities are ratios of integers, and this keeps rounding from losing a pair that is exactly at the threshold.
-_TOLERANCE = 1e-9
+TOLERANCE = 1e-9
 
 
 class Shingles(NamedTuple):
@@ -58,7 +58,7 @@ def link_similar(sets: Shingles, labels: np.ndarray, threshold: float) -> np.nda
     holders = np.bincount(element)
     postings, posting_starts = owner[np.argsort(element)], arrays.offsets_of(holders)
     offsets, totals = arrays.offsets_of(sets.sizes), sets.sums(sets.weights)
-    needed = (threshold - _TOLERANCE) * totals
+    needed = (threshold - TOLERANCE) * totals
     own_weights, labels = np.zeros(len(holders), np.int64), labels.copy()
 
     is_open = (sets.sums(sets.weights * (holders[element] > 1)) >= needed) & (totals > 0)
@@ -79,7 +79,7 @@ def link_similar(sets: Shingles, labels: np.ndarray, threshold: float) -> np.nda
         common = np.minimum(own_weights[element[theirs]], sets.weights[theirs])
         own_weights[held] = 0
         shared = np.add.reduceat(common, arrays.offsets_of(sets.sizes[others])[:-1])
-        similar = others[shared >= (threshold - _TOLERANCE) * (totals[one] + totals[others] - shared)]
+        similar = others[shared >= (threshold - TOLERANCE) * (totals[one] + totals[others] - shared)]
         merged = np.append(labels[similar], labels[one])
         labels[np.isin(labels, merged)] = merged.min()
     return labels

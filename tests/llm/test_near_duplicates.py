@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from rowtide.llm import darts
 from rowtide.llm.arrays import word_hashes
+from rowtide.llm.isolation import without_isolated
 from rowtide.llm.jobs import group_near_duplicates
 from rowtide.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from rowtide.llm.shingles import link_similar, shingle
@@ -84,6 +85,14 @@ def test_groups_larger_than_a_tile_lose_no_link(spark, no_broadcast):
     assert class_ids(duplicate_classes(documents(spark, texts), tile_shingles=9000)) == classes_of_all_pairs(texts)
 
 
+def test_texts_that_only_share_a_passage_are_ruled_out_and_one_at_the_threshold_is_not(spark):
+    words = [f"w{number}" for number in range(14)]
+    texts = [" ".join(words), " ".join(words[:12]), *[f"{prose('common', 70)} {prose(own, 30)}" for own in range(200)]]
+    assert sorted(without_isolated(documents(spark, texts).select("doc_id", "text"), 5, 0.8).collect()) == [
+        *enumerate(texts[:2])
+    ]
+
+
 def test_odd_texts(spark):
     long, words = prose("long", 200_000), [f"w{number}" for number in range(14)]
     texts = [None, "", " \n", "One two", "one TWO ", "one", "two one", long, edited(long, 1, 50), "la " * 50]
