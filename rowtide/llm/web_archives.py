@@ -79,11 +79,11 @@ def convert_arc(
     number_header: str | None = None,
     gzip_level: int = 1,
 ) -> DataFrame:
-    """Write a WARC file to ``out`` for each ARC file whose ``path`` is in ``archives``.
+    """Write a WARC file to the new folder ``out`` for each ARC file whose ``path`` is in ``archives``.
 
     The file's description becomes a ``warcinfo`` record, an HTTP response a ``response`` and anything else a
-    ``resource``. Ids follow from the file's path and the record's offset, so a retried task or a second run writes
-    the same bytes under the same name.
+    ``resource``. Ids follow from the file's path and the record's offset, so a retried task writes the same bytes
+    under the same name.
 
     Of the responses with equal payloads of at least ``min_revisit_bytes``, in whatever files, the first stays
     whole and the others become a ``revisit`` of it. First is the lowest integer in the HTTP header
@@ -93,6 +93,8 @@ def convert_arc(
     ``error``. A damaged file is converted up to the damage, which ``error`` describes. Null and repeated paths
     and other columns are ignored.
     """
+    if folders.find(archives.sparkSession, out, "*.warc.gz"):
+        raise FileExistsError(f"{out} holds WARC files already")
     paths = _spread(archives)
     converter = _Converter(folders.qualified(archives.sparkSession, out), min_revisit_bytes, number_header, gzip_level)
     captures = settle(paths.mapInArrow(converter.index, from_arrow_schema(_CAPTURES)))

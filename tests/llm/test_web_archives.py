@@ -66,11 +66,13 @@ def test_both_versions_become_equivalent_records(spark, tmp_path):
     assert revisit["payload"] == b""
     assert {("warc-profile", SAME_PAYLOAD), ("arc-checksum", "abc")} < {*revisit["fields"]}
 
-    written = {file: file.read_bytes() for file in (tmp_path / "new").iterdir()}
+    written = {file.name: file.read_bytes() for file in (tmp_path / "new").iterdir()}
     first_member = zlib.decompressobj(wbits=31).decompress(written[min(written)])
     assert first_member.startswith(b"WARC/1.1\r\n") and first_member.endswith(VERSION_1[:-1] + b"\r\n\r\n")
-    converted(spark, tmp_path, archives)
-    assert {file: file.read_bytes() for file in (tmp_path / "new").iterdir()} == written
+    convert_arc(list_archives(spark, str(tmp_path / "old files"), "arc"), str(tmp_path / "again"))
+    assert {file.name: file.read_bytes() for file in (tmp_path / "again").iterdir()} == written
+    with pytest.raises(FileExistsError):
+        converted(spark, tmp_path, archives)
 
 
 def test_the_lowest_number_stays_whole_and_small_payloads_all_do(spark, tmp_path):
