@@ -6,6 +6,7 @@ only decides how work is spread; results are the same whatever it holds.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
@@ -19,6 +20,8 @@ MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 HOT_SAMPLES = 2 * SAMPLES_PER_SLICE
 
+_NOT_HASHABLE = re.compile(r"\b(map<|variant\b)")
+
 
 def task_count(spark: SparkSession) -> int:
     """Tell among how many tasks this cluster shares a large shuffle."""
@@ -82,7 +85,8 @@ class SkewedKeys:
 
     def _salted(self, rows: DataFrame) -> DataFrame:
         """Hash each row with its partition: exact copies are spread too, and a retried task salts as before."""
-        return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salts))
+        hashable = [F.col(name).cast("string") if _NOT_HASHABLE.search(kind) else name for name, kind in rows.dtypes]
+        return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), self._salts))
 
     @cached_property
     def _salts(self) -> Column | None:
