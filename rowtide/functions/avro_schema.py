@@ -149,7 +149,7 @@ def widest_type(older: T.DataType, newer: T.DataType) -> T.DataType:
             return widest_type(T.DecimalType(20 if older == T.LongType() else 10, 0), newer)
         case T.DecimalType(), T.IntegralType():
             return widest_type(newer, older)
-        case (T.DecimalType(), _) | (_, T.DecimalType()):
+        case (T.DecimalType() | T.LongType(), _) | (_, T.DecimalType() | T.LongType()):
             pass
         case T.NumericType(), T.NumericType():
             return T.DoubleType()

@@ -218,8 +218,10 @@ def test_widest_type(spark):
     newer = T.StructType.fromDDL("added date, c array<float>, b decimal(6,4), a bigint")
     widest = "a bigint, b decimal(12,4), gone string, c array<double>, added date"
     assert widest_type(older, newer) == T.StructType.fromDDL(widest)
-    with pytest.raises(SchemaError):
-        widest_type(T.StringType(), T.LongType())
+    assert widest_type(T.DecimalType(4, 2), T.IntegerType()) == T.DecimalType(12, 2)
+    for other in (T.StringType(), T.DoubleType(), T.DecimalType(38, 30)):
+        with pytest.raises(SchemaError):
+            widest_type(other, T.LongType())
 
 
 def test_split_frame_and_header_faults(spark):
