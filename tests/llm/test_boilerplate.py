@@ -1,10 +1,12 @@
 """Lines are judged by their share of their own site's pages."""
 
+import re
+
 from rowtide.llm.boilerplate import remove_boilerplate, url_host
 from rowtide.llm.jobs import strip_boilerplate_lines
 from rowtide.llm.result_sql import STRIPPED_LINES_SQL
 from tests.llm.support import corpus_sql, table_of, with_clashes
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, plan_of, rows_of
 
 PAGES = "source string, text string"
 
@@ -35,6 +37,13 @@ def test_a_line_goes_only_where_it_exceeds_its_sites_ratio(spark, no_broadcast):
     assert_same_rows(cleaned.select(*shown), [dict(zip(shown, [page[0], *page[2:]])) for page in pages])
 
 
+def test_a_site_with_most_of_the_pages_is_spread_over_tasks(spark, no_broadcast):
+    pages = [("large" if page % 10 else f"site {page}", f"Menu\npage {page}") for page in range(2000)]
+    cleaned = remove_boilerplate(with_clashes(table_of(spark, pages, PAGES)))
+    assert re.search(r"hashpartitioning\(site#\w+, _salt", plan_of(cleaned))
+    assert {(row["source"] == "large", row["n_removed_lines"]) for row in rows_of(cleaned)} == {(True, 1), (False, 0)}
+
+
 def test_very_long_pages_of_boilerplate(spark):
     common = "\n".join(map(str, range(100_000)))
     cleaned = remove_boilerplate(table_of(spark, [("a", f"{common}\npage {page}") for page in range(5)], PAGES))
