@@ -21,7 +21,6 @@ from rowtide.operators.changelog import is_delete, op_between, row_fields
 from rowtide.operators.history import along_history
 from rowtide.operators.sequences import previous
 from rowtide.operators.shapes import union_in_layout
-from rowtide.operators.skew import task_count
 from rowtide.sources.messages import Archive
 from rowtide.sources.registry import Registry, key_subject, value_subject
 
@@ -123,7 +122,7 @@ class Publisher:
         spark, topics = _session_of(logs), []
         for table, log in self.publishable(logs).items():
             keys = self._key_type(table).names
-            ordered = log.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order, *keys)
+            ordered = log.repartitionByRange(*order).sortWithinPartitions(*order, *keys)
             fields = [name for name in log.columns if name == "id"] + row_fields(log)
             events = logged_events(self._placed(ordered, table), fields, keys)
             messages = self.encode_changes(events, table).withColumn("tombstone", F.explode(kinds))
