@@ -8,7 +8,7 @@ of words and of templates are hash-joined with those of the benchmark. Windows t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,9 +83,9 @@ def find_leaks(
     else:
         hits = lookup(windows, index.drop("size"), ["key"], "inner")
 
-    bindings = F.arrays_zip("symbols", "item_values", "values")
+    bindings = F.arrays_zip("symbols", "item_values", _lowered("values"))
     # Written as a plain equality, this check of the hash would become a second and much slower join key.
-    same = F.forall(F.zip_with("symbols", "item_symbols", lambda ours, theirs: ours == theirs), lambda equal: equal)
+    same = F.col("symbols").between(F.col("item_symbols"), F.col("item_symbols"))
     hits = hits.where(same).select(
         *["doc_id", "item_id", "item_words", "is_template"],
         (F.col("start") - F.col("item_start")).alias("shift"),
@@ -140,20 +140,20 @@ def _item_windows(benchmark: DataFrame, window: int, min_fixed: int) -> DataFram
     windows = _windows(items, "item_id", F.array(F.least(F.size("words"), F.lit(window))))
     fixed = F.size(F.filter("symbols", lambda symbol: ~_is_slot(symbol)))
     own = [F.col(name).alias(f"item_{name}") for name in ("start", "symbols", "values")]
-    telling = windows.where(fixed >= F.lit(max(min_fixed, 1)))
+    telling = windows.where(fixed >= F.lit(max(min_fixed, 1))).withColumn("values", _lowered("values"))
     return telling.select("key", "size", "item_id", F.col("n_words").alias("item_words"), *own).distinct()
 
 
 def _windows(texts: DataFrame, id_column: str, sizes: Column) -> DataFrame:
-    """Give a row for each window of each text's words and of its template, with the words as ``values``."""
-    split = texts.select(id_column, F.regexp_extract_all("text", F.lit(_WORD), 0).alias("written"))
-    lowered = split.withColumn("words", F.transform("written", lambda word: F.lower(word)))
-    views = lowered.select(id_column, "words", F.zip_with("written", "words", _symbol).alias("template"))
+    """Give a row for each window of each text's words and of its template: hashed ``symbols``, and the ``values``."""
+    split = texts.select(id_column, F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
+    views = split.withColumn("literal", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+    views = views.withColumn("template", F.zip_with("words", "literal", _symbol))
     views = views.withColumn("is_template", F.explode(F.lit([False, True]))).withColumn("size", F.explode(sizes))
 
     last = F.size("words") - F.col("size") + 1
     starts = views.withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
-    symbols = F.slice(F.when(F.col("is_template"), F.col("template")).otherwise(F.col("words")), "start", "size")
+    symbols = F.slice(F.when(F.col("is_template"), F.col("template")).otherwise(F.col("literal")), "start", "size")
     return starts.select(
         *[id_column, "is_template", "start", "size"],
         F.size("words").alias("n_words"),
@@ -163,16 +163,29 @@ def _windows(texts: DataFrame, id_column: str, sizes: Column) -> DataFrame:
     )
 
 
-def _symbol(written: Column, word: Column) -> Column:
+def _symbol(word: Column, literal: Column) -> Column:
     """Give what stands for a word in the template. A name is capitalised, but not all in capitals."""
     units = [*UNIT_NAMES, *[f"{name}s" for name in UNIT_NAMES], *UNIT_SYMBOLS]
-    is_name = (written != word) & written.rlike(r"^\p{Lu}\p{M}*\p{Ll}") & ~word.isin(OPENING_WORDS)
-    is_number = word.between("0", ":") | word.isin(NUMBER_WORDS)
-    return F.when(is_number, NUMBER).when(word.isin(units), UNIT).when(is_name, NAME).otherwise(word)
+    is_number = word.between("0", ":") | _is_any(literal, NUMBER_WORDS)
+    is_capitalised = ~word.between("a", "{") & word.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
+    slot = F.when(is_number, _hashed(NUMBER)).when(_is_any(literal, units), _hashed(UNIT))
+    return slot.when(is_capitalised & ~_is_any(literal, OPENING_WORDS), _hashed(NAME)).otherwise(literal)
+
+
+def _hashed(word: str) -> Column:
+    return F.expr(f"xxhash64('{word}')")
+
+
+def _is_any(symbol: Column, words: Iterable[str]) -> Column:
+    return symbol.isin(*map(_hashed, words))
 
 
 def _is_slot(symbol: Column) -> Column:
-    return symbol.isin(NUMBER, NAME, UNIT)
+    return _is_any(symbol, [NUMBER, NAME, UNIT])
+
+
+def _lowered(name: str) -> Column:
+    return F.transform(name, lambda word: F.lower(word)).alias(name)
 
 
 def _united(arrays: Column) -> Column:
@@ -184,5 +197,5 @@ def _conflicts(bindings: Column) -> Column:
     def surplus(among: Column, side: Callable[[Column], Column]) -> Column:
         return F.size(among) - F.size(F.array_distinct(F.transform(among, side)))
 
-    names = F.filter(bindings, lambda binding: binding["symbols"] == NAME)
+    names = F.filter(bindings, lambda binding: binding["symbols"] == _hashed(NAME))
     return surplus(bindings, lambda binding: binding["item_values"]) + surplus(names, lambda name: name["values"])
