@@ -9,7 +9,7 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,7 +103,8 @@ class Publisher:
         header = {**moment, "tx_id": F.lit(None).cast("bigint"), "lsn": F.lit(lsn).cast("bigint")}
         topics = []
         for table, rows in self.publishable(tables).items():
-            events = self._placed(snapshot_table(rows, self._key_type(table).names).withColumns(header), table)
+            events = snapshot_table(rows, self._key_type(table).names).withColumns(header)
+            events = self._placed(events, table, F.monotonically_increasing_id())
             number = F.col("after.id").try_cast("bigint") if "id" in rows.columns else F.lit(None)
             topics.append(self.encode_changes(events, table).withColumn("id", number))
         return union_in_layout(_session_of(tables), topics, f"id bigint, {MESSAGE_SCHEMA}")
@@ -112,8 +113,7 @@ class Publisher:
         """Make a message for every row of the change ``logs``, and a tombstone at the offset after each delete.
 
         Offsets follow ``order``, which must tell a key's changes apart. The columns ``seq`` and ``tombstone`` tell
-        which change a message came from. The one shuffle is a sort by ranges, which no hot key can unbalance, and it
-        moves rows and not their much larger envelopes.
+        which change a message came from.
         """
         kinds = F.when(is_delete(), F.lit([False, True])).otherwise(F.lit([False]))
         offset = F.col("msg_offset") + F.col("tombstone").cast("int")
@@ -122,9 +122,9 @@ class Publisher:
         spark, topics = _session_of(logs), []
         for table, log in self.publishable(logs).items():
             keys = self._key_type(table).names
-            ordered = log.repartitionByRange(*order).sortWithinPartitions(*order, *keys)
+            ordered, place = _in_order(log, order, keys)
             fields = [name for name in log.columns if name == "id"] + row_fields(log)
-            events = logged_events(self._placed(ordered, table), fields, keys)
+            events = logged_events(self._placed(ordered, table, place), fields, keys)
             messages = self.encode_changes(events, table).withColumn("tombstone", F.explode(kinds))
             topics.append(messages.withColumns({"msg_offset": offset, "msg_value": value}))
         return union_in_layout(spark, topics, f"seq bigint, tombstone boolean, {MESSAGE_SCHEMA}")
@@ -162,9 +162,9 @@ class Publisher:
     def _key_type(self, table: str) -> T.StructType:
         return parse_schema(self.registry.latest(key_subject(self.topic(table))).schema_json).spark_type
 
-    def _placed(self, rows: DataFrame, table: str) -> DataFrame:
-        """Give rows their position in the order in which they come, leaving every second offset for a tombstone."""
-        offset = 2 * F.monotonically_increasing_id() + self.first_offsets.get(self.topic(table), 0)
+    def _placed(self, rows: DataFrame, table: str, place: Column) -> DataFrame:
+        """Give rows their position by their ``place``, leaving every second offset for a tombstone."""
+        offset = 2 * place + self.first_offsets.get(self.topic(table), 0)
         key = [F.col(part.name).cast(part.dataType) for part in self._key_type(table)]
         partition_no = F.pmod(F.hash(*key), F.lit(self.partitions))
         return rows.withColumns({"partition_no": partition_no, "msg_offset": offset})
@@ -181,5 +181,18 @@ class Publisher:
         return ready
 
 
+def _in_order(log: DataFrame, order: Sequence[str], keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Give the log, and a number from 0 on that rises along ``order``.
+
+    The order of arrival needs no shuffle, as ``seq`` is such a number unless offsets would overflow. Any other takes
+    a sort by ranges, which no hot key can unbalance, and which moves rows and not their much larger envelopes.
+    """
+    if list(order) == ["seq"]:
+        first, last = log.agg(F.min("seq"), F.max("seq")).fillna(0).first()
+        if last - first < 2**60:
+            return log.sortWithinPartitions("seq"), F.col("seq") - first
+    return log.repartitionByRange(*order).sortWithinPartitions(*order, *keys), F.monotonically_increasing_id()
+
+
 def _session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession

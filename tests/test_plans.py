@@ -10,7 +10,7 @@ from rowtide.operators.capture import Publisher
 from rowtide.operators.decoding import change_feed, landed_rows
 from rowtide.plans.catalog import jobs
 from rowtide.session import default_settings
-from rowtide.sources.dataset import read_dumps
+from rowtide.sources.dataset import read_dumps, read_table
 from rowtide.sources.messages import Archive, dataset_archive
 from rowtide.sources.registry import read_registry
 from tests.support.tables import plan_of
@@ -48,10 +48,11 @@ def test_an_archive_by_topic_is_pruned_to_the_topic(spark, given_dir, tmp_path):
     assert re.search(rf"PartitionFilters: \[[^]]*{ORDERS}", plan_of(archive.read(spark, [ORDERS])))
 
 
-def test_a_snapshot_is_published_without_python_or_a_shuffle(spark, given_dir):
+def test_a_snapshot_and_a_log_are_published_without_python_or_a_shuffle(spark, given_dir):
     publisher = Publisher(read_registry(spark, given_dir))
     messages = publisher.snapshot_messages(read_dumps(spark, given_dir), instant("2025-01-01"))
-    assert not re.search("Python|Arrow|Exchange", plan_of(messages))
+    changes = publisher.change_messages({"orders": read_table(spark, given_dir, "order_log")})
+    assert not re.search("Python|Arrow|Exchange", plan_of(messages) + plan_of(changes))
 
 
 def test_a_period_filter_reaches_the_scan(spark, given_dir):
