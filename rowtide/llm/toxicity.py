@@ -23,8 +23,8 @@ SHORTEST, LONGEST = 4, 7
 # N-grams are hashed to this many bits, which bounds the table of counts whatever the corpus.
 HASH_BITS = 22
 
-# An n-gram is a feature if a G-test ties it to a label at p < 0.001, and if it is among the most telling so many.
-MIN_EVIDENCE = 10.83
+# An n-gram is a feature if a G-test ties it to a label at p < 0.01, and if it is among the most telling so many.
+MIN_EVIDENCE = 6.63
 MAX_FEATURES = 2**15
 
 # Each n-gram starts with this many made-up sightings, shared out like all real ones.
