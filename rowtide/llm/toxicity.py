@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import arrays
 from rowtide.llm.shards import settle, whole_text
+from rowtide.streaming.runner import cached
 
 SHORTEST, LONGEST = 4, 7
 
@@ -34,6 +35,7 @@ PRIOR_SIGHTINGS = 2.0
 _LENGTH_PADDING = 300
 
 _FIT_ROWS_PER_TASK = 20_000
+_PIECE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Features:
     ratios: np.ndarray
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Give the row, feature and value of every feature that occurs in ``texts``, in that order."""
+        """Give the row, feature and value of every feature that occurs in a piece of ``texts``, in that order."""
         is_feature = np.zeros(2**HASH_BITS, bool)
         is_feature[self.grams] = True
         row, gram, count, length = map(np.concatenate, zip(*_count_grams(texts, is_feature)))
@@ -53,11 +55,11 @@ class Features:
 
     def vectors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn ``text`` and ``label`` into ``label``, ``indices`` and ``values``."""
-        for batch in filter(len, batches):
-            row, feature, value = self.of(batch["text"])
-            offsets = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
+        for piece in (batch[part] for batch in batches for part in _pieces(batch["text"])):
+            row, feature, value = self.of(piece["text"])
+            offsets = np.searchsorted(row, np.arange(len(piece) + 1)).astype(np.int32)
             indices, values = (pa.ListArray.from_arrays(offsets, part) for part in (feature.astype(np.int32), value))
-            yield pa.record_batch({"label": batch["label"], "indices": indices, "values": values})
+            yield pa.record_batch({"label": piece["label"], "indices": indices, "values": values})
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,10 @@ class ToxicityModel:
         """Score whole texts from 0 to 1, higher if toxic. Null and empty texts get the score of the bias alone."""
 
         def score(texts: pa.Array) -> pa.Array:
-            row, feature, value = self.features.of(texts)
-            margin = np.bincount(row, value * self.weights[feature], len(texts)) + self.bias
+            margin = np.full(len(texts), self.bias)
+            for piece in _pieces(texts):
+                row, feature, value = self.features.of(texts[piece])
+                margin[piece] += np.bincount(row, value * self.weights[feature], piece.stop - piece.start)
             return pa.array(np.exp(-np.logaddexp(0, -margin)))
 
         return F.arrow_udf(score, "double")(whole_text(text))
@@ -94,7 +98,8 @@ def train_toxicity(
     """Fit a model to the whole ``text`` of the ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``max_labels`` labels are used, those with the lowest hash of their id. That bound lets them be
-    broadcast, so the corpus is never shuffled. ``penalty`` weighs half the squared weights against the summed loss.
+    broadcast, so the corpus is read once and never shuffled. ``penalty`` weighs half the squared weights against
+    the summed loss.
 
     Labels with a null id or another value are ignored, and a document labelled both ways is toxic. Repeated
     documents count as often as they occur. Without examples of both labels, or without a telling n-gram, every
@@ -104,7 +109,8 @@ def train_toxicity(
     verdicts = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     chosen = settle(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labels))
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = examples.select(whole_text().alias("text"), "label")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    examples = settle(examples.select(whole_text().alias("text"), "label")).coalesce(cores)
 
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     features = _telling_features(examples)
@@ -120,17 +126,19 @@ def _regress(vectors: DataFrame, size: int, penalty: float) -> tuple[np.ndarray,
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.linalg import VectorUDT
 
+    # No built-in function makes a sparse vector, but the JSON reader does, without leaving the JVM.
     sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), "indices", "values")
     typed = vectors.select("label").schema.add("features", VectorUDT())
     rows = vectors.select(F.from_json(F.to_json(F.struct("label", sparse.alias("features"))), typed).alias("row"))
     # Standardizing the features would undo their scaling.
-    fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=60).fit(rows.select("row.*"))
+    with cached(rows.select("row.*")) as examples:
+        fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=60).fit(examples)
     return fitted.coefficients.toArray(), fitted.intercept
 
 
 def _telling_features(examples: DataFrame) -> Features:
     """Count the texts of each label that hold each n-gram, and keep the n-grams that tell the labels apart."""
-    partial = examples.mapInArrow(_count_holders, "gram bigint, clean bigint, toxic bigint")
+    partial = examples.mapInArrow(_count_holders, "gram bigint, clean int, toxic int")
     counts = settle(partial.groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not all_clean or not all_toxic:
@@ -152,8 +160,12 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for row, gram, _, _ in _count_grams(batch["text"]):
             np.add.at(holders, 2 * gram + label[row], np.int32(1))
     clean, toxic = holders.reshape(-1, 2).T
-    gram = np.flatnonzero(clean + toxic)
-    yield pa.record_batch({"gram": gram, "clean": clean[gram].astype(np.int64), "toxic": toxic[gram].astype(np.int64)})
+    for gram in np.array_split(np.flatnonzero(clean + toxic), 16):
+        yield pa.record_batch({"gram": gram, "clean": clean[gram], "toxic": toxic[gram]})
+
+
+def _pieces(texts: pa.Array) -> Iterator[slice]:
+    return arrays.pieces(arrays.byte_lengths(texts), _PIECE_BYTES)
 
 
 def _count_grams(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
