@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.shapes import best_per_key, union_all
-from rowtide.operators.skew import SkewedKeys, lookup
+from rowtide.operators.skew import SkewedKeys, lookup, per_core
 from rowtide.sources.folders import materialize
 
+_PASSES_BY_ID = 3
+
 # Shortcuts cost a shuffle of the graph per pass, so they are only built for searches deeper than this.
 PLAIN_PASSES = 2
 
@@ -53,26 +55,33 @@ def components(edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into the neighbour with the lowest hash. That removes a constant share of
     the nodes whatever the graph's shape, so even a long chain needs only logarithmically many passes
-    (Boegeholz, Brand and Todor: In-database connected component analysis, 2020).
+    (Boegeholz, Brand and Todor: In-database connected component analysis, 2020). The first passes go by the ids
+    themselves, which finishes the usual stars around a lowest id at once.
     """
     merges = []
-    edges = materialize(_simple(edges))
+    edges = _written(_simple(edges))
     for pass_no in count():
         both_ways = union_all([edges, edges.toDF("other", "node")])
-        rank = partial(F.xxhash64, F.lit(pass_no))
+        rank = F.col if pass_no < _PASSES_BY_ID else partial(F.xxhash64, F.lit(pass_no))
         best = both_ways.groupBy("node").agg(F.min_by("other", rank("other")).alias("other"))
         leader = F.when(rank("other") < rank("node"), F.col("other")).otherwise(F.col("node"))
-        merges.append(materialize(best.select("node", leader.alias("leader"))))
+        merges.append(_written(best.select("node", leader.alias("leader"))))
         half_moved = _follow(edges, "node", merges[-1])
-        edges = materialize(_simple(_follow(half_moved, "other", merges[-1], measure_on=edges)))
+        edges = _written(_simple(_follow(half_moved, "other", merges[-1], measure_on=edges)))
         if edges.isEmpty():
             break
 
     leaders = merges.pop()
     for merge in reversed(merges):
-        leaders = materialize(_follow(merge, "leader", leaders))
+        leaders = _written(_follow(merge, "leader", leaders))
+    if pass_no < _PASSES_BY_ID:
+        return leaders.toDF("node", "lowest")
     lowest = leaders.groupBy("leader").agg(F.min("node").alias("lowest"))
-    return materialize(lookup(leaders, lowest, ["leader"], "inner").select("node", "lowest"))
+    return _written(lookup(leaders, lowest, ["leader"], "inner").select("node", "lowest"))
+
+
+def _written(pairs: DataFrame) -> DataFrame:
+    return materialize(per_core(pairs))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ def task_count(spark: SparkSession) -> int:
     )
 
 
+def per_core(rows: DataFrame) -> DataFrame:
+    """Put a table of a few numbers per row in one partition per core, so that writing it leaves no swarm of files."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def balance_sample(rows: DataFrame) -> DataFrame:
     """Draw about ``SAMPLES_PER_SLICE`` rows per slice, so at most half as many keys as slices can be hot."""
     wanted = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
