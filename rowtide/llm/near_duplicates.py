@@ -22,7 +22,7 @@ from rowtide.llm.isolation import without_isolated
 from rowtide.llm.shards import hashed_shard, settle, whole_text
 from rowtide.llm.shingles import link_similar, shingle
 from rowtide.operators.graphs import components
-from rowtide.operators.skew import SkewedKeys, lookup
+from rowtide.operators.skew import SkewedKeys, lookup, per_core
 
 TILE_SHINGLES = 2**18
 
@@ -32,7 +32,7 @@ _BYTES_PER_SIGNATURE = 2048
 # Checking a document costs a tile about as much as this many further shingles, so no tile has many hundreds.
 _SHINGLES_PER_MEMBER = 512
 
-# A fixed share of all ids is never broadcast. It is hashed by partition, so the texts that it joins need no sort.
+# A fixed share of all ids is never broadcast. It is hashed by partition, so the rows that it joins need no sort.
 _GROWS_WITH_CORPUS = "shuffle_hash"
 
 
@@ -98,14 +98,16 @@ def duplicate_classes(
     sketched = "doc_id bigint, size bigint, high bigint, low bigint, buckets array<bigint>"
     sketches = settle(texts.mapInArrow(likeness.sketch, sketched))
 
-    copies = settle(_with_lowest(sketches.select("doc_id", "high", "low"), "high", "low"))
+    copies = _settle_ids(_with_lowest(sketches.select("doc_id", "high", "low"), "high", "low"))
     later = copies.where(F.col("doc_id") != F.col("pivot"))
-    different = sketches.join(later, ["doc_id", "high", "low"], "anti").where(F.col("size") > 0)
+    with_words = sketches.where(F.col("size") > 0)
+    different = with_words.join(later.hint(_GROWS_WITH_CORPUS), ["doc_id", "high", "low"], "anti")
     in_buckets = different.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    members = settle(_with_lowest(in_buckets, "bucket").select("pivot", "doc_id", "size").distinct())
+    members = _settle_ids(_with_lowest(in_buckets, "bucket").select("pivot", "doc_id", "size").distinct())
 
     tiles = _Tiles(texts, likeness, tile_shingles)
-    parts = settle(members.groupBy("pivot").agg(tiles.count(F.col("size")).alias("parts")).where(F.col("parts") > 1))
+    parts = members.groupBy("pivot").agg(tiles.count(F.col("size")).alias("parts"))
+    parts = _settle_ids(parts.where(F.col("parts") > 1))
     links = later.select(F.col("doc_id").alias("node"), F.col("pivot").alias("other"))
     classes = components(links.unionByName(tiles.within_parts(members, parts)))
     found = _labelled(sketches.select("doc_id").distinct(), classes, "doc_id", "class_id")
@@ -121,14 +123,18 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Of rows with the same id, one with the lowest hash of its text stays. Rows without an id are left out.
     """
-    kept = settle(duplicate_classes(docs, likeness).where("keep").select("doc_id"))
-    repeated = settle(docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    kept = _settle_ids(duplicate_classes(docs, likeness).where("keep").select("doc_id"))
+    repeated = _settle_ids(docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept.hint(_GROWS_WITH_CORPUS), "doc_id", "semi")
     if not repeated.isEmpty():
         rows = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
     return rows.select("row.*")
 
 
+def _settle_ids(rows: DataFrame) -> DataFrame:
+    return settle(per_core(rows))
+
+
 def _labelled(rows: DataFrame, classes: DataFrame, node: str, name: str) -> DataFrame:
     """Add the lowest id of each ``node``'s class as the column ``name``. A node without a class stands for itself."""
     found = lookup(rows, classes.toDF(node, "lowest"), [node])
@@ -165,16 +171,16 @@ class _Tiles:
 
     def across_parts(self, members: DataFrame, classes: DataFrame) -> DataFrame:
         """Check the pairs that parts kept apart: each *stray*, outside its pivot's class, against all others."""
-        texts = settle(self.texts.join(settle(members.select("doc_id").distinct()), "doc_id", "semi"))
+        texts = settle(self.texts.join(_settle_ids(members.select("doc_id").distinct()), "doc_id", "semi"))
         texts = without_isolated(texts, self.likeness.width, self.likeness.threshold)
         labelled = _labelled(_labelled(members, classes, "doc_id", "label"), classes, "pivot", "pivot_label")
         labelled = labelled.withColumn("stray", F.col("label") != F.col("pivot_label"))
-        labelled = settle(labelled.join(texts, "doc_id", "semi"))
+        labelled = _settle_ids(labelled.join(texts, "doc_id", "semi"))
         counts = labelled.groupBy("pivot").agg(
             self.count(F.when(F.col("stray"), F.col("size"))).alias("stray_parts"),
             self.count(F.when(~F.col("stray"), F.col("size"))).alias("other_parts"),
         )
-        open_members = lookup(labelled, settle(counts.where(F.col("stray_parts") > 0)), ["pivot"], "inner")
+        open_members = lookup(labelled, _settle_ids(counts.where(F.col("stray_parts") > 0)), ["pivot"], "inner")
 
         strays, others = F.col("stray_parts"), F.col("other_parts")
         part = F.when(F.col("stray"), hashed_shard(strays, "doc_id")).otherwise(strays + hashed_shard(others, "doc_id"))
