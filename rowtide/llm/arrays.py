@@ -109,12 +109,12 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     """Split texts at white space. Gives the hashes of all words in order, and each text's number of words."""
     data, offsets = flat_bytes(texts)
     data = np.insert(data, offsets[1:], ord(" "))
-    starts, ends = np.flatnonzero(np.diff(_white_space(data), prepend=True)).reshape(-1, 2).T
+    starts, ends = np.flatnonzero(np.diff(white_space(data), prepend=True)).reshape(-1, 2).T
     counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
     return hash_spans(data, starts, ends - starts), counts
 
 
-def _white_space(data: np.ndarray) -> np.ndarray:
+def white_space(data: np.ndarray) -> np.ndarray:
     """Mark the bytes of the characters that Python takes for white space."""
     marks = (data - 9 < 5) | (data - 28 < 5)
     leads = np.flatnonzero((data == 0xC2) | (data - 0xE1 < 3))

@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm import arrays
+
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
 # How such vocabularies split text before they merge bytes: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_PIECE_BYTES = 2**24
+
+# The tokenizer's pattern overflows its stack on a very long run of white space, so such a run is encoded in parts.
+_LONG_GAP = re.compile(r"(\s{1024})(?=\s\s)")
+
 
 class Vocabulary:
     """A vocabulary file of a megabyte or so, which is sent to the executors, so they need no copy of it.
@@ -23,25 +32,53 @@ class Vocabulary:
     ``path`` is on the submitting machine. By default it is ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("name a vocabulary file, or set TOKENIZER_DIR to the folder that holds " + DEFAULT_FILE)
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), "rb") as file:
             self._content = spark.sparkContext.broadcast(file.read())
-        self._pattern = pattern
 
     def encoding(self) -> tiktoken.Encoding:
         """Build the encoder, once per task."""
         entries = (line.split() for line in self._content.value.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        return tiktoken.Encoding("vocabulary", pat_str=self._pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def token_count(self, text: Column) -> Column:
         """Count the tokens of each whole text. A null text has none."""
 
         def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoding = self.encoding()
+            sizes = np.zeros(encoding.n_vocab, np.int64)
+            for token in encoding.token_byte_values():
+                sizes[encoding.encode_single_token(token)] = len(token)
             for texts in batches:
-                yield pa.array([len(encoding.encode_to_numpy(text.as_py() or "")) for text in texts], pa.int64())
+                texts = texts.fill_null("")
+                pieces = arrays.pieces(arrays.byte_lengths(texts), _PIECE_BYTES)
+                counts = [_count(texts[piece], encoding, sizes) for piece in pieces]
+                yield pa.chunked_array(counts, pa.int64()).combine_chunks()
 
         return F.arrow_udf(count, "bigint")(text)
+
+
+def _count(texts: pa.Array, encoding: tiktoken.Encoding, token_sizes: np.ndarray) -> np.ndarray:
+    """Encode each different word once. No token reaches back over a space that is followed by something else."""
+    data, offsets = arrays.flat_bytes(texts)
+    is_cut = np.append((data[:-1] == ord(" ")) & ~arrays.white_space(data)[1:], [False, False])
+    is_cut[offsets - 1] = False
+    cuts = np.flatnonzero(is_cut)
+    openings = np.searchsorted(cuts, offsets)
+    parts = arrays.as_strings(data, np.insert(cuts, openings, offsets)).dictionary_encode()
+
+    # The words are encoded in one call, end to end. What precedes a text's first cut has no space to set it apart.
+    kinds, firsts = parts.indices.to_numpy(), openings[:-1] + np.arange(len(texts))
+    counts, is_word = np.zeros(len(parts.dictionary), np.int32), np.ones(len(parts.dictionary), bool)
+    is_word[kinds[firsts]] = False
+    counts[~is_word] = [len(_encode(part, encoding)) for part in parts.dictionary.filter(~is_word).to_pylist()]
+    words, ends = arrays.flat_bytes(parts.dictionary.filter(is_word))
+    counts[is_word] = np.diff(np.searchsorted(arrays.offsets_of(token_sizes[_encode(words.tobytes(), encoding)]), ends))
+    return np.add.reduceat(counts[kinds], firsts, dtype=np.int64)
+
+
+def _encode(text: bytes, encoding: tiktoken.Encoding) -> np.ndarray:
+    return np.concatenate([encoding.encode_to_numpy(part) for part in _LONG_GAP.split(text.decode())])

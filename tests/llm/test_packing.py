@@ -5,10 +5,11 @@ from random import Random
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowtide.llm.jobs import pack_documents
 from rowtide.llm.packing import best_fit, pack_best_fit, pack_texts
-from tests.llm.support import table_of, with_clashes
+from tests.llm.support import documents, table_of, with_clashes
 from tests.support.tables import assert_same_rows, rows_of, stored_rows
 
 SIZED = "doc_id bigint, tokens bigint, source string, family int"
@@ -71,12 +72,22 @@ def test_odd_rows_are_all_placed_whatever_their_order(spark):
 
 def test_null_and_equal_texts(spark, vocabulary):
     rows = [(1, None, "a"), (2, "", "b"), (3, "hello world", "c"), (4, "hello world", "d"), (5, " the" * 300_000, "e")]
+    rows.append((6, " " * 1_500_000, "f"))
     pieces = rows_of(pack_texts(table_of(spark, rows, "doc_id bigint, text string, source string"), vocabulary))
-    assert tokens_by_document(pieces) == {1: 1, 2: 1, 3: 3, 4: 3, 5: 300_001}
+    assert tokens_by_document(pieces) == {1: 1, 2: 1, 3: 3, 4: 3, 5: 300_001, 6: 1_500_001}
     bins = {piece["doc_id"]: piece["bin_id"] for piece in pieces}
     assert bins[1] != bins[2] and bins[3] != bins[4]
 
 
+def test_token_counts_equal_encoding_each_whole_text(spark, vocabulary):
+    dice = Random(0)
+    parts = [" ", " ", "  ", "\n", "\t", "\x1c", "\xa0", "\u3000", "a", "the", "'s", "'", "12", "é", "😀", "!"]
+    texts = [None, *["".join(dice.choices(parts, k=dice.randrange(12))) for _ in range(5000)]]
+    encoding = vocabulary.encoding()
+    for row in rows_of(documents(spark, texts).select("text", vocabulary.token_count(F.col("text")).alias("tokens"))):
+        assert row["tokens"] == len(encoding.encode(row["text"] or ""))
+
+
 def test_no_documents(spark):
     assert pack_best_fit(table_of(spark, [], SIZED), "tokens").count() == 0
 
