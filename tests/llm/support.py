@@ -1,5 +1,4 @@
-"""Small corpora for the tests. All prose in them is made up from pathlib import Path
-from random syllables."""
+"""Small corpora for the tests. All prose in them is made up from random syllables."""
 
 from __future__ import annotations
 
