@@ -29,7 +29,7 @@ MIN_EVIDENCE = 6.63
 MAX_FEATURES = 2**15
 
 # Each n-gram starts with this many made-up sightings, shared out like all real ones.
-PRIOR_SIGHTINGS = 2.0
+PRIOR_SIGHTINGS = 10.0
 
 # A feature's count is taken per thousand characters, as if every text were this much longer.
 _LENGTH_PADDING = 300
@@ -99,7 +99,7 @@ def train_toxicity(
 
     At most ``max_labels`` labels are used, those with the lowest hash of their id. That bound lets them be
     broadcast, so the corpus is read once and never shuffled. ``penalty`` weighs half the squared weights against
-    the summed loss.
+    the summed loss, in which the toxic examples together count as much as the clean ones, however rare they are.
 
     Labels with a null id or another value are ignored, and a document labelled both ways is toxic. Repeated
     documents count as often as they occur. Without examples of both labels, or without a telling n-gram, every
@@ -112,16 +112,16 @@ def train_toxicity(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     examples = settle(examples.select(whole_text().alias("text"), "label")).coalesce(cores)
 
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    clean, toxic = examples.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
     features = _telling_features(examples)
     if not len(features.grams):
-        return ToxicityModel(features, np.empty(0), math.log((toxic + 0.5) / (total - toxic + 1)))
+        return ToxicityModel(features, np.empty(0), math.log((toxic + 0.5) / (clean + 1)))
     vectors = examples.mapInArrow(features.vectors, "label int, indices array<int>, values array<double>")
-    vectors = settle(vectors).coalesce(math.ceil(total / _FIT_ROWS_PER_TASK))
-    return ToxicityModel(features, *_regress(vectors, len(features.grams), penalty / total))
+    vectors = settle(vectors).coalesce(math.ceil((clean + toxic) / _FIT_ROWS_PER_TASK))
+    return ToxicityModel(features, *_regress(vectors, len(features.grams), clean / toxic, penalty / (2 * clean)))
 
 
-def _regress(vectors: DataFrame, size: int, penalty: float) -> tuple[np.ndarray, float]:
+def _regress(vectors: DataFrame, size: int, toxic_weight: float, penalty: float) -> tuple[np.ndarray, float]:
     """Fit Spark's logistic regression, which is imported here so that scoring tasks don't load it."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.linalg import VectorUDT
@@ -130,9 +130,11 @@ def _regress(vectors: DataFrame, size: int, penalty: float) -> tuple[np.ndarray,
     sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), "indices", "values")
     typed = vectors.select("label").schema.add("features", VectorUDT())
     rows = vectors.select(F.from_json(F.to_json(F.struct("label", sparse.alias("features"))), typed).alias("row"))
+    weight = F.when(F.col("label") == 1, toxic_weight).otherwise(1.0)
     # Standardizing the features would undo their scaling.
-    with cached(rows.select("row.*")) as examples:
-        fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=60).fit(examples)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=60)
+    with cached(rows.select("row.*").withColumn("weight", weight)) as examples:
+        fitted = regression.fit(examples)
     return fitted.coefficients.toArray(), fitted.intercept
 
 
