@@ -1,9 +1,10 @@
 """Finding the documents that hold a benchmark question, as it is or with other numbers, names and units.
 
 A text is read as words, without punctuation or case. Its *template* has a typed placeholder, a *slot*, for each
-number, name and unit: "Ann ran 5 km" and "Joe ran twelve miles" are both ``<name> ran <number> <unit>``. Windows
-of words and of templates are hash-joined with those of the benchmark. Windows that line up with each other form an
-*alignment*, which counts only if its slots are filled consistently. All of this runs as built-in Spark functions.
+number, name and unit, however many words it takes: "Ann ran 5 km" and "Joe Lee ran twenty-two miles" are both
+``<name> ran <number> <unit>``. Windows of words and of templates are hash-joined with those of the benchmark.
+Windows that line up with each other form an *alignment*, which counts only if its slots are filled consistently.
+All of this runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -48,6 +49,9 @@ _WORD = (
     r"|[\p{L}\p{M}&&[^\u3040-\u9fff]]++|[%$€£¥]"
 )
 
+# A mark that ends a phrase gives an empty token, so that no slot reaches across it: "Ann, Joe" are two names.
+_TOKEN = rf"({_WORD})|[.,:;!?)\n]"
+
 # The benchmark's windows are sent to every executor only if they take up no more than this.
 BROADCAST_BYTES = 256 * 2**20
 _BYTES_PER_WORD = 64
@@ -64,10 +68,11 @@ def find_leaks(
 ) -> DataFrame:
     """List the pairs of a document (``doc_id``, ``text``) and a benchmark item (``item_id``, ``text``) that it holds.
 
-    A window has ``window`` words, or all those of a shorter item, and at least ``min_fixed`` of them outside
-    slots. An alignment may have ``max_conflicts``: one for each further value that stands for the same value of
-    the item, and one for each further name of the item that became the same name. A document holds an item if
-    such alignments cover ``min_words`` of the item's words, or all of them.
+    A window has ``window`` words and slots, or all those of a shorter item, and at least ``min_fixed`` words
+    outside slots. An alignment may have ``max_conflicts``: one for each further value that stands for the same
+    value of the item, and one for each further name of the item that became the same name. A name is known by its
+    first word, so "Joe Lee" may come back as "Joe". A document holds an item if such alignments cover
+    ``min_words`` of the item's words, or all of them.
 
     Returns ``doc_id``, ``item_id``, ``item_words``, the ``matched_words`` among them, and the ``literal_words``
     among those that match without any slot. Null and empty texts match nothing, and neither does an item of
@@ -77,7 +82,8 @@ def find_leaks(
     weight = F.sum(F.col("size") * _BYTES_PER_WORD + 2 * F.octet_length(F.array_join("item_values", "")))
     sizes, index_bytes = index.agg(F.collect_set("size"), F.zeroifnull(weight)).first()
 
-    windows = _windows(docs.select("doc_id", whole_text().alias("text")), "doc_id", F.lit(sorted(sizes) or [window]))
+    readings = _readings(docs.select("doc_id", whole_text().alias("text")))
+    windows = _windows(readings, F.lit(sorted(sizes) or [window]), "doc_id")
     if index_bytes <= broadcast_bytes:
         hits = windows.join(F.broadcast(index.drop("size")), "key")
     else:
@@ -87,9 +93,8 @@ def find_leaks(
     # Written as a plain equality, this check of the hash would become a second and much slower join key.
     same = F.col("symbols").between(F.col("item_symbols"), F.col("item_symbols"))
     hits = hits.where(same).select(
-        *["doc_id", "item_id", "item_words", "is_template"],
+        *["doc_id", "item_id", "item_words", "is_template", "covered"],
         (F.col("start") - F.col("item_start")).alias("shift"),
-        F.sequence("item_start", F.col("item_start") + F.col("size") - 1).alias("covered"),
         F.filter(bindings, lambda binding: _is_slot(binding["symbols"])).alias("bindings"),
     )
     pair = ["doc_id", "item_id", "item_words"]
@@ -137,29 +142,67 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 def _item_windows(benchmark: DataFrame, window: int, min_fixed: int) -> DataFrame:
     """Index the items as written and in lower case. No name can be seen in a copy that has lost its case."""
     items = benchmark.select("item_id", F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text"))
-    windows = _windows(items, "item_id", F.array(F.least(F.size("words"), F.lit(window))))
+    readings = _readings(items).withColumn("item_words", F.size("words"))
+    opens = F.transform("tokens", lambda token, at: F.when(token != "", ~F.col("is_template") | _opens_symbol(at)))
+    places = F.transform(F.array_append(F.array_compact(opens), True), lambda is_open, at: F.when(is_open, at + 1))
+    readings = readings.withColumn("borders", F.array_compact(places))
+
+    def words_under(start: Column, size: Column | int) -> Column:
+        return F.sequence(F.element_at("borders", start), F.element_at("borders", start + size) - 1)
+
+    def in_full(value: Column, at: Column) -> Column:
+        """An item's "twenty-two" and "twenty-five" must not be taken for one value."""
+        spelled = F.transform(words_under(at + 1, 1), lambda place: F.element_at("words", place))
+        return F.lower(F.when(F.get("symbols", at) == _hashed(NUMBER), F.array_join(spelled, " ")).otherwise(value))
+
+    readings = readings.withColumn("values", F.transform("values", in_full))
+    sizes = F.array(F.least(F.size("symbols"), F.lit(window)))
+    windows = _windows(readings, sizes, "item_id", "item_words", "borders")
     fixed = F.size(F.filter("symbols", lambda symbol: ~_is_slot(symbol)))
     own = [F.col(name).alias(f"item_{name}") for name in ("start", "symbols", "values")]
-    telling = windows.where(fixed >= F.lit(max(min_fixed, 1))).withColumn("values", _lowered("values"))
-    return telling.select("key", "size", "item_id", F.col("n_words").alias("item_words"), *own).distinct()
+    covered = words_under(F.col("start"), F.col("size")).alias("covered")
+    telling = windows.where(fixed >= F.lit(max(min_fixed, 1)))
+    return telling.select("key", "size", "item_id", "item_words", covered, *own).distinct()
+
+
+def _readings(texts: DataFrame) -> DataFrame:
+    """Read each ``text`` twice, word for word and as a template: hashed ``symbols``, and the ``values`` behind them."""
+    read = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 1))
+    read = read.withColumn("hashes", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
+    read = read.withColumn("typed", F.zip_with("tokens", "hashes", _symbol))
+    read = read.withColumns(
+        {
+            "literal": F.array_remove("hashes", _hashed("")),
+            "words": F.array_remove("tokens", ""),
+            "template": F.array_remove(F.filter("typed", lambda _, at: _opens_symbol(at)), _hashed("")),
+            "first_words": F.array_remove(F.filter("tokens", lambda _, at: _opens_symbol(at)), ""),
+        }
+    )
+    return read.withColumn("is_template", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "symbols": F.when(F.col("is_template"), F.col("template")).otherwise(F.col("literal")),
+            "values": F.when(F.col("is_template"), F.col("first_words")).otherwise(F.col("words")),
+        }
+    )
+
 
+def _opens_symbol(at: Column) -> Column:
+    """Tell whether the token at an index does more than go on with the slot before it."""
+    symbol = F.get("typed", at)
+    return ~(symbol.eqNullSafe(F.get("typed", at - 1)) & _is_slot(symbol))
 
-def _windows(texts: DataFrame, id_column: str, sizes: Column) -> DataFrame:
-    """Give a row for each window of each text's words and of its template: hashed ``symbols``, and the ``values``."""
-    split = texts.select(id_column, F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
-    views = split.withColumn("literal", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
-    views = views.withColumn("template", F.zip_with("words", "literal", _symbol))
-    views = views.withColumn("is_template", F.explode(F.lit([False, True]))).withColumn("size", F.explode(sizes))
 
-    last = F.size("words") - F.col("size") + 1
-    starts = views.withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
-    symbols = F.slice(F.when(F.col("is_template"), F.col("template")).otherwise(F.col("literal")), "start", "size")
+def _windows(readings: DataFrame, sizes: Column, *carried: str) -> DataFrame:
+    """Give a row for each window of each of the ``sizes``, with its ``key``, ``symbols`` and ``values``."""
+    sized = readings.withColumn("size", F.explode(sizes))
+    last = F.size("symbols") - F.col("size") + 1
+    starts = sized.withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
+    symbols, values = (F.slice(name, "start", "size") for name in ("symbols", "values"))
     return starts.select(
-        *[id_column, "is_template", "start", "size"],
-        F.size("words").alias("n_words"),
+        *[*carried, "is_template", "start", "size"],
         F.xxhash64(symbols).alias("key"),
         symbols.alias("symbols"),
-        F.slice("words", "start", "size").alias("values"),
+        values.alias("values"),
     )
 
 

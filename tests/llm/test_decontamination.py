@@ -46,6 +46,21 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, no_bro
     assert [row["contaminated"] for row in found] == [item is not None for _, item, _ in cases]
 
 
+def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
+    dense = "{a} gave {b} {x} marbles and kept {y} of them. How many did {c} have at first?"
+    item = dense.format(a="Anna Maria", b="Ben", c="Anna", x="twenty-two", y="twenty-five")
+    cases = [
+        (item, 20, 20),
+        (dense.format(a="Raj", b="Zoë", c="Raj", x="7", y="9"), 20, 0),
+        (dense.format(a="Raj Patel", b="Zoë Van Dam", c="Raj", x="three hundred", y="1.5 million"), 20, 0),
+        ("Weekly Puzzle: " + dense.format(a="Raj", b="Zoë", c="Raj", x="7", y="9"), 20, 0),
+        (dense.format(a="Raj Patel", b="Zoë", c="Kim Patel", x="three hundred", y="9"), None, None),
+    ]
+    leaks = find_leaks(documents(spark, [text for text, *_ in cases]), benchmark_of(spark, [(1, item)]))
+    found = {row["doc_id"]: (row["matched_words"], row["literal_words"]) for row in rows_of(leaks)}
+    assert [found.get(number, (None, None)) for number in range(len(cases))] == [case[1:] for case in cases]
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(1, SHORT), (1, SHORT), (None, SHORT), (2, "clean"), (2, "clean"), (3, None)]
     docs = with_clashes(table_of(spark, rows, "doc_id bigint, text string"))
