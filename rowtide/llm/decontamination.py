@@ -34,6 +34,7 @@ UNIT_NAMES = """
 UNIT_SYMBOLS = """
     inch inches foot feet mm cm m km ft yd mi mg g kg oz lb lbs ml sec min hr hrs mph kph percent % $ € £ ¥
 """.split()
+_SINGULARS = {f"{name}s": name for name in [*UNIT_NAMES, "lb", "hr"]} | {"inches": "inch", "feet": "foot"}
 
 # English words that are capitalised because they open a sentence, and are no names.
 OPENING_WORDS = """
@@ -68,16 +69,17 @@ def find_leaks(
 ) -> DataFrame:
     """List the pairs of a document (``doc_id``, ``text``) and a benchmark item (``item_id``, ``text``) that it holds.
 
-    A window has ``window`` words and slots, or all those of a shorter item, and at least ``min_fixed`` words
-    outside slots. An alignment may have ``max_conflicts``: one for each further value that stands for the same
-    value of the item, and one for each further name of the item that became the same name. A name is known by its
-    first word, so "Joe Lee" may come back as "Joe". A document holds an item if such alignments cover
-    ``min_words`` of the item's words, or all of them.
+    A window has ``window`` words and slots, or all those of a shorter item. An alignment needs ``min_fixed`` words
+    outside slots, in all its windows together. It may have ``max_conflicts``: one for each further value that stands
+    for the same value of the item, and one for each further name of the item that became the same name. A name is
+    known by its first word, so "Joe Lee" may come back as "Joe", and a unit by its singular. A document holds an item
+    if such alignments cover ``min_words`` of the item's words, or all of them.
 
     Returns ``doc_id``, ``item_id``, ``item_words``, the ``matched_words`` among them, and the ``literal_words``
     among those that match without any slot. Null and empty texts match nothing, and neither does an item of
     fewer than ``min_fixed`` words. Rows with the same id, or without one, count together. Other columns are ignored.
     """
+    min_fixed = max(min_fixed, 1)
     index = settle(_item_windows(benchmark, window, min_fixed))
     weight = F.sum(F.col("size") * _BYTES_PER_WORD + 2 * F.octet_length(F.array_join("item_values", "")))
     sizes, index_bytes = index.agg(F.collect_set("size"), F.zeroifnull(weight)).first()
@@ -93,15 +95,16 @@ def find_leaks(
     # Written as a plain equality, this check of the hash would become a second and much slower join key.
     same = F.col("symbols").between(F.col("item_symbols"), F.col("item_symbols"))
     hits = hits.where(same).select(
-        *["doc_id", "item_id", "item_words", "is_template", "covered"],
+        *["doc_id", "item_id", "item_words", "is_template", "covered", "fixed"],
         (F.col("start") - F.col("item_start")).alias("shift"),
         F.filter(bindings, lambda binding: _is_slot(binding["symbols"])).alias("bindings"),
     )
     pair = ["doc_id", "item_id", "item_words"]
     alignments = hits.groupBy(*pair, "is_template", "shift").agg(
-        _united(F.col("covered")).alias("covered"), _united(F.col("bindings")).alias("bindings")
+        *[_united(F.col(name)).alias(name) for name in ("covered", "fixed", "bindings")]
     )
-    consistent = alignments.where(_conflicts(F.col("bindings")) <= max_conflicts)
+    telling = alignments.where(F.size("fixed") >= min_fixed).withColumn("bindings", _in_singular(F.col("bindings")))
+    consistent = telling.where(_conflicts(F.col("bindings")) <= max_conflicts)
     pairs = consistent.groupBy(*pair).agg(
         F.size(_united(F.col("covered"))).alias("matched_words"),
         F.size(_united(F.when(~F.col("is_template"), F.col("covered")))).alias("literal_words"),
@@ -140,9 +143,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_fixed: int) -> DataFrame:
-    """Index the items as written and in lower case. No name can be seen in a copy that has lost its case."""
+    """Index the items as written and in lower case. No name can be seen in a copy that has lost its case.
+
+    Each window lists the places of the words it has ``covered``, and of the ``fixed`` ones among them. A reading with
+    fewer than ``min_fixed`` of those in all is left out, as none of its alignments could count.
+    """
     items = benchmark.select("item_id", F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text"))
     readings = _readings(items).withColumn("item_words", F.size("words"))
+    readings = readings.where(F.size(F.filter("symbols", lambda symbol: ~_is_slot(symbol))) >= min_fixed)
     opens = F.transform("tokens", lambda token, at: F.when(token != "", ~F.col("is_template") | _opens_symbol(at)))
     places = F.transform(F.array_append(F.array_compact(opens), True), lambda is_open, at: F.when(is_open, at + 1))
     readings = readings.withColumn("borders", F.array_compact(places))
@@ -158,11 +166,10 @@ def _item_windows(benchmark: DataFrame, window: int, min_fixed: int) -> DataFram
     readings = readings.withColumn("values", F.transform("values", in_full))
     sizes = F.array(F.least(F.size("symbols"), F.lit(window)))
     windows = _windows(readings, sizes, "item_id", "item_words", "borders")
-    fixed = F.size(F.filter("symbols", lambda symbol: ~_is_slot(symbol)))
+    fixed = F.filter(F.slice("borders", "start", "size"), lambda _, at: ~_is_slot(F.get("symbols", at))).alias("fixed")
     own = [F.col(name).alias(f"item_{name}") for name in ("start", "symbols", "values")]
     covered = words_under(F.col("start"), F.col("size")).alias("covered")
-    telling = windows.where(fixed >= F.lit(max(min_fixed, 1)))
-    return telling.select("key", "size", "item_id", "item_words", covered, *own).distinct()
+    return windows.select("key", "size", "item_id", "item_words", covered, fixed, *own).distinct()
 
 
 def _readings(texts: DataFrame) -> DataFrame:
@@ -236,6 +243,18 @@ def _united(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
+def _in_singular(bindings: Column) -> Column:
+    """Merge the bindings that differ only in a unit's plural, so that "1 dollar" and "2 dollars" don't conflict."""
+    singulars = F.map_from_arrays(F.lit(list(_SINGULARS)), F.lit(list(_SINGULARS.values())))
+
+    def singular(binding: Column) -> Column:
+        sides = {side: binding[side] for side in ("item_values", "values")}
+        words = [F.coalesce(F.try_element_at(singulars, word), word).alias(side) for side, word in sides.items()]
+        return F.struct(binding["symbols"].alias("symbols"), *words)
+
+    return F.array_distinct(F.transform(bindings, singular))
+
+
 def _conflicts(bindings: Column) -> Column:
     def surplus(among: Column, side: Callable[[Column], Column]) -> Column:
         return F.size(among) - F.size(F.array_distinct(F.transform(among, side)))

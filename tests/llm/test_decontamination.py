@@ -61,6 +61,37 @@ def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
     assert [found.get(number, (None, None)) for number in range(len(cases))] == [case[1:] for case in cases]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_fixed_words_are_counted_over_the_whole_alignment(spark, broadcast_bytes):
+    total = "{} has {} dollars, {} has {} dollars and {} has {} dollars. What is the total?"
+    speed = "{} ran {} {} in {} minutes. How fast was she?"
+    mean = "What is the mean of {}?"
+    low, high = (", ".join(map(str, range(first, first + 14))) for first in (1, 21))
+    items = [total.format("Tom", 5, "Ann", 7, "Joe", 9), speed.format("Ann", 5, "km", 20), mean.format(low)]
+    cases = [
+        (total.format("Tom", 6, "Ann", 8, "Joe", 11), (0, 17)),
+        (f"{prose(1, 30)}. {total.format('Raj', 2, 'Zoë Lee', 'forty-two', 'Kim', 3)} {prose(2, 30)}", (0, 17)),
+        (speed.format("Zoë", 3, "miles", 25), (1, 11)),
+        (mean.format(high), (2, 19)),
+        (total.format("Raj", 6, "Raj", 8, "Kim", 11), None),
+        ("Zoë ran 3 miles in 25 minutes. How nice!", None),
+        (high, None),
+        (f"Take the mean of {high}.", None),
+    ]
+    docs = documents(spark, [text for text, _ in cases])
+    leaks = find_leaks(docs, benchmark_of(spark, enumerate(items)), broadcast_bytes=broadcast_bytes)
+    found = sorted((row["doc_id"], row["item_id"], row["matched_words"]) for row in rows_of(leaks))
+    assert found == [(number, *leak) for number, (_, leak) in enumerate(cases) if leak]
+
+
+def test_a_unit_is_the_same_in_singular_and_plural(spark):
+    question = "{a} has {x}, {b} has {y} and {c} has {z}. How much more does {c} have than {b} at the end of the game?"
+    item = question.format(a="Tom", b="Ann", c="Joe", x="5 dollars", y="7 dollars", z="9 dollars")
+    amounts = [("1 dollar", "2 dollars", "3 dollars"), ("1 foot", "2 feet", "3 feet"), ("1 euro", "2 cents", "3 cents")]
+    docs = documents(spark, [question.format(a="Raj", b="Zoë", c="Kim", x=x, y=y, z=z) for x, y, z in amounts])
+    assert sorted(row["doc_id"] for row in rows_of(find_leaks(docs, benchmark_of(spark, [(1, item)])))) == [0, 1]
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(1, SHORT), (1, SHORT), (None, SHORT), (2, "clean"), (2, "clean"), (3, None)]
     docs = with_clashes(table_of(spark, rows, "doc_id bigint, text string"))
