@@ -10,7 +10,7 @@ from rowtide.llm.boilerplate import remove_boilerplate
 from rowtide.llm.decontamination import flag_contaminated
 from rowtide.llm.maxscore import quantize, top_k
 from rowtide.llm.near_duplicates import duplicate_classes
-from rowtide.llm.packing import pack_texts
+from rowtide.llm.packing import pack_near_copies_apart
 from rowtide.llm.quality import classify_quality
 from rowtide.llm.repeats import remove_repeats
 from rowtide.llm.tables import read_corpus_table
@@ -92,5 +92,5 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Place every token of every document in a training sequence that has no other of its source or text."""
-    return pack_texts(read_corpus_table(spark, data_dir, "documents"), Vocabulary(spark, vocabulary))
+    """Place every token of every document in a training sequence with no other of its source and no near copy."""
+    return pack_near_copies_apart(read_corpus_table(spark, data_dir, "documents"), Vocabulary(spark, vocabulary))

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm import shards
+from rowtide.llm.near_duplicates import duplicate_classes
 from rowtide.llm.vocabulary import Vocabulary
+from rowtide.operators.skew import lookup
 
 SHARD_PIECES = 4096
 
@@ -30,6 +32,20 @@ def pack_texts(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) ->
     return pack_best_fit(docs, vocabulary.token_count(text) + 1, capacity, cluster=F.hex(F.xxhash64(text)))
 
 
+def pack_near_copies_apart(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
+    """Pack as :func:`pack_texts` does, with each of the :func:`duplicate_classes` as a cluster.
+
+    A row without an id is classed under a hash of its text, so it too is kept apart from its copies.
+    """
+    text = shards.whole_text()
+    member = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text))
+    classes = duplicate_classes(docs.select(member.alias("doc_id"), "text"))
+    classes = shards.settle(classes.select(F.col("doc_id").alias("member"), "class_id"))
+    tokens = (vocabulary.token_count(text) + 1).alias("tokens")
+    sized = shards.settle(docs.select("doc_id", "source", member.alias("member"), tokens))
+    return pack_best_fit(lookup(sized, classes, ["member"]), "tokens", capacity, cluster="class_id")
+
+
 def pack_best_fit(
     docs: DataFrame,
     length: Column | str,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.jobs import pack_documents
 from rowtide.llm.packing import best_fit, pack_best_fit, pack_texts
-from tests.llm.support import documents, table_of, with_clashes
+from tests.llm.support import documents, prose, table_of, with_clashes
 from tests.support.tables import assert_same_rows, rows_of, stored_rows
 
 SIZED = "doc_id bigint, tokens bigint, source string, family int"
@@ -79,6 +79,22 @@ def test_null_and_equal_texts(spark, vocabulary):
     assert bins[1] != bins[2] and bins[3] != bins[4]
 
 
+def test_job_keeps_near_copies_from_different_sources_apart(spark, tmp_path, vocabulary):
+    text = prose(1, 100)
+    copies = [(1, text, "a"), (2, f"{text} ba", "b"), (3, text, "c"), (None, text, "d"), (None, f"ko {text}", "e")]
+    others = [(4, prose(2, 100), "f"), (None, prose(3, 100), "g"), (5, None, "h")]
+    rows = [*copies, copies[0], *others]
+    docs = table_of(spark, rows, "doc_id bigint, text string, source string")
+    docs.withColumns({"lang": F.lit("en"), "n_chars": F.length("text")}).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces, encoding = rows_of(pack_documents(spark, str(tmp_path))), vocabulary.encoding()
+
+    assert len({piece["bin_id"] for piece in pieces if piece["source"] in "abcde"}) == len(copies) + 1
+    assert len(checked_bins(pieces, 2048)) == len(copies) + 1
+    assert len({piece["cluster"] for piece in pieces}) == 1 + len(others)
+    sizes = [{"doc_id": row[0], "n_tokens": len(encoding.encode(row[1] or "")) + 1} for row in rows]
+    assert tokens_by_document(pieces) == tokens_by_document(sizes)
+
+
 def test_token_counts_equal_encoding_each_whole_text(spark, vocabulary):
     dice = Random(0)
     parts = [" ", " ", "  ", "\n", "\t", "\x1c", "\xa0", "\u3000", "a", "the", "'s", "'", "12", "é", "😀", "!"]
