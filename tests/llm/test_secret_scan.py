@@ -7,7 +7,9 @@ from random import Random
 
 from rowtide.llm.jobs import report_secrets
 from rowtide.llm.secret_scan import scan_secrets
-from tests.llm.support import documents, prose
+from rowtide.llm.tables import SCHEMAS
+from rowtide.sources.dataset import table_path
+from tests.llm.support import documents, prose, table_of
 from tests.support.tables import assert_same_rows, rows_of, stored_rows
 
 RANDOM = "q7Zx9KfP2mVw8RtY3bNc5HjL"
@@ -22,13 +24,13 @@ def found_in(spark, vocabulary, texts):
 
 def test_rules(spark, vocabulary):
     cases = {
-        '😀 API_Key" = "hunter2"': [("assign", "hunter2")],
+        '😀 API_Key" = "hunter2"': [("assign", 'API_Key" = "hunter2')],
         "password: short": [],
         "token:token:abcdefg": [],
         "ſecret=abcdefg toKen=abcdefg token\t=abcdefg": [],
         f"x{ACCESS}. {ACCESS[:-1]}": [("access", ACCESS)],
         f"{'a' * 23} {'b' * 24}": [("hex", "b" * 24)],
-        f"token={SHA1}": [("assign", SHA1), ("hex", SHA1)],
+        f"token={SHA1}": [("assign", f"token={SHA1}"), ("hex", SHA1)],
         f"{prose(0, 200_000)} {ACCESS}": [("access", ACCESS)],
         "": [],
         None: [],
@@ -44,10 +46,15 @@ def test_random_strings_stand_out_unless_they_are_public(spark, vocabulary):
         "z" * 1_000_000,
     ]
     texts = [f"é Bearer {RANDOM}.", f"{SHA1.upper()}/{RANDOM}", f"secret={RANDOM}", *harmless]
-    expected = [[("random", RANDOM)], [("random", f"/{RANDOM}")], [("assign", RANDOM)], *[[]] * 4]
+    expected = [[("random", RANDOM)], [("random", f"/{RANDOM}")], [("assign", f"secret={RANDOM}")], *[[]] * 4]
     assert found_in(spark, vocabulary, texts) == expected
 
 
+def test_a_random_string_is_not_hidden_by_the_name_of_an_assignment(spark, vocabulary):
+    expected = [("random", f"{RANDOM}/token"), ("assign", "token=hunter2")]
+    assert found_in(spark, vocabulary, [f"{RANDOM}/token=hunter2"]) == [expected]
+
+
 def test_nearly_all_random_keys_are_found(spark, vocabulary):
     keys = ["".join(Random(seed).choices(string.ascii_letters + string.digits, k=32)) for seed in range(300)]
     assert sum(map(bool, found_in(spark, vocabulary, keys))) >= 297
@@ -57,13 +64,28 @@ def test_no_documents(spark, vocabulary):
     assert found_in(spark, vocabulary, []) == []
 
 
+def test_job_spans_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    cases = {
+        "😀 PassWd': 'hunter2' secret=short": (1, 0, 0, "assign:2:19"),
+        f'token = "{SHA1}"': (1, 0, 1, "assign:0:49,hex:9:49"),
+        f"{'b' * 23}apikey={ACCESS}": (1, 1, 1, "hex:0:24,assign:23:50,access:30:50"),
+        None: (0, 0, 0, ""),
+    }
+    docs = [(doc_id, text, "en", "site", len(text or "")) for doc_id, text in enumerate(cases)]
+    table_of(spark, docs, SCHEMAS["documents"]).write.parquet(table_path(str(tmp_path), "documents"))
+    report = rows_of(report_secrets(spark, str(tmp_path)).orderBy("doc_id"))
+    assert [(row["n_assign"], row["n_access"], row["n_hex"], row["spans"]) for row in report] == list(cases.values())
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for *_, spans in cases.values()]
+    assert [row["base_sha256"] for row in report] == digests
+
+
 def test_job_equals_a_plain_search(spark, given_dir):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
     expected = []
     for doc in stored_rows(given_dir, "documents"):
         matches = {
-            kind: [match.span(group) for match in re.finditer(pattern, doc["text"]) if len(match[group]) >= least]
+            kind: [match.span() for match in re.finditer(pattern, doc["text"]) if len(match[group]) >= least]
             for kind, (pattern, group, least) in rules.items()
         }
         spans = sorted([(kind, *span) for kind in rules for span in matches[kind]], key=lambda span: span[1])
